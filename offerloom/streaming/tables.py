@@ -1,0 +1,78 @@
+"""Streams that keep the loaded and merged tables current."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from offerloom.layouts import CATALOG_COLUMNS, DEFAULT_LABELS
+from offerloom.operators.keys import latest_per_key
+from offerloom.operators.parsing import bad_lines, explode_identifiers, good_lines, parse_v2
+from offerloom.operators.skew import touched_by, union_all
+from offerloom.plans.increment import write_batch_v1
+from offerloom.plans.load import CATALOG_TABLES, OfferTables
+from offerloom.plans.merge import MergeSpec, write_refresh
+from offerloom.sources.scratch import staged
+from offerloom.sources.warehouse import Append, Transaction, Upsert, Warehouse
+from offerloom.streaming.runner import start_stream
+
+# Of two lines with one id, the greater in these columns is the newer.
+VERSION = ("crawled_at", "line_no")
+
+
+def start_v1_load(
+    warehouse: Warehouse,
+    lines: DataFrame,
+    base: str,
+    labels: Sequence[str] = DEFAULT_LABELS,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Load v1 lines as they arrive; a ``(url, node_id)`` pair keeps one key across all batches."""
+    tables = OfferTables.v1(base)
+    write_batch = partial(write_batch_v1, tables=tables, labels=labels, keep_line_no=True)
+    return start_stream(lines, warehouse, tables.offers, write_batch, interval)
+
+
+def start_catalog_upsert(
+    warehouse: Warehouse,
+    lines: DataFrame,
+    tables: OfferTables = CATALOG_TABLES,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Upsert v2 lines as they arrive; a late line never overwrites one that was crawled later.
+
+    The offer table keeps each row's ``crawled_at`` and ``line_no``. They decide instead of a
+    watermark, so no line is ever too late to be judged.
+    """
+
+    def write_batch(update: Transaction, batch: DataFrame) -> None:
+        parsed = staged(parse_v2(batch))
+        rivals = [good_lines(parsed).withColumn("_delivered", F.lit(True))]
+        if tables.offers in warehouse:
+            stored = warehouse.read(tables.offers).select("id", *VERSION)
+            rivals.append(touched_by(stored, parsed, ["id"]))
+        winners = staged(latest_per_key(union_all(rivals), ["id"], VERSION).filter("_delivered"))
+        updated_ids = winners.select(F.col("id").alias("prod_id"))
+        update.write_all(
+            {
+                tables.offers: Upsert(winners.select(*CATALOG_COLUMNS, *VERSION), ["id"]),
+                tables.side: Upsert(explode_identifiers(winners), ["prod_id"], updated_ids),
+                tables.quarantine: Append(bad_lines(parsed)),
+            }
+        )
+
+    return start_stream(lines, warehouse, tables.offers, write_batch, interval)
+
+
+def start_merge(
+    warehouse: Warehouse,
+    offers: DataFrame,
+    spec: MergeSpec = MergeSpec(),
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Refresh a merge and its dictionary with each batch of offers."""
+    return start_stream(offers, warehouse, spec.merged, partial(write_refresh, spec=spec), interval)
