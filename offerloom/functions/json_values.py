@@ -1,25 +1,41 @@
-"""Strict reading of JSON text through Spark's variant type.
+"""Strict reading of JSON text.
 
-A variant keeps each member's JSON type, so a single parse tells an absent member from a null one
-and ``12`` from ``12.0``, which ``from_json`` with a fixed schema cannot.
+Spark's parsers ignore whatever follows the first value, which would lose the second of two offers
+that are glued together. So the text is embedded in a larger value, whose end must be reached too.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unreadable",
+}
+
+
+def json_struct(text: Column, schema: str) -> Column:
+    """One JSON object as a struct; null if the text is anything else or doesn't fit the schema."""
+    envelope = F.from_json(
+        F.concat(F.lit('{"value":'), text, F.lit(',"end":true}')),
+        f"value struct<{schema}>, end boolean, unreadable string",
+        _STRICT_JSON,
+    )
+    return using(envelope, lambda it: F.when(it["end"] & it["unreadable"].isNull(), it["value"]))
+
 
 def json_members(text: Column) -> Column:
-    """A map from member name to variant; null unless the text is exactly one JSON object."""
-    # The parser ignores whatever follows the first value, which would lose the second of two
-    # offers glued together. Inside an array, it has to read on to the element that we append.
+    """One JSON object as a map from member name to variant; null if the text is anything else.
+
+    Slower than :func:`json_struct`, but it needs no schema and keeps each member's JSON type.
+    """
     elements = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",{}]")))
-    checked = F.transform(
-        F.array(elements.try_cast("array<map<string,variant>>")),
-        lambda objects: F.when(F.size(objects) == 2, F.get(objects, 0)),
-    )
-    return F.get(checked, 0)
+    objects = elements.try_cast("array<map<string,variant>>")
+    return using(objects, lambda it: F.when(F.size(it) == 2, F.get(it, 0)))
 
 
 def json_type(value: Column) -> Column:
@@ -35,28 +51,27 @@ def json_type(value: Column) -> Column:
     )
 
 
-def to_text(value: Column) -> Column:
-    """A JSON string decoded, null for JSON null, and any other value as its JSON text."""
-    return value.try_cast("string")
-
-
-def to_id(value: Column) -> Column:
-    """A JSON integer or a string of digits as a 64-bit id; null for anything else."""
-    digits = to_text(value)
-    is_id = F.schema_of_variant(value).isin("BIGINT", "STRING") & digits.rlike(r"\A[+-]?[0-9]+\z")
-    return F.when(is_id, digits.try_cast("long"))
+def to_id(text: Column) -> Column:
+    """The text of a JSON integer, quoted or not, as a 64-bit id; null for anything else."""
+    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("long"))
 
 
-def to_objects(value: Column) -> Column:
-    """A JSON list as an array of string maps, with null in place of what is no list or object."""
-    return value.try_cast("array<map<string,string>>")
+def is_id(value: Column) -> Column:
+    """Whether a variant holds an id. As text, the variant of ``12.0`` would pass for one."""
+    has_id_type = F.schema_of_variant(value).isin("BIGINT", "STRING")
+    return has_id_type & to_id(value.try_cast("string")).isNotNull()
 
 
-def pairs_to_text(value: Column) -> Column:
-    """A JSON object as JSON text; null if it is empty or no object."""
-    return F.when(F.size(value.try_cast("map<string,variant>")) > 0, F.to_json(value))
+def pairs_to_text(text: Column) -> Column:
+    """The JSON text of an object that has members; null for an empty one or any other value."""
+    return F.when(text.rlike(r'\A\{\s*"'), text)
 
 
 def pair_count(text: Column) -> Column:
     """The number of members in the JSON text of an object; 0 for null."""
     return F.coalesce(F.array_size(F.json_object_keys(text)), F.lit(0)).cast("long")
+
+
+def using(value: Column, expression: Callable[[Column], Column]) -> Column:
+    """An expression that may mention a costly value many times, yet computes it once."""
+    return F.get(F.transform(F.array(value), expression), 0)

@@ -20,5 +20,6 @@ def guessed_amount(price: Column) -> Column:
     number = F.regexp_extract(price, r"[0-9][0-9.,]{0,24}(E[0-9])?", 0)
     with_decimal_comma = F.translate(number, ",.", ".")
     with_decimal_point = F.translate(number, ",", "")
-    digits = F.when(number.rlike(r",[0-9]{1,2}\z"), with_decimal_comma).otherwise(with_decimal_point)
+    has_decimal_comma = number.rlike(r",[0-9]{1,2}\z")
+    digits = F.when(has_decimal_comma, with_decimal_comma).otherwise(with_decimal_point)
     return digits.try_cast("double")

@@ -4,12 +4,42 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The top-level JSON fields that every line of a layout must have, by kind."""
+
+    ids: tuple[str, ...]
+    lists: tuple[str, ...]
+    texts: tuple[str, ...] = ()
+    nullable: tuple[str, ...] = ()
+
+    @property
+    def never_null(self) -> tuple[str, ...]:
+        return (*self.texts, *self.ids, *self.lists)
+
+    @property
+    def fields(self) -> tuple[str, ...]:
+        return (*self.never_null, *self.nullable)
+
+    @property
+    def schema(self) -> str:
+        """The Spark schema of a line. Ids are read as text, because they may be quoted."""
+        types = dict.fromkeys(self.lists, "array<map<string,string>>")
+        return ", ".join(f"`{name}` {types.get(name, 'string')}" for name in self.fields)
+
 
-# Top-level JSON fields that every line of a layout must have.
-V1_FIELDS = ("url", "nodeID", "cluster_id", "identifiers", "schema.org_properties")
 V2_TEXT_FIELDS = ("category", "title", "description", "brand", "price", "specTableContent")
-V2_FIELDS = ("id", "cluster_id", *V2_TEXT_FIELDS, "keyValuePairs", "identifiers")
-FIELDS = {"v1": V1_FIELDS, "v2": V2_FIELDS}
+
+V1 = Layout(
+    texts=("url", "nodeID"), ids=("cluster_id",), lists=("identifiers", "schema.org_properties")
+)
+V2 = Layout(
+    ids=("id", "cluster_id"), lists=("identifiers",), nullable=(*V2_TEXT_FIELDS, "keyValuePairs")
+)
+LAYOUTS = {"v1": V1, "v2": V2}
 
 # The schema.org properties that become columns of a v1 offer table by default, in column order.
 DEFAULT_LABELS = (

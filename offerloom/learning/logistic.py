@@ -17,7 +17,7 @@ HOLD_OUT_ONE_IN = 5
 REGULARIZATION = 0.005
 MAX_ITERATIONS = 25
 
-# Log odds are kept within this bound, so that no probability rounds to exactly 0.
+# Log odds are kept within this bound, so that no probability comes out as exactly 0.
 MAX_LOG_ODDS = 30.0
 
 

@@ -55,7 +55,8 @@ def pair_features(pairs: DataFrame, catalog: DataFrame, identifiers: DataFrame)
         F.coalesce("n_marks", F.lit(0)).alias("n_marks"),
         F.coalesce("n_models", F.lit(0)).alias("n_models"),
     )
-    profiles = staged(catalog.join(mark_counts, "id", "left").select("id", profile.alias("profile")))
+    counted = catalog.join(mark_counts, "id", "left")
+    profiles = staged(counted.select("id", profile.alias("profile")))
     described = pairs.select(*PAIR).distinct()
     for side in ("left", "right"):
         described = lookup(described, profiles.toDF(f"{side}_id", side), [f"{side}_id"])
@@ -68,7 +69,8 @@ def _marks(catalog: DataFrame, identifiers: DataFrame) -> DataFrame:
     code = F.ltrim(F.lower(strip(F.col("id_val"))), F.lit("0"))
     codes = identifiers.select(F.col("prod_id").alias("id"), code.alias("mark"))
     texts = union_all([codes, catalog.select("id", F.col("title").alias("mark"))])
-    models = texts.withColumn("mark", F.explode(F.regexp_extract_all("mark", F.lit(_MODEL_NUMBER), 0)))
+    model_numbers = F.regexp_extract_all("mark", F.lit(_MODEL_NUMBER), 0)
+    models = texts.withColumn("mark", F.explode(model_numbers))
     return union_all(
         [
             codes.filter(is_code(F.col("mark"))).withColumn("is_model", F.lit(False)),

@@ -10,7 +10,12 @@ from offerloom.functions.prices import guessed_amount
 from offerloom.functions.text import words
 from offerloom.layouts import NAME_AND_PRICE
 from offerloom.learning.logistic import LogisticModel, as_features
-from offerloom.operators.alternatives import VALUE_KEY, VARIABLE_KEY, conflict_counts, present_values
+from offerloom.operators.alternatives import (
+    VALUE_KEY,
+    VARIABLE_KEY,
+    conflict_counts,
+    present_values,
+)
 from offerloom.operators.skew import lookup, with_totals
 from offerloom.operators.worlds import latest_verdicts
 from offerloom.sources.scratch import staged

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.sentences import assignment, sentence_text
-from offerloom.operators.numbering import number_rows
+from offerloom.operators.numbering import number_rows, renumber_rows
 from offerloom.operators.skew import combine_sides, lookup, touched_by, union_all
 from offerloom.sources.scratch import staged
 
@@ -87,7 +87,8 @@ def number_alternatives(values: DataFrame) -> DataFrame:
     cluster, however many values it has.
     """
     numbered = number_values(values)
-    variables = number_variables(conflict_counts(numbered, F.min("value_key").alias("_first_key")))
+    conflicts = conflict_counts(numbered, F.min("value_key").alias("_first_key"))
+    variables = renumber_rows(conflicts, "varnum", "_first_key", within=["attr"])
     return (
         lookup(numbered, variables, VARIABLE_KEY, "left")
         .withColumn("alt", F.col("value_key") - F.col("_first_key") + 1)
@@ -102,26 +103,29 @@ def extend_alternatives(stored: DataFrame, values: DataFrame) -> DataFrame:
     Whatever is numbered in ``stored`` keeps its numbers, so a sentence that was handed out earlier
     keeps its meaning. New keys, variables and alternatives count on from the stored ones.
     """
-    known = touched_by(stored.select(*NUMBERED_COLUMNS), values, ["cluster_id"])
+    stored, values = stored.select(*NUMBERED_COLUMNS), staged(values)
+    known = staged(touched_by(stored, values, ["cluster_id"]))
     new = number_values(values.join(known, list(VALUE_KEY), "left_anti"))
-    kept = touched_by(stored.select(*NUMBERED_COLUMNS), new, ["cluster_id"])
+    kept = touched_by(known, new, ["cluster_id"])
     changed = staged(union_all([kept, new.withColumnRenamed("value_key", "_new_no")]))
 
     conflicts = conflict_counts(
         changed,
+        F.count("value_key").alias("_n_stored"),
         F.max("varnum").alias("_stored_varnum"),
-        (F.count("value_key") - F.min("_new_no") + 1).alias("_alt_shift"),
+        F.min("_new_no").alias("_first_new"),
     )
-    is_new = F.isnull("_stored_varnum")
-    variables = union_all([conflicts.filter(~is_new), number_variables(conflicts.filter(is_new))])
+    is_opened = F.isnull("_stored_varnum")
+    opened = renumber_rows(conflicts.filter(is_opened), "varnum", "_first_new", within=["attr"])
+    variables = union_all([conflicts.filter(~is_opened), opened])
     highest = stored.groupBy("attr").agg(
         F.max("value_key").alias("_top_key"), F.max("varnum").alias("_top_varnum")
     )
-    alt = F.coalesce("alt", F.col("_new_no") + F.col("_alt_shift"), F.lit(1))
+    new_alt = F.col("_n_stored") + F.col("_new_no") - F.col("_first_new") + 1
     numbers = {
         "value_key": F.coalesce("value_key", F.col("_top_key") + F.col("_new_no")),
         "varnum": F.coalesce("_stored_varnum", F.col("_top_varnum") + F.col("varnum")),
-        "alt": F.when(F.col("cnt") > 1, alt),
+        "alt": F.when(F.col("cnt") > 1, F.coalesce("alt", new_alt, F.lit(1))),
     }
     return (
         lookup(changed.drop("cnt", "varnum"), variables, VARIABLE_KEY, "left")

@@ -20,7 +20,8 @@ def located_offers(offers: DataFrame, keys: DataFrame, *details: Column) -> Data
     Offers are counted before the join, so the copies of a hot key are one row by then. Offers
     without a key row are left out.
     """
-    counted = offers.groupBy("offer_key", "cluster_id").agg(F.count("*").alias("n_offers"), *details)
+    n_offers = F.count("*").alias("n_offers")
+    counted = offers.groupBy("offer_key", "cluster_id").agg(n_offers, *details)
     return lookup(counted, keys, ["offer_key"])
 
 
@@ -39,7 +40,8 @@ def key_usage(offers: DataFrame, keys: DataFrame) -> DataFrame:
 
 def with_identifier_counts(catalog: DataFrame, identifiers: DataFrame) -> DataFrame:
     """Add ``n_identifiers``, each v2 offer's number of rows in the identifier table."""
-    counts = identifiers.groupBy(F.col("prod_id").alias("id")).agg(F.count("*").alias("n_identifiers"))
+    by_offer = identifiers.groupBy(F.col("prod_id").alias("id"))
+    counts = by_offer.agg(F.count("*").alias("n_identifiers"))
     return catalog.join(counts, "id", "left").fillna({"n_identifiers": 0})
 
 
@@ -129,7 +131,7 @@ def shared_identifiers(catalog: DataFrame, identifiers: DataFrame) -> DataFrame:
     per_cluster = (
         clustered_identifiers(catalog, identifiers)
         .groupBy("id_type", "id_val", "cluster_id")
-        .agg(F.count("*").alias("n"))
+        .agg(F.count_distinct("prod_id").alias("n"))
     )
     return (
         per_cluster.groupBy("id_type", "id_val")

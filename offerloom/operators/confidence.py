@@ -17,7 +17,7 @@ import sys
 from collections import Counter
 from collections.abc import Callable, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -80,7 +80,7 @@ def _any_holds(clauses: DataFrame, key: list[str], limit: int, break_down: Break
     # Distinct clauses over the same variables exclude each other, and an empty one always holds.
     chance = F.aggregate("clause.prob", F.lit(1.0), lambda product, prob: product * prob)
     summed = F.least(F.sum(chance), F.lit(1.0))
-    solved = F.pandas_udf(_solve_rows, "double")(F.collect_list("clause"))
+    solved = F.arrow_udf(_solve_rows, "double")(F.collect_list("clause"))
     tangled = sized.filter(~F.col("_settled"))
     results = [
         sized.filter("_settled").groupBy(*key).agg(summed.alias("prob")),
@@ -140,11 +140,12 @@ def _by_cases(clauses: DataFrame, key: list[str], limit: int) -> DataFrame:
     return weighted.groupBy(*key).agg(F.sum(F.col("_weight") * F.col("prob")).alias("prob"))
 
 
-def _solve_rows(groups: pd.Series) -> pd.Series:
+def _solve_rows(groups: pa.Array) -> pa.Array:
     def frozen(clause):
         return frozenset((term["var"], term["alt"], term["prob"]) for term in clause)
 
-    return groups.map(lambda group: _solve(frozenset(map(frozen, group)), {}))
+    solved = [_solve(frozenset(map(frozen, group)), {}) for group in groups.to_pylist()]
+    return pa.array(solved, pa.float64())
 
 
 def _solve(clauses: Clauses, known: dict[Clauses, float]) -> float:

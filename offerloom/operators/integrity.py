@@ -93,7 +93,9 @@ def broken_references(
 
     def end(rows: DataFrame, column: str, layout: str, is_parent: bool) -> DataFrame:
         return rows.select(
-            F.lit(layout).alias("layout"), F.col(column).alias("id"), F.lit(is_parent).alias("parent")
+            F.lit(layout).alias("layout"),
+            F.col(column).alias("id"),
+            F.lit(is_parent).alias("parent"),
         )
 
     ends = union_all(

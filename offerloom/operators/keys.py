@@ -20,7 +20,8 @@ def assign_keys(offers: DataFrame) -> DataFrame:
 
 def recall_keys(offers: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """:func:`assign_keys` with ``stored_key``: the key that the pair has already, if any."""
-    known = touched_by(stored_keys, offers, NATURAL_KEY).withColumnRenamed("offer_key", "stored_key")
+    stored = stored_keys.withColumnRenamed("offer_key", "stored_key")
+    known = touched_by(stored, offers, NATURAL_KEY)
     return (
         union_all([offers.select("line_no", *NATURAL_KEY), known])
         .groupBy(*NATURAL_KEY)

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.json_values import json_members, json_type, to_text
+from offerloom.functions.json_values import json_members, json_type
 from offerloom.functions.sentences import uniform_probability
 from offerloom.functions.text import squeeze_spaces
 from offerloom.operators.alternatives import (
@@ -24,7 +24,7 @@ from offerloom.sources.scratch import staged
 
 
 def factored_alternatives(offers: DataFrame, attrs: Sequence[str]) -> DataFrame:
-    """The alternatives of many attributes side by side: a sum of rows where a merge is a product."""
+    """The alternatives of many attributes in one table, without multiplying them out."""
     numbered = number_alternatives(distinct_values(offers, attrs))
     prob = uniform_probability(F.col("cnt"))
     return numbered.select(*VALUE_KEY, "varnum", "alt", prob.alias("prob"))
@@ -70,10 +70,10 @@ def normalized_names(offers: DataFrame) -> DataFrame:
 def specification_alternatives(catalog: DataFrame) -> DataFrame:
     """The text-valued specification pairs of each cluster; every key is an uncertain attribute."""
     members = catalog.select("cluster_id", F.explode(json_members(F.col("keyvaluepairs"))))
-    value = F.col("value")
     pairs = (
-        members.filter(json_type(value) == "string")
-        .groupBy("cluster_id", F.col("key").alias("spec_key"), to_text(value).alias("spec_value"))
+        members.filter(json_type(F.col("value")) == "string")
+        .withColumns({"spec_key": F.col("key"), "spec_value": F.col("value").cast("string")})
+        .groupBy("cluster_id", "spec_key", "spec_value")
         .agg(F.count("*").alias("n_offers"))
     )
     return with_totals(pairs, ["cluster_id", "spec_key"], prob=uniform_probability(F.count("*")))

@@ -12,6 +12,7 @@ from offerloom.sources.scratch import staged
 
 ROW_ID = "_row_id"
 SHIFT = "_shift"
+POSITIONS_PER_BLOCK = 250_000
 
 
 def number_rows(
@@ -32,22 +33,31 @@ def number_rows(
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), ROW_ID: F.monotonically_increasing_id()})
     )
-    shifts = run_shifts(ranges, ["_range"], within)
-    return ranges.join(F.broadcast(shifts), [*within, "_range"]).select(
-        *rows.columns, (F.col(ROW_ID) + F.col(SHIFT)).alias(name)
-    )
+    return _count_through(ranges, name, within)
+
+
+def renumber_rows(
+    rows: DataFrame, name: str, position: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """Like :func:`number_rows`, for a selection of rows that it gave a ``position`` before.
+
+    Those positions are dense and unique, so they cut the rows into bounded ranges without a sort.
+    """
+    in_block = Window.partitionBy(*within, "_range").orderBy(position)
+    ranges = rows.withColumn("_range", F.floor(F.col(position) / POSITIONS_PER_BLOCK))
+    return _count_through(ranges.withColumn(ROW_ID, F.row_number().over(in_block)), name, within)
 
 
 def run_shifts(rows: DataFrame, run: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """For each run of consecutive row ids, what to add to them to count on from the runs before.
 
-    A run is what one task read or sorted, so the window here sees one row per task.
+    A run is what one task read or sorted, so the running total is over one row per task.
     """
     runs = rows.groupBy(*within, *run).agg(
         F.count("*").alias("_rows"), F.max(ROW_ID).alias("_last_id")
     )
     so_far = F.sum("_rows").over(Window.partitionBy(*within).orderBy(*run))
-    return runs.select(*within, *run, (so_far - F.col("_last_id")).alias(SHIFT))
+    return runs.coalesce(1).select(*within, *run, (so_far - F.col("_last_id")).alias(SHIFT))
 
 
 def rank_by_count(rows: DataFrame, count: str, name: str) -> DataFrame:
@@ -60,3 +70,10 @@ def rank_by_count(rows: DataFrame, count: str, name: str) -> DataFrame:
     down_to_here = F.sum("_rows").over(Window.orderBy(F.desc(count)))
     ranks = histogram.select(count, (down_to_here - F.col("_rows") + 1).alias(name))
     return lookup(rows, ranks, [count])
+
+
+def _count_through(ranges: DataFrame, name: str, within: Sequence[str]) -> DataFrame:
+    shifts = run_shifts(ranges, ["_range"], within)
+    numbered = ranges.join(F.broadcast(shifts), [*within, "_range"])
+    own_columns = ranges.drop("_range", ROW_ID).columns
+    return numbered.select(*own_columns, (F.col(ROW_ID) + F.col(SHIFT)).alias(name))

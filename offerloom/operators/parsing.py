@@ -11,18 +11,29 @@ A line's ``fault`` is the first of these that applies, and null for a good line:
 ``null_value``            a loaded property (v1) or an identifier (v2) is null
 ``repeated_identifier``   a v2 line gives one identifier twice
 ``repeated_id``           an earlier good v2 line has the same id (:func:`refuse_repeated_ids`)
+
+Every line is parsed once with its layout's schema. Only a line that doesn't fit is looked at again
+to tell which of the first six faults it has; its fields are null.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Callable, Sequence
+from functools import cache, reduce
+from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.json_values import json_members, pairs_to_text, to_id, to_objects, to_text
+from offerloom.functions.json_values import (
+    is_id,
+    json_members,
+    json_struct,
+    pairs_to_text,
+    to_id,
+    using,
+)
 from offerloom.functions.properties import (
     all_keys,
     all_values,
@@ -35,16 +46,15 @@ from offerloom.functions.text import strip
 from offerloom.layouts import (
     CATALOG_COLUMNS,
     DEFAULT_LABELS,
-    V1_FIELDS,
-    V2_FIELDS,
+    V1,
+    V2,
     V2_TEXT_FIELDS,
+    Layout,
     property_columns,
 )
 from offerloom.operators.skew import lookup
 from offerloom.sources.scratch import staged
 
-_MEMBERS = "_members"
-
 
 def parse_v1(lines: DataFrame, labels: Sequence[str] = DEFAULT_LABELS) -> DataFrame:
     """Add ``fault``, ``url``, ``node_id``, ``cluster_id`` and the property arrays to v1 lines.
@@ -52,37 +62,12 @@ def parse_v1(lines: DataFrame, labels: Sequence[str] = DEFAULT_LABELS) -> DataFr
     ``property_keys`` and ``property_values`` hold the identifiers first and the schema.org
     properties second, which is the order in which a label is searched.
     """
-    objects = F.concat(
-        to_objects(_member("identifiers")), to_objects(_member("schema.org_properties"))
-    )
-    fields = {
-        "url": to_text(_member("url")),
-        "node_id": to_text(_member("nodeID")),
-        "cluster_id": to_id(_member("cluster_id")),
-        "property_keys": all_keys(F.col("_objects")),
-        "property_values": all_values(F.col("_objects")),
-    }
-    keys, values = F.col("property_keys"), F.col("property_values")
-    loaded_keys = [property_key(label) for label in labels]
-    loads_null = F.exists(values, F.isnull) & F.exists(
-        keys, lambda key: key.isin(loaded_keys) & first_property(keys, values, key).isNull()
-    )
-    fault = (
-        _field_faults(V1_FIELDS, never_null=V1_FIELDS)
-        .when(F.isnull("cluster_id"), "bad_id")
-        .when(keys.isNull(), "bad_list")
-        .when(loads_null, "null_value")
-    )
-    return _parsed(lines, objects, fields, fault)
+    return _v1_parser(tuple(labels)).apply(lines)
 
 
 def widen_properties(parsed: DataFrame, labels: Sequence[str] = DEFAULT_LABELS) -> DataFrame:
     """Replace the property arrays by one ``p_<label>`` column per label."""
-    keys, values = F.col("property_keys"), F.col("property_values")
-    properties = {
-        column: resolve_property(keys, values, label)
-        for column, label in zip(property_columns(labels), labels)
-    }
+    properties = dict(zip(property_columns(labels), map(_property, labels)))
     return parsed.withColumns(properties).drop("property_keys", "property_values")
 
 
@@ -98,22 +83,7 @@ def names_and_prices(lines: DataFrame) -> DataFrame:
 
 def parse_v2(lines: DataFrame) -> DataFrame:
     """Add ``fault``, the catalog columns and the array ``identifiers`` to v2 lines."""
-    objects, identifiers = F.col("_objects"), F.col("identifiers")
-    fields = {
-        "id": to_id(_member("id")),
-        "cluster_id": to_id(_member("cluster_id")),
-        **{name.lower(): to_text(_member(name)) for name in V2_TEXT_FIELDS},
-        "keyvaluepairs": pairs_to_text(_member("keyValuePairs")),
-        "identifiers": identifier_pairs(objects),
-    }
-    fault = (
-        _field_faults(V2_FIELDS, never_null=("id", "cluster_id", "identifiers"))
-        .when(F.isnull("id") | F.isnull("cluster_id"), "bad_id")
-        .when(objects.isNull() | F.exists(objects, F.isnull), "bad_list")
-        .when(identifiers.isNull(), "null_value")
-        .when(F.size(F.array_distinct(identifiers)) < F.size(identifiers), "repeated_identifier")
-    )
-    return _parsed(lines, to_objects(_member("identifiers")), fields, fault)
+    return _v2_parser().apply(lines)
 
 
 PARSERS = {"v1": parse_v1, "v2": parse_v2}
@@ -179,28 +149,94 @@ def judge_files(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _member(name: str) -> Column:
-    return F.col(_MEMBERS)[name]
+class _Parser(NamedTuple):
+    """The expressions that read a layout. They are built once, as streams use them every batch."""
+
+    line: Column
+    fields: dict[str, Column]
+    fault: Column
+
+    def apply(self, lines: DataFrame) -> DataFrame:
+        # The new columns come out of a one-row generator, past which Spark pushes no filter. A
+        # filter pushed into the projections would parse the line again for each field it mentions.
+        verdict = F.struct(self.fault.alias("fault"), *self.fields)
+        parsed = lines.withColumn("_line", self.line).withColumns(self.fields)
+        return parsed.select(*lines.columns, F.inline(F.array(verdict)))
 
 
-def _field_faults(fields: Sequence[str], never_null: Sequence[str]) -> Column:
-    """The faults that both layouts share, as an open ``when`` chain."""
-    is_blank = strip(F.col("json_line")) == ""
-    return (
-        F.when(F.isnull(_MEMBERS), F.when(is_blank, "blank").otherwise("malformed"))
-        .when(reduce(or_, (_member(name).isNull() for name in fields)), "missing_field")
-        .when(reduce(or_, (F.is_variant_null(_member(name)) for name in never_null)), "null_field")
+@cache
+def _v1_parser(labels: tuple[str, ...]) -> _Parser:
+    line, keys, values = F.col("_line"), F.col("property_keys"), F.col("property_values")
+    objects = F.concat(*(line[name] for name in V1.lists))
+    fields = {
+        "url": line["url"],
+        "node_id": line["nodeID"],
+        "cluster_id": line["cluster_id"].cast("long"),
+        "property_keys": all_keys(objects),
+        "property_values": all_values(objects),
+    }
+    loaded_keys = [property_key(label) for label in labels]
+    loads_null = F.exists(values, F.isnull) & F.exists(
+        keys, lambda key: key.isin(loaded_keys) & first_property(keys, values, key).isNull()
     )
+    fault = F.when(line.isNull(), _misfit(V1)).when(loads_null, "null_value")
+    return _Parser(_fitting_line(V1), fields, fault)
 
 
-def _parsed(
-    lines: DataFrame, objects: Column, fields: dict[str, Column], fault: Column
-) -> DataFrame:
-    # The new columns come out of a one-row generator, past which Spark pushes no filter. A filter
-    # pushed into the projections would parse the line again for each mention of a member.
-    return (
-        lines.withColumn(_MEMBERS, json_members(F.col("json_line")))
-        .withColumn("_objects", objects)
-        .withColumns(fields)
-        .select(*lines.columns, F.inline(F.array(F.struct(fault.alias("fault"), *fields))))
+@cache
+def _v2_parser() -> _Parser:
+    line, identifiers = F.col("_line"), F.col("identifiers")
+    fields = {
+        **{name: line[name].cast("long") for name in V2.ids},
+        **{name.lower(): line[name] for name in V2_TEXT_FIELDS},
+        "keyvaluepairs": pairs_to_text(line["keyValuePairs"]),
+        "identifiers": identifier_pairs(line["identifiers"]),
+    }
+    fault = (
+        F.when(line.isNull(), _misfit(V2))
+        .when(identifiers.isNull(), "null_value")
+        .when(F.size(F.array_distinct(identifiers)) < F.size(identifiers), "repeated_identifier")
     )
+    return _Parser(_fitting_line(V2), fields, fault)
+
+
+@cache
+def _property(label: str) -> Column:
+    return resolve_property(F.col("property_keys"), F.col("property_values"), label)
+
+
+def _fitting_line(layout: Layout) -> Column:
+    """The line as a struct if it has the layout's fields, ids and lists; null otherwise."""
+    text = F.col("json_line")
+
+    def if_fitting(line: Column) -> Column:
+        checks = [
+            *(line[name].isNotNull() for name in layout.never_null),
+            *(to_id(line[name]).isNotNull() for name in layout.ids),
+            *(F.forall(line[name], F.isnotnull) for name in layout.lists),
+        ]
+        if layout.nullable:
+            absent = F.array_except(F.lit(list(layout.nullable)), F.json_object_keys(text))
+            checks.append(F.array_size(absent) == 0)
+        return F.when(reduce(and_, checks), line)
+
+    return using(json_struct(text, layout.schema), if_fitting)
+
+
+def _misfit(layout: Layout) -> Column:
+    """The fault of a line that doesn't fit its layout."""
+    text = F.col("json_line")
+
+    def fault(members: Column) -> Column:
+        def any_of(names: Sequence[str], test: Callable[[Column], Column]) -> Column:
+            return F.exists(F.lit(list(names)), lambda name: test(members[name]))
+
+        return (
+            F.when(members.isNull(), "malformed")
+            .when(any_of(layout.fields, F.isnull), "missing_field")
+            .when(any_of(layout.never_null, F.is_variant_null), "null_field")
+            .when(any_of(layout.ids, lambda value: ~is_id(value)), "bad_id")
+            .otherwise("bad_list")
+        )
+
+    return F.when(strip(text) == "", "blank").otherwise(using(json_members(text), fault))

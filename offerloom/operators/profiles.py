@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from offerloom.functions.addresses import host_of, is_url_style
 from offerloom.functions.json_values import json_members, json_type
 from offerloom.functions.properties import property_key
-from offerloom.layouts import DEFAULT_LABELS, FIELDS
+from offerloom.layouts import DEFAULT_LABELS, LAYOUTS
 from offerloom.operators.alternatives import VALUE_KEY, VARIABLE_KEY, present_values
 from offerloom.operators.audits import located_offers
 from offerloom.operators.integrity import check_unique
@@ -22,14 +22,12 @@ from offerloom.sources.scratch import staged
 
 def field_types(lines: DataFrame, layout: str) -> DataFrame:
     """How many JSON objects have each top-level field with each type, or lack a layout field."""
-    fields, members = list(FIELDS[layout]), F.col("members")
-    absent = F.create_map(*(F.lit(text) for name in fields for text in (name, "absent")))
-    types = F.map_zip_with(
-        members, absent, lambda _, value, fallback: F.coalesce(json_type(value), fallback)
-    )
+    fields = list(LAYOUTS[layout].fields)
+    expected = F.map_from_arrays(F.lit(fields), F.lit(fields))
+    members = F.map_zip_with(json_members(F.col("json_line")), expected, lambda _, value, __: value)
     return (
-        lines.select(json_members(F.col("json_line")).alias("members"))
-        .select(F.lit(layout).alias("layout"), F.explode(types).alias("field", "json_type"))
+        lines.select(F.lit(layout).alias("layout"), F.explode(members).alias("field", "value"))
+        .withColumn("json_type", F.coalesce(json_type(F.col("value")), F.lit("absent")))
         .groupBy("layout", "field", "json_type", F.col("field").isin(fields).alias("in_layout"))
         .agg(F.count("*").alias("n_lines"))
     )
@@ -81,7 +79,7 @@ def cluster_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
     The window runs over the histogram, whose length is below the root of twice the row count.
     """
     offers = union_all(
-        table.select(F.lit(layout).alias("layout"), "cluster_id") for layout, table in tables.items()
+        rows.select(F.lit(layout).alias("layout"), "cluster_id") for layout, rows in tables.items()
     )
     histogram = (
         offers.groupBy("layout", "cluster_id")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.text import ascii_tokens
-from offerloom.operators.skew import combine_sides, lookup, union_all, with_totals
+from offerloom.operators.skew import combine_sides, union_all, with_totals
 from offerloom.sources.scratch import staged
 
 # A short set's signatures combine this many tokens, which stays selective even where every token is
@@ -48,7 +48,8 @@ def similar_clusters(
         )
     )
     is_first = F.col("cluster_id") == F.col("set_id")
-    alike = _similar_sets(members.filter(is_first).select("set_id", "tokens"), threshold, min_tokens)
+    sets = members.filter(is_first).select("set_id", "tokens")
+    alike = _similar_sets(sets, threshold, min_tokens)
     equal = members.filter(~is_first).select(
         F.col("set_id").alias("left_set"),
         F.col("set_id").alias("right_set"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from operator import mul
+from operator import and_, mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,10 +87,15 @@ def combine_sides(
 
     lists = [F.collect_list(F.when(mine, F.col("_item"))) for mine in on_side]
     factors = [F.greatest(size, F.size(name), F.lit(1)) for size, name in zip(sizes, sides)]
+    # A block that hashing happened to leave empty must not pass for a side without rows.
+    is_whole = [
+        (F.size(name) > 0) | (F.coalesce(size, F.lit(0)) == 0) for size, name in zip(sizes, sides)
+    ]
     combined = (
         tiled.repartition(shuffle_partitions(rows.sparkSession), *keys, *tile)
         .groupBy(*keys, *tile, *sizes)
         .agg(*(items_of_side.alias(name) for items_of_side, name in zip(lists, sides)))
+        .filter(reduce(and_, is_whole))
         .select(*keys, *sides, reduce(mul, factors).alias("n_combinations"))
     )
     for name in sides:

@@ -30,7 +30,8 @@ def build_dictionary(
 
     The dictionary starts empty and takes the alternatives of one attribute after the other.
     """
-    definitions = staged(uniform_definitions(uncertain_values(offers, spec.prefixes), spec.dictionary))
+    values = uncertain_values(offers, spec.prefixes)
+    definitions = staged(uniform_definitions(values, spec.dictionary))
     additions = (definitions.filter(F.col("attr") == attr) for attr in spec.prefixes)
     dictionary = add_alternatives(create_dictionary(warehouse.spark), *additions)
     warehouse.replace({spec.dictionary: dictionary})
@@ -50,7 +51,8 @@ def add_texts(warehouse: Warehouse, texts: DataFrame, table: str = DEFINITIONS_T
     """
     pieces = text_pieces(texts)
     entries = read_entries(pieces)
-    accepted = first_entries(entries).select(*ALTERNATIVE_KEY, "prob", "text_id", "piece_no", "attr")
+    columns = [*ALTERNATIVE_KEY, "prob", "text_id", "piece_no", "attr"]
+    accepted = first_entries(entries).select(*columns)
     if table in warehouse:
         defined = touched_by(warehouse.read(table), texts, ["dict_name"])
         accepted = accepted.join(defined, list(ALTERNATIVE_KEY), "left_anti")

@@ -7,7 +7,7 @@ together with its rows, so any of these jobs can be run again after a stop.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,17 +29,20 @@ from offerloom.operators.parsing import (
     project_offers_v2,
 )
 from offerloom.operators.skew import touched_by, union_all
-from offerloom.plans.load import CATALOG_TABLES, LoadReport, OfferTables, ParsedLines
+from offerloom.plans.load import CATALOG_TABLES, COMPLETE, LoadReport, OfferTables, ParsedLines
 from offerloom.sources.lines import Delivery, lines_of
 from offerloom.sources.scratch import staged
 from offerloom.sources.warehouse import Append, Replace, Transaction, Upsert, Warehouse
 
 log = logging.getLogger(__name__)
 
-COMPLETE = "complete"
 LINES_PER_BATCH = 10_000_000
 
 
+class LoadStopped(RuntimeError):
+    """A batched load ended early; its committed batches stay, and it can be resumed."""
+
+
 def append_v1(
     warehouse: Warehouse, delivery: Delivery, base: str, *, labels: Sequence[str] = DEFAULT_LABELS
 ) -> LoadReport | None:
@@ -65,10 +68,13 @@ def load_v1_in_batches(
     *,
     batch_lines: int = LINES_PER_BATCH,
     labels: Sequence[str] = DEFAULT_LABELS,
+    approve: Callable[[LoadReport], bool] | None = None,
 ) -> list[LoadReport]:
     """Load a long v1 delivery in committed batches, going on from where an earlier run stopped.
 
     The tables end up as a single full load would leave them. Returns a report per batch loaded.
+    ``approve`` sees each report before its batch is committed, for instance to check the share of
+    bad lines. If it says no, that batch is discarded and :class:`LoadStopped` is raised.
     """
     tables, lines = OfferTables.v1(base), lines_of(warehouse.spark, delivery)
     delivery_id, line_no = _delivery_id(lines), F.col("line_no")
@@ -87,7 +93,9 @@ def load_v1_in_batches(
                 update, batch, tables, labels, replace=done is None, line_numbers_as_keys=True
             )
             update.marks[tables.history] = {delivery_id: end}
-        reports.append(parsed.report(update, tables))
+            reports.append(parsed.report(update, tables))
+            if approve is not None and not approve(reports[-1]):
+                raise LoadStopped(f"{tables.offers}: batch not approved: {reports[-1]}")
         done = end
     return reports
 
@@ -108,11 +116,15 @@ def write_batch_v1(
     to a new offer table; a stored one keeps the columns it has.
     """
     warehouse, change = update.warehouse, Replace if replace else Append
+    if not line_numbers_as_keys and {*warehouse.mark(tables.history, {}).values()} - {COMPLETE}:
+        raise RuntimeError(f"a load of {tables.offers} is unfinished; resume or replace it first")
     parsed = ParsedLines.v1(lines, labels)
     offers = good_lines(parsed.rows)
     if replace or tables.side not in warehouse:
         new = assign_keys(offers)
-        keys = update.write(tables.side, change(new if line_numbers_as_keys else keys_above(new, 0)))
+        if not line_numbers_as_keys:
+            new = keys_above(new, 0)
+        keys = update.write(tables.side, change(new))
     else:
         stored_keys, stored_offers = warehouse.read(tables.side), warehouse.read(tables.offers)
         keep_line_no = "line_no" in stored_offers.columns
@@ -153,7 +165,7 @@ def upsert_v2(
     strays = orphans(warehouse.read(tables.side), "prod_id", all_ids, "id")
     with warehouse.transaction() as update:
         strays = update.write(tables.side_quarantine, Append(strays))
-        cleared = union_all([winners.select(F.col("id").alias("prod_id")), strays.select("prod_id")])
+        cleared = strays.select("prod_id").union(winners.select("id"))
         update.write_all(
             {
                 tables.offers: Upsert(project_offers_v2(winners), ["id"]),

@@ -6,9 +6,11 @@ import logging
 from dataclasses import asdict
 
 from offerloom.operators.audits import audit_nodes
-from offerloom.plans.load import OfferTables, write_load_v1
+from offerloom.operators.integrity import fingerprint
+from offerloom.plans.load import COMPLETE, OfferTables, write_load_v1
 from offerloom.plans.merge import MergeSpec, write_merge
-from offerloom.sources.warehouse import Replace, Transaction, Warehouse
+from offerloom.sources.lines import list_files
+from offerloom.sources.warehouse import Replace, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -19,34 +21,37 @@ def node_report_table(base: str) -> str:
 
 
 def integrate(
-    warehouse: Warehouse, path: str, base: str, spec: MergeSpec = MergeSpec(), *, redo: bool = False
+    warehouse: Warehouse, path: str, base: str, spec: MergeSpec = MergeSpec()
 ) -> list[str]:
     """Load, merge and audit the v1 files at ``path``; returns the stages that this run did.
 
-    Each stage commits its tables together with a note that it is finished, and a later run with
-    the same path and merge settings skips it. Pass ``redo`` if the files there have changed.
+    Each stage commits its tables together with a note of what it was made from. A later run skips
+    it while that still holds, so a stopped job goes on at its first unfinished stage.
     """
-    tables = OfferTables.v1(base)
+    tables, done = OfferTables.v1(base), []
 
-    def load(update: Transaction) -> None:
-        write_load_v1(update, path, base)
+    files = f"files of {fingerprint(list_files(warehouse.spark, path))}"
+    if files not in warehouse.mark(tables.history, {}):
+        with warehouse.transaction() as update:
+            write_load_v1(update, path, base)
+            update.marks[tables.history] = {files: COMPLETE}
+        done.append("load")
 
-    def merge(update: Transaction) -> None:
-        write_merge(update, warehouse.read(tables.offers), spec)
+    offers, keys = warehouse.read(tables.offers), warehouse.read(tables.side)
+    loaded = warehouse.version(tables.offers)
 
-    def audit(update: Transaction) -> None:
-        report = audit_nodes(warehouse.read(tables.offers), warehouse.read(tables.side))
-        update.write(node_report_table(base), Replace(report))
+    if warehouse.mark(spec.merged) != {"spec": asdict(spec), "source": loaded}:
+        with warehouse.transaction() as update:
+            write_merge(update, offers, spec)
+            update.marks[spec.merged]["source"] = loaded
+        done.append("merge")
 
-    run = f"{path} merged as {asdict(spec)}"
-    finished = [] if redo else warehouse.mark(tables.history, {}).get(run, [])
-    stages = {"load": load, "merge": merge, "audit": audit}
-    pending = [name for name in stages if name not in finished]
-    for name in pending:
-        history = warehouse.mark(tables.history) if finished else {}
-        finished = [*finished, name]
+    report = node_report_table(base)
+    if warehouse.mark(report) != {"source": loaded}:
         with warehouse.transaction() as update:
-            stages[name](update)
-            update.marks[tables.history] = {**history, run: finished}
-        log.info("%s: finished stage %s", base, name)
-    return pending
+            update.write(report, Replace(audit_nodes(offers, keys)))
+            update.marks[report] = {"source": loaded}
+        done.append("audit")
+
+    log.info("%s: ran the stages %s", base, done)
+    return done

@@ -31,6 +31,9 @@ from offerloom.sources.warehouse import Replace, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
+# How the history of a table notes a delivery that is loaded to its end.
+COMPLETE = "complete"
+
 
 class OnBadLine(Enum):
     """How much a bad line takes with it."""
@@ -83,6 +86,11 @@ class OfferTables:
         """The ids that the latest upsert inserted or replaced."""
         return f"{self.offers}_outcomes"
 
+    @property
+    def versions(self) -> str:
+        """The crawl time and line of each offer that a stream has upserted."""
+        return f"{self.offers}_versions"
+
     @property
     def history(self) -> str:
         """The mark that tells, for each delivery since the last full load, how far it is in."""
@@ -138,7 +146,9 @@ class ParsedLines(NamedTuple):
             self.n_lines if lines_read is None else lines_read,
             self.n_lines,
             self.last_line_no,
-            *(update.rows_written[name] for name in (tables.offers, tables.side, tables.quarantine)),
+            update.rows_written[tables.offers],
+            update.rows_written[tables.side],
+            update.rows_written[tables.quarantine],
         )
         log.info("%s: %s", tables.offers, report)
         return report
@@ -198,6 +208,8 @@ def load_v2(
         )
         strays = orphans(written[tables.side], "prod_id", written[tables.offers], "id")
         require_none(strays, "identifiers belong to no accepted offer")
+        if tables.versions in warehouse:
+            update.write(tables.versions, Replace(warehouse.read(tables.versions).limit(0)))
         update.marks[tables.history] = {}
     return parsed.report(update, tables, None if options.cap is None else lines.count())
 

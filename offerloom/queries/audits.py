@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerloom.layouts import PROPERTY_COLUMNS
+from offerloom.layouts import NATURAL_KEY, PROPERTY_COLUMNS
 from offerloom.operators import audits, integrity, profiles
+from offerloom.operators.skew import lookup
 from offerloom.queries.common_sql import HOST, IS_URL_STYLE, quoted, stated
 from offerloom.sources.tables import CATALOG, OFFERS_AND_KEYS, read_table, read_tables
 
@@ -64,6 +65,20 @@ FROM offers JOIN offer_keys USING (offer_key) GROUP BY node_id HAVING n_clusters
 """
 
 
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded offers that lack a part of their key: a cluster, a page or a node id."""
+    offers, keys = read_tables(spark, data_dir, *OFFERS_AND_KEYS)
+    key_columns = ["offer_key", "cluster_id", *NATURAL_KEY]
+    located = lookup(offers, keys, ["offer_key"], "left").select(*key_columns)
+    return integrity.check_not_null(located, key_columns)
+
+
+OFFERS_WITH_NULL_KEYS_SQL = """
+SELECT offer_key, cluster_id, url, node_id FROM offers LEFT JOIN offer_keys USING (offer_key)
+WHERE offer_key IS NULL OR cluster_id IS NULL OR url IS NULL OR node_id IS NULL
+"""
+
+
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offer keys that keep ``offer_key`` from being the offer table's primary key."""
     return integrity.check_unique(read_table(spark, data_dir, "offers"), ["offer_key"])
@@ -95,7 +110,7 @@ def audit_shared_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SHARED_IDENTIFIERS_SQL = """
 WITH uses AS (
-    SELECT id_type, id_val, cluster_id, count(*) AS n
+    SELECT id_type, id_val, cluster_id, count(DISTINCT id) AS n
     FROM catalog_identifiers JOIN catalog_offers ON prod_id = id GROUP BY ALL)
 SELECT id_type, id_val, sum(n)::BIGINT AS n_offers, count(*) AS n_clusters,
     first(cluster_id ORDER BY n DESC, cluster_id) AS main_cluster_id, max(n) AS n_main
@@ -163,7 +178,8 @@ def profile_shops(spark: SparkSession, data_dir: str) -> DataFrame:
 SHOP_PROFILE_SQL = f"""
 SELECT {HOST} AS host, count(*) AS n_offers, count(DISTINCT url) AS n_pages,
     count(DISTINCT cluster_id) AS n_clusters, count(*) FILTER (p_name IS NULL) AS n_no_name,
-    count(*) FILTER (p_price IS NULL) AS n_no_price, count(*) FILTER ({IS_URL_STYLE}) AS n_url_nodes,
+    count(*) FILTER (p_price IS NULL) AS n_no_price,
+    count(*) FILTER ({IS_URL_STYLE}) AS n_url_nodes,
     count(p_price) FILTER (n_prices > 1) AS n_disputed_prices
 FROM (SELECT *, count(DISTINCT p_price) OVER (PARTITION BY cluster_id) AS n_prices FROM offers)
 JOIN offer_keys USING (offer_key) GROUP BY host

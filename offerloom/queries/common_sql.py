@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from offerloom.layouts import DEFAULT_LABELS, V1_FIELDS, V2_FIELDS, V2_TEXT_FIELDS
+from offerloom.layouts import DEFAULT_LABELS, V1, V2, V2_TEXT_FIELDS, Layout
 
 SPACE = r"[\t-\r\x1c-\x1f\x85\pZ]"
 ASSIGNMENT = "[a-z]+[0-9]+=[1-9][0-9]{0,8}"
@@ -62,12 +62,12 @@ def _documents(layout: str) -> str:
     FROM offer_lines_{layout})"""
 
 
-def _field_faults(fields: Sequence[str], never_null: Sequence[str]) -> str:
+def _field_faults(layout: Layout) -> str:
     return f"""
         WHEN regexp_full_match(json_line, '{SPACE}*') THEN 'blank'
         WHEN doc IS NULL THEN 'malformed'
-        WHEN NOT list_has_all(json_keys(doc), {quoted(fields)}) THEN 'missing_field'
-        WHEN 'NULL' IN ({", ".join(map(_type, never_null))}) THEN 'null_field'"""
+        WHEN NOT list_has_all(json_keys(doc), {quoted(layout.fields)}) THEN 'missing_field'
+        WHEN 'NULL' IN ({", ".join(map(_type, layout.never_null))}) THEN 'null_field'"""
 
 
 def v1_lines(labels: Sequence[str] = DEFAULT_LABELS) -> str:
@@ -83,7 +83,7 @@ v1_fields AS MATERIALIZED (
         {_entries("identifiers")} || {_entries("schema.org_properties")} AS entries
     FROM v1_docs),
 v1_lines AS MATERIALIZED (
-    SELECT *, CASE {_field_faults(V1_FIELDS, V1_FIELDS)}
+    SELECT *, CASE {_field_faults(V1)}
         WHEN cluster_id IS NULL THEN 'bad_id'
         WHEN {_is_no_list("identifiers")} OR {_is_no_list("schema.org_properties")} THEN 'bad_list'
         WHEN len([f FOR f IN [{", ".join(found.values())}]
@@ -102,8 +102,7 @@ v2_fields AS MATERIALIZED (
         {_id("id")} AS id, {_id("cluster_id")} AS cluster_id,
         {", ".join(f"doc ->> '{name}' AS {name.lower()}" for name in V2_TEXT_FIELDS)},
         coalesce(len(json_keys(doc, 'keyValuePairs')), 0) AS n_pairs,
-        CASE WHEN n_pairs > 0 THEN to_json(map_from_entries(list_sort(map_entries(
-            (doc -> 'keyValuePairs')::MAP(TEXT, JSON)))))::TEXT END AS keyvaluepairs,
+        CASE WHEN n_pairs > 0 THEN doc ->> 'keyValuePairs' END AS keyvaluepairs,
         {_entries("identifiers")} AS entries
     FROM v2_docs),
 v2_unpacked AS (
@@ -111,7 +110,7 @@ v2_unpacked AS (
         FOR piece IN string_split(e.value[2:-2], ', ')] FOR e IN entries]) AS identifiers
     FROM v2_fields),
 v2_lines AS MATERIALIZED (
-    SELECT *, CASE {_field_faults(V2_FIELDS, ("id", "cluster_id", "identifiers"))}
+    SELECT *, CASE {_field_faults(V2)}
         WHEN id IS NULL OR cluster_id IS NULL THEN 'bad_id'
         WHEN {_is_no_list("identifiers")} THEN 'bad_list'
         WHEN len([e FOR e IN entries IF e.value IS NULL]) > 0 THEN 'null_value'

@@ -3,16 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from offerloom.layouts import (
-    CATALOG_COLUMNS,
-    DEFAULT_LABELS,
-    NATURAL_KEY,
-    PROPERTY_COLUMNS,
-    V1_FIELDS,
-    V2_FIELDS,
-)
+
+from offerloom.layouts import CATALOG_COLUMNS, DEFAULT_LABELS, PROPERTY_COLUMNS, V1, V2
 from offerloom.operators import audits, integrity, keys, parsing, profiles
 from offerloom.operators.skew import union_all
 from offerloom.queries.common_sql import V1_LINES, V2_LINES, quoted
@@ -45,23 +37,10 @@ FROM v2_lines ANTI JOIN v2_loaded USING (line_no)
 """
 
 
-def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The v1 lines that give no value for a key column, with the values they do give."""
-    key_columns = [*NATURAL_KEY, "cluster_id"]
-    parsed = parsing.parse_v1(read_table(spark, data_dir, "offer_lines_v1"))
-    return integrity.check_not_null(parsed.select("line_no", *key_columns), key_columns)
-
-
-LINES_WITHOUT_KEYS_SQL = f"""
-WITH {V1_LINES}
-SELECT line_no, url, node_id, cluster_id FROM v1_lines
-WHERE url IS NULL OR node_id IS NULL OR cluster_id IS NULL
-"""
-
-
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key values that the deliveries repeat, for each primary key they would fill."""
-    return integrity.repeated_keys(*read_tables(spark, data_dir, "offer_lines_v1", "offer_lines_v2"))
+    lines = read_tables(spark, data_dir, "offer_lines_v1", "offer_lines_v2")
+    return integrity.repeated_keys(*lines)
 
 
 REPEATED_KEYS_SQL = f"""
@@ -70,7 +49,8 @@ usable AS (FROM v2_lines WHERE fault IS NULL OR fault = 'repeated_identifier'),
 occurrences(key_name, id, part1, part2, line_no) AS (
     SELECT 'v1_pair', NULL::BIGINT, url, node_id, line_no FROM v1_good
     UNION ALL SELECT 'v2_id', id, NULL, NULL, line_no FROM usable
-    UNION ALL SELECT 'v2_identifier', id, unnest(identifiers, recursive := true), line_no FROM usable)
+    UNION ALL
+    SELECT 'v2_identifier', id, unnest(identifiers, recursive := true), line_no FROM usable)
 SELECT key_name, id, part1, part2, count(*) AS n,
     min(line_no) AS first_line_no, max(line_no) AS last_line_no
 FROM occurrences GROUP BY ALL HAVING n > 1
@@ -88,8 +68,8 @@ def profile_line_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 FIELD_TYPES_SQL = f"""
 WITH {V1_LINES}, {V2_LINES},
 docs AS (
-    SELECT 'v1' AS layout, {quoted(V1_FIELDS)} AS own, doc FROM v1_docs
-    UNION ALL SELECT 'v2', {quoted(V2_FIELDS)}, doc FROM v2_docs),
+    SELECT 'v1' AS layout, {quoted(V1.fields)} AS own, doc FROM v1_docs
+    UNION ALL SELECT 'v2', {quoted(V2.fields)}, doc FROM v2_docs),
 fields AS (
     SELECT *, unnest(list_distinct(json_keys(doc) || own)) AS field FROM docs WHERE doc IS NOT NULL)
 SELECT layout, field,

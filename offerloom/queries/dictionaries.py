@@ -62,7 +62,8 @@ def export_dictionary_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DICTIONARY_TEXT_SQL = f"""
 WITH {MERGED_OFFERS}
-SELECT attr, coalesce((varnum - 1) // {VARIABLES_PER_BLOCK}, 0) AS block_no, count(alt) AS n_entries,
+SELECT attr, coalesce((varnum - 1) // {VARIABLES_PER_BLOCK}, 0) AS block_no,
+    count(alt) AS n_entries,
     string_agg(assignment || ':' || {ONE_OVER_CNT}, ';' ORDER BY varnum, alt) AS vardef
 FROM (VALUES ('p_name'), ('p_price')) attrs(attr)
 LEFT JOIN (FROM numbered WHERE cnt > 1) USING (attr) GROUP BY attr, block_no

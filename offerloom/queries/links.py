@@ -13,7 +13,8 @@ from offerloom.sources.tables import CATALOG, OFFERS_AND_KEYS, read_table, read_
 # From ``members(cluster_id, tie)``, ``linked``: each cluster with the least one it can reach.
 _LINKED_CLUSTERS = """
 edges AS (
-    SELECT DISTINCT a.cluster_id, b.cluster_id AS neighbour FROM members a JOIN members b USING (tie)),
+    SELECT DISTINCT a.cluster_id, b.cluster_id AS neighbour
+    FROM members a JOIN members b USING (tie)),
 reached(cluster_id, origin) AS (
     SELECT cluster_id, cluster_id FROM edges GROUP BY cluster_id HAVING cluster_id = min(neighbour)
     UNION SELECT neighbour, origin FROM reached JOIN edges USING (cluster_id)),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from offerloom.layouts import NATURAL_KEY, property_columns
 from offerloom.operators.audits import key_usage, offers_per_key, with_identifier_counts
 from offerloom.operators.keys import first_lines
 from offerloom.operators.skew import union_all
-from offerloom.plans.increment import append_v1, upsert_v2
+from offerloom.plans.increment import LoadStopped, append_v1, load_v1_in_batches, upsert_v2
 from offerloom.plans.load import CATALOG_TABLES, LoadOptions, OfferTables, load_v1, load_v2
 from offerloom.queries.common_sql import V1_LINES, V2_LINES, v1_lines
 from offerloom.session import concurrently
@@ -24,6 +26,8 @@ CHOSEN_LABELS = ("name", "gtin13", "mpn", "color", "itemCondition", "model", "we
 CAPS = {"v1": 1_000_000, "v2": 50_000}
 TRIAL_CAP = 500
 
+DRILL_BATCHES = 3
+
 
 def load_identifiers_v2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the v2 delivery and return its identifier table."""
@@ -75,7 +79,8 @@ def load_first_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         else:
             report = load_v2(warehouse, lines, CATALOG_TABLES, options)
         summary = report.to_frame(spark).drop("lines_quarantined")
-        return summary.select(F.lit(layout).alias("layout"), F.lit(cap).cast("long").alias("cap"), "*")
+        labels = F.lit(layout).alias("layout"), F.lit(cap).cast("long").alias("cap")
+        return summary.select(*labels, "*")
 
     loads = [(layout, cap) for layout in CAPS for cap in (CAPS[layout], TRIAL_CAP)]
     return union_all(concurrently(spark, capped_load, loads))
@@ -98,6 +103,27 @@ FROM (VALUES ({CAPS["v2"]}), ({TRIAL_CAP})) caps(cap)
 """
 
 
+def resume_load_v1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A restart drill: stop a batched v1 load in its second batch, resume it, and list its keys."""
+    warehouse, lines = Warehouse.scratch(spark), read_table(spark, data_dir, "offer_lines_v1")
+    batch_lines = lines.count() // DRILL_BATCHES + 1
+    approvals = iter([True, False])
+    with suppress(LoadStopped):
+        load_v1_in_batches(
+            warehouse, lines, BASE, batch_lines=batch_lines, approve=lambda _: next(approvals)
+        )
+    load_v1_in_batches(warehouse, lines, BASE, batch_lines=batch_lines)
+    return key_usage(warehouse.read(CRAWL_TABLES.offers), warehouse.read(CRAWL_TABLES.side))
+
+
+RESUMED_KEYS_SQL = f"""
+WITH {V1_LINES}
+SELECT min(line_no) AS offer_key, url, node_id, count(*) AS n_offers,
+    count(DISTINCT cluster_id) AS n_clusters
+FROM v1_good GROUP BY url, node_id
+"""
+
+
 def append_crawl_v1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the v1 delivery to copies of the loaded tables, and show what each key gained."""
     lines, offers, keys = read_tables(spark, data_dir, "offer_lines_v1", "offers", "offer_keys")

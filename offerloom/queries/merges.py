@@ -116,7 +116,8 @@ VARIABLES_SQL = f"WITH {MERGED_OFFERS} SELECT * FROM variables"
 def merge_all_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the alternatives of all default properties, without multiplying them out."""
     offers, warehouse = read_table(spark, data_dir, "offers"), Warehouse.scratch(spark)
-    warehouse.replace({"alternatives": merge_variants.factored_alternatives(offers, PROPERTY_COLUMNS)})
+    factored = merge_variants.factored_alternatives(offers, PROPERTY_COLUMNS)
+    warehouse.replace({"alternatives": factored})
     return warehouse.read("alternatives")
 
 

@@ -46,7 +46,7 @@ weighed AS (
     FROM (FROM supported WHERE attr = 'p_name') n
     FULL JOIN (FROM supported WHERE attr = 'p_price') p USING (cluster_id))
 SELECT cluster_id,
-    row_number() OVER (PARTITION BY cluster_id ORDER BY weight DESC, p_name, p_price) AS record_rank,
+    row_number() OVER (PARTITION BY cluster_id ORDER BY -weight, p_name, p_price) AS record_rank,
     p_name, p_price, weight / sum(weight) OVER (PARTITION BY cluster_id) AS prob
 FROM weighed QUALIFY record_rank <= {TOP_RECORDS}
 """

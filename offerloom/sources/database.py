@@ -17,6 +17,8 @@ CONFIG_SETTING = "spark.offerloom.database.config"
 ROWS_PER_BATCH = 1024
 
 DEFAULT_TABLES = {
+    "offers": "crawl_offer",
+    "keys": "crawl_key",
     "catalog": "catalog_offers",
     "identifiers": "catalog_identifiers",
     "records": "uncertain_offers",

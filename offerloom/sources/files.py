@@ -13,15 +13,17 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._jvm = spark.sparkContext._jvm
-        self._fs = self._hadoop_path("").getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        configuration = spark.sparkContext._jsc.hadoopConfiguration()
+        self._fs = self._hadoop_path("").getFileSystem(configuration)
 
     def has(self, name: str) -> bool:
         return self._fs.exists(self._hadoop_path(name))
 
-    def names(self, subfolder: str) -> list[str]:
-        """The names of the entries of a subfolder."""
-        entries = self._fs.listStatus(self._hadoop_path(subfolder))
-        return sorted(entry.getPath().getName() for entry in entries)
+    def find(self, pattern: str) -> list[str]:
+        """The entries that match a glob pattern, as names relative to this folder."""
+        depth = pattern.count("/") + 1
+        paths = (entry.getPath() for entry in self._fs.globStatus(self._hadoop_path(pattern)))
+        return sorted("/".join(path.toString().split("/")[-depth:]) for path in paths)
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._hadoop_path(name))

@@ -18,6 +18,12 @@ def lines_of(spark: SparkSession, delivery: Delivery) -> DataFrame:
     return read_lines(spark, delivery) if isinstance(delivery, str) else delivery
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The path, length and modification time of a delivery's files, without reading them."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.select("path", "length", "modificationTime")
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(line_no, file_name, json_line)`` for every line of a file, folder or glob.
 

@@ -14,6 +14,7 @@ import re
 import threading
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
@@ -27,6 +28,7 @@ from offerloom.session import concurrently
 from offerloom.sources.files import Folder
 from offerloom.sources.scratch import scratch_path
 
+_FOLDER_PREFIX = "write-"
 _WRITE_NO = "_write_no"
 _commit_lock = threading.RLock()
 
@@ -97,6 +99,11 @@ class Warehouse:
         """The value that a job last committed under this name."""
         return self._state()["marks"].get(name, default)
 
+    def version(self, name: str) -> str | None:
+        """A text that changes with every write to a table; None if there is no such table."""
+        table = self._state()["tables"].get(name)
+        return table and _Table(**table).row_folders[-1]
+
     def read(self, name: str) -> DataFrame:
         """A table as of the latest commit."""
         tables = self._state()["tables"]
@@ -117,13 +124,15 @@ class Warehouse:
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Collect writes and marks that are published together if the block ends normally."""
+        """Collect writes and marks that are published together if the block ends normally.
+
+        Raises instead if another job has changed one of the same tables since the block began.
+        """
         update = Transaction(self)
         yield update
         with _commit_lock:
             state = self._state()
-            state["tables"].update({name: asdict(table) for name, table in update.tables.items()})
-            state["marks"].update(update.marks)
+            update.apply_to(state)
             self._folder.publish_text(_commit_file(self._commit_no + 1), json.dumps(state))
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
@@ -133,7 +142,8 @@ class Warehouse:
 
     def compact(self, name: str) -> None:
         """Rewrite a table that many appends or upserts have made slow to read."""
-        self.replace({name: self.read(name)})
+        with self.transaction() as update:
+            update.write(name, Replace(self.read(name).hint("rebalance")))
 
     def publish_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
@@ -142,12 +152,10 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """Replaced or unfinished output, which is safe to expire while no job is running."""
-        unused = []
-        for name, table in self._state()["tables"].items():
-            used = {*table["row_folders"], *table["upsert_folders"]}
-            found = {f"{name}/{folder}" for folder in self._folder.names(name)}
-            unused += [f"{self.root}/{folder}" for folder in sorted(found - used)]
-        return unused
+        tables = [_Table(**table) for table in self._state()["tables"].values()]
+        used = {name for table in tables for name in (*table.row_folders, *table.upsert_folders)}
+        written = self._folder.find(f"*/{_FOLDER_PREFIX}*")
+        return [f"{self.root}/{name}" for name in written if name not in used]
 
     def _scan(self, table: _Table, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(table.schema).add(_WRITE_NO, "integer")
@@ -173,19 +181,20 @@ class Transaction:
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
-        self.tables: dict[str, _Table] = {}
         self.marks: dict[str, Any] = {}
         self.rows_written: dict[str, int] = {}
+        self._before = warehouse._state()["tables"]
+        self._changed: dict[str, _Table] = {}
 
     def write(self, name: str, change: Change) -> DataFrame:
         """Write a table's change now; returns its rows as written, for further writes to use."""
-        if name in self.tables:
+        if name in self._changed:
             raise ValueError(f"table {name} is already changed by this transaction")
-        table = _table_for(name, change, self.warehouse._state()["tables"].get(name))
+        table = _table_for(name, change, self._before.get(name))
         write_no = F.lit(len(table.row_folders))
 
         def save(rows: DataFrame) -> str:
-            folder = f"{name}/{uuid4().hex}"
+            folder = f"{name}/{_FOLDER_PREFIX}{uuid4().hex}"
             rows.withColumn(_WRITE_NO, write_no).write.parquet(f"{self.warehouse.root}/{folder}")
             return folder
 
@@ -195,14 +204,23 @@ class Transaction:
         if isinstance(change, Upsert):
             table.upsert_key = list(change.key)
             table.upsert_folders.append(folder if change.keys is None else save(change.keys))
-        self.tables[name], self.rows_written[name] = table, seen.get["rows"]
+        self._changed[name], self.rows_written[name] = table, seen.get["rows"]
         return self.warehouse._scan(table, [folder]).drop(_WRITE_NO)
 
     def write_all(self, changes: Mapping[str, Change]) -> dict[str, DataFrame]:
         """Like :meth:`write`, side by side, for changes that don't depend on each other."""
-        written = concurrently(self.warehouse.spark, lambda item: self.write(*item), changes.items())
+        spark = self.warehouse.spark
+        written = concurrently(spark, lambda name: self.write(name, changes[name]), changes)
         return dict(zip(changes, written))
 
+    def apply_to(self, state: dict[str, Any]) -> None:
+        """Enter the written tables and the marks into the content of the next commit file."""
+        for name, table in self._changed.items():
+            if state["tables"].get(name) != self._before.get(name):
+                raise RuntimeError(f"another job has changed table {name} meanwhile")
+            state["tables"][name] = asdict(table)
+        state["marks"].update(self.marks)
+
 
 def _commit_file(number: int) -> str:
     return f"_commits/{number:010d}.json"
@@ -215,7 +233,7 @@ def _table_for(name: str, change: Change, stored: dict[str, Any] | None) -> _Tab
     schema = change.rows.schema
     if stored is None or isinstance(change, Replace):
         return _Table(schema.jsonValue())
-    table = _Table(**stored)
+    table = _Table(**deepcopy(stored))
     expected = StructType.fromJson(table.schema).simpleString()
     if schema.simpleString() != expected:
         raise ValueError(f"table {name} holds {expected}, not {schema.simpleString()}")

@@ -45,21 +45,22 @@ def start_catalog_upsert(
 ) -> StreamingQuery:
     """Upsert v2 lines as they arrive; a late line never overwrites one that was crawled later.
 
-    The offer table keeps each row's ``crawled_at`` and ``line_no``. They decide instead of a
-    watermark, so no line is ever too late to be judged.
+    A table of versions keeps the ``crawled_at`` and ``line_no`` of each streamed offer. It decides
+    instead of a watermark, so no line is ever too late to be judged. An offer from a batch load
+    has no version and gives way to any streamed line.
     """
 
     def write_batch(update: Transaction, batch: DataFrame) -> None:
         parsed = staged(parse_v2(batch))
         rivals = [good_lines(parsed).withColumn("_delivered", F.lit(True))]
-        if tables.offers in warehouse:
-            stored = warehouse.read(tables.offers).select("id", *VERSION)
-            rivals.append(touched_by(stored, parsed, ["id"]))
+        if tables.versions in warehouse:
+            rivals.append(touched_by(warehouse.read(tables.versions), parsed, ["id"]))
         winners = staged(latest_per_key(union_all(rivals), ["id"], VERSION).filter("_delivered"))
         updated_ids = winners.select(F.col("id").alias("prod_id"))
         update.write_all(
             {
-                tables.offers: Upsert(winners.select(*CATALOG_COLUMNS, *VERSION), ["id"]),
+                tables.offers: Upsert(winners.select(*CATALOG_COLUMNS), ["id"]),
+                tables.versions: Upsert(winners.select("id", *VERSION), ["id"]),
                 tables.side: Upsert(explode_identifiers(winners), ["prod_id"], updated_ids),
                 tables.quarantine: Append(bad_lines(parsed)),
             }
