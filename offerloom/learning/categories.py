@@ -16,6 +16,9 @@ TEXT_COLUMNS = ("title", "description", "brand", "spectablecontent")
 # The model has one weight per category and word, for at most this many of the commonest words.
 VOCABULARY_SIZE = 2**17
 
+# Light smoothing, because rare words such as the name of a product line say much about a category.
+SMOOTHING = 0.2
+
 # Every offer has this word, so that the vocabulary is not empty even if all texts are.
 _ANY_OFFER = ""
 
@@ -42,7 +45,8 @@ def predict_categories(catalog: DataFrame, held_out: Column) -> DataFrame:
         vocabulary = CountVectorizer(
             inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE
         ).fit(training)
-        model = NaiveBayes().fit(vocabulary.transform(categories.transform(training)))
+        examples = vocabulary.transform(categories.transform(training))
+        model = NaiveBayes(smoothing=SMOOTHING).fit(examples)
         wanted = model.transform(vocabulary.transform(wanted))
         predicted = F.get(F.lit(categories.labels), F.col("prediction").cast("int"))
         confidence = F.array_max(vector_to_array("probability"))

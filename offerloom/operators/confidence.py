@@ -121,13 +121,14 @@ def _by_cases(clauses: DataFrame, key: list[str], limit: int) -> DataFrame:
         )
     )
     bound, free = split.filter(F.isnotnull(case)), split.filter(F.isnull(case))
-    named = bound.select(*key, case, "_weight").distinct()
+    named = bound.groupBy(*key, case, "_weight").agg(F.min(F.size("clause")).alias("_shortest"))
     others = named.groupBy(*key).agg(
         F.lit(0).alias(case), F.greatest(1 - F.sum("_weight"), F.lit(0.0)).alias("_weight")
     )
     cases = union_all([named, others])
+    undecided = union_all([named.filter(F.col("_shortest") > 0), others])
     sides = union_all(
-        [cases.withColumn("_side", F.lit("cases")), free.withColumn("_side", F.lit("free"))]
+        [undecided.withColumn("_side", F.lit("cases")), free.withColumn("_side", F.lit("free"))]
     )
     free_in_every_case = (
         combine_sides(sides, key, "_side", ["cases", "free"])

@@ -18,22 +18,14 @@ SKETCH_BITS = 14
 
 
 def distinct_estimates(offers: DataFrame, attrs: Sequence[str]) -> DataFrame:
-    """Each attribute's number of distinct values, overall and counted per cluster.
-
-    A theta sketch keeps the least hashes it has seen, so neither repeats nor the order of rows
-    change the estimate. Values are hashed first because the sketch would skip ''.
-    """
-
-    def estimate(*columns: str) -> Column:
-        return F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64(*columns), SKETCH_BITS))
-
+    """Each attribute's number of distinct values, overall and counted per cluster."""
     estimates = (
         present_values(offers, attrs)
         .groupBy("attr")
         .agg(
             F.count("*").alias("n_filled"),
-            estimate("val").alias("distinct_values"),
-            estimate("cluster_id", "val").alias("cluster_values"),
+            _distinct(F.xxhash64("val")).alias("distinct_values"),
+            _distinct(F.xxhash64("cluster_id", "val")).alias("cluster_values"),
         )
     )
     return for_every_attribute(estimates, attrs)
@@ -86,13 +78,12 @@ def heavy_keys(rows: DataFrame, keys: Mapping[str, Column], share: float) -> Dat
 def merge_size_estimates(offers: DataFrame, attrs: Sequence[str]) -> DataFrame:
     """``(quantity, estimate)`` for the merged rows, variables and dictionary rows of a merge.
 
-    Every cluster gets a HyperLogLog sketch per attribute, which is exact while it is small. No
-    text is shuffled and nothing is sampled, so a single huge cluster cannot be overlooked.
+    Every cluster gets a sketch per attribute, which is exact while it is small. No text is
+    shuffled and nothing is sampled, so a single huge cluster cannot be overlooked.
     """
 
     def estimate(attr: str) -> Column:
-        hashed = F.when(F.isnotnull(attr), F.xxhash64(attr))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS)).alias(attr)
+        return _distinct(F.when(F.isnotnull(attr), F.xxhash64(attr))).alias(attr)
 
     clusters = offers.dropna("all", subset=list(attrs)).groupBy("cluster_id")
     counts = [F.col(attr) for attr in attrs]
@@ -107,3 +98,12 @@ def merge_size_estimates(offers: DataFrame, attrs: Sequence[str]) -> DataFrame:
         .agg(*totals)
         .unpivot([], list(quantities), "quantity", "estimate")
     )
+
+
+def _distinct(hashes: Column) -> Column:
+    """The estimated number of distinct hashes; texts are hashed first because '' would be skipped.
+
+    A theta sketch keeps the least hashes it has seen, so neither repeats nor the order of rows
+    change the estimate.
+    """
+    return F.theta_sketch_estimate(F.theta_sketch_agg(hashes, SKETCH_BITS))

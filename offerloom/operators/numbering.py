@@ -33,7 +33,7 @@ def number_rows(
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), ROW_ID: F.monotonically_increasing_id()})
     )
-    return _count_through(ranges, name, within)
+    return _shifted(ranges, F.broadcast(run_shifts(ranges, ["_range"], within)), name)
 
 
 def renumber_rows(
@@ -45,7 +45,8 @@ def renumber_rows(
     """
     in_block = Window.partitionBy(*within, "_range").orderBy(position)
     ranges = rows.withColumn("_range", F.floor(F.col(position) / POSITIONS_PER_BLOCK))
-    return _count_through(ranges.withColumn(ROW_ID, F.row_number().over(in_block)), name, within)
+    ranges = ranges.withColumn(ROW_ID, F.row_number().over(in_block))
+    return _shifted(ranges, run_shifts(ranges, ["_range"], within), name)
 
 
 def run_shifts(rows: DataFrame, run: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
@@ -72,8 +73,7 @@ def rank_by_count(rows: DataFrame, count: str, name: str) -> DataFrame:
     return lookup(rows, ranks, [count])
 
 
-def _count_through(ranges: DataFrame, name: str, within: Sequence[str]) -> DataFrame:
-    shifts = run_shifts(ranges, ["_range"], within)
-    numbered = ranges.join(F.broadcast(shifts), [*within, "_range"])
+def _shifted(ranges: DataFrame, shifts: DataFrame, name: str) -> DataFrame:
+    numbered = ranges.join(shifts, shifts.drop(SHIFT).columns)
     own_columns = ranges.drop("_range", ROW_ID).columns
     return numbered.select(*own_columns, (F.col(ROW_ID) + F.col(SHIFT)).alias(name))

@@ -15,29 +15,34 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
-RECOMMENDED_SETTINGS = {
-    # Split the hot keys of a join early, even if that costs another shuffle.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Iterations and micro-batches repeat their plans: keep the generated code, and build fast.
+# Iterations and micro-batches repeat their plans: keep the generated code, and build plans fast.
+STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
+# Split the hot keys of a join early, even if that costs another shuffle.
+DEFAULT_SETTINGS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.session.timeZone": "UTC",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended settings; under spark-submit, leave ``master`` unset."""
+    """A session tuned for these jobs; the cluster's own settings win over ``DEFAULT_SETTINGS``."""
     builder = SparkSession.builder.appName("offerloom")
     if master is not None:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -46,8 +51,9 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session's shuffles are sized to."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions that shuffles are sized to, or else the number of cores."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(configured or spark.sparkContext.defaultParallelism)
 
 
 def concurrently(

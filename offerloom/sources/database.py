@@ -109,6 +109,10 @@ class Database:
                 return False
             return True
 
+    def can_index(self, data_type: str) -> bool:
+        """Whether a column of this Spark type can be part of a key."""
+        return not (self._is_derby and data_type == "string")
+
     def rename_statement(self, table: str, new_name: str) -> str:
         """The SQL that renames a table within its schema."""
         unqualified = new_name.rpartition(".")[2]

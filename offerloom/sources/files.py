@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -43,13 +45,25 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
 
-    def make_temporary_subfolder(self, prefix: str) -> str:
+    def application_subfolder(self, prefix: str) -> str:
         """Create a subfolder with a fresh name that lasts until the application ends."""
-        name = f"{prefix}-{uuid4().hex}"
-        created = self._hadoop_path(name)
-        self._fs.mkdirs(created)
-        self._fs.deleteOnExit(created)
+        name = self._make_subfolder(prefix)
+        self._fs.deleteOnExit(self._hadoop_path(name))
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def temporary_subfolder(self, prefix: str) -> Iterator[str]:
+        """Create a subfolder with a fresh name that lasts until the block ends."""
+        name = self._make_subfolder(prefix)
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._fs.delete(self._hadoop_path(name), True)
+
+    def _make_subfolder(self, prefix: str) -> str:
+        name = f"{prefix}-{uuid4().hex}"
+        self._fs.mkdirs(self._hadoop_path(name))
+        return name
+
     def _hadoop_path(self, name: str):
         return getattr(self._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")

@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -22,8 +25,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Small row groups let many tasks share the output of one, such as an unpacked gzip file.
 ROW_GROUP_BYTES = 16 * 1024 * 1024
 
-_scratch_by_application: dict[str, str] = {}
-_scratch_lock = threading.Lock()
+_application_folders: dict[str, str] = {}
+_application_lock = threading.Lock()
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,12 +42,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in this application's own part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    with _scratch_lock:
-        if application not in _scratch_by_application:
-            shared = Folder(spark, shared_folder(spark))
-            _scratch_by_application[application] = shared.make_temporary_subfolder("offerloom")
-    return f"{_scratch_by_application[application]}/{purpose}-{uuid4().hex}"
+    return f"{_block_folder.get() or _application_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give up what is staged within a block when it ends, so that a stream can run for months."""
+    with Folder(spark, _application_folder(spark)).temporary_subfolder("block") as folder:
+        earlier = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(earlier)
 
 
 def staged(rows: DataFrame) -> DataFrame:
@@ -59,3 +69,12 @@ def staged_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[
     seen = Observation()
     table = staged(rows.observe(seen, *(value.alias(name) for name, value in aggregates.items())))
     return table, seen.get
+
+
+def _application_folder(spark: SparkSession) -> str:
+    application = spark.sparkContext.applicationId
+    with _application_lock:
+        if application not in _application_folders:
+            shared = Folder(spark, shared_folder(spark))
+            _application_folders[application] = shared.application_subfolder("offerloom")
+        return _application_folders[application]

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from offerloom.sources.scratch import short_lived_scratch
 from offerloom.sources.tables import SCHEMAS
 from offerloom.sources.warehouse import Transaction, Warehouse
 
@@ -43,7 +44,7 @@ def start_stream(
             # Stateful operators save their state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with warehouse.transaction() as update:
+        with short_lived_scratch(warehouse.spark), warehouse.transaction() as update:
             write_batch(update, batch)
             update.marks[last_batch] = batch_id
 

@@ -1,11 +1,12 @@
 import os
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from offerloom.sources.database import Database
 from offerloom.sources.lines import read_lines
-from offerloom.sources.scratch import scratch_path, shared_folder, staged
+from offerloom.sources.scratch import scratch_path, shared_folder, short_lived_scratch, staged
 from tests.support import rows_of, settings, write_gzip
 
 
@@ -38,6 +39,17 @@ def test_staged_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark) in name for name in staged(spark.range(3)).inputFiles())
 
 
+def test_a_block_gives_up_only_what_it_staged_itself(spark):
+    def exists(rows):
+        return all(os.path.exists(urlparse(name).path) for name in rows.inputFiles())
+
+    before = staged(spark.range(3))
+    with short_lived_scratch(spark):
+        within = staged(spark.range(3))
+        assert exists(within)
+    assert exists(before) and exists(staged(spark.range(3))) and not exists(within)
+
+
 def session_on(master, configured):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=configured, sparkContext=context)
