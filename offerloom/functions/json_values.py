@@ -18,14 +18,19 @@ _STRICT_JSON = {
 }
 
 
-def json_struct(text: Column, schema: str) -> Column:
-    """One JSON object as a struct; null if the text is anything else or doesn't fit the schema."""
+def json_struct(text: Column, schema: str, accept: Callable[[Column], Column]) -> Column:
+    """One JSON object as a struct; null unless it fits the schema and ``accept`` holds for it."""
     envelope = F.from_json(
         F.concat(F.lit('{"value":'), text, F.lit(',"end":true}')),
         f"value struct<{schema}>, end boolean, unreadable string",
         _STRICT_JSON,
     )
-    return using(envelope, lambda it: F.when(it["end"] & it["unreadable"].isNull(), it["value"]))
+
+    def if_sound(read: Column) -> Column:
+        is_whole = read["end"] & read["unreadable"].isNull()
+        return F.when(is_whole & accept(read["value"]), read["value"])
+
+    return using(envelope, if_sound)
 
 
 def json_members(text: Column) -> Column:

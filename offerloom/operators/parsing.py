@@ -167,13 +167,13 @@ class _Parser(NamedTuple):
 @cache
 def _v1_parser(labels: tuple[str, ...]) -> _Parser:
     line, keys, values = F.col("_line"), F.col("property_keys"), F.col("property_values")
-    objects = F.concat(*(line[name] for name in V1.lists))
+    lists = [line[name] for name in V1.lists]
     fields = {
         "url": line["url"],
         "node_id": line["nodeID"],
         "cluster_id": line["cluster_id"].cast("long"),
-        "property_keys": all_keys(objects),
-        "property_values": all_values(objects),
+        "property_keys": F.concat(*map(all_keys, lists)),
+        "property_values": F.concat(*map(all_values, lists)),
     }
     loaded_keys = [property_key(label) for label in labels]
     loads_null = F.exists(values, F.isnull) & F.exists(
@@ -209,7 +209,7 @@ def _fitting_line(layout: Layout) -> Column:
     """The line as a struct if it has the layout's fields, ids and lists; null otherwise."""
     text = F.col("json_line")
 
-    def if_fitting(line: Column) -> Column:
+    def fits(line: Column) -> Column:
         checks = [
             *(line[name].isNotNull() for name in layout.never_null),
             *(to_id(line[name]).isNotNull() for name in layout.ids),
@@ -218,9 +218,9 @@ def _fitting_line(layout: Layout) -> Column:
         if layout.nullable:
             absent = F.array_except(F.lit(list(layout.nullable)), F.json_object_keys(text))
             checks.append(F.array_size(absent) == 0)
-        return F.when(reduce(and_, checks), line)
+        return reduce(and_, checks)
 
-    return using(json_struct(text, layout.schema), if_fitting)
+    return json_struct(text, layout.schema, fits)
 
 
 def _misfit(layout: Layout) -> Column:

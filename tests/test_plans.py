@@ -10,7 +10,7 @@ from offerloom.queries import audits, deliveries, dictionaries, links, merges, w
 from offerloom.sources.tables import read_table
 from tests.support import AS_ON_A_CLUSTER, settings
 
-FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "SinglePartition")
+FORBIDDEN = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "SinglePartition", "Coalesce")
 
 
 @pytest.fixture
