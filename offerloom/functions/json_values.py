@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_END = "end_of_embedded_text"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -21,13 +22,13 @@ _STRICT_JSON = {
 def json_struct(text: Column, schema: str, accept: Callable[[Column], Column]) -> Column:
     """One JSON object as a struct; null unless it fits the schema and ``accept`` holds for it."""
     envelope = F.from_json(
-        F.concat(F.lit('{"value":'), text, F.lit(',"end":true}')),
-        f"value struct<{schema}>, end boolean, unreadable string",
+        F.concat(F.lit('{"value":'), text, F.lit(f',"{_END}":true}}')),
+        f"value struct<{schema}>, {_END} boolean, unreadable string",
         _STRICT_JSON,
     )
 
     def if_sound(read: Column) -> Column:
-        is_whole = read["end"] & read["unreadable"].isNull()
+        is_whole = read[_END] & read["unreadable"].isNull()
         return F.when(is_whole & accept(read["value"]), read["value"])
 
     return using(envelope, if_sound)
@@ -38,9 +39,9 @@ def json_members(text: Column) -> Column:
 
     Slower than :func:`json_struct`, but it needs no schema and keeps each member's JSON type.
     """
-    elements = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",{}]")))
+    elements = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]')))
     objects = elements.try_cast("array<map<string,variant>>")
-    return using(objects, lambda it: F.when(F.size(it) == 2, F.get(it, 0)))
+    return using(objects, lambda read: F.when(F.get(read, 1)[_END].isNotNull(), F.get(read, 0)))
 
 
 def json_type(value: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from offerloom.layouts import NATURAL_KEY, property_columns
 from offerloom.operators.numbering import number_rows
 from offerloom.operators.skew import lookup, touched_by, union_all
+from offerloom.sources.scratch import staged
 
 
 def assign_keys(offers: DataFrame) -> DataFrame:
@@ -18,15 +19,19 @@ def assign_keys(offers: DataFrame) -> DataFrame:
     return first_lines.select("offer_key", *NATURAL_KEY)
 
 
-def recall_keys(offers: DataFrame, stored_keys: DataFrame) -> DataFrame:
-    """:func:`assign_keys` with ``stored_key``: the key that the pair has already, if any."""
-    stored = stored_keys.withColumnRenamed("offer_key", "stored_key")
-    known = touched_by(stored, offers, NATURAL_KEY)
-    return (
+def split_by_novelty(offers: DataFrame, stored_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The offers' known pairs with their stored keys, and their new ones as :func:`assign_keys`."""
+    known = touched_by(stored_keys, offers, NATURAL_KEY)
+    pairs = staged(
         union_all([offers.select("line_no", *NATURAL_KEY), known])
         .groupBy(*NATURAL_KEY)
-        .agg(F.min("line_no").alias("offer_key"), F.min("stored_key").alias("stored_key"))
+        .agg(
+            F.coalesce(F.min("offer_key"), F.min("line_no")).alias("offer_key"),
+            (F.count("offer_key") > 0).alias("is_known"),
+        )
     )
+    columns, is_known = ["offer_key", *NATURAL_KEY], F.col("is_known")
+    return pairs.filter(is_known).select(*columns), pairs.filter(~is_known).select(*columns)
 
 
 def keys_above(keys: DataFrame, highest: int) -> DataFrame:

@@ -64,8 +64,8 @@ def run_shifts(rows: DataFrame, run: Sequence[str], within: Sequence[str] = ())
 def rank_by_count(rows: DataFrame, count: str, name: str) -> DataFrame:
     """Add ``name``: 1 plus the number of rows with a greater ``count``, so ties share a rank.
 
-    Only the histogram of the counts is sorted. It is short, because it takes about ``k * k / 2``
-    counted things to produce ``k`` different counts.
+    Only the histogram is sorted. For counts, or products of two, it grows much more slowly than
+    the data: it takes about ``k * k / 2`` counted things to produce ``k`` different counts.
     """
     histogram = rows.groupBy(count).agg(F.count("*").alias("_rows"))
     down_to_here = F.sum("_rows").over(Window.orderBy(F.desc(count)))

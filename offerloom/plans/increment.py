@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.layouts import DEFAULT_LABELS, NATURAL_KEY
+from offerloom.layouts import DEFAULT_LABELS
 from offerloom.operators.integrity import fingerprint, orphans
 from offerloom.operators.keys import (
     assign_keys,
@@ -20,7 +21,7 @@ from offerloom.operators.keys import (
     batch_ends,
     keys_above,
     latest_per_key,
-    recall_keys,
+    split_by_novelty,
 )
 from offerloom.operators.parsing import (
     bad_lines,
@@ -29,7 +30,15 @@ from offerloom.operators.parsing import (
     project_offers_v2,
 )
 from offerloom.operators.skew import touched_by, union_all
-from offerloom.plans.load import CATALOG_TABLES, COMPLETE, LoadReport, OfferTables, ParsedLines
+from offerloom.plans.load import (
+    CATALOG_TABLES,
+    COMPLETE,
+    LoadOptions,
+    LoadReport,
+    OfferTables,
+    ParsedLines,
+    write_load_v1,
+)
 from offerloom.sources.lines import Delivery, lines_of
 from offerloom.sources.scratch import staged
 from offerloom.sources.warehouse import Append, Replace, Transaction, Upsert, Warehouse
@@ -56,9 +65,20 @@ def append_v1(
         log.info("%s already has the delivery with %s", tables.offers, delivery_id)
         return None
     with warehouse.transaction() as update:
-        parsed = write_batch_v1(update, lines, tables, labels)
+        report = write_append_v1(update, lines, tables, labels)
         update.marks[tables.history] = {**history, delivery_id: COMPLETE}
-    return parsed.report(update, tables)
+    return report
+
+
+def write_append_v1(
+    update: Transaction, lines: DataFrame, tables: OfferTables, labels: Sequence[str]
+) -> LoadReport:
+    """The writes of :func:`append_v1`. An offer table that this starts has a ``line_no`` too."""
+    warehouse = update.warehouse
+    if any(state != COMPLETE for state in warehouse.mark(tables.history, {}).values()):
+        raise RuntimeError(f"a load of {tables.offers} is unfinished; resume or replace it first")
+    issue_keys = partial(keys_above, highest=_highest_key(warehouse, tables))
+    return _add_lines(update, lines, tables, labels, issue_keys)
 
 
 def load_v1_in_batches(
@@ -89,60 +109,18 @@ def load_v1_in_batches(
     for end in [*batch_ends(remaining(), batch_lines)[:-1], COMPLETE]:
         batch = remaining() if end == COMPLETE else remaining().filter(line_no <= end)
         with warehouse.transaction() as update:
-            parsed = write_batch_v1(
-                update, batch, tables, labels, replace=done is None, line_numbers_as_keys=True
-            )
+            if done is None:
+                report = write_load_v1(update, batch, base, LoadOptions(labels=labels))
+            else:
+                report = _add_lines(update, batch, tables, labels, issue_keys=lambda keys: keys)
+            if approve is not None and not approve(report):
+                raise LoadStopped(f"{tables.offers}: batch not approved: {report}")
             update.marks[tables.history] = {delivery_id: end}
-            reports.append(parsed.report(update, tables))
-            if approve is not None and not approve(reports[-1]):
-                raise LoadStopped(f"{tables.offers}: batch not approved: {reports[-1]}")
+        reports.append(report)
         done = end
     return reports
 
 
-def write_batch_v1(
-    update: Transaction,
-    lines: DataFrame,
-    tables: OfferTables,
-    labels: Sequence[str],
-    *,
-    replace: bool = False,
-    line_numbers_as_keys: bool = False,
-    keep_line_no: bool = False,
-) -> ParsedLines:
-    """Write the new keys, the offers and the bad lines of a batch.
-
-    Line numbers can serve as keys only among the batches of one delivery. ``keep_line_no`` applies
-    to a new offer table; a stored one keeps the columns it has.
-    """
-    warehouse, change = update.warehouse, Replace if replace else Append
-    if not line_numbers_as_keys and {*warehouse.mark(tables.history, {}).values()} - {COMPLETE}:
-        raise RuntimeError(f"a load of {tables.offers} is unfinished; resume or replace it first")
-    parsed = ParsedLines.v1(lines, labels)
-    offers = good_lines(parsed.rows)
-    if replace or tables.side not in warehouse:
-        new = assign_keys(offers)
-        if not line_numbers_as_keys:
-            new = keys_above(new, 0)
-        keys = update.write(tables.side, change(new))
-    else:
-        stored_keys, stored_offers = warehouse.read(tables.side), warehouse.read(tables.offers)
-        keep_line_no = "line_no" in stored_offers.columns
-        pairs = staged(recall_keys(offers, stored_keys))
-        new = pairs.filter(F.isnull("stored_key")).select("offer_key", *NATURAL_KEY)
-        if not line_numbers_as_keys:
-            new = keys_above(new, _highest_key(stored_keys, stored_offers))
-        known = pairs.dropna().select(F.col("stored_key").alias("offer_key"), *NATURAL_KEY)
-        keys = union_all([known, update.write(tables.side, Append(new))])
-    update.write_all(
-        {
-            tables.offers: change(attach_keys(offers, keys, labels, keep_line_no)),
-            tables.quarantine: change(bad_lines(parsed.rows)),
-        }
-    )
-    return parsed
-
-
 def upsert_v2(
     warehouse: Warehouse, delivery: Delivery, tables: OfferTables = CATALOG_TABLES
 ) -> LoadReport | None:
@@ -182,6 +160,32 @@ def _delivery_id(lines: DataFrame) -> str:
     return fingerprint(lines.select("line_no", "json_line"))
 
 
-def _highest_key(*tables: DataFrame) -> int:
-    keys = union_all(table.select("offer_key") for table in tables)
-    return keys.agg(F.greatest(F.max("offer_key"), F.lit(0))).first()[0]
+def _add_lines(
+    update: Transaction,
+    lines: DataFrame,
+    tables: OfferTables,
+    labels: Sequence[str],
+    issue_keys: Callable[[DataFrame], DataFrame],
+) -> LoadReport:
+    """Append v1 lines; ``issue_keys`` gets the new pairs with their first line as the key."""
+    warehouse, parsed = update.warehouse, ParsedLines.v1(lines, labels)
+    offers = good_lines(parsed.rows)
+    if tables.offers in warehouse:
+        known, new = split_by_novelty(offers, warehouse.read(tables.side))
+        keep_line_no = "line_no" in warehouse.read(tables.offers).columns
+    else:
+        new = assign_keys(offers)
+        known, keep_line_no = new.limit(0), True
+    written = update.write_all(
+        {tables.side: Append(issue_keys(new)), tables.quarantine: Append(bad_lines(parsed.rows))}
+    )
+    keys = known.unionByName(written[tables.side])
+    update.write(tables.offers, Append(attach_keys(offers, keys, labels, keep_line_no)))
+    return parsed.report(update, tables)
+
+
+def _highest_key(warehouse: Warehouse, tables: OfferTables) -> int:
+    if tables.offers not in warehouse:
+        return 0
+    stored = union_all(map(warehouse.read, [tables.side, tables.offers]))
+    return stored.agg(F.greatest(F.max("offer_key"), F.lit(0))).first()[0]

@@ -13,7 +13,7 @@ from offerloom.layouts import CATALOG_COLUMNS, DEFAULT_LABELS
 from offerloom.operators.keys import latest_per_key
 from offerloom.operators.parsing import bad_lines, explode_identifiers, good_lines, parse_v2
 from offerloom.operators.skew import touched_by, union_all
-from offerloom.plans.increment import write_batch_v1
+from offerloom.plans.increment import write_append_v1
 from offerloom.plans.load import CATALOG_TABLES, OfferTables
 from offerloom.plans.merge import MergeSpec, write_refresh
 from offerloom.sources.scratch import staged
@@ -33,7 +33,7 @@ def start_v1_load(
 ) -> StreamingQuery:
     """Load v1 lines as they arrive; a ``(url, node_id)`` pair keeps one key across all batches."""
     tables = OfferTables.v1(base)
-    write_batch = partial(write_batch_v1, tables=tables, labels=labels, keep_line_no=True)
+    write_batch = partial(write_append_v1, tables=tables, labels=labels)
     return start_stream(lines, warehouse, tables.offers, write_batch, interval)
 
 

@@ -21,7 +21,7 @@ def test_a_v1_line_gets_the_first_fault_that_applies(spark):
     cases = [
         (v1_line(), None),
         (f" {v1_line(cluster='0012')}\r", None),
-        (v1_line(fields={"extra": None, "end": 1, "unreadable": "x"}), None),
+        (v1_line(fields={"extra": None, "value": 1, "unreadable": "x"}), None),
         (with_lists([{"/name": "a", "/color": None}], [{"/name": None}]), None),
         ("", "blank"),
         ("\t\x1f\xa0", "blank"),
@@ -30,6 +30,7 @@ def test_a_v1_line_gets_the_first_fault_that_applies(spark):
         (v1_line() + " x", "malformed"),
         (v1_line() + "}", "malformed"),
         (v1_line() + "," + v1_line(), "malformed"),
+        (v1_line() + ",{}] x", "malformed"),
         (v1_line(fields={"extra": float("nan")}), "malformed"),
         (f"[{v1_line()}]", "malformed"),
         (v1_line(cluster=None, without="url"), "missing_field"),
