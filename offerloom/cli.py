@@ -20,14 +20,15 @@ from offerloom.operators.audits import audit_nodes
 from offerloom.operators.integrity import IntegrityError
 from offerloom.operators.parsing import validate_json
 from offerloom.plans import export, increment, integrate, load, merge
+from offerloom.plans.dictionaries import add_texts
 from offerloom.plans.load import CATALOG_TABLES, LoadOptions, LoadReport, OfferTables, OnBadLine
 from offerloom.plans.merge import MergeSpec
 from offerloom.session import build_session
 from offerloom.sources.database import Database
 from offerloom.sources.lines import read_lines
 from offerloom.sources.warehouse import Warehouse
-from offerloom.streaming import tables as streams
-from offerloom.streaming.runner import read_stream
+from offerloom.streaming import monitors, updates
+from offerloom.streaming.runner import read_line_stream, read_stream
 
 log = logging.getLogger("offerloom")
 
@@ -123,24 +124,50 @@ def _integrate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream_v1(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the Parquet files of v1 lines that arrive in a folder."""
-    warehouse = Warehouse(spark, args.warehouse)
-    lines = read_stream(spark, args.inbox, "offer_lines_v1")
-    stream = streams.start_v1_load(warehouse, lines, args.base, args.labels, args.interval)
+    """Load the v1 files that arrive in a folder."""
+    warehouse, lines = Warehouse(spark, args.warehouse), read_line_stream(spark, args.inbox)
+    stream = updates.start_v1_load(warehouse, lines, args.base, args.labels, args.interval)
     stream.awaitTermination()
 
 
 def _stream_v2(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Upsert the Parquet files of v2 lines that arrive in a folder."""
-    warehouse, tables = Warehouse(spark, args.warehouse), OfferTables(*args.tables)
-    lines = read_stream(spark, args.inbox, "offer_lines_v2")
-    streams.start_catalog_upsert(warehouse, lines, tables, args.interval).awaitTermination()
+    """Upsert the v2 files that arrive in a folder."""
+    warehouse, lines = Warehouse(spark, args.warehouse), read_line_stream(spark, args.inbox)
+    tables = OfferTables(*args.tables)
+    updates.start_catalog_upsert(warehouse, lines, tables, args.interval).awaitTermination()
 
 
 def _stream_merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a merge current with the Parquet files of offers that arrive in a folder."""
     warehouse, offers = Warehouse(spark, args.warehouse), read_stream(spark, args.inbox, "offers")
-    streams.start_merge(warehouse, offers, _merge_spec(args), args.interval).awaitTermination()
+    updates.start_merge(warehouse, offers, _merge_spec(args), args.interval).awaitTermination()
+
+
+def _watch_progress(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep LAYOUT_progress: the good and bad lines that arrive in a folder, per day."""
+    warehouse, lines = Warehouse(spark, args.warehouse), read_line_stream(spark, args.inbox)
+    table = f"{args.layout}_progress"
+    stream = monitors.start_progress(warehouse, {args.layout: lines}, table, args.interval)
+    stream.awaitTermination()
+
+
+def _watch_nodes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep BASE_arriving_nodes: the node ids that repeat among arriving v1 lines."""
+    warehouse, lines = Warehouse(spark, args.warehouse), read_line_stream(spark, args.inbox)
+    table = f"{args.base}_arriving_nodes"
+    monitors.start_node_audit(warehouse, lines, table, args.interval).awaitTermination()
+
+
+def _watch_values(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append to BASE_new_values the names and prices that arriving v1 lines add."""
+    warehouse, lines = Warehouse(spark, args.warehouse), read_line_stream(spark, args.inbox)
+    offers, table = warehouse.read(OfferTables.v1(args.base).offers), f"{args.base}_new_values"
+    monitors.start_announcements(warehouse, lines, offers, table, args.interval).awaitTermination()
+
+
+def _add_texts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a Parquet table of definition texts to the stored dictionaries."""
+    add_texts(Warehouse(spark, args.warehouse), spark.read.parquet(args.texts))
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -199,9 +226,10 @@ def _arguments() -> dict[str, dict]:
         "layout": dict(choices=LAYOUTS),
         "offers": dict(help="the table to merge"),
         "what": dict(choices=[*LAYOUTS, "merge"]),
+        "texts": dict(help="Parquet files with text_id, dict_name, attr and vardef"),
         "statement": dict(),
         "table": dict(nargs="*"),
-        "query": dict(choices=sorted(available_queries()), metavar="query", help="%(choices)s"),
+        "query": dict(choices=available_queries(), metavar="query", help="see the list below"),
         "data_dir": dict(),
         "--base": dict(default="crawl", help="names the tables BASE_key and BASE_offer"),
         "--tables": dict(
@@ -238,6 +266,10 @@ _COMMANDS = {
     "stream-v1": (_stream_v1, "inbox", "warehouse", "--base", "--labels", "--interval"),
     "stream-v2": (_stream_v2, "inbox", "warehouse", "--tables", "--interval"),
     "stream-merge": (_stream_merge, "inbox", "warehouse", *_MERGE_OPTIONS, "--interval"),
+    "watch-progress": (_watch_progress, "layout", "inbox", "warehouse", "--interval"),
+    "watch-nodes": (_watch_nodes, "inbox", "warehouse", "--base", "--interval"),
+    "watch-values": (_watch_values, "inbox", "warehouse", "--base", "--interval"),
+    "add-texts": (_add_texts, "texts", "warehouse"),
     "export": (_export, "what", "warehouse", "--config", "--base", "--tables", "--name"),
     "sql": (_sql, "warehouse", "statement", "--output"),
     "compact": (_compact, "warehouse", "table"),
@@ -254,4 +286,9 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for argument in wanted:
             command.add_argument(argument, **arguments[argument])
+    commands.choices["query"].formatter_class = argparse.RawDescriptionHelpFormatter
+    commands.choices["query"].epilog = "\n".join(
+        f"{name}\n    {query.__doc__.splitlines()[0]}"
+        for name, query in sorted(available_queries().items())
+    )
     return parser

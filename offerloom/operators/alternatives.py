@@ -43,8 +43,9 @@ def check_prefixes(prefixes: Mapping[str, str]) -> None:
 
 def present_values(offers: DataFrame, attrs: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
     """One ``(cluster_id, attr, val)`` per offer and attribute; '' is a value and null is not."""
-    stacked = offers.unpivot(["cluster_id", *keep], list(attrs), "attr", "val")
-    return stacked.filter(F.isnotnull("val"))
+    # Unlike ``unpivot``, a generator lets Spark reuse the shuffles above it within one plan.
+    stated = [F.struct(F.lit(attr).alias("attr"), F.col(attr).alias("val")) for attr in attrs]
+    return offers.select("cluster_id", *keep, F.inline(F.array(*stated))).filter(F.isnotnull("val"))
 
 
 def distinct_values(offers: DataFrame, attrs: Iterable[str]) -> DataFrame:

@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from offerloom.functions.sentences import is_contradictory, read_sentence
 from offerloom.operators.components import connected_components
 from offerloom.operators.dictionaries import normalized
-from offerloom.operators.skew import combine_sides, lookup, union_all, with_totals
+from offerloom.operators.skew import combine_sides, lookup, union_all
 from offerloom.operators.tagged import TAGGED_VALUE_KEY, with_definitions
-from offerloom.sources.scratch import staged
+from offerloom.sources.scratch import staged, staged_with
 
 # Tasks get the solver below by value, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -58,37 +58,36 @@ def value_confidence(
         .agg(F.when(can_hold, F.sort_array(terms)).alias("clause"))
         .drop("assignments")
     )
-    impossible = clauses.filter(F.isnull("clause")).select(*key, F.lit(0.0).alias("prob"))
-    possible = _any_holds(
-        clauses.filter(F.isnotnull("clause")), list(key), clauses_per_row, _by_independent_parts
-    )
-    prob = F.least(F.max("prob"), F.lit(1.0))
-    return union_all([possible, impossible]).groupBy(*key).agg(prob.alias("prob"))
+    found = _any_holds(clauses, list(key), clauses_per_row, _by_independent_parts)
+    return found.withColumn("prob", F.least("prob", F.lit(1.0)))
 
 
 def _any_holds(clauses: DataFrame, key: list[str], limit: int, break_down: BreakDown) -> DataFrame:
-    """``(key, prob)`` from distinct ``(key, clause)``."""
-    variables = F.col("clause.var")
-    sized = staged(
-        with_totals(
-            clauses,
-            key,
-            _settled=(F.min(variables) == F.max(variables)) | (F.min(F.size("clause")) == 0),
-            _small=F.count("*") <= limit,
-        )
-    )
+    """``(key, prob)`` from staged, distinct ``(key, clause)``; a null clause never holds."""
     # Distinct clauses over the same variables exclude each other, and an empty one always holds.
+    variables = F.col("clause.var")
+    is_tangled = (F.min(variables) != F.max(variables)) & (F.min(F.array_size("clause")) > 0)
     chance = F.aggregate("clause.prob", F.lit(1.0), lambda product, prob: product * prob)
-    summed = F.least(F.sum(chance), F.lit(1.0))
-    solved = F.arrow_udf(_solve_rows, "double")(F.collect_list("clause"))
-    tangled = sized.filter(~F.col("_settled"))
-    results = [
-        sized.filter("_settled").groupBy(*key).agg(summed.alias("prob")),
-        tangled.filter("_small").groupBy(*key).agg(solved.alias("prob")),
-    ]
-    large = tangled.filter(~F.col("_small")).select(*key, "clause")
-    if not large.isEmpty():
-        results.append(break_down(large, key, limit))
+    kind = F.when(is_tangled & (F.count("clause") > limit), "large").when(is_tangled, "small")
+    groups, found = staged_with(
+        clauses.groupBy(*key).agg(
+            kind.alias("_tangle"),
+            F.least(F.coalesce(F.sum(chance), F.lit(0.0)), F.lit(1.0)).alias("prob"),
+        ),
+        small=F.count_if(F.col("_tangle") == "small"),
+        large=F.count_if(F.col("_tangle") == "large"),
+    )
+
+    def tangled(size: str) -> DataFrame:
+        chosen = groups.filter(F.col("_tangle") == size)
+        return lookup(clauses.filter(F.isnotnull("clause")), chosen, key, "left_semi")
+
+    results = [groups.filter(F.isnull("_tangle")).drop("_tangle")]
+    if found["small"]:
+        solved = F.arrow_udf(_solve_rows, "double")(F.collect_list("clause"))
+        results.append(tangled("small").groupBy(*key).agg(solved.alias("prob")))
+    if found["large"]:
+        results.append(break_down(staged(tangled("large")), key, limit))
     return union_all(results)
 
 
@@ -102,7 +101,7 @@ def _by_independent_parts(clauses: DataFrame, key: list[str], limit: int) -> Dat
     parted = lookup(
         clauses.withColumn("node", first_variable), connected_components(links), ["node"], "left"
     ).select(*key, F.coalesce("component", "node").alias(part), "clause")
-    parts = _any_holds(parted, [*key, part], limit, _by_cases)
+    parts = _any_holds(staged(parted), [*key, part], limit, _by_cases)
     return parts.groupBy(*key).agg((1 - F.product(1 - F.col("prob"))).alias("prob"))
 
 

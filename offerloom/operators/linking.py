@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from offerloom.functions.addresses import is_blank_node
 from offerloom.functions.sentences import uniform_probability
-from offerloom.operators.alternatives import present_values
+from offerloom.operators.alternatives import distinct_values, present_values
 from offerloom.operators.audits import clustered_identifiers
 from offerloom.operators.components import connected_components
 from offerloom.operators.integrity import check_unique
@@ -59,9 +59,9 @@ def remerge_by_node(offers: DataFrame, keys: DataFrame, attrs: Sequence[str]) ->
         cluster_groups(nodes, ["node_id"]), ["group_id"], group_clusters=F.count("*")
     )
     values = (
-        lookup(present_values(offers, attrs), groups, ["cluster_id"])
+        lookup(distinct_values(offers, attrs), groups, ["cluster_id"])
         .groupBy("group_id", "attr", "val", "group_clusters")
-        .agg(F.count_distinct("cluster_id").alias("n_clusters"))
+        .agg(F.count("*").alias("n_clusters"))
     )
     return with_totals(staged(values), ["group_id", "attr"], prob=uniform_probability(F.count("*")))
 

@@ -70,7 +70,7 @@ def normalized_names(offers: DataFrame) -> DataFrame:
 def specification_alternatives(catalog: DataFrame) -> DataFrame:
     """The text-valued specification pairs of each cluster; every key is an uncertain attribute."""
     members = catalog.select("cluster_id", F.explode(json_members(F.col("keyvaluepairs"))))
-    pairs = (
+    pairs = staged(
         members.filter(json_type(F.col("value")) == "string")
         .withColumns({"spec_key": F.col("key"), "spec_value": F.col("value").cast("string")})
         .groupBy("cluster_id", "spec_key", "spec_value")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.operators.numbering import ROW_ID, SHIFT, run_shifts
@@ -12,6 +12,11 @@ from offerloom.sources.scratch import staged
 # A path of JSON-lines files, or a table of ``line_no``, ``file_name`` and ``json_line``.
 Delivery = str | DataFrame
 
+TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+
+# The part of a file that one task reads from start to end.
+_SPLIT = ["file_name", "split_start"]
+
 
 def lines_of(spark: SparkSession, delivery: Delivery) -> DataFrame:
     """The numbered lines of a delivery, in whichever form it is given."""
@@ -29,21 +34,32 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Files may be plain or compressed and are taken in the order of their paths. ``line_no`` counts
     from 1 across all of them, blank lines included, and ``file_name`` is the file's full path.
+    """
+    return number_lines(located_lines(spark.read.text(path, **TEXT_OPTIONS)))
+
+
+def located_lines(text: DataFrame, *details: Column) -> DataFrame:
+    """The rows of a text source, batch or streaming, with the split that each comes from."""
+    return text.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("json_line"),
+        *details,
+    )
+
+
+def needs_numbers(rows: DataFrame) -> bool:
+    """Whether the rows are :func:`located_lines`."""
+    return set(_SPLIT) <= set(rows.columns)
+
+
+def number_lines(located: DataFrame, after: int = 0) -> DataFrame:
+    """Give located lines, which must not have been shuffled, a ``line_no`` above ``after``.
 
     A gzip file can only be read by one task. That task does nothing but unpack it into a staged
     table, which the whole cluster then parses.
     """
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    unpacked = staged(
-        text.select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias(ROW_ID),
-            F.col("value").alias("json_line"),
-        )
-    )
-    split = ["file_name", "split_start"]
-    shifts = staged(run_shifts(unpacked, split))
-    return lookup(unpacked, shifts, split).select(
-        (F.col(ROW_ID) + F.col(SHIFT)).alias("line_no"), "file_name", "json_line"
-    )
+    unpacked = staged(located.withColumn(ROW_ID, F.monotonically_increasing_id()))
+    shifts = staged(run_shifts(unpacked, _SPLIT))
+    line_no = (F.col(ROW_ID) + F.col(SHIFT) + after).alias("line_no")
+    return lookup(unpacked, shifts, _SPLIT).select(line_no, *located.drop("split_start").columns)

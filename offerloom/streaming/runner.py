@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from offerloom.sources.lines import TEXT_OPTIONS, located_lines, needs_numbers, number_lines
 from offerloom.sources.scratch import short_lived_scratch
 from offerloom.sources.tables import SCHEMAS
 from offerloom.sources.warehouse import Transaction, Warehouse
@@ -16,10 +18,20 @@ def read_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, with the schema of a standard table."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return _reader(spark, files_per_batch).schema(SCHEMAS[table]).parquet(folder)
+
+
+def read_line_stream(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The lines of the JSON-lines files, plain or compressed, that arrive in a folder.
+
+    A line's ``crawled_at`` is the modification time of its file. :func:`start_stream` numbers the
+    lines in the order in which their files are taken up.
+    """
+    text = _reader(spark, files_per_batch).text(folder, **TEXT_OPTIONS)
+    modified = F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time")
+    return located_lines(text, modified.alias("crawled_at"))
 
 
 def start_stream(
@@ -37,7 +49,7 @@ def start_stream(
     starting that name again resumes it. With an ``interval`` such as ``"1 minute"`` the stream
     keeps running, and without one it ends when it has caught up.
     """
-    last_batch = f"{name}.last_batch"
+    last_batch, lines_seen = f"{name}.last_batch", f"{name}.lines_seen"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= warehouse.mark(last_batch, -1):
@@ -45,6 +57,10 @@ def start_stream(
             batch.write.format("noop").mode("append").save()
             return
         with short_lived_scratch(warehouse.spark), warehouse.transaction() as update:
+            if needs_numbers(batch):
+                earlier = warehouse.mark(lines_seen, 0)
+                batch = number_lines(batch, after=earlier)
+                update.marks[lines_seen] = earlier + batch.count()
             write_batch(update, batch)
             update.marks[last_batch] = batch_id
 
@@ -56,3 +72,10 @@ def start_stream(
         .trigger(**trigger)
         .start()
     )
+
+
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader

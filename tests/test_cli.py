@@ -5,9 +5,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from offerloom.cli import main
+from offerloom.plans.load import load_v1
 from offerloom.sources.database import Database
 from offerloom.sources.tables import SCHEMAS
-from tests.support import arrow_table, rows_of, v1_line, v2_line, write_gzip
+from tests.support import arrow_table, lines, rows_of, v1_line, v2_line, write_gzip
 
 
 @pytest.fixture
@@ -61,15 +62,31 @@ def test_from_v2_files_to_a_database(spark, run, warehouse, tmp_path):
     assert rows_of(database.read(spark, "goods", "id"), "id") == [(1,), (3,)]
 
 
+@pytest.mark.parametrize(
+    "command, line, table, n_rows",
+    [
+        ("stream-v1", v1_line(), "crawl_offer", 3),
+        ("stream-v2", v2_line(), "catalog_offers", 1),
+        ("watch-progress v2", v2_line(), "v2_progress", 1),
+        ("watch-nodes", v1_line(), "crawl_arriving_nodes", 1),
+        ("watch-values", v1_line(name="Lamp"), "crawl_new_values", 1),
+    ],
+)
+def test_streams_of_delivery_files(spark, run, warehouse, tmp_path, command, line, table, n_rows):
+    load_v1(warehouse, lines(spark, [v1_line()]), "crawl")
+    write_gzip(tmp_path / "inbox" / "1.json.gz", [line, line])
+    run(*command.split(), tmp_path / "inbox", warehouse.root)
+    assert warehouse.read(table).count() == n_rows
+
+
 @pytest.mark.parametrize(
     "command, schema, row, table",
     [
-        ("stream-v1", "offer_lines_v1", (1, "a.gz", None, v1_line()), "crawl_offer"),
-        ("stream-v2", "offer_lines_v2", (1, "a.gz", None, v2_line()), "catalog_offers"),
         ("stream-merge", "offers", (1, 1, None, "Lamp"), "offer_merged"),
+        ("add-texts", "dictionary_texts", (1, "d", "p_name", "pn1=1:1"), "definitions"),
     ],
 )
-def test_streams_end_when_caught_up(run, warehouse, tmp_path, command, schema, row, table):
+def test_commands_on_parquet_files(run, warehouse, tmp_path, command, schema, row, table):
     (tmp_path / "inbox").mkdir()
     pq.write_table(arrow_table(SCHEMAS[schema], [row]), tmp_path / "inbox" / "1.parquet")
     run(command, tmp_path / "inbox", warehouse.root)

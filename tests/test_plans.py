@@ -60,6 +60,13 @@ def test_the_merge_scans_its_three_columns_once(spark, sample_dir, plan_of):
     assert scanned == ["struct<cluster_id:bigint,p_name:string,p_price:string>"]
 
 
+@pytest.mark.parametrize("query", [merges.merge_weighted_by_offers, worlds.most_likely_records])
+def test_values_and_their_totals_share_their_shuffles(spark, sample_dir, plan_of, query):
+    result = query(spark, sample_dir)
+    result.collect()
+    assert "ReusedExchange" in plan_of(result)
+
+
 @pytest.mark.parametrize("layout", ["v1", "v2"])
 def test_a_line_is_parsed_once_whatever_is_filtered(spark, sample_dir, plan_of, layout):
     parsed = parsing.PARSERS[layout](read_table(spark, sample_dir, f"offer_lines_{layout}"))

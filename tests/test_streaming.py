@@ -8,8 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from offerloom.plans.load import load_v1, load_v2
 from offerloom.sources.tables import SCHEMAS
-from offerloom.streaming import monitors, tables
-from offerloom.streaming.runner import read_stream
+from offerloom.streaming import monitors, updates
+from offerloom.streaming.runner import read_line_stream, read_stream
 from tests.support import (
     arrow_table,
     lines,
@@ -19,6 +19,7 @@ from tests.support import (
     stopping_after_commit,
     v1_line,
     v2_line,
+    write_gzip,
 )
 
 MONDAY, TUESDAY = datetime(2024, 3, 4, 23, 59), datetime(2024, 3, 5)
@@ -51,7 +52,7 @@ def numbered():
 def test_a_pair_keeps_its_key_across_batches(warehouse, feed, numbered):
     first = numbered(v1_line("a", name="Lamp"), "", v1_line("a"))
     second = numbered(v1_line("b"), v1_line("a", 2), "[]")
-    feed(partial(tables.start_v1_load, base="shop"), second, first)
+    feed(partial(updates.start_v1_load, base="shop"), second, first)
     assert rows_of(warehouse.read("shop_key"), "offer_key", "node_id") == [(1, "_:b"), (2, "_:a")]
     assert rows_of(warehouse.read("shop_offer"), "line_no", "offer_key", "p_name") == [
         (1, 2, "Lamp"),
@@ -63,9 +64,22 @@ def test_a_pair_keeps_its_key_across_batches(warehouse, feed, numbered):
     assert rows_of(quarantine, "line_no", "fault") == [(2, "blank"), (6, "malformed")]
 
 
+def test_arriving_gzip_files_are_numbered_on_across_restarts(spark, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    arrivals = [{"2.gz": "b-", "1.gz": "a"}, {"0.gz": "ca"}]
+    for files in arrivals:
+        for name, nodes in files.items():
+            write_gzip(inbox / name, [v1_line(node) if node != "-" else "" for node in nodes])
+        stream = read_line_stream(spark, str(inbox))
+        updates.start_v1_load(warehouse, stream, "shop").awaitTermination()
+    loaded = warehouse.read("shop_offer").join(warehouse.read("shop_key"), "offer_key")
+    assert rows_of(loaded, "line_no", "node_id") == [(1, "_:a"), (2, "_:b"), (4, "_:c"), (5, "_:a")]
+    assert rows_of(warehouse.read("shop_offer_quarantine"), "line_no") == [(3,)]
+
+
 def test_a_stream_continues_a_full_v1_load(spark, warehouse, feed, numbered):
     load_v1(warehouse, lines(spark, [v1_line("a")], first=40), "shop")
-    feed(partial(tables.start_v1_load, base="shop"), numbered(""), numbered(*map(v1_line, "ab")))
+    feed(partial(updates.start_v1_load, base="shop"), numbered(""), numbered(*map(v1_line, "ab")))
     assert rows_of(warehouse.read("shop_offer"), "offer_key") == [(40,), (40,), (41,)]
 
 
@@ -83,7 +97,7 @@ def test_a_late_line_does_not_overwrite_a_newer_one(spark, warehouse, feed):
         (5, "a.gz", MONDAY, v2_line(3, ["dated"])),
         (6, "a.gz", TUESDAY, v2_line(3, ["x, x"])),
     ]
-    feed(tables.start_catalog_upsert, first, second, "offer_lines_v2")
+    feed(updates.start_catalog_upsert, first, second, "offer_lines_v2")
     versions = rows_of(warehouse.read("catalog_offers_versions"), "id", "line_no")
     assert versions == [(1, 1), (2, 4), (3, 5), (4, -1)]
     assert rows_of(warehouse.read("catalog_offers"), "id") == [(1,), (2,), (3,), (4,), (5,)]
@@ -99,7 +113,7 @@ def test_a_late_line_does_not_overwrite_a_newer_one(spark, warehouse, feed):
 def test_a_streamed_merge_fills_gaps_and_reweighs(warehouse, feed):
     first = [(1, 1, None, "b"), (2, 1, None, "c"), (3, 2, None, "kept")]
     second = [(4, 1, None, "a", "5"), (5, 3)]
-    feed(tables.start_merge, first, second, "offers")
+    feed(updates.start_merge, first, second, "offers")
     assert rows_of(warehouse.read("offer_merged")) == [
         (1, "a", "5", "pn1=3"),
         (1, "b", "5", "pn1=1"),
