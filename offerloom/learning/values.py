@@ -66,17 +66,25 @@ def _describe(offers: DataFrame, keys: DataFrame) -> DataFrame:
         F.max(F.size("terms")).alias("most_terms"),
         F.percentile_approx(amount, 0.5).alias("median_amount"),
     )
-    terms = values.select(*VALUE_KEY, "votes", "amount", F.explode_outer("terms").alias("term"))
-    echoed = (
-        with_totals(terms, [*VARIABLE_KEY, "term"], term_votes=F.sum("votes"))
-        .groupBy(*VALUE_KEY, "votes", "amount")
+    return lookup(_with_term_votes(values), disputes, VARIABLE_KEY)
+
+
+def _with_term_votes(values: DataFrame) -> DataFrame:
+    # There are many more terms than values, so both travel as hashes instead of texts.
+    value = ["cluster_id", "value_hash"]
+    hashed = values.withColumn("value_hash", F.xxhash64("attr", "val"))
+    terms = hashed.withColumn("term", F.explode("terms")).select(
+        *value, "votes", F.xxhash64(*VARIABLE_KEY, "term").alias("term_hash")
+    )
+    term_votes = (
+        with_totals(terms, ["term_hash"], term_votes=F.sum("votes"))
+        .groupBy(*value)
         .agg(
-            F.count("term").alias("n_terms"),
             F.avg("term_votes").alias("mean_term_votes"),
             F.max("term_votes").alias("best_term_votes"),
         )
     )
-    return lookup(echoed, disputes, VARIABLE_KEY)
+    return hashed.withColumn("n_terms", F.size("terms")).join(term_votes, value, "left")
 
 
 def _features() -> dict[str, Column]:

@@ -20,11 +20,11 @@ SKETCH_BITS = 14
 def distinct_estimates(offers: DataFrame, attrs: Sequence[str]) -> DataFrame:
     """Each attribute's number of distinct values, overall and counted per cluster."""
     estimates = (
-        present_values(offers, attrs)
+        present_values(_hashed(offers, attrs), attrs)
         .groupBy("attr")
         .agg(
             F.count("*").alias("n_filled"),
-            _distinct(F.xxhash64("val")).alias("distinct_values"),
+            _distinct(F.col("val")).alias("distinct_values"),
             _distinct(F.xxhash64("cluster_id", "val")).alias("cluster_values"),
         )
     )
@@ -81,11 +81,7 @@ def merge_size_estimates(offers: DataFrame, attrs: Sequence[str]) -> DataFrame:
     Every cluster gets a sketch per attribute, which is exact while it is small. No text is
     shuffled and nothing is sampled, so a single huge cluster cannot be overlooked.
     """
-
-    def estimate(attr: str) -> Column:
-        return _distinct(F.when(F.isnotnull(attr), F.xxhash64(attr))).alias(attr)
-
-    clusters = offers.dropna("all", subset=list(attrs)).groupBy("cluster_id")
+    clusters = _hashed(offers.dropna("all", subset=list(attrs)), attrs).groupBy("cluster_id")
     counts = [F.col(attr) for attr in attrs]
     quantities = {
         "merged_rows": math.prod(F.greatest(count, F.lit(1)) for count in counts),
@@ -94,14 +90,19 @@ def merge_size_estimates(offers: DataFrame, attrs: Sequence[str]) -> DataFrame:
     }
     totals = [F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in quantities.items()]
     return (
-        clusters.agg(*map(estimate, attrs))
+        clusters.agg(*(_distinct(F.col(attr)).alias(attr) for attr in attrs))
         .agg(*totals)
         .unpivot([], list(quantities), "quantity", "estimate")
     )
 
 
+def _hashed(offers: DataFrame, attrs: Sequence[str]) -> DataFrame:
+    """The offers with hashes for values, because a sketch of texts would skip ''."""
+    return offers.withColumns({attr: F.when(F.isnotnull(attr), F.xxhash64(attr)) for attr in attrs})
+
+
 def _distinct(hashes: Column) -> Column:
-    """The estimated number of distinct hashes; texts are hashed first because '' would be skipped.
+    """The estimated number of distinct hashes.
 
     A theta sketch keeps the least hashes it has seen, so neither repeats nor the order of rows
     change the estimate.

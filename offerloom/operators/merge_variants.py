@@ -80,9 +80,10 @@ def specification_alternatives(catalog: DataFrame) -> DataFrame:
 
 
 def _fold(text: Column) -> Column:
-    """Unicode form NFKC in lower case; Spark has no function for Unicode normalisation."""
+    """Unicode form NFKC in lower case. Spark can't normalise, so non-ASCII texts go to Python."""
 
     def fold(texts: pd.Series) -> pd.Series:
         return texts.str.normalize("NFKC").str.lower()
 
-    return F.pandas_udf(fold, "string")(text)
+    non_ascii = F.when(F.octet_length(text) > F.length(text), text)
+    return F.coalesce(F.pandas_udf(fold, "string")(non_ascii), F.lower(text))

@@ -12,7 +12,9 @@ from offerloom.sources.scratch import staged
 
 ROW_ID = "_row_id"
 SHIFT = "_shift"
-POSITIONS_PER_BLOCK = 250_000
+
+# The most rows that :func:`renumber_rows` puts under one window.
+POSITIONS_PER_BLOCK = 20_000
 
 
 def number_rows(

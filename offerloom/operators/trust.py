@@ -12,7 +12,7 @@ from offerloom.operators.skew import lookup, union_all, with_totals
 from offerloom.sources.scratch import staged
 
 # A cluster with more claims than this is summed across tasks instead of within one.
-CLAIMS_PER_TASK = 100_000
+CLAIMS_PER_TASK = 20_000
 
 _PRICE = ("cluster_id", "p_price")
 
