@@ -42,9 +42,15 @@ def check_prefixes(prefixes: Mapping[str, str]) -> None:
 
 
 def present_values(offers: DataFrame, attrs: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One ``(cluster_id, attr, val)`` per offer and attribute; '' is a value and null is not."""
+    """One ``(cluster_id, attr, val)`` per offer and attribute; '' is a value and null is not.
+
+    Attributes of different types become text.
+    """
+    values = {attr: F.col(attr) for attr in attrs}
+    if len({data_type for _, data_type in offers.select(*values).dtypes}) > 1:
+        values = {attr: value.cast("string") for attr, value in values.items()}
     # Unlike ``unpivot``, a generator lets Spark reuse the shuffles above it within one plan.
-    stated = [F.struct(F.lit(attr).alias("attr"), F.col(attr).alias("val")) for attr in attrs]
+    stated = [F.struct(F.lit(attr).alias("attr"), values[attr].alias("val")) for attr in values]
     return offers.select("cluster_id", *keep, F.inline(F.array(*stated))).filter(F.isnotnull("val"))
 
 

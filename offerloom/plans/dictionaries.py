@@ -30,6 +30,8 @@ def build_dictionary(
 
     The dictionary starts empty and takes the alternatives of one attribute after the other.
     """
+    if spec.merged in warehouse:
+        raise ValueError(f"{spec.merged} depends on this dictionary; run the merge again instead")
     values = uncertain_values(offers, spec.prefixes)
     definitions = staged(uniform_definitions(values, spec.dictionary))
     additions = (definitions.filter(F.col("attr") == attr) for attr in spec.prefixes)

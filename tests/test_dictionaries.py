@@ -4,6 +4,7 @@ from offerloom.operators import dictionaries
 from offerloom.operators.alternatives import DEFAULT_PREFIXES, list_variables
 from offerloom.operators.integrity import IntegrityError
 from offerloom.plans.dictionaries import add_texts, build_dictionary
+from offerloom.plans.merge import merge
 from tests.support import offers, rows_of, table
 
 HALF = "0.50000000000000000000"
@@ -20,6 +21,12 @@ def test_an_alternative_cannot_be_added_twice(spark, warehouse):
         dictionaries.add_alternatives(dictionary, dictionary.filter("alt = 2"))
 
 
+def test_the_dictionary_of_a_stored_merge_is_not_replaced_on_its_own(spark, warehouse):
+    merge(warehouse, offers(spark, [(1, "a", None), (1, "b", None)]))
+    with pytest.raises(ValueError, match="depends on this dictionary"):
+        build_dictionary(warehouse, offers(spark, []))
+
+
 def test_text_comes_in_blocks_that_join_up_in_numeric_order(spark):
     named = offers(spark, [(cluster, name, None) for cluster in range(11) for name in "ab"])
     variables = list_variables(named, DEFAULT_PREFIXES)

@@ -10,7 +10,15 @@ from offerloom.operators.worlds import record_probabilities
 from offerloom.plans.merge import MergeSpec, merge, refresh
 from offerloom.queries.merges import merge_normalized_names
 from offerloom.sources.tables import read_table
-from tests.support import AS_ON_A_CLUSTER, assert_same_rows, offers, rows_of, settings, sql_rows
+from tests.support import (
+    AS_ON_A_CLUSTER,
+    assert_same_rows,
+    offers,
+    rows_of,
+    settings,
+    sql_rows,
+    table,
+)
 
 OFFERS = [
     (1, "Lamp", "10.00"),
@@ -64,6 +72,12 @@ def test_a_rerun_replaces_all_outputs(spark, warehouse):
     assert spark.table("offer_p_name_variables").isEmpty()
 
 
+def test_attributes_of_different_types_are_merged_as_text(spark, warehouse):
+    rows = table(spark, "cluster_id bigint, stock bigint, code string", [(1, 7, "07"), (1, 7, "7")])
+    merged = merge(warehouse, rows, MergeSpec(prefixes={"stock": "s", "code": "c"}))
+    assert rows_of(merged) == [(1, "7", "07", "c1=1"), (1, "7", "7", "c1=2")]
+
+
 def test_every_world_selects_one_record_per_cluster(spark, warehouse, odd_dir):
     with settings(spark, AS_ON_A_CLUSTER):
         records = merge(warehouse, read_table(spark, odd_dir, "offers")).collect()
