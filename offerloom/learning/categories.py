@@ -13,8 +13,8 @@ from offerloom.sources.scratch import staged
 
 TEXT_COLUMNS = ("title", "description", "brand", "spectablecontent")
 
-# The model has one weight per category and word, for at most this many of the commonest words.
-VOCABULARY_SIZE = 2**17
+# The model has a weight per category and word, for as many of the commonest words as fit in 16 MB.
+MAX_WEIGHTS = 2**21
 
 # Light smoothing, because rare words such as the name of a product line say much about a category.
 SMOOTHING = 0.2
@@ -42,9 +42,9 @@ def predict_categories(catalog: DataFrame, held_out: Column) -> DataFrame:
     predicted, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
     if not training.isEmpty():
         categories = StringIndexer(inputCol="category", outputCol="label").fit(training)
-        vocabulary = CountVectorizer(
-            inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE
-        ).fit(training)
+        n_words = max(1, MAX_WEIGHTS // len(categories.labels))
+        counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=n_words)
+        vocabulary = counter.fit(training)
         examples = vocabulary.transform(categories.transform(training))
         model = NaiveBayes(smoothing=SMOOTHING).fit(examples)
         wanted = model.transform(vocabulary.transform(wanted))

@@ -1,7 +1,7 @@
 """Loads that add to stored tables: appended, resumed and upserted deliveries.
 
-A delivery is recognised by a fingerprint of its lines. How far it has been applied is committed
-together with its rows, so any of these jobs can be run again after a stop.
+A delivery is recognised by a fingerprint. How far it has been applied is committed together with
+its rows, so any of these jobs can be run again after a stop.
 """
 
 from __future__ import annotations
@@ -37,6 +37,7 @@ from offerloom.plans.load import (
     LoadReport,
     OfferTables,
     ParsedLines,
+    files_id,
     write_load_v1,
 )
 from offerloom.sources.lines import Delivery, lines_of
@@ -96,11 +97,13 @@ def load_v1_in_batches(
     ``approve`` sees each report before its batch is committed, for instance to check the share of
     bad lines. If it says no, that batch is discarded and :class:`LoadStopped` is raised.
     """
-    tables, lines = OfferTables.v1(base), lines_of(warehouse.spark, delivery)
-    delivery_id, line_no = _delivery_id(lines), F.col("line_no")
+    tables, line_no = OfferTables.v1(base), F.col("line_no")
+    from_files = isinstance(delivery, str)
+    delivery_id = files_id(warehouse.spark, delivery) if from_files else _delivery_id(delivery)
     done = warehouse.mark(tables.history, {}).get(delivery_id)
     if done == COMPLETE:
         return []
+    lines = _unpacked_once(warehouse, delivery, delivery_id, tables) if from_files else delivery
 
     def remaining() -> DataFrame:
         return lines if done is None else lines.filter(line_no > done)
@@ -116,6 +119,9 @@ def load_v1_in_batches(
             if approve is not None and not approve(report):
                 raise LoadStopped(f"{tables.offers}: batch not approved: {report}")
             update.marks[tables.history] = {delivery_id: end}
+            if from_files and end == COMPLETE:
+                update.write(tables.pending_lines, Replace(lines.limit(0)))
+                update.marks[tables.pending_lines] = None
         reports.append(report)
         done = end
     return reports
@@ -160,6 +166,17 @@ def _delivery_id(lines: DataFrame) -> str:
     return fingerprint(lines.select("line_no", "json_line"))
 
 
+def _unpacked_once(
+    warehouse: Warehouse, path: str, delivery_id: str, tables: OfferTables
+) -> DataFrame:
+    """The lines of the files, kept in a table so that a restart need not unpack them again."""
+    if warehouse.mark(tables.pending_lines) != delivery_id:
+        with warehouse.transaction() as update:
+            update.write(tables.pending_lines, Replace(lines_of(warehouse.spark, path)))
+            update.marks[tables.pending_lines] = delivery_id
+    return warehouse.read(tables.pending_lines)
+
+
 def _add_lines(
     update: Transaction,
     lines: DataFrame,

@@ -6,10 +6,8 @@ import logging
 from dataclasses import asdict
 
 from offerloom.operators.audits import audit_nodes
-from offerloom.operators.integrity import fingerprint
-from offerloom.plans.load import COMPLETE, OfferTables, write_load_v1
+from offerloom.plans.load import COMPLETE, OfferTables, files_id, write_load_v1
 from offerloom.plans.merge import MergeSpec, write_merge
-from offerloom.sources.lines import list_files
 from offerloom.sources.warehouse import Replace, Warehouse
 
 log = logging.getLogger(__name__)
@@ -30,8 +28,8 @@ def integrate(
     """
     tables, done = OfferTables.v1(base), []
 
-    files = f"files of {fingerprint(list_files(warehouse.spark, path))}"
-    if files not in warehouse.mark(tables.history, {}):
+    files = files_id(warehouse.spark, path)
+    if warehouse.mark(tables.history, {}).get(files) != COMPLETE:
         with warehouse.transaction() as update:
             write_load_v1(update, path, base)
             update.marks[tables.history] = {files: COMPLETE}

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.layouts import DEFAULT_LABELS
-from offerloom.operators.integrity import orphans, require_none
+from offerloom.operators.integrity import fingerprint, orphans, require_none
 from offerloom.operators.keys import assign_keys, attach_keys, first_lines
 from offerloom.operators.parsing import (
     bad_lines,
@@ -25,7 +25,7 @@ from offerloom.operators.parsing import (
     refuse_repeated_ids,
 )
 from offerloom.operators.skew import lookup
-from offerloom.sources.lines import Delivery, lines_of
+from offerloom.sources.lines import Delivery, lines_of, list_files
 from offerloom.sources.scratch import staged_with
 from offerloom.sources.warehouse import Replace, Transaction, Warehouse
 
@@ -81,6 +81,11 @@ class OfferTables:
         """The verdict on each file, written by loads that refuse whole files."""
         return f"{self.offers}_files"
 
+    @property
+    def pending_lines(self) -> str:
+        """The unpacked files of a batched load, until that load is complete."""
+        return f"{self.offers}_pending_lines"
+
     @property
     def outcomes(self) -> str:
         """The ids that the latest upsert inserted or replaced."""
@@ -214,6 +219,11 @@ def load_v2(
     return parsed.report(update, tables, None if options.cap is None else lines.count())
 
 
+def files_id(spark: SparkSession, path: str) -> str:
+    """What the history of a table calls the files at a path; it changes when any of them does."""
+    return f"files: {fingerprint(list_files(spark, path))}"
+
+
 def _accepted(
     update: Transaction, tables: OfferTables, parsed: DataFrame, on_bad_line: OnBadLine
 ) -> DataFrame:

@@ -47,7 +47,7 @@ def test_from_files_to_sql(spark, run, warehouse, v1_file, tmp_path):
 def test_restartable_commands(run, warehouse, v1_file):
     assert len(run("resume-v1", v1_file, warehouse.root, "--batch-lines", 2).splitlines()) == 2
     assert run("resume-v1", v1_file, warehouse.root) == ""
-    assert len(json.loads(run("integrate", v1_file, warehouse.root))["stages"]) == 3
+    assert json.loads(run("integrate", v1_file, warehouse.root))["stages"] == ["merge", "audit"]
     assert json.loads(run("integrate", v1_file, warehouse.root))["stages"] == []
 
 

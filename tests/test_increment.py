@@ -1,9 +1,11 @@
+from unittest.mock import patch
+
 import pytest
 
 from offerloom.plans.increment import LoadStopped, append_v1, load_v1_in_batches, upsert_v2
 from offerloom.plans.load import load_v1, load_v2
 from offerloom.sources.warehouse import Append
-from tests.support import Stop, lines, rows_of, stopping, table, v1_line, v2_line
+from tests.support import Stop, lines, rows_of, stopping, table, v1_line, v2_line, write_gzip
 
 V1_SUFFIXES = ("key", "offer", "offer_quarantine")
 
@@ -27,6 +29,18 @@ def test_a_resumed_load_equals_an_uninterrupted_one(spark, warehouse, batch_line
     assert contents(warehouse, "parts") == contents(warehouse, "whole")
 
 
+def test_a_restart_does_not_unpack_the_files_again(warehouse, tmp_path):
+    path = write_gzip(tmp_path / "delivery.json.gz", map(v1_line, "abca"))
+    load_v1(warehouse, path, "whole")
+    with pytest.raises(Stop), stopping(warehouse, after_commits=2):
+        load_v1_in_batches(warehouse, path, "parts", batch_lines=2)
+    with patch("offerloom.sources.lines.read_lines", side_effect=AssertionError):
+        assert len(load_v1_in_batches(warehouse, path, "parts", batch_lines=2)) == 1
+        assert load_v1_in_batches(warehouse, path, "parts") == []
+    assert contents(warehouse, "parts") == contents(warehouse, "whole")
+    assert warehouse.read("parts_offer_pending_lines").isEmpty()
+
+
 def test_a_batched_load_of_nothing_gives_empty_tables(spark, warehouse):
     load_v1_in_batches(warehouse, lines(spark, []), "parts")
     assert contents(warehouse, "parts") == [[], [], []]

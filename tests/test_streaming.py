@@ -1,3 +1,4 @@
+import os
 from datetime import date, datetime
 from functools import partial
 from itertools import count
@@ -77,6 +78,21 @@ def test_arriving_gzip_files_are_numbered_on_across_restarts(spark, warehouse, t
     assert rows_of(warehouse.read("shop_offer_quarantine"), "line_no") == [(3,)]
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    arriving = read_line_stream(spark, str(inbox))
+    stream = monitors.start_node_audit(warehouse, arriving, "report", interval="1 second")
+    try:
+        for name in ("1.gz", "2.gz"):
+            os.link(write_gzip(tmp_path / name, [v1_line("a")]), inbox / name)
+            stream.processAllAvailable()
+        assert stream.isActive
+    finally:
+        stream.stop()
+    assert rows_of(warehouse.read("report")) == [("_:a", 2, 1)]
+
+
 def test_a_stream_continues_a_full_v1_load(spark, warehouse, feed, numbered):
     load_v1(warehouse, lines(spark, [v1_line("a")], first=40), "shop")
     feed(partial(updates.start_v1_load, base="shop"), numbered(""), numbered(*map(v1_line, "ab")))
