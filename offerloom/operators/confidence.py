@@ -27,6 +27,7 @@ from offerloom.operators.components import connected_components
 from offerloom.operators.dictionaries import normalized
 from offerloom.operators.skew import combine_sides, lookup, union_all
 from offerloom.operators.tagged import TAGGED_VALUE_KEY, with_definitions
+from offerloom.session import shuffle_partitions
 from offerloom.sources.scratch import staged, staged_with
 
 # Tasks get the solver below by value, so executors need no copy of this package.
@@ -69,45 +70,56 @@ def _any_holds(clauses: DataFrame, key: list[str], limit: int, break_down: Break
     is_tangled = (F.min(variables) != F.max(variables)) & (F.min(F.array_size("clause")) > 0)
     chance = F.aggregate("clause.prob", F.lit(1.0), lambda product, prob: product * prob)
     kind = F.when(is_tangled & (F.count("clause") > limit), "large").when(is_tangled, "small")
+    checksums = [F.sum(F.xxhash64(F.lit(seed), "clause").cast("decimal(20,0)")) for seed in (1, 2)]
     groups, found = staged_with(
         clauses.groupBy(*key).agg(
-            kind.alias("_tangle"),
+            kind.alias("_size"),
+            F.when(is_tangled, F.concat_ws(" ", *checksums)).alias("_content"),
             F.least(F.coalesce(F.sum(chance), F.lit(0.0)), F.lit(1.0)).alias("prob"),
         ),
-        small=F.count_if(F.col("_tangle") == "small"),
-        large=F.count_if(F.col("_tangle") == "large"),
+        small=F.count_if(F.col("_size") == "small"),
+        large=F.count_if(F.col("_size") == "large"),
     )
+    settled, tangled = groups.filter(F.isnull("_size")), groups.filter(F.isnotnull("_size"))
 
-    def tangled(size: str) -> DataFrame:
-        chosen = groups.filter(F.col("_tangle") == size)
-        return lookup(clauses.filter(F.isnotnull("clause")), chosen, key, "left_semi")
+    def tangles(size: str) -> DataFrame:
+        # Different cases keep leading to the same clauses, so groups of equal content are solved
+        # once. Otherwise even a plain chain of sentences would double at every step.
+        one_each = tangled.filter(F.col("_size") == size).groupBy("_content")
+        chosen = one_each.agg(F.min(F.struct(*key)).alias("_key")).select("_key.*", "_content")
+        own = lookup(clauses.filter(F.isnotnull("clause")), chosen, key)
+        return own.select(F.col("_content").alias("_tangle"), "clause")
 
-    results = [groups.filter(F.isnull("_tangle")).drop("_tangle")]
+    solutions = []
     if found["small"]:
         solved = F.arrow_udf(_solve_rows, "double")(F.collect_list("clause"))
-        results.append(tangled("small").groupBy(*key).agg(solved.alias("prob")))
+        spread = tangles("small").repartition(shuffle_partitions(clauses.sparkSession), "_tangle")
+        solutions.append(spread.groupBy("_tangle").agg(solved.alias("prob")))
     if found["large"]:
-        results.append(break_down(staged(tangled("large")), key, limit))
-    return union_all(results)
+        solutions.append(break_down(staged(tangles("large")), ["_tangle"], limit))
+    results = [settled]
+    if solutions:
+        by_content = union_all(solutions).withColumnRenamed("_tangle", "_content")
+        results.append(lookup(tangled.drop("prob"), staged(by_content), ["_content"]))
+    return union_all(results).select(*key, "prob")
 
 
 def _by_independent_parts(clauses: DataFrame, key: list[str], limit: int) -> DataFrame:
     # A hash collision could only join two parts, which costs time but no accuracy.
-    part = f"_part_{len(key)}"
     first_variable = F.xxhash64(*key, F.col("clause.var")[0])
     links = clauses.withColumn("var", F.explode("clause.var")).select(
         first_variable.alias("a"), F.xxhash64(*key, "var").alias("b")
     )
     parted = lookup(
         clauses.withColumn("node", first_variable), connected_components(links), ["node"], "left"
-    ).select(*key, F.coalesce("component", "node").alias(part), "clause")
-    parts = _any_holds(staged(parted), [*key, part], limit, _by_cases)
+    ).select(*key, F.coalesce("component", "node").alias("_part"), "clause")
+    parts = _any_holds(staged(parted), [*key, "_part"], limit, _by_cases)
     return parts.groupBy(*key).agg((1 - F.product(1 - F.col("prob"))).alias("prob"))
 
 
 def _by_cases(clauses: DataFrame, key: list[str], limit: int) -> DataFrame:
     # One case per alternative of the busiest variable that a clause asks for, and 0 for the rest.
-    case = f"_case_{len(key)}"
+    case = "_case"
     uses = clauses.select(*key, F.explode("clause.var").alias("var")).groupBy(*key, "var").count()
     pivots = uses.groupBy(*key).agg(
         F.max_by("var", F.struct("count", F.xxhash64("var"))).alias("_pivot")

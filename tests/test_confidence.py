@@ -85,3 +85,19 @@ def test_values_with_thousands_of_sentences(spark):
     found = {row.val: row.prob for row in confidence(spark, tagged, definitions)}
     expected = {"exclusive": 0.5, "independent": 1 - (1 - rare) ** n, "star": rare}
     assert found == pytest.approx(expected, rel=1e-9)
+
+
+def test_a_long_chain_of_sentences_against_its_recurrence(spark):
+    n, rare = 300, 0.02
+    definitions = [
+        ("d", f"v{number}", alt, prob)
+        for number in range(n + 1)
+        for alt, prob in ((1, rare), (2, 1 - rare))
+    ]
+    tagged = [("d", 1, "p_name", "x", f"v{number}=1&v{number + 1}=1") for number in range(n)]
+    # The chances that no sentence has held so far and the last variable is 1, or is 2.
+    ends_in_1, ends_in_2 = rare, 1 - rare
+    for _ in range(n):
+        ends_in_1, ends_in_2 = ends_in_2 * rare, (ends_in_1 + ends_in_2) * (1 - rare)
+    [found] = confidence(spark, tagged, definitions)
+    assert found.prob == pytest.approx(1 - ends_in_1 - ends_in_2, rel=1e-9)
