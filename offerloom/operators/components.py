@@ -1,51 +1,41 @@
-"""Connected components of a graph with 64-bit nodes."""
+"""Connected components of a graph whose nodes are numbers or texts."""
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.operators.skew import lookup, with_totals
-from offerloom.sources.scratch import staged, staged_with
+from offerloom.sources.scratch import staged, staged_result, staged_with
 
-# Tasks get the labelling function by value, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Contraction stops at this many edges, 16 MB of them, which one task labels in about a second.
-EDGES_PER_TASK = 1_000_000
-
-
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+@staged_result
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` from edges ``(a, b)``; a component is named after its least node.
 
-    Nodes that are linked only to themselves are left out.
+    Nodes that are linked only to themselves or to null are left out.
 
-    The graph is contracted as in Bögeholz, Brand and Todor, "In-database connected component
-    analysis" (ICDE 2020): each node joins the neighbour with the least hash, under a new hash each
-    time. That shrinks any graph by a constant factor on average, so a long chain takes a
-    logarithmic number of steps, and a hub's neighbours are only ever aggregated, never gathered.
+    The graph is contracted until no edge is left, as in Bögeholz, Brand and Todor, "In-database
+    connected component analysis" (ICDE 2020). First each node joins its least neighbour, which
+    finishes most small components. From then on it joins the neighbour with the least hash, under
+    a new hash each time. That shrinks any graph by a constant factor on average, so a long chain
+    takes a logarithmic number of steps, and a hub's neighbours are aggregated, never gathered.
     """
     edges, count = _staged_without_repeats(edges)
     steps: list[DataFrame] = []
-    while count > edges_per_task:
-        steps.append(staged(_leaders(edges, seed=len(steps))))
+    while count:
+        steps.append(staged(_leaders(edges, step=len(steps))))
         edges, count = _staged_without_repeats(_contract(edges, steps[-1]))
+    if len(steps) <= 1:
+        return (steps[0] if steps else edges).toDF("node", "component")
 
-    labels = staged(edges.coalesce(1).mapInArrow(_label_remainder, "node long, component long"))
-    if not steps:
-        return labels
-    for leaders in reversed(steps):
-        followed = lookup(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "left")
-        component = F.coalesce("component", "leader").alias("component")
-        labels = staged(followed.select("node", component))
-    named = with_totals(labels, ["component"], least=F.min("node"))
-    return staged(named.select("node", F.col("least").alias("component")))
+    # A component's least node leads itself in the first step, so it is among the later nodes.
+    later = reduce(lambda rest, step: _follow(step, rest), reversed(steps[1:]))
+    named = with_totals(staged(later), ["leader"], least=F.min("node"))
+    least = named.select("node", F.col("least").alias("leader"))
+    return _follow(steps[0], least).toDF("node", "component")
 
 
 def _staged_without_repeats(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -54,11 +44,11 @@ def _staged_without_repeats(edges: DataFrame) -> tuple[DataFrame, int]:
     return simple, seen["n"]
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the least hash among itself and its neighbours."""
+def _leaders(edges: DataFrame, step: int) -> DataFrame:
+    """For each node, the one with the least ticket among itself and its neighbours."""
 
     def ticket(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+        return F.xxhash64(F.lit(step), node) if step else F.col(node)
 
     winner = F.when(ticket("a") < ticket("b"), F.col("a")).otherwise(F.col("b"))
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), winner.alias("leader"))
@@ -72,15 +62,7 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return edges
 
 
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-    if not ends:
-        return
-    nodes, indexes = np.unique(np.concatenate(ends), return_inverse=True)
-    a, b = indexes.reshape(-1, 2).T
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+def _follow(step: DataFrame, rest: DataFrame) -> DataFrame:
+    """``(node, leader)`` after one step and then the rest."""
+    followed = lookup(step, rest.toDF("leader", "last"), ["leader"], "left")
+    return followed.select("node", F.coalesce("last", "leader").alias("leader"))

@@ -9,19 +9,23 @@ from __future__ import annotations
 
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from offerloom.session import is_local
+from offerloom.session import is_local, settings
 from offerloom.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Spark otherwise keeps a query's shuffle files until the garbage collector finds its plan.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # Small row groups let many tasks share the output of one, such as an unpacked gzip file.
 ROW_GROUP_BYTES = 16 * 1024 * 1024
 
@@ -58,10 +62,7 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
 
 def staged(rows: DataFrame) -> DataFrame:
     """Compute the rows once, now, and return them as a table that can be read many times."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "stage")
-    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession, "stage"))
 
 
 def staged_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -71,6 +72,24 @@ def staged_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[
     return table, seen.get
 
 
+def staged_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For an operator with many steps: stage its result, and free the disk that the steps took."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *args: Any, **options: Any) -> DataFrame:
+        spark = rows.sparkSession
+        path = scratch_path(spark, "result")
+        with short_lived_scratch(spark), settings(spark, RELEASE_SHUFFLES):
+            return _written(operator(rows, *args, **options), path)
+
+    return run
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _application_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     with _application_lock:

@@ -128,21 +128,6 @@ def assert_matches_sql(frame, data_dir, sql):
     assert_same_rows(frame.collect(), expected)
 
 
-@contextmanager
-def settings(spark, changed):
-    before = {key: spark.conf.get(key, None) for key in changed}
-    for key, value in changed.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 class Stop(Exception):
     """Stands for the loss of the application."""
 

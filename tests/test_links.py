@@ -9,14 +9,14 @@ from offerloom.operators.similarity import similar_clusters
 from tests.support import assert_same_rows, rows_of, table
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 150, 10**6])
-def test_components_of_a_chain_a_star_and_a_ring(spark, edges_per_task):
+@pytest.mark.parametrize("kind, name", [("bigint", int), ("string", hex)])
+def test_components_of_a_chain_a_star_and_a_ring(spark, kind, name):
     rng = random.Random(7)
-    nodes = rng.sample(range(-(2**61), 2**61), 400)
+    nodes = [name(number) for number in rng.sample(range(-(2**61), 2**61), 400)]
     chain, star, ring, pair = nodes[:250], nodes[250:380], nodes[380:398], nodes[398:]
     edges = [*pairwise(chain), *((leaf, star[0]) for leaf in star), *pairwise(ring + ring[:1])]
-    edges += [tuple(pair), tuple(reversed(pair)), (5, 5)]
-    found = connected_components(table(spark, "a bigint, b bigint", edges), edges_per_task)
+    edges += [tuple(pair), tuple(reversed(pair)), (name(5), name(5)), (name(6), None)]
+    found = connected_components(table(spark, f"a {kind}, b {kind}", edges))
     expected = [(node, min(group)) for group in (chain, star, ring, pair) for node in group]
     assert rows_of(found) == sorted(expected)
 

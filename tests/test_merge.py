@@ -9,16 +9,9 @@ from offerloom.operators.tagged import with_probability
 from offerloom.operators.worlds import record_probabilities
 from offerloom.plans.merge import MergeSpec, merge, refresh
 from offerloom.queries.merges import merge_normalized_names
+from offerloom.session import settings
 from offerloom.sources.tables import read_table
-from tests.support import (
-    AS_ON_A_CLUSTER,
-    assert_same_rows,
-    offers,
-    rows_of,
-    settings,
-    sql_rows,
-    table,
-)
+from tests.support import AS_ON_A_CLUSTER, assert_same_rows, offers, rows_of, sql_rows, table
 
 OFFERS = [
     (1, "Lamp", "10.00"),

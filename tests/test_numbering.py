@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from offerloom.operators import numbering
 from offerloom.operators.keys import batch_ends, first_lines
-from tests.support import AS_ON_A_CLUSTER, lines, rows_of, settings, table
+from offerloom.session import settings
+from tests.support import AS_ON_A_CLUSTER, lines, rows_of, table
 
 
 def test_rows_are_numbered_as_a_sort_would_within_each_scope(spark):

@@ -7,8 +7,9 @@ import pytest
 from offerloom.layouts import NAME_AND_PRICE
 from offerloom.operators import alternatives, keys, parsing
 from offerloom.queries import audits, deliveries, dictionaries, links, merges, worlds
+from offerloom.session import settings
 from offerloom.sources.tables import read_table
-from tests.support import AS_ON_A_CLUSTER, settings
+from tests.support import AS_ON_A_CLUSTER
 
 FORBIDDEN = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "SinglePartition", "Coalesce")
 

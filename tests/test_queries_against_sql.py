@@ -12,7 +12,8 @@ from offerloom.queries import (
     merges,
     worlds,
 )
-from tests.support import AS_ON_A_CLUSTER, assert_matches_sql, settings
+from offerloom.session import settings
+from tests.support import AS_ON_A_CLUSTER, assert_matches_sql
 
 SQL_OF_QUERY = {
     deliveries.validate_lines_v1: deliveries.REFUSED_V1_LINES_SQL,

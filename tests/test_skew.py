@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerloom.operators.skew import combine_sides, lookup, with_totals
-from tests.support import AS_ON_A_CLUSTER, ordered, rows_of, settings, table
+from offerloom.session import settings
+from tests.support import AS_ON_A_CLUSTER, ordered, rows_of, table
 
 
 def test_a_lookup_matches_null_with_null(spark):

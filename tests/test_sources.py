@@ -4,10 +4,11 @@ from urllib.parse import urlparse
 
 import pytest
 
+from offerloom.session import settings
 from offerloom.sources.database import Database
 from offerloom.sources.lines import read_lines
 from offerloom.sources.scratch import scratch_path, shared_folder, short_lived_scratch, staged
-from tests.support import rows_of, settings, write_gzip
+from tests.support import rows_of, write_gzip
 
 
 def test_lines_are_numbered_across_files_in_name_order(spark, tmp_path):
