@@ -40,8 +40,9 @@ SAMPLE_SIZE = 16
 MEMBER_LOAD = 512
 TILE_LOAD = 1024 * MEMBER_LOAD
 
-# A cell is split again only if it has at most this share of its region's members.
-MAX_SHARE = 0.75
+# Cells are split again only if together they have at most this share of their region's pairs.
+# Where windows overlap so much that splitting saves nothing, it thus stops at once.
+MAX_PAIR_SHARE = 0.9
 
 # Cell 0 has no pivot. It is home to the sets that are this many reaches away from every pivot.
 OUTER_REACHES = 4
@@ -65,10 +66,7 @@ def join_regions(members: DataFrame, threshold: Fraction, tile_load: int = TILE_
     while True:
         members = staged(members)
         cells = staged(_split(members, _pivots(members, threshold), threshold))
-        is_large = F.col("load") > tile_load
-        has_shrunk = F.col("size") <= MAX_SHARE * F.col("region_size")
-        sizes = open_regions(cells).withColumn("splits", is_large & has_shrunk).drop("region_size")
-        sizes, seen = staged_with(sizes, splits=F.count_if("splits"))
+        sizes, seen = staged_with(_plan_cells(cells, tile_load), splits=F.count_if("splits"))
         sized = lookup(cells.drop("is_core", "region_size"), sizes, ["region"])
         tiles = _in_tiles(sized.filter(~F.col("splits")), tile_load)
         links += [_core_links(cells.filter("is_core")), tiles.applyInArrow(join_tile, _LINKS)]
@@ -101,6 +99,14 @@ def open_regions(members: DataFrame) -> DataFrame:
     return regions.filter((F.col("size") > 1) & (F.col("load") > F.col("settled_load")))
 
 
+def _plan_cells(cells: DataFrame, tile_load: int) -> DataFrame:
+    """The :func:`open_regions` among the cells, and whether each ``splits`` again."""
+    siblings = Window.partitionBy(F.regexp_replace("region", r"/\d+$", ""))
+    pair_share = F.sum((F.col("size") / F.col("region_size")) ** 2).over(siblings)
+    splits = (F.col("load") > tile_load) & (pair_share <= MAX_PAIR_SHARE)
+    return open_regions(cells).withColumn("splits", splits).drop("region_size")
+
+
 def _pivots(members: DataFrame, threshold: Fraction) -> DataFrame:
     """``(region, pivots)``, from a sample that is drawn before anything is shuffled."""
     ticket = F.pmod(F.xxhash64("region", "node"), F.col("region_size"))
