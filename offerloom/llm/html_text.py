@@ -57,6 +57,9 @@ FURNITURE_WORDS = frozenset(
 _DESCRIBING_NAME = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
+# No character has such a number, and Python refuses to convert one with thousands of digits.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+
 
 class Line(NamedTuple):
     """A block of text, the tags since the line before, and the part of the page that it is in."""
@@ -96,7 +99,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The content lines of one page, joined by empty lines."""
-    reader = _LineReader()
+    reader, html = _LineReader(), _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
     for start in range(0, len(html), FEED_CHARACTERS):
         reader.feed(html[start : start + FEED_CHARACTERS])
     reader.close()
@@ -199,8 +202,14 @@ class _LineReader(HTMLParser):
         if element.is_link:
             self._link_characters += len(data.strip())
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Take ``<![`` for a comment, as browsers do; the inherited method may raise."""
+        return self.parse_bogus_comment(i, report)
+
     def close(self) -> None:
-        super().close()
+        # A tag or comment that the end of the page has cut off is not text.
+        if not self.rawdata.startswith("<"):
+            super().close()
         self._end_line()
 
     def _enter(self, tag: str, attrs: dict[str, str | None]) -> _Element:
