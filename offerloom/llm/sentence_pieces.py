@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
+from dataclasses import dataclass, fields
 from functools import cached_property
 from pathlib import Path
 
@@ -30,24 +31,23 @@ SLICE_BYTES = 16 * 1024 * 1024
 ROWS_PER_DECODING = 256
 
 
+@dataclass(frozen=True)
 class PieceModel:
-    """A unigram or byte-pair vocabulary that loses nothing: any text is decoded as it was."""
-
-    def __init__(
-        self,
-        surfaces: list[bytes],
-        scores: dict[int, float],
-        byte_ids: list[int],
-        unknown_id: int,
-        by_merges: bool,
-        adds_space: bool,
-    ) -> None:
-        self._surfaces = surfaces
-        self._scores = scores
-        self._byte_ids = byte_ids
-        self._unknown_id = unknown_id
-        self._by_merges = by_merges
-        self._adds_space = adds_space
+    """A unigram or byte-pair vocabulary that loses nothing: any text is decoded as it was.
+
+    ``surfaces`` holds the bytes of every id, and ``scores`` has the ids of the ordinary pieces.
+    """
+
+    surfaces: list[bytes]
+    scores: dict[int, float]
+    byte_ids: list[int]
+    unknown_id: int
+    by_merges: bool
+    adds_space: bool
+
+    def __getstate__(self) -> dict[str, object]:
+        """Each task builds its own tables and caches."""
+        return {field.name: getattr(self, field.name) for field in fields(self)}
 
     def encode(self, texts: Texts) -> pa.Array:
         """The list of ids of each text.
@@ -55,7 +55,7 @@ class PieceModel:
         Between two bytes that no piece has side by side, all paths converge for certain. Texts
         are cut there, mostly into words, and each distinct segment is streamed through once.
         """
-        if self._adds_space:
+        if self.adds_space:
             spaced = pc.binary_replace_slice(texts.strings, 0, 0, " ")
             texts = Texts(pc.if_else(texts.sizes > 0, spaced, texts.strings))
         is_start = np.ones(len(texts.data) + 1, bool)
@@ -71,7 +71,7 @@ class PieceModel:
                 if piece in known:
                     ids.append(known[piece])
                 else:
-                    ids.extend(self._byte_ids[byte] for byte in piece.encode())
+                    ids.extend(self.byte_ids[byte] for byte in piece.encode())
             offsets.append(len(ids))
         encoded = pa.ListArray.from_arrays(np.array(offsets), np.array(ids))
         by_segment = encoded.take(pc.sort_indices(order)).take(segments.indices)
@@ -80,35 +80,35 @@ class PieceModel:
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The bytes that each list of ids stands for."""
-        surfaces, decoded = pa.array(self._surfaces), []
+        surfaces, decoded = pa.array(self.surfaces), []
         for start in range(0, len(lists), ROWS_PER_DECODING):
             part = lists.slice(start, ROWS_PER_DECODING)
             ids = part.flatten().fill_null(-1).to_numpy()
-            ids = np.where((ids >= 0) & (ids < len(surfaces)), ids, self._unknown_id)
+            ids = np.where((ids >= 0) & (ids < len(surfaces)), ids, self.unknown_id)
             offsets = offsets_of(part.value_lengths().fill_null(0).to_numpy())
             by_text = pa.LargeListArray.from_arrays(offsets, surfaces.take(ids))
             decoded.append(pc.binary_join(by_text, b""))
         texts = pa.concat_arrays(decoded)
-        if not self._adds_space:
+        if not self.adds_space:
             return texts
         without_first = pc.binary_replace_slice(texts, 0, 1, "")
         return pc.if_else(pc.starts_with(texts, " "), without_first, texts)
 
     @cached_property
     def _ids(self) -> dict[str, int]:
-        return {self._surfaces[number].decode(): number for number in self._scores}
+        return {self.surfaces[number].decode(): number for number in self.scores}
 
     @cached_property
     def _segmenter(self) -> Segmenter:
-        scores = {piece: self._scores[number] for piece, number in self._ids.items()}
-        return Segmenter(scores, self._by_merges)
+        scores = {piece: self.scores[number] for piece, number in self._ids.items()}
+        return Segmenter(scores, self.by_merges)
 
     @cached_property
     def _may_join(self) -> np.ndarray:
         """For two bytes in a row, whether they can be within one piece or one character."""
         table = np.zeros((256, 256), bool)
         table[:, 0x80:0xC0] = True
-        pieces = b"\xff".join(self._surfaces[number] for number in self._scores)
+        pieces = b"\xff".join(self.surfaces[number] for number in self.scores)
         pieces = np.frombuffer(pieces, np.uint8)
         table[pieces[:-1], pieces[1:]] = True
         return table
