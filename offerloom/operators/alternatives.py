@@ -104,14 +104,22 @@ def number_alternatives(values: DataFrame) -> DataFrame:
     )
 
 
-def extend_alternatives(stored: DataFrame, values: DataFrame) -> DataFrame:
-    """All numbered values, old and new, of the clusters to which ``values`` add something.
+def highest_numbers(numbered: DataFrame) -> dict[str, list[int]]:
+    """For each attribute that has values, its greatest ``value_key`` and ``varnum``."""
+    tops = numbered.groupBy("attr").agg(F.max("value_key"), F.max("varnum")).collect()
+    return {attr: [value_key, varnum or 0] for attr, value_key, varnum in tops}
 
-    Whatever is numbered in ``stored`` keeps its numbers, so a sentence that was handed out earlier
-    keeps its meaning. New keys, variables and alternatives count on from the stored ones.
+
+def extend_alternatives(
+    known: DataFrame, values: DataFrame, highest: Mapping[str, Sequence[int]]
+) -> DataFrame:
+    """All numbered values, old and new, of the clusters to which staged ``values`` add something.
+
+    ``known`` holds the stored values of their clusters. These keep their numbers, so a sentence
+    that was handed out earlier keeps its meaning. New keys and variables count on from the
+    :func:`highest_numbers` of the whole stored table, and new alternatives from their variable's.
     """
-    stored, values = stored.select(*NUMBERED_COLUMNS), staged(values)
-    known = staged(touched_by(stored, values, ["cluster_id"]))
+    known = staged(known.select(*NUMBERED_COLUMNS))
     new = number_values(values.join(known, list(VALUE_KEY), "left_anti"))
     kept = touched_by(known, new, ["cluster_id"])
     changed = staged(union_all([kept, new.withColumnRenamed("value_key", "_new_no")]))
@@ -125,19 +133,18 @@ def extend_alternatives(stored: DataFrame, values: DataFrame) -> DataFrame:
     is_opened = F.isnull("_stored_varnum")
     opened = renumber_rows(conflicts.filter(is_opened), "varnum", "_first_new", within=["attr"])
     variables = union_all([conflicts.filter(~is_opened), opened])
-    highest = stored.groupBy("attr").agg(
-        F.max("value_key").alias("_top_key"), F.max("varnum").alias("_top_varnum")
-    )
+    tops = F.lit([0, 0])
+    for attr, numbers in highest.items():
+        tops = F.when(F.col("attr") == attr, F.lit(list(numbers))).otherwise(tops)
     new_alt = F.col("_n_stored") + F.col("_new_no") - F.col("_first_new") + 1
     numbers = {
-        "value_key": F.coalesce("value_key", F.col("_top_key") + F.col("_new_no")),
-        "varnum": F.coalesce("_stored_varnum", F.col("_top_varnum") + F.col("varnum")),
+        "value_key": F.coalesce("value_key", tops[0] + F.col("_new_no")),
+        "varnum": F.coalesce("_stored_varnum", tops[1] + F.col("varnum")),
         "alt": F.when(F.col("cnt") > 1, F.coalesce("alt", new_alt, F.lit(1))),
     }
     return (
         lookup(changed.drop("cnt", "varnum"), variables, VARIABLE_KEY, "left")
-        .join(F.broadcast(highest), "attr", "left")
-        .fillna({"cnt": 1, "_top_key": 0, "_top_varnum": 0})
+        .fillna({"cnt": 1})
         .withColumns(numbers)
         .select(*NUMBERED_COLUMNS)
     )

@@ -20,7 +20,8 @@ from offerloom.functions.sentences import (
 )
 from offerloom.operators.alternatives import VALUE_KEY, conflicting_values
 from offerloom.operators.integrity import check_unique, require_none
-from offerloom.operators.skew import union_all, with_totals
+from offerloom.operators.numbering import number_rows
+from offerloom.operators.skew import lookup, union_all, with_totals
 from offerloom.sources.tables import empty_table
 
 DICTIONARY_SCHEMA = (
@@ -62,6 +63,22 @@ def list_dictionary(dictionary: DataFrame, name: str) -> DataFrame:
     return dictionary.filter(F.col("dict_name") == name).select(F.col("altdef").alias("entry"))
 
 
+def print_dictionaries(names: DataFrame, definitions: DataFrame) -> DataFrame:
+    """``(dict_name, entry_no, entry)``: the named dictionaries' entries just as they were written.
+
+    Entries count from 1 by variable and alternative. An empty dictionary gives one empty entry.
+    """
+    entries = lookup(definitions, names, ["dict_name"], "left_semi")
+    numbered = number_rows(entries.select(*ALTERNATIVE_KEY, "altdef"), "_number", ALTERNATIVE_KEY)
+    firsts = numbered.groupBy("dict_name").agg(F.min("_number").alias("_first"))
+    empty = names.join(firsts, "dict_name", "left_anti")
+    return union_all([lookup(numbered, firsts, ["dict_name"]), empty]).select(
+        "dict_name",
+        F.coalesce(F.col("_number") - F.col("_first") + 1, F.lit(1)).alias("entry_no"),
+        F.coalesce("altdef", F.lit("")).alias("entry"),
+    )
+
+
 def dictionary_text(
     variables: DataFrame, attrs: Sequence[str], block_size: int = VARIABLES_PER_BLOCK
 ) -> DataFrame:
@@ -110,7 +127,8 @@ def read_entries(pieces: DataFrame) -> DataFrame:
 
 def first_entries(entries: DataFrame) -> DataFrame:
     """Each alternative's definition, which is its first entry, and its number of entries."""
-    first = F.min(F.struct("text_id", "piece_no", "attr", "written"))
+    altdef = F.col("piece").alias("altdef")
+    first = F.min(F.struct("text_id", "piece_no", "attr", "written", altdef))
     return (
         entries.groupBy(*ALTERNATIVE_KEY)
         .agg(first.alias("_first"), F.count("*").alias("n_entries"))

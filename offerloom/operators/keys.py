@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from offerloom.layouts import NATURAL_KEY, property_columns
 from offerloom.operators.numbering import number_rows
-from offerloom.operators.skew import lookup, touched_by, union_all
+from offerloom.operators.skew import lookup, union_all
 from offerloom.sources.scratch import staged
 
 
@@ -19,9 +19,29 @@ def assign_keys(offers: DataFrame) -> DataFrame:
     return first_lines.select("offer_key", *NATURAL_KEY)
 
 
-def split_by_novelty(offers: DataFrame, stored_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The offers' known pairs with their stored keys, and their new ones as :func:`assign_keys`."""
-    known = touched_by(stored_keys, offers, NATURAL_KEY)
+def with_own_keys(offers: DataFrame) -> DataFrame:
+    """Add the ``offer_key`` of :func:`assign_keys` to each offer.
+
+    Reads ``offers`` twice, so stage them first. Most pairs occur once and have their own line as
+    their key, so only the pairs that repeat are looked up.
+    """
+    repeated = (
+        offers.groupBy(*NATURAL_KEY)
+        .agg(F.min("line_no").alias("offer_key"), F.count("*").alias("_lines"))
+        .filter(F.col("_lines") > 1)
+        .drop("_lines")
+    )
+    keyed = lookup(offers, staged(repeated), NATURAL_KEY, "left")
+    return keyed.withColumn("offer_key", F.coalesce("offer_key", "line_no"))
+
+
+def key_rows(keyed: DataFrame) -> DataFrame:
+    """The rows of the key table, from offers :func:`with_own_keys`."""
+    return keyed.filter(F.col("offer_key") == F.col("line_no")).select("offer_key", *NATURAL_KEY)
+
+
+def split_by_novelty(offers: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The offers' ``known`` pairs with their stored keys, and the rest as :func:`assign_keys`."""
     pairs = staged(
         union_all([offers.select("line_no", *NATURAL_KEY), known])
         .groupBy(*NATURAL_KEY)
@@ -43,11 +63,16 @@ def keys_above(keys: DataFrame, highest: int) -> DataFrame:
 def attach_keys(
     offers: DataFrame, keys: DataFrame, labels: Sequence[str], keep_line_no: bool = False
 ) -> DataFrame:
+    """The :func:`offer_rows` of offers whose keys are in a key table."""
+    return offer_rows(lookup(offers, keys, NATURAL_KEY), labels, keep_line_no)
+
+
+def offer_rows(keyed: DataFrame, labels: Sequence[str], keep_line_no: bool = False) -> DataFrame:
     """The rows of the v1 offer table: each offer under its key, repeated offers included.
 
     ``prop`` is part of the table's established layout and is never filled.
     """
-    return lookup(offers, keys, NATURAL_KEY).select(
+    return keyed.select(
         "offer_key",
         "cluster_id",
         F.lit(None).cast("string").alias("prop"),

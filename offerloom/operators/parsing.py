@@ -10,7 +10,7 @@ A line's ``fault`` is the first of these that applies, and null for a good line:
 ``bad_list``              a list field is not a list of objects
 ``null_value``            a loaded property (v1) or an identifier (v2) is null
 ``repeated_identifier``   a v2 line gives one identifier twice
-``repeated_id``           an earlier good v2 line has the same id (:func:`refuse_repeated_ids`)
+``repeated_id``           an earlier good v2 line has the same id (:func:`repeated_id_lines`)
 
 Every line is parsed once with its layout's schema. Only a line that doesn't fit is looked at again
 to tell which of the first six faults it has; its fields are null.
@@ -89,28 +89,33 @@ def parse_v2(lines: DataFrame) -> DataFrame:
 PARSERS = {"v1": parse_v1, "v2": parse_v2}
 
 
-def refuse_repeated_ids(parsed: DataFrame) -> DataFrame:
-    """Give the fault ``repeated_id`` to all good v2 lines but the first of each id.
+def repeated_id_lines(parsed: DataFrame) -> DataFrame:
+    """``(line_no, fault)`` for all good v2 lines but the first of each id.
 
     Reads ``parsed`` twice, so stage it first. Only the ids that repeat are joined back.
     """
+    ids = good_lines(parsed).select("id", "line_no")
     repeated = (
-        good_lines(parsed)
-        .groupBy("id")
+        ids.groupBy("id")
         .agg(F.min("line_no").alias("_first_line"), F.count("*").alias("_lines"))
         .filter(F.col("_lines") > 1)
-        .drop("_lines")
     )
-    fault = F.coalesce("fault", F.when(F.col("line_no") > F.col("_first_line"), "repeated_id"))
-    judged = lookup(parsed, staged(repeated), ["id"], "left").withColumn("fault", fault)
-    return judged.drop("_first_line")
+    later = lookup(ids, repeated, ["id"]).filter(F.col("line_no") > F.col("_first_line"))
+    return later.select("line_no", F.lit("repeated_id").alias("fault"))
+
+
+def with_faults(parsed: DataFrame, faults: DataFrame) -> DataFrame:
+    """Give some more lines their fault, from ``(line_no, fault)``."""
+    judged = parsed.join(faults.toDF("line_no", "_fault"), "line_no", "left")
+    return judged.withColumn("fault", F.coalesce("fault", "_fault")).drop("_fault")
 
 
 def validate_json(lines: DataFrame, layout: str) -> DataFrame:
     """``(line_no, file_name, fault)`` of every line that a load would refuse."""
     parsed = PARSERS[layout](lines)
     if layout == "v2":
-        parsed = refuse_repeated_ids(staged(parsed.select("line_no", "file_name", "id", "fault")))
+        parsed = staged(parsed.select("line_no", "file_name", "id", "fault"))
+        parsed = with_faults(parsed, repeated_id_lines(parsed))
     return parsed.filter(F.isnotnull("fault")).select("line_no", "file_name", "fault")
 
 

@@ -10,10 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.session import shuffle_partitions
+from offerloom.sources.scratch import staged_with
 
 # About how many combinations are produced from one tile of a large group.
 TILE_ROWS = 65_536
 
+# The keys of a batch are broadcast up to this size, with this much counted extra for each.
+BROADCAST_BYTES = 128 * 1024 * 1024
+BYTES_PER_KEY = 32
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all tables; a column that a table lacks is null there."""
@@ -33,13 +38,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
-def touched_by(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in a batch.
+def batch_keys(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys of a batch, marked for broadcasting if their measured size allows it.
 
-    Incremental jobs do this first: Spark broadcasts the keys of a small batch, and the large
-    stored table is then scanned but never shuffled.
+    A stored table that is joined with them is then scanned but not shuffled.
     """
-    return lookup(stored, batch.select(*keys).distinct(), keys, "left_semi")
+    size = F.sum(F.octet_length(F.concat_ws("", *keys)) + BYTES_PER_KEY)
+    distinct, seen = staged_with(batch.select(*keys).distinct(), size=size)
+    return F.broadcast(distinct) if (seen["size"] or 0) <= BROADCAST_BYTES else distinct
+
+
+def touched_by(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key occurs in a batch; incremental jobs do this first."""
+    return lookup(stored, batch_keys(batch, keys), keys, "left_semi")
 
 
 def with_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
@@ -64,7 +75,8 @@ def combine_sides(
     Adaptive execution cannot split a full outer join, and it judges work by input size while here
     the output is what is large. So each side of a large group is hashed into blocks, and every
     choice of one block per side is a tile that any task can expand. An ordinary group is one tile.
-    All sides share one shuffle.
+    The rows of large groups are spread out before they are copied to their tiles, and all sides
+    then share one shuffle.
     """
     block_rows = max(2, round(tile_rows ** (1 / len(sides))))
     item = F.struct(*(name for name in rows.columns if name not in (*keys, side)))
@@ -78,7 +90,9 @@ def combine_sides(
         .agg(*(F.count_if(mine).alias(size) for mine, size in zip(on_side, sizes)))
         .filter(F.array_max(F.array(*sizes)) > block_rows)
     )
-    tiled = lookup(items, large_groups, keys, "left")
+    partitions = shuffle_partitions(rows.sparkSession)
+    tiled = lookup(items, large_groups, keys).repartition(partitions, *keys, "_item")
+    tiled = union_all([tiled, lookup(items, large_groups, keys, "left_anti")])
     for mine, size, block in zip(on_side, sizes, tile):
         blocks = F.greatest(F.ceil(F.col(size) / block_rows), F.lit(1))
         own_block = F.array(F.pmod(F.xxhash64("_item"), blocks))
@@ -92,7 +106,7 @@ def combine_sides(
         (F.size(name) > 0) | (F.coalesce(size, F.lit(0)) == 0) for size, name in zip(sizes, sides)
     ]
     combined = (
-        tiled.repartition(shuffle_partitions(rows.sparkSession), *keys, *tile)
+        tiled.repartition(partitions, *keys, *tile)
         .groupBy(*keys, *tile, *sizes)
         .agg(*(items_of_side.alias(name) for items_of_side, name in zip(lists, sides)))
         .filter(reduce(and_, is_whole))

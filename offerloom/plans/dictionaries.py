@@ -11,14 +11,14 @@ from offerloom.operators.dictionaries import (
     add_alternatives,
     create_dictionary,
     first_entries,
+    print_dictionaries,
     read_entries,
     text_pieces,
     uniform_definitions,
 )
-from offerloom.operators.skew import touched_by, union_all
+from offerloom.operators.skew import union_all
 from offerloom.plans.merge import MergeSpec
-from offerloom.sources.scratch import staged
-from offerloom.sources.warehouse import Append, Warehouse
+from offerloom.sources.warehouse import Append, Replace, Warehouse
 
 DEFINITIONS_TABLE = "definitions"
 
@@ -32,11 +32,12 @@ def build_dictionary(
     """
     if spec.merged in warehouse:
         raise ValueError(f"{spec.merged} depends on this dictionary; run the merge again instead")
-    values = uncertain_values(offers, spec.prefixes)
-    definitions = staged(uniform_definitions(values, spec.dictionary))
-    additions = (definitions.filter(F.col("attr") == attr) for attr in spec.prefixes)
-    dictionary = add_alternatives(create_dictionary(warehouse.spark), *additions)
-    warehouse.replace({spec.dictionary: dictionary})
+    definitions = uniform_definitions(uncertain_values(offers, spec.prefixes), spec.dictionary)
+    with warehouse.step() as update:
+        written = update.write(spec.dictionary, Replace(definitions))
+        # The table is put in place only if its alternatives can all be added.
+        additions = (written.filter(F.col("attr") == attr) for attr in spec.prefixes)
+        add_alternatives(create_dictionary(warehouse.spark), *additions)
     return warehouse.read(spec.dictionary)
 
 
@@ -45,6 +46,20 @@ def quarantine_of(table: str) -> str:
     return f"{table}_quarantine"
 
 
+def names_of(table: str) -> str:
+    """The table that lists the dictionaries of a table of definitions, empty ones included."""
+    return f"{table}_dictionaries"
+
+
+def print_stored(
+    warehouse: Warehouse, name: str | None = None, table: str = DEFINITIONS_TABLE
+) -> DataFrame:
+    """The numbered entries of one stored dictionary, or of all if none is named."""
+    names, definitions = warehouse.read(names_of(table)), warehouse.read(table)
+    is_wanted = F.lit(True) if name is None else F.col("dict_name") == name
+    return print_dictionaries(names.filter(is_wanted), definitions.filter(is_wanted))
+
+
 def add_texts(warehouse: Warehouse, texts: DataFrame, table: str = DEFINITIONS_TABLE) -> None:
     """Add texts ``(text_id, dict_name, attr, vardef)`` to the dictionaries they name.
 
@@ -53,12 +68,15 @@ def add_texts(warehouse: Warehouse, texts: DataFrame, table: str = DEFINITIONS_T
     """
     pieces = text_pieces(texts)
     entries = read_entries(pieces)
-    columns = [*ALTERNATIVE_KEY, "prob", "text_id", "piece_no", "attr"]
+    columns = [*ALTERNATIVE_KEY, "prob", "altdef", "text_id", "piece_no", "attr"]
     accepted = first_entries(entries).select(*columns)
+    names = texts.select("dict_name").distinct()
     if table in warehouse:
-        defined = touched_by(warehouse.read(table), texts, ["dict_name"])
+        defined = warehouse.read_matching(table, entries, ALTERNATIVE_KEY)
         accepted = accepted.join(defined, list(ALTERNATIVE_KEY), "left_anti")
-    with warehouse.transaction() as update:
+        names = names.subtract(warehouse.read_matching(names_of(table), names, ["dict_name"]))
+    with warehouse.step() as update:
+        update.write(names_of(table), Append(names))
         accepted = update.write(table, Append(accepted))
         redefined = entries.join(accepted, ["text_id", "piece_no"], "left_anti")
         fault = F.when(F.col("is_entry"), "redefined").otherwise("broken")

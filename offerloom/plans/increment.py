@@ -1,6 +1,6 @@
 """Loads that add to stored tables: appended, resumed and upserted deliveries.
 
-A delivery is recognised by a fingerprint. How far it has been applied is committed together with
+A delivery is recognised by a fingerprint. How far it has been applied is noted together with
 its rows, so any of these jobs can be run again after a stop.
 """
 
@@ -8,13 +8,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.layouts import DEFAULT_LABELS
-from offerloom.operators.integrity import fingerprint, orphans
+from offerloom.layouts import DEFAULT_LABELS, NATURAL_KEY
+from offerloom.operators.integrity import orphans
 from offerloom.operators.keys import (
     assign_keys,
     attach_keys,
@@ -22,6 +21,7 @@ from offerloom.operators.keys import (
     keys_above,
     latest_per_key,
     split_by_novelty,
+    with_own_keys,
 )
 from offerloom.operators.parsing import (
     bad_lines,
@@ -29,7 +29,7 @@ from offerloom.operators.parsing import (
     good_lines,
     project_offers_v2,
 )
-from offerloom.operators.skew import touched_by, union_all
+from offerloom.operators.skew import union_all
 from offerloom.plans.load import (
     CATALOG_TABLES,
     COMPLETE,
@@ -37,17 +37,19 @@ from offerloom.plans.load import (
     LoadReport,
     OfferTables,
     ParsedLines,
-    files_id,
-    write_load_v1,
+    delivery_id,
+    write_keyed_v1,
 )
 from offerloom.sources.lines import Delivery, lines_of
-from offerloom.sources.scratch import staged
-from offerloom.sources.warehouse import Append, Replace, Transaction, Upsert, Warehouse
+from offerloom.sources.scratch import short_lived_scratch, staged
+from offerloom.sources.warehouse import Append, Replace, Step, Upsert, Warehouse
 
 log = logging.getLogger(__name__)
 
 LINES_PER_BATCH = 10_000_000
 
+_WITHOUT_STRAYS = "every identifier has an offer"
+
 
 class LoadStopped(RuntimeError):
     """A batched load ended early; its committed batches stay, and it can be resumed."""
@@ -58,28 +60,47 @@ def append_v1(
 ) -> LoadReport | None:
     """Add a v1 delivery to loaded tables; returns None if it has been added before.
 
-    Known pairs keep their key, and new pairs get keys above every stored one.
+    Known pairs keep their key, and new pairs get keys above every stored one. The same lines in
+    files of other names are another delivery.
     """
-    tables, lines = OfferTables.v1(base), lines_of(warehouse.spark, delivery)
-    history, delivery_id = warehouse.mark(tables.history, {}), _delivery_id(lines)
-    if delivery_id in history:
-        log.info("%s already has the delivery with %s", tables.offers, delivery_id)
-        return None
-    with warehouse.transaction() as update:
-        report = write_append_v1(update, lines, tables, labels)
-        update.marks[tables.history] = {**history, delivery_id: COMPLETE}
-    return report
+    spark, tables = warehouse.spark, OfferTables.v1(base)
+    with short_lived_scratch(spark), warehouse.step() as update:
+        lines = lines_of(spark, delivery)
+        history, name = warehouse.mark(tables.history, {}), delivery_id(spark, lines)
+        if name in history:
+            log.info("%s already has the delivery with %s", tables.offers, name)
+            return None
+        update.marks[tables.history] = {**history, name: COMPLETE}
+        return write_append_v1(update, lines, tables, labels)
 
 
 def write_append_v1(
-    update: Transaction, lines: DataFrame, tables: OfferTables, labels: Sequence[str]
+    update: Step, lines: DataFrame, tables: OfferTables, labels: Sequence[str]
 ) -> LoadReport:
     """The writes of :func:`append_v1`. An offer table that this starts has a ``line_no`` too."""
     warehouse = update.warehouse
     if any(state != COMPLETE for state in warehouse.mark(tables.history, {}).values()):
         raise RuntimeError(f"a load of {tables.offers} is unfinished; resume or replace it first")
-    issue_keys = partial(keys_above, highest=_highest_key(warehouse, tables))
-    return _add_lines(update, lines, tables, labels, issue_keys)
+    parsed = ParsedLines.v1(warehouse.spark, lines, labels)
+    offers, highest = good_lines(parsed.rows), _highest_key(warehouse, tables)
+    if tables.offers in warehouse:
+        stored = warehouse.read_matching(tables.side, offers, NATURAL_KEY)
+        known, new = split_by_novelty(offers, stored)
+        keep_line_no = "line_no" in warehouse.read(tables.offers).columns
+    else:
+        new = assign_keys(offers)
+        known, keep_line_no = new.limit(0), True
+    written = update.write_all(
+        {
+            tables.side: Append(keys_above(new, highest)),
+            tables.quarantine: Append(bad_lines(parsed.rows)),
+        }
+    )
+    keys = known.unionByName(written[tables.side])
+    update.write(tables.offers, Append(attach_keys(offers, keys, labels, keep_line_no)))
+    note = {"highest_key": highest + update.rows_written[tables.side]}
+    update.marks |= {tables.side: note, tables.offers: note}
+    return parsed.report(update, tables)
 
 
 def load_v1_in_batches(
@@ -93,35 +114,40 @@ def load_v1_in_batches(
 ) -> list[LoadReport]:
     """Load a long v1 delivery in committed batches, going on from where an earlier run stopped.
 
-    The tables end up as a single full load would leave them. Returns a report per batch loaded.
+    The tables end up as a single full load would leave them. All lines are parsed and keyed once,
+    before the first batch, so no batch reads the loaded tables. Returns a report per batch loaded.
     ``approve`` sees each report before its batch is committed, for instance to check the share of
     bad lines. If it says no, that batch is discarded and :class:`LoadStopped` is raised.
     """
     tables, line_no = OfferTables.v1(base), F.col("line_no")
-    from_files = isinstance(delivery, str)
-    delivery_id = files_id(warehouse.spark, delivery) if from_files else _delivery_id(delivery)
-    done = warehouse.mark(tables.history, {}).get(delivery_id)
+    name = delivery_id(warehouse.spark, delivery, labels)
+    done = warehouse.mark(tables.history, {}).get(name)
     if done == COMPLETE:
         return []
-    lines = _unpacked_once(warehouse, delivery, delivery_id, tables) if from_files else delivery
+    if warehouse.mark(tables.pending_lines) != name:
+        with short_lived_scratch(warehouse.spark), warehouse.step() as update:
+            parsed = ParsedLines.v1(warehouse.spark, delivery, labels).rows
+            keyed = union_all([with_own_keys(good_lines(parsed)), bad_lines(parsed)])
+            update.write(tables.pending_lines, Replace(keyed.orderBy(line_no)))
+            update.marks[tables.pending_lines] = name
+    pending, options = warehouse.read(tables.pending_lines), LoadOptions(labels=labels)
 
     def remaining() -> DataFrame:
-        return lines if done is None else lines.filter(line_no > done)
+        return pending if done is None else pending.filter(line_no > done)
 
     reports = []
     for end in [*batch_ends(remaining(), batch_lines)[:-1], COMPLETE]:
         batch = remaining() if end == COMPLETE else remaining().filter(line_no <= end)
-        with warehouse.transaction() as update:
-            if done is None:
-                report = write_load_v1(update, batch, base, LoadOptions(labels=labels))
-            else:
-                report = _add_lines(update, batch, tables, labels, issue_keys=lambda keys: keys)
+        with warehouse.step() as update:
+            change = Replace if done is None else Append
+            write_keyed_v1(update, tables, good_lines(batch), bad_lines(batch), options, change)
+            extent = batch.agg(F.count("*"), F.max(line_no)).first()
+            report = ParsedLines(batch, *extent).report(update, tables)
             if approve is not None and not approve(report):
                 raise LoadStopped(f"{tables.offers}: batch not approved: {report}")
-            update.marks[tables.history] = {delivery_id: end}
-            if from_files and end == COMPLETE:
-                update.write(tables.pending_lines, Replace(lines.limit(0)))
-                update.marks[tables.pending_lines] = None
+            update.marks[tables.history] = {name: end}
+            if end == COMPLETE:
+                update.write(tables.pending_lines, Replace(pending.limit(0)))
         reports.append(report)
         done = end
     return reports
@@ -129,80 +155,53 @@ def load_v1_in_batches(
 
 def upsert_v2(
     warehouse: Warehouse, delivery: Delivery, tables: OfferTables = CATALOG_TABLES
-) -> LoadReport | None:
-    """Upsert a v2 delivery into loaded tables; returns None if it has been applied before.
+) -> LoadReport:
+    """Upsert a v2 delivery into loaded tables.
 
     The last good line of each id replaces that offer and all of its identifiers. Stored
-    identifiers that still have no offer afterwards move to quarantine.
+    identifiers that still have no offer afterwards move to quarantine. A delivery is always
+    applied, because it may undo a later one, but its bad lines go to quarantine only once.
     """
-    lines = lines_of(warehouse.spark, delivery)
-    history, delivery_id = warehouse.mark(tables.history, {}), _delivery_id(lines)
-    if delivery_id in history:
-        log.info("%s already has the delivery with %s", tables.offers, delivery_id)
-        return None
-    parsed = ParsedLines.v2(lines)
-    winners = staged(latest_per_key(good_lines(parsed.rows), ["id"], ["line_no"]))
-    stored_ids = warehouse.read(tables.offers).select("id")
-    replaced = touched_by(stored_ids, winners, ["id"]).withColumn("outcome", F.lit("replaced"))
-    outcomes = winners.select("id").join(replaced, "id", "left").fillna({"outcome": "inserted"})
-    all_ids = stored_ids.union(winners.select("id"))
-    strays = orphans(warehouse.read(tables.side), "prod_id", all_ids, "id")
-    with warehouse.transaction() as update:
-        strays = update.write(tables.side_quarantine, Append(strays))
+    spark = warehouse.spark
+    with short_lived_scratch(spark), warehouse.step() as update:
+        lines = lines_of(spark, delivery)
+        history, name = warehouse.mark(tables.history, {}), delivery_id(spark, lines)
+        parsed = ParsedLines.v2(lines)
+        winners = staged(latest_per_key(good_lines(parsed.rows), ["id"], ["line_no"]))
+        replaced = warehouse.read_matching(tables.offers, winners, ["id"])
+        replaced = replaced.select("id", F.lit("replaced").alias("outcome"))
+        outcomes = winners.select("id").join(replaced, "id", "left").fillna({"outcome": "inserted"})
+        strays = update.write(tables.side_quarantine, Append(_strays(warehouse, tables, winners)))
         cleared = strays.select("prod_id").union(winners.select("id"))
+        refused = bad_lines(parsed.rows).filter(F.lit(name not in history))
         update.write_all(
             {
                 tables.offers: Upsert(project_offers_v2(winners), ["id"]),
                 tables.side: Upsert(explode_identifiers(winners), ["prod_id"], cleared),
-                tables.quarantine: Append(bad_lines(parsed.rows)),
+                tables.quarantine: Append(refused),
                 tables.outcomes: Replace(outcomes),
             }
         )
-        update.marks[tables.history] = {**history, delivery_id: COMPLETE}
+        update.marks[tables.history] = {**history, name: COMPLETE}
+        update.marks |= dict.fromkeys([tables.offers, tables.side], _WITHOUT_STRAYS)
     return parsed.report(update, tables)
 
 
-def _delivery_id(lines: DataFrame) -> str:
-    return fingerprint(lines.select("line_no", "json_line"))
-
+def _strays(warehouse: Warehouse, tables: OfferTables, winners: DataFrame) -> DataFrame:
+    """The stored identifiers that get no offer. There are none if an upsert was the last write."""
+    identifiers = warehouse.read(tables.side)
+    if all(warehouse.mark(name) == _WITHOUT_STRAYS for name in (tables.offers, tables.side)):
+        return identifiers.limit(0)
+    all_ids = warehouse.read(tables.offers).select("id").union(winners.select("id"))
+    return orphans(identifiers, "prod_id", all_ids, "id")
 
-def _unpacked_once(
-    warehouse: Warehouse, path: str, delivery_id: str, tables: OfferTables
-) -> DataFrame:
-    """The lines of the files, kept in a table so that a restart need not unpack them again."""
-    if warehouse.mark(tables.pending_lines) != delivery_id:
-        with warehouse.transaction() as update:
-            update.write(tables.pending_lines, Replace(lines_of(warehouse.spark, path)))
-            update.marks[tables.pending_lines] = delivery_id
-    return warehouse.read(tables.pending_lines)
 
+def _highest_key(warehouse: Warehouse, tables: OfferTables) -> int:
+    """The greatest stored key; a table is scanned only if an append was not its last write."""
 
-def _add_lines(
-    update: Transaction,
-    lines: DataFrame,
-    tables: OfferTables,
-    labels: Sequence[str],
-    issue_keys: Callable[[DataFrame], DataFrame],
-) -> LoadReport:
-    """Append v1 lines; ``issue_keys`` gets the new pairs with their first line as the key."""
-    warehouse, parsed = update.warehouse, ParsedLines.v1(lines, labels)
-    offers = good_lines(parsed.rows)
-    if tables.offers in warehouse:
-        known, new = split_by_novelty(offers, warehouse.read(tables.side))
-        keep_line_no = "line_no" in warehouse.read(tables.offers).columns
-    else:
-        new = assign_keys(offers)
-        known, keep_line_no = new.limit(0), True
-    written = update.write_all(
-        {tables.side: Append(issue_keys(new)), tables.quarantine: Append(bad_lines(parsed.rows))}
-    )
-    keys = known.unionByName(written[tables.side])
-    update.write(tables.offers, Append(attach_keys(offers, keys, labels, keep_line_no)))
-    return parsed.report(update, tables)
-
+    def highest_in(name: str) -> int | None:
+        if note := warehouse.mark(name):
+            return note["highest_key"]
+        return warehouse.read(name).agg(F.max("offer_key")).first()[0] if name in warehouse else 0
 
-def _highest_key(warehouse: Warehouse, tables: OfferTables) -> int:
-    if tables.offers not in warehouse:
-        return 0
-    stored = union_all(map(warehouse.read, [tables.side, tables.offers]))
-    return stored.agg(F.greatest(F.max("offer_key"), F.lit(0))).first()[0]
+    return max(highest_in(tables.side) or 0, highest_in(tables.offers) or 0, 0)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict
 
+from offerloom.layouts import DEFAULT_LABELS, property_columns
 from offerloom.operators.audits import audit_nodes
-from offerloom.plans.load import COMPLETE, OfferTables, files_id, write_load_v1
+from offerloom.plans.load import COMPLETE, LoadOptions, OfferTables, delivery_id, write_load_v1
 from offerloom.plans.merge import MergeSpec, write_merge
 from offerloom.sources.warehouse import Replace, Warehouse
 
@@ -19,19 +21,26 @@ def node_report_table(base: str) -> str:
 
 
 def integrate(
-    warehouse: Warehouse, path: str, base: str, spec: MergeSpec = MergeSpec()
+    warehouse: Warehouse,
+    path: str,
+    base: str,
+    spec: MergeSpec = MergeSpec(),
+    labels: Sequence[str] = DEFAULT_LABELS,
 ) -> list[str]:
     """Load, merge and audit the v1 files at ``path``; returns the stages that this run did.
 
-    Each stage commits its tables together with a note of what it was made from. A later run skips
+    The offer table gets a column for each of the ``labels``, and only those can be merged.
+    Each stage writes its tables together with a note of what it was made from. A later run skips
     it while that still holds, so a stopped job goes on at its first unfinished stage.
     """
+    if unknown := [attr for attr in spec.prefixes if attr not in property_columns(labels)]:
+        raise ValueError(f"{unknown} cannot be merged: the columns are {property_columns(labels)}")
     tables, done = OfferTables.v1(base), []
 
-    files = files_id(warehouse.spark, path)
+    files = delivery_id(warehouse.spark, path, labels)
     if warehouse.mark(tables.history, {}).get(files) != COMPLETE:
-        with warehouse.transaction() as update:
-            write_load_v1(update, path, base)
+        with warehouse.step() as update:
+            write_load_v1(update, path, base, LoadOptions(labels=labels))
             update.marks[tables.history] = {files: COMPLETE}
         done.append("load")
 
@@ -39,14 +48,14 @@ def integrate(
     loaded = warehouse.version(tables.offers)
 
     if warehouse.mark(spec.merged) != {"spec": asdict(spec), "source": loaded}:
-        with warehouse.transaction() as update:
+        with warehouse.step() as update:
             write_merge(update, offers, spec)
             update.marks[spec.merged]["source"] = loaded
         done.append("merge")
 
     report = node_report_table(base)
     if warehouse.mark(report) != {"source": loaded}:
-        with warehouse.transaction() as update:
+        with warehouse.step() as update:
             update.write(report, Replace(audit_nodes(offers, keys)))
             update.marks[report] = {"source": loaded}
         done.append("audit")

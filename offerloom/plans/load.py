@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from enum import Enum
 from typing import NamedTuple
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from offerloom.layouts import DEFAULT_LABELS
 from offerloom.operators.integrity import fingerprint, orphans, require_none
-from offerloom.operators.keys import assign_keys, attach_keys, first_lines
+from offerloom.operators.keys import first_lines, key_rows, offer_rows, with_own_keys
 from offerloom.operators.parsing import (
     bad_lines,
     explode_identifiers,
@@ -22,12 +22,20 @@ from offerloom.operators.parsing import (
     judge_files,
     parse_v2,
     project_offers_v2,
-    refuse_repeated_ids,
+    repeated_id_lines,
+    with_faults,
 )
 from offerloom.operators.skew import lookup
-from offerloom.sources.lines import Delivery, lines_of, list_files
-from offerloom.sources.scratch import staged_with
-from offerloom.sources.warehouse import Replace, Transaction, Warehouse
+from offerloom.sources.lines import (
+    Delivery,
+    has_only_small_files,
+    lines_of,
+    list_files,
+    number_lines,
+    read_located_lines,
+)
+from offerloom.sources.scratch import staged, staged_with
+from offerloom.sources.warehouse import Change, Replace, Step, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -83,7 +91,7 @@ class OfferTables:
 
     @property
     def pending_lines(self) -> str:
-        """The unpacked files of a batched load, until that load is complete."""
+        """The parsed and keyed lines of a batched load, until that load is complete."""
         return f"{self.offers}_pending_lines"
 
     @property
@@ -123,16 +131,20 @@ class LoadReport:
 
 
 class ParsedLines(NamedTuple):
-    """Lines that are parsed and staged once, for all the tables they go to."""
+    """Lines that are parsed and staged once for all tables. Only bad ones keep their text."""
 
     rows: DataFrame
     n_lines: int
     last_line_no: int | None
 
     @classmethod
-    def v1(cls, lines: DataFrame, labels: Sequence[str]) -> ParsedLines:
-        text_if_bad = F.when(F.isnotnull("fault"), F.col("json_line"))
-        return cls._staged(flatten_v1(lines, labels).withColumn("json_line", text_if_bad))
+    def v1(cls, spark: SparkSession, delivery: Delivery, labels: Sequence[str]) -> ParsedLines:
+        if isinstance(delivery, str) and has_only_small_files(spark, delivery):
+            parsed = flatten_v1(read_located_lines(spark, delivery), labels)
+            rows = number_lines(_without_good_text(parsed))
+            n_lines = rows.count()
+            return cls(rows, n_lines, n_lines or None)
+        return cls._staged(flatten_v1(lines_of(spark, delivery), labels))
 
     @classmethod
     def v2(cls, lines: DataFrame) -> ParsedLines:
@@ -140,13 +152,14 @@ class ParsedLines(NamedTuple):
 
     @classmethod
     def _staged(cls, parsed: DataFrame) -> ParsedLines:
-        rows, seen = staged_with(parsed, n_lines=F.count("*"), last_line_no=F.max("line_no"))
+        counts = {"n_lines": F.count("*"), "last_line_no": F.max("line_no")}
+        rows, seen = staged_with(_without_good_text(parsed), **counts)
         return cls(rows, **seen)
 
     def report(
-        self, update: Transaction, tables: OfferTables, lines_read: int | None = None
+        self, update: Step, tables: OfferTables, lines_read: int | None = None
     ) -> LoadReport:
-        """Log and return what a transaction made of these lines."""
+        """Log and return what a step made of these lines."""
         report = LoadReport(
             self.n_lines if lines_read is None else lines_read,
             self.n_lines,
@@ -166,27 +179,41 @@ def load_v1(
 
     The key table has one row per ``(url, node_id)``, and the offer table one per good line.
     """
-    with warehouse.transaction() as update:
+    with warehouse.step() as update:
         return write_load_v1(update, delivery, base, options)
 
 
 def write_load_v1(
-    update: Transaction, delivery: Delivery, base: str, options: LoadOptions = LoadOptions()
+    update: Step, delivery: Delivery, base: str, options: LoadOptions = LoadOptions()
 ) -> LoadReport:
-    """The writes of :func:`load_v1`, as part of a larger transaction."""
-    tables, lines = OfferTables.v1(base), lines_of(update.warehouse.spark, delivery)
-    parsed = ParsedLines.v1(first_lines(lines, options.cap), options.labels)
-    offers = _accepted(update, tables, parsed.rows, options.on_bad_line)
-    written = update.write_all(
+    """The writes of :func:`load_v1`, as part of a larger step."""
+    spark, tables, lines_read = update.warehouse.spark, OfferTables.v1(base), None
+    if options.cap is not None:
+        lines = lines_of(spark, delivery)
+        delivery, lines_read = first_lines(lines, options.cap), lines.count()
+    parsed = ParsedLines.v1(spark, delivery, options.labels)
+    keyed = with_own_keys(_accepted(update, tables, parsed.rows, options.on_bad_line))
+    write_keyed_v1(update, tables, keyed, bad_lines(parsed.rows), options, Replace)
+    update.marks[tables.history] = {}
+    return parsed.report(update, tables, lines_read)
+
+
+def write_keyed_v1(
+    update: Step,
+    tables: OfferTables,
+    keyed: DataFrame,
+    refused: DataFrame,
+    options: LoadOptions,
+    change: Callable[[DataFrame], Change],
+) -> None:
+    """Write offers that have their own keys, those keys, and the refused lines."""
+    update.write_all(
         {
-            tables.side: Replace(assign_keys(offers)),
-            tables.quarantine: Replace(bad_lines(parsed.rows)),
+            tables.offers: change(offer_rows(keyed, options.labels, options.keep_line_no)),
+            tables.side: change(key_rows(keyed)),
+            tables.quarantine: change(refused),
         }
     )
-    keyed = attach_keys(offers, written[tables.side], options.labels, options.keep_line_no)
-    update.write(tables.offers, Replace(keyed))
-    update.marks[tables.history] = {}
-    return parsed.report(update, tables, None if options.cap is None else lines.count())
 
 
 def load_v2(
@@ -201,14 +228,15 @@ def load_v2(
     """
     lines = lines_of(warehouse.spark, delivery)
     parsed = ParsedLines.v2(first_lines(lines, options.cap))
-    judged = refuse_repeated_ids(parsed.rows)
-    with warehouse.transaction() as update:
-        offers = _accepted(update, tables, judged, options.on_bad_line)
+    repeats = staged(repeated_id_lines(parsed.rows))
+    refused = bad_lines(parsed.rows).unionByName(bad_lines(lines.join(repeats, "line_no")))
+    with warehouse.step() as update:
+        offers = _accepted(update, tables, with_faults(parsed.rows, repeats), options.on_bad_line)
         written = update.write_all(
             {
                 tables.offers: Replace(project_offers_v2(offers)),
                 tables.side: Replace(explode_identifiers(offers)),
-                tables.quarantine: Replace(bad_lines(judged)),
+                tables.quarantine: Replace(refused),
             }
         )
         strays = orphans(written[tables.side], "prod_id", written[tables.offers], "id")
@@ -219,13 +247,24 @@ def load_v2(
     return parsed.report(update, tables, None if options.cap is None else lines.count())
 
 
-def files_id(spark: SparkSession, path: str) -> str:
-    """What the history of a table calls the files at a path; it changes when any of them does."""
-    return f"files: {fingerprint(list_files(spark, path))}"
+def delivery_id(spark: SparkSession, delivery: Delivery, labels: Sequence[str] = ()) -> str:
+    """What the history of a table calls a delivery that is loaded with these labels.
+
+    Files are known by path, size and time. Lines are known by number, file name and text.
+    """
+    if isinstance(delivery, str):
+        content = list_files(spark, delivery)
+    else:
+        content = delivery.select("line_no", "file_name", "json_line")
+    return fingerprint(content.withColumn("labels", F.lit(" ".join(labels))))
+
+
+def _without_good_text(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumn("json_line", F.when(F.isnotnull("fault"), F.col("json_line")))
 
 
 def _accepted(
-    update: Transaction, tables: OfferTables, parsed: DataFrame, on_bad_line: OnBadLine
+    update: Step, tables: OfferTables, parsed: DataFrame, on_bad_line: OnBadLine
 ) -> DataFrame:
     if on_bad_line is OnBadLine.FAIL:
         require_none(bad_lines(parsed).drop("json_line"), "the delivery has bad lines")

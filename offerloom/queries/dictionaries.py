@@ -14,6 +14,7 @@ from offerloom.plans.dictionaries import (
     DEFINITIONS_TABLE,
     add_texts,
     build_dictionary,
+    print_stored,
     quarantine_of,
 )
 from offerloom.plans.merge import MergeSpec
@@ -86,6 +87,21 @@ SELECT dict_name, var, alt, prob, text_id, attr, n_refused FROM definitions
 """
 
 
+def print_added_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the definition texts to their dictionaries, and print those from what is stored."""
+    warehouse = Warehouse.scratch(spark)
+    add_texts(warehouse, read_table(spark, data_dir, "dictionary_texts"))
+    return print_stored(warehouse)
+
+
+PRINTED_DICTIONARIES_SQL = f"""
+WITH {DEFINITIONS}
+SELECT dict_name, row_number() OVER (PARTITION BY dict_name ORDER BY var, alt) AS entry_no,
+    coalesce(var || '=' || alt || ':' || written, '') AS entry
+FROM (SELECT DISTINCT dict_name FROM dictionary_texts) LEFT JOIN definitions USING (dict_name)
+"""
+
+
 def list_dictionary_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The definition texts piece by piece, for inspection."""
     return dictionaries.text_pieces(read_table(spark, data_dir, "dictionary_texts"))

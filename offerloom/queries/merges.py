@@ -20,6 +20,7 @@ from offerloom.queries.common_sql import (
     merged,
     numbered,
 )
+from offerloom.sources.scratch import staged
 from offerloom.sources.tables import read_table, read_tables
 from offerloom.sources.warehouse import Warehouse
 
@@ -67,7 +68,7 @@ def refresh_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the offers, add the v1 delivery, and list the records that this changes."""
     offers, lines = read_tables(spark, data_dir, "offers", "offer_lines_v1")
     warehouse, spec = Warehouse.scratch(spark), MergeSpec("refreshed")
-    old = merge(warehouse, offers, spec)
+    old = staged(merge(warehouse, offers, spec))
     new = refresh(warehouse, names_and_prices(lines), spec)
     return record_changes(touched_by(old, new, ["cluster_id"]), new, NAME_AND_PRICE)
 

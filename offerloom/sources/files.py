@@ -14,17 +14,22 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._jvm = spark.sparkContext._jvm
-        configuration = spark.sparkContext._jsc.hadoopConfiguration()
-        self._fs = self._hadoop_path("").getFileSystem(configuration)
+        self._gateway = spark.sparkContext._gateway
+        self._path_class = self._hadoop_class("Path")
+        self._configuration = spark.sparkContext._jsc.hadoopConfiguration()
+        self._fs = self._hadoop_path("").getFileSystem(self._configuration)
 
     def has(self, name: str) -> bool:
         return self._fs.exists(self._hadoop_path(name))
 
+    def has_any(self, pattern: str) -> bool:
+        """Whether any entry matches a glob pattern."""
+        return len(self._glob(pattern)) > 0
+
     def find(self, pattern: str) -> list[str]:
         """The entries that match a glob pattern, as names relative to this folder."""
         depth = pattern.count("/") + 1
-        paths = (entry.getPath() for entry in self._fs.globStatus(self._hadoop_path(pattern)))
+        paths = (entry.getPath() for entry in self._glob(pattern))
         return sorted("/".join(path.toString().split("/")[-depth:]) for path in paths)
 
     def read_text(self, name: str) -> str:
@@ -34,16 +39,30 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Make a new file appear whole or not at all; raises if the name is taken."""
-        draft, target = self._hadoop_path(f"{name}.{uuid4().hex}.draft"), self._hadoop_path(name)
+    def write_text(self, name: str, text: str) -> None:
+        """Give a file a new content, which appears whole or not at all."""
+        draft = self._hadoop_path(f"{name}.{uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name}")
+        rename = self._hadoop_class("Options$Rename")
+        options = self._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        contexts = self._hadoop_class("FileContext")
+        context = contexts.getFileContext(self._fs.getUri(), self._configuration)
+        context.rename(draft, self._hadoop_path(name), options)
+
+    def make(self, name: str) -> None:
+        """Create a subfolder unless it exists."""
+        self._fs.mkdirs(self._hadoop_path(name))
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder a name that is not in use."""
+        self._fs.mkdirs(self._hadoop_path(new_name).getParent())
+        if not self._fs.rename(self._hadoop_path(name), self._hadoop_path(new_name)):
+            raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
 
     def application_subfolder(self, prefix: str) -> str:
         """Create a subfolder with a fresh name that lasts until the application ends."""
@@ -62,8 +81,14 @@ class Folder:
 
     def _make_subfolder(self, prefix: str) -> str:
         name = f"{prefix}-{uuid4().hex}"
-        self._fs.mkdirs(self._hadoop_path(name))
+        self.make(name)
         return name
 
+    def _glob(self, pattern: str):
+        return self._fs.globStatus(self._hadoop_path(pattern)) or ()
+
     def _hadoop_path(self, name: str):
-        return getattr(self._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
+        return self._path_class(f"{self.path}/{name}")
+
+    def _hadoop_class(self, name: str):
+        return getattr(self._gateway.jvm, f"org.apache.hadoop.fs.{name}")

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerloom.operators.integrity import IntegrityError
 from offerloom.operators.numbering import ROW_ID, SHIFT, run_shifts
 from offerloom.operators.skew import lookup
+from offerloom.sources.files import Folder
 from offerloom.sources.scratch import staged
 
 # A path of JSON-lines files, or a table of ``line_no``, ``file_name`` and ``json_line``.
@@ -14,6 +18,12 @@ Delivery = str | DataFrame
 
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
+# A compressed file is read by one task. Up to this size, that task may parse it too.
+SMALL_FILE_BYTES = 128 * 1024 * 1024
+
+# The markers and work folders that Spark and Hadoop leave among their output.
+_MARKER = re.compile(r"(^|/)_(SUCCESS$|temporary(/|$)|spark_metadata(/|$))")
+
 # The part of a file that one task reads from start to end.
 _SPLIT = ["file_name", "split_start"]
 
@@ -29,13 +39,36 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     return files.select("path", "length", "modificationTime")
 
 
+def has_only_small_files(spark: SparkSession, path: str) -> bool:
+    """Whether reading a delivery's files spreads its lines well enough."""
+    return list_files(spark, path).filter(F.col("length") > SMALL_FILE_BYTES).isEmpty()
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(line_no, file_name, json_line)`` for every line of a file, folder or glob.
 
     Files may be plain or compressed and are taken in the order of their paths. ``line_no`` counts
     from 1 across all of them, blank lines included, and ``file_name`` is the file's full path.
     """
-    return number_lines(located_lines(spark.read.text(path, **TEXT_OPTIONS)))
+    return number_lines(read_located_lines(spark, path))
+
+
+def read_located_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The :func:`located_lines` of a file, folder or glob."""
+    require_no_hidden_files(spark, path)
+    return located_lines(spark.read.text(path, **TEXT_OPTIONS))
+
+
+def require_no_hidden_files(spark: SparkSession, path: str) -> None:
+    """Raise :class:`IntegrityError` for names that start with '_', which Spark would pass over."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    hidden = Folder(spark, parent or ".").find(f"_{name}") if name.startswith("*") else []
+    folder, level = Folder(spark, path), ""
+    while folder.has_any(f"{level}*"):
+        hidden += folder.find(f"{level}_*")
+        level += "*/"
+    if hidden := [name for name in hidden if not _MARKER.search(name)]:
+        raise IntegrityError(f"{path} has files that cannot be read under their names: {hidden}")
 
 
 def located_lines(text: DataFrame, *details: Column) -> DataFrame:

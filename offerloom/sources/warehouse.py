@@ -1,10 +1,11 @@
-"""Parquet tables under one folder that change together or not at all.
+"""Plain Parquet tables under one folder, and a small file that notes how far each job has come.
 
-Plain Parquet has no transactions, yet a load must never leave a key table without its offers, and
-a replayed batch must add nothing twice. So each write goes to a new folder, and one small numbered
-commit file then lists the folders that make up every table, with the progress marks of the jobs.
-Output that no commit lists is ignored. Nothing is overwritten, so a DataFrame that was read before
-a commit stays valid after it. One application writes to a warehouse at a time.
+Any Spark session reads a table with ``spark.read.parquet(f"{root}/{name}")``. A table that is
+appended to has one partition per batch, and one that is upserted has one per bucket of its key.
+
+A step of a job writes its output aside and renames it into place once all of it is there, so a
+step that fails changes nothing. What it replaces is kept under ``_replaced`` for a retention job
+to expire. One application uses a warehouse at a time.
 """
 
 from __future__ import annotations
@@ -14,23 +15,22 @@ import re
 import threading
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from copy import deepcopy
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from offerloom.operators.skew import lookup
-from offerloom.session import concurrently
+from offerloom.operators.skew import batch_keys, lookup
+from offerloom.session import concurrently, shuffle_partitions
 from offerloom.sources.files import Folder
-from offerloom.sources.scratch import scratch_path
+from offerloom.sources.scratch import scratch_path, staged_with
+
+BATCH, BUCKET = "load_batch", "key_bucket"
 
-_FOLDER_PREFIX = "write-"
-_WRITE_NO = "_write_no"
-_commit_lock = threading.RLock()
+_PROGRESS_FILE = "_progress.json"
+_progress_lock = threading.RLock()
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ class Replace:
 
 @dataclass(frozen=True)
 class Append:
-    """These rows are added to the table."""
+    """These rows become a new partition of the table."""
 
     rows: DataFrame
 
@@ -51,8 +51,8 @@ class Append:
 class Upsert:
     """These rows take the place of all stored rows with the same ``key``.
 
-    Where a key may be left without rows, ``keys`` lists every key that is replaced. Only the new
-    rows are written; the old ones are skipped when the table is read.
+    Where a key may be left without rows, ``keys`` lists every key that is replaced. Only the
+    buckets of those keys are rewritten. The first upsert makes one bucket per shuffle partition.
     """
 
     rows: DataFrame
@@ -63,149 +63,111 @@ class Upsert:
 Change = Replace | Append | Upsert
 
 
-@dataclass
-class _Table:
-    schema: dict[str, Any]
-    row_folders: list[str] = field(default_factory=list)
-    upsert_key: list[str] = field(default_factory=list)
-    upsert_folders: list[str] = field(default_factory=list)
-
-
 class Warehouse:
     """The tables under ``root``, which may lie on any file system that Spark can write to."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self._folder = Folder(spark, root)
-        self._commit_no = 0
-        self._commit_text = json.dumps({"tables": {}, "marks": {}})
+        self.folder = Folder(spark, root)
+        self.root = self.folder.path
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse that lasts as long as the application."""
         return cls(spark, scratch_path(spark, "warehouse"))
 
-    @property
-    def root(self) -> str:
-        return self._folder.path
-
     def __contains__(self, name: str) -> bool:
-        return name in self._state()["tables"]
+        return name in self.table_names()
 
     def table_names(self) -> list[str]:
-        return sorted(self._state()["tables"])
+        with _progress_lock:
+            self._marks()
+            return self.folder.find("[A-Za-z]*")
 
     def mark(self, name: str, default: Any = None) -> Any:
-        """The value that a job last committed under this name."""
-        return self._state()["marks"].get(name, default)
+        """What a job last noted under a name. A mark named like a table goes when that changes."""
+        return self._marks().get(name, default)
 
     def version(self, name: str) -> str | None:
-        """A text that changes with every write to a table; None if there is no such table."""
-        table = self._state()["tables"].get(name)
-        return table and _Table(**table).row_folders[-1]
+        """A text that changes with every write to a table."""
+        return self.mark(f"{name}.version")
 
     def read(self, name: str) -> DataFrame:
-        """A table as of the latest commit."""
-        tables = self._state()["tables"]
-        if name not in tables:
-            raise KeyError(f"no table {name!r} in {self.root}")
-        table = _Table(**tables[name])
-        rows = self._scan(table, table.row_folders)
-        if table.upsert_folders:
-            replaced = (
-                self._scan(table, table.upsert_folders)
-                .groupBy(*table.upsert_key)
-                .agg(F.max(_WRITE_NO).alias("_replaced_by"))
-            )
-            rows = lookup(rows, replaced, table.upsert_key, "left").filter(
-                F.col("_replaced_by").isNull() | (F.col(_WRITE_NO) >= F.col("_replaced_by"))
-            )
-        return rows.drop(_WRITE_NO, "_replaced_by")
+        """A table without its partition column; valid until the table is next changed."""
+        return self._partitioned(name).drop(BATCH, BUCKET)
 
-    @contextmanager
-    def transaction(self) -> Iterator[Transaction]:
-        """Collect writes and marks that are published together if the block ends normally.
+    def read_matching(self, name: str, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows whose key occurs in a batch. Buckets without such a key are not read."""
+        keys, rows = batch_keys(batch, key), self._partitioned(name)
+        buckets = self.mark(f"{name}.buckets")
+        if buckets and buckets["key"] == list(key):
+            rows = rows.filter(F.col(BUCKET).isin(_buckets_of(keys, **buckets)))
+        return lookup(rows.drop(BATCH, BUCKET), keys, key, "left_semi")
 
-        Raises instead if another job has changed one of the same tables since the block began.
-        """
-        update = Transaction(self)
+    @contextmanager
+    def step(self) -> Iterator[Step]:
+        """Collect writes and marks that take effect only if the block ends normally."""
+        update = Step(self)
         yield update
-        with _commit_lock:
-            state = self._state()
-            update.apply_to(state)
-            self._folder.publish_text(_commit_file(self._commit_no + 1), json.dumps(state))
+        with _progress_lock:
+            marks = self._marks() | dict.fromkeys(update.rows_written) | update.marks
+            marks = {name: value for name, value in marks.items() if value is not None}
+            self._save(marks, update.renames)
+            self._marks()
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """Create or replace the named tables, all in one step."""
-        with self.transaction() as update:
+        with self.step() as update:
             update.write_all({name: Replace(rows) for name, rows in tables.items()})
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many appends or upserts have made slow to read."""
-        with self.transaction() as update:
-            update.write(name, Replace(self.read(name).hint("rebalance")))
-
     def publish_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
         for name in self.table_names():
-            self.read(name).createOrReplaceTempView(name)
-
-    def unused_folders(self) -> list[str]:
-        """Replaced or unfinished output, which is safe to expire while no job is running."""
-        tables = [_Table(**table) for table in self._state()["tables"].values()]
-        used = {name for table in tables for name in (*table.row_folders, *table.upsert_folders)}
-        written = self._folder.find(f"*/{_FOLDER_PREFIX}*")
-        return [f"{self.root}/{name}" for name in written if name not in used]
-
-    def _scan(self, table: _Table, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(table.schema).add(_WRITE_NO, "integer")
-        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{name}" for name in folders))
-
-    def _state(self) -> dict[str, Any]:
-        """The content of the newest commit file, found by galloping over the commit numbers."""
-        with _commit_lock:
-            newest, step = self._commit_no, 1
-            while step:
-                if self._folder.has(_commit_file(newest + step)):
-                    newest, step = newest + step, step * 2
-                else:
-                    step //= 2
-            if newest > self._commit_no:
-                self._commit_text = self._folder.read_text(_commit_file(newest))
-                self._commit_no = newest
-            return json.loads(self._commit_text)
-
-
-class Transaction:
-    """Writes that readers don't see yet. ``rows_written`` counts them for each table."""
+            self.read(name).createOrReplaceTempView(f"`{name}`")
+
+    def _partitioned(self, name: str) -> DataFrame:
+        if name not in self:
+            raise KeyError(f"no table {name!r} in {self.root}")
+        return self.spark.read.parquet(f"{self.root}/{name}")
+
+    def _marks(self) -> dict[str, Any]:
+        """All marks, after any renames that the last step has not got to are done."""
+        with _progress_lock:
+            if not self.folder.has(_PROGRESS_FILE):
+                return {}
+            progress = json.loads(self.folder.read_text(_PROGRESS_FILE))
+            for written, place, aside in progress["renames"]:
+                if self.folder.has(written):
+                    if self.folder.has(place):
+                        self.folder.rename(place, aside)
+                    self.folder.rename(written, place)
+            if progress["renames"]:
+                self._save(progress["marks"], [])
+            return progress["marks"]
+
+    def _save(self, marks: Mapping[str, Any], renames: Sequence[Sequence[str]]) -> None:
+        self.folder.write_text(_PROGRESS_FILE, json.dumps({"marks": marks, "renames": renames}))
+
+
+class Step:
+    """Output that is not in place yet. ``rows_written`` counts it for each table."""
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
         self.marks: dict[str, Any] = {}
         self.rows_written: dict[str, int] = {}
-        self._before = warehouse._state()["tables"]
-        self._changed: dict[str, _Table] = {}
+        self.renames: list[tuple[str, str, str]] = []
+        self._id = uuid4().hex
 
     def write(self, name: str, change: Change) -> DataFrame:
-        """Write a table's change now; returns its rows as written, for further writes to use."""
-        if name in self._changed:
-            raise ValueError(f"table {name} is already changed by this transaction")
-        table = _table_for(name, change, self._before.get(name))
-        write_no = F.lit(len(table.row_folders))
-
-        def save(rows: DataFrame) -> str:
-            folder = f"{name}/{_FOLDER_PREFIX}{uuid4().hex}"
-            rows.withColumn(_WRITE_NO, write_no).write.parquet(f"{self.warehouse.root}/{folder}")
-            return folder
-
-        seen = Observation()
-        folder = save(change.rows.observe(seen, F.count("*").alias("rows")))
-        table.row_folders.append(folder)
-        if isinstance(change, Upsert):
-            table.upsert_key = list(change.key)
-            table.upsert_folders.append(folder if change.keys is None else save(change.keys))
-        self._changed[name], self.rows_written[name] = table, seen.get["rows"]
-        return self.warehouse._scan(table, [folder]).drop(_WRITE_NO)
+        """Write a table's change now; returns its rows as written, for this step to use."""
+        if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
+            raise ValueError(f"a table name is a letter and then letters, digits or '_': {name!r}")
+        if name in self.rows_written:
+            raise ValueError(f"table {name} is already changed by this step")
+        self.marks[f"{name}.version"] = self._id
+        write = {Replace: self._replace, Append: self._append, Upsert: self._upsert}[type(change)]
+        return write(name, change)
 
     def write_all(self, changes: Mapping[str, Change]) -> dict[str, DataFrame]:
         """Like :meth:`write`, side by side, for changes that don't depend on each other."""
@@ -213,30 +175,81 @@ class Transaction:
         written = concurrently(spark, lambda name: self.write(name, changes[name]), changes)
         return dict(zip(changes, written))
 
-    def apply_to(self, state: dict[str, Any]) -> None:
-        """Enter the written tables and the marks into the content of the next commit file."""
-        for name, table in self._changed.items():
-            if state["tables"].get(name) != self._before.get(name):
-                raise RuntimeError(f"another job has changed table {name} meanwhile")
-            state["tables"][name] = asdict(table)
-        state["marks"].update(self.marks)
-
-
-def _commit_file(number: int) -> str:
-    return f"_commits/{number:010d}.json"
-
-
-def _table_for(name: str, change: Change, stored: dict[str, Any] | None) -> _Table:
-    """The table that a change will add its folders to; refuses a change that doesn't fit it."""
-    if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
-        raise ValueError(f"a table name is a letter and then letters, digits or '_': {name!r}")
-    schema = change.rows.schema
-    if stored is None or isinstance(change, Replace):
-        return _Table(schema.jsonValue())
-    table = _Table(**deepcopy(stored))
-    expected = StructType.fromJson(table.schema).simpleString()
-    if schema.simpleString() != expected:
-        raise ValueError(f"table {name} holds {expected}, not {schema.simpleString()}")
-    if isinstance(change, Upsert) and table.upsert_key not in ([], list(change.key)):
-        raise ValueError(f"table {name} is upserted by {table.upsert_key}, not {list(change.key)}")
-    return table
+    def _replace(self, name: str, change: Replace) -> DataFrame:
+        self.marks |= {f"{name}.batches": None, f"{name}.buckets": None}
+        self._put_in_place(name)
+        return self._write_aside(name, name, change.rows)
+
+    def _append(self, name: str, change: Append) -> DataFrame:
+        if buckets := self.warehouse.mark(f"{name}.buckets"):
+            return self._upsert(name, Upsert(change.rows, buckets["key"], change.rows.limit(0)))
+        self._stored(name, change.rows)
+        earlier = self.warehouse.mark(f"{name}.batches", 0)
+        self.marks[f"{name}.batches"] = earlier + 1
+        partition = f"{name}/{BATCH}={earlier + 1}"
+        if earlier:
+            self._put_in_place(partition)
+        else:
+            # What a full load has left, if anything, becomes batch 0.
+            self.renames.append((self._aside(name), name, self._aside(f"{name}/{BATCH}=0")))
+        return self._write_aside(name, partition, change.rows)
+
+    def _upsert(self, name: str, change: Upsert) -> DataFrame:
+        folder, key = self.warehouse.folder, list(change.key)
+        earlier = self.warehouse.mark(f"{name}.buckets")
+        buckets = earlier or {"key": key, "count": shuffle_partitions(self.warehouse.spark)}
+        if buckets["key"] != key:
+            raise ValueError(f"table {name} is upserted by {buckets['key']}, not {key}")
+        self.marks |= {f"{name}.batches": None, f"{name}.buckets": buckets}
+
+        stored, touched = self._stored(name, change.rows), [0]
+        rows, seen = staged_with(change.rows, count=F.count("*"))
+        self.rows_written[name] = seen["count"]
+        result = rows.withColumn(BUCKET, _bucket(**buckets)).hint("rebalance", BUCKET)
+        if stored is not None:
+            keys = batch_keys(rows if change.keys is None else change.keys, key)
+            if earlier:
+                touched = _buckets_of(rows.select(*key).union(keys), **buckets)
+                stored = stored.filter(F.col(BUCKET).isin(touched))
+            kept = lookup(stored.drop(BATCH), keys, key, "left_anti")
+            result = result.unionByName(kept.withColumn(BUCKET, _bucket(**buckets)))
+        result.write.partitionBy(BUCKET).parquet(f"{folder.path}/{self._aside(name)}")
+
+        partitions = [f"{name}/{BUCKET}={number}" for number in touched]
+        if partitions and not folder.find(self._aside(f"{name}/{BUCKET}=*")):
+            # Even a table without rows needs one file, which tells its columns.
+            rows.limit(0).write.parquet(f"{folder.path}/{self._aside(partitions[0])}")
+        for place in partitions if earlier else [name]:
+            folder.make(self._aside(place))
+            self._put_in_place(place)
+        return rows
+
+    def _stored(self, name: str, rows: DataFrame) -> DataFrame | None:
+        """The table that the rows are added to, if it exists; refuses rows that don't fit it."""
+        if name not in self.warehouse:
+            return None
+        stored = self.warehouse._partitioned(name)
+        expected = stored.drop(BATCH, BUCKET).schema.simpleString()
+        if rows.schema.simpleString() != expected:
+            raise ValueError(f"table {name} holds {expected}, not {rows.schema.simpleString()}")
+        return stored
+
+    def _write_aside(self, name: str, place: str, rows: DataFrame) -> DataFrame:
+        path, seen = f"{self.warehouse.root}/{self._aside(place)}", Observation()
+        rows.observe(seen, F.count("*").alias("rows")).write.parquet(path)
+        self.rows_written[name] = seen.get["rows"]
+        return self.warehouse.spark.read.schema(rows.schema).parquet(path)
+
+    def _put_in_place(self, place: str) -> None:
+        self.renames.append((self._aside(place), place, f"_replaced/{self._id}/{place}"))
+
+    def _aside(self, place: str) -> str:
+        return f"_incoming/{self._id}/{place}"
+
+
+def _bucket(key: Sequence[str], count: int) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(count)).cast("int")
+
+
+def _buckets_of(keys: DataFrame, key: Sequence[str], count: int) -> list[int]:
+    return [number for (number,) in keys.select(_bucket(key, count)).distinct().collect()]

@@ -17,7 +17,7 @@ from offerloom.operators.alternatives import VALUE_KEY, VARIABLE_KEY, distinct_v
 from offerloom.operators.parsing import PARSERS, good_lines, names_and_prices, parse_v1
 from offerloom.operators.skew import lookup, touched_by, union_all
 from offerloom.sources.scratch import staged
-from offerloom.sources.warehouse import Append, Replace, Transaction, Upsert, Warehouse
+from offerloom.sources.warehouse import Append, Replace, Step, Upsert, Warehouse
 from offerloom.streaming.runner import start_stream
 
 
@@ -39,7 +39,7 @@ def start_progress(
         F.count("fault").alias("bad_lines"),
     )
 
-    def write_batch(update: Transaction, batch: DataFrame) -> None:
+    def write_batch(update: Step, batch: DataFrame) -> None:
         update.write(table, Replace(batch))
 
     return start_stream(progress, warehouse, table, write_batch, interval, "complete")
@@ -51,11 +51,11 @@ def start_node_audit(
     """Keep a report of the node ids that several good v1 lines have, and of their clusters."""
     sightings_table = f"{table}_sightings"
 
-    def write_batch(update: Transaction, batch: DataFrame) -> None:
+    def write_batch(update: Step, batch: DataFrame) -> None:
         counted = good_lines(parse_v1(batch)).groupBy("node_id", "cluster_id").count()
         sightings = [update.write(sightings_table, Append(counted))]
         if sightings_table in warehouse:
-            sightings.append(touched_by(warehouse.read(sightings_table), sightings[0], ["node_id"]))
+            sightings.append(warehouse.read_matching(sightings_table, sightings[0], ["node_id"]))
         report = (
             union_all(sightings)
             .groupBy("node_id")
@@ -82,7 +82,7 @@ def start_announcements(
     a certain value becomes disputed.
     """
 
-    def write_batch(update: Transaction, batch: DataFrame) -> None:
+    def write_batch(update: Step, batch: DataFrame) -> None:
         delivered = staged(distinct_values(names_and_prices(batch), NAME_AND_PRICE))
         stored = (
             touched_by(offers, delivered, ["cluster_id"])
@@ -91,7 +91,7 @@ def start_announcements(
         )
         known = [stored]
         if table in warehouse:
-            known.append(touched_by(warehouse.read(table), delivered, ["cluster_id"]))
+            known.append(warehouse.read_matching(table, delivered, ["cluster_id"]))
         new = delivered.join(union_all(known), list(VALUE_KEY), "left_anti")
         counts = stored.groupBy(*VARIABLE_KEY).agg(F.count("val").alias("n_stored"))
         news = lookup(new, counts, VARIABLE_KEY).select("cluster_id", "attr", "val", "n_stored")

@@ -8,10 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from offerloom.sources.lines import TEXT_OPTIONS, located_lines, needs_numbers, number_lines
+from offerloom.sources.lines import (
+    TEXT_OPTIONS,
+    located_lines,
+    needs_numbers,
+    number_lines,
+    require_no_hidden_files,
+)
 from offerloom.sources.scratch import short_lived_scratch
 from offerloom.sources.tables import SCHEMAS
-from offerloom.sources.warehouse import Transaction, Warehouse
+from offerloom.sources.warehouse import Step, Warehouse
 
 
 def read_stream(
@@ -29,6 +35,7 @@ def read_line_stream(
     A line's ``crawled_at`` is the modification time of its file. :func:`start_stream` numbers the
     lines in the order in which their files are taken up.
     """
+    require_no_hidden_files(spark, folder)
     text = _reader(spark, files_per_batch).text(folder, **TEXT_OPTIONS)
     modified = F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time")
     return located_lines(text, modified.alias("crawled_at"))
@@ -38,13 +45,13 @@ def start_stream(
     rows: DataFrame,
     warehouse: Warehouse,
     name: str,
-    write_batch: Callable[[Transaction, DataFrame], object],
+    write_batch: Callable[[Step, DataFrame], object],
     interval: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Run ``write_batch`` on every micro-batch, each in one transaction.
+    """Run ``write_batch`` on every micro-batch, each as one step.
 
-    The batch number is committed with the batch's writes, so a batch that Spark replays after a
+    The batch number is noted along with the batch's writes, so a batch that Spark replays after a
     stop is recognised and skipped. The stream's checkpoint lies in the warehouse under ``name``;
     starting that name again resumes it. With an ``interval`` such as ``"1 minute"`` the stream
     keeps running, and without one it ends when it has caught up.
@@ -56,7 +63,7 @@ def start_stream(
             # Stateful operators save their state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with short_lived_scratch(warehouse.spark), warehouse.transaction() as update:
+        with short_lived_scratch(warehouse.spark), warehouse.step() as update:
             if needs_numbers(batch):
                 earlier = warehouse.mark(lines_seen, 0)
                 batch = number_lines(batch, after=earlier)

@@ -12,12 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from offerloom.layouts import CATALOG_COLUMNS, DEFAULT_LABELS
 from offerloom.operators.keys import latest_per_key
 from offerloom.operators.parsing import bad_lines, explode_identifiers, good_lines, parse_v2
-from offerloom.operators.skew import touched_by, union_all
+from offerloom.operators.skew import union_all
 from offerloom.plans.increment import write_append_v1
 from offerloom.plans.load import CATALOG_TABLES, OfferTables
 from offerloom.plans.merge import MergeSpec, write_refresh
 from offerloom.sources.scratch import staged
-from offerloom.sources.warehouse import Append, Transaction, Upsert, Warehouse
+from offerloom.sources.warehouse import Append, Step, Upsert, Warehouse
 from offerloom.streaming.runner import start_stream
 
 # Of two lines with one id, the greater in these columns is the newer.
@@ -50,11 +50,11 @@ def start_catalog_upsert(
     has no version and gives way to any streamed line.
     """
 
-    def write_batch(update: Transaction, batch: DataFrame) -> None:
+    def write_batch(update: Step, batch: DataFrame) -> None:
         parsed = staged(parse_v2(batch))
         rivals = [good_lines(parsed).withColumn("_delivered", F.lit(True))]
         if tables.versions in warehouse:
-            rivals.append(touched_by(warehouse.read(tables.versions), parsed, ["id"]))
+            rivals.append(warehouse.read_matching(tables.versions, parsed, ["id"]))
         winners = staged(latest_per_key(union_all(rivals), ["id"], VERSION).filter("_delivered"))
         updated_ids = winners.select(F.col("id").alias("prod_id"))
         update.write_all(

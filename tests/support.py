@@ -8,6 +8,7 @@ from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrameWriter
 
 from offerloom.sources.tables import LINES_SCHEMA, SCHEMAS
 
@@ -128,36 +129,49 @@ def assert_matches_sql(frame, data_dir, sql):
     assert_same_rows(frame.collect(), expected)
 
 
+@contextmanager
+def recorded_plans():
+    """Gives a list that receives the physical plan of everything that is written as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", recording):
+        yield plans
+
+
 class Stop(Exception):
     """Stands for the loss of the application."""
 
 
 @contextmanager
 def stopping(warehouse, after_commits):
-    """Lets some commits through; the next transaction writes its tables but never commits."""
-    begin, allowed = warehouse.transaction, iter(range(after_commits))
+    """Lets some commits through; the next step writes its tables but never commits."""
+    begin, allowed = warehouse.step, iter(range(after_commits))
 
     @contextmanager
-    def transaction():
+    def step():
         with begin() as update:
             yield update
             if next(allowed, None) is None:
                 raise Stop
 
-    with patch.object(warehouse, "transaction", transaction):
+    with patch.object(warehouse, "step", step):
         yield
 
 
 @contextmanager
 def stopping_after_commit(warehouse):
-    """The next transaction commits, but its caller never learns that it did."""
-    begin = warehouse.transaction
+    """The next step commits, but its caller never learns that it did."""
+    begin = warehouse.step
 
     @contextmanager
-    def transaction():
+    def step():
         with begin() as update:
             yield update
         raise Stop
 
-    with patch.object(warehouse, "transaction", transaction):
+    with patch.object(warehouse, "step", step):
         yield

@@ -3,7 +3,7 @@ import pytest
 from offerloom.operators import dictionaries
 from offerloom.operators.alternatives import DEFAULT_PREFIXES, list_variables
 from offerloom.operators.integrity import IntegrityError
-from offerloom.plans.dictionaries import add_texts, build_dictionary
+from offerloom.plans.dictionaries import add_texts, build_dictionary, print_stored
 from offerloom.plans.merge import merge
 from tests.support import offers, rows_of, table
 
@@ -52,3 +52,15 @@ def test_later_texts_change_no_stored_definition(spark, warehouse):
         ("pn1=1:0.9", "redefined"),
         ("pn1=3", "broken"),
     ]
+
+
+def test_a_printed_dictionary_can_be_added_again(spark, warehouse):
+    texts = [(1, "a", "p_name", "pn2=10:0.250;pn2=9:7;pn10=1:1"), (2, "empty", "p_name", None)]
+    add_texts(warehouse, table(spark, "dictionary_texts", texts))
+    entries = [(1, "pn10=1:1"), (2, "pn2=9:7"), (3, "pn2=10:0.250")]
+    assert rows_of(print_stored(warehouse, "a"), "entry_no", "entry") == entries
+
+    joined = ";".join(entry for _, entry in entries)
+    add_texts(warehouse, table(spark, "dictionary_texts", [(3, "b", "p_name", joined), texts[1]]))
+    copies = [(name, *entry) for name in "ab" for entry in entries]
+    assert rows_of(print_stored(warehouse)) == [*copies, ("empty", 1, "")]

@@ -21,7 +21,7 @@ def test_a_resumed_load_equals_an_uninterrupted_one(spark, warehouse, batch_line
     load_v1(warehouse, delivery, "whole")
     load_v1(warehouse, lines(spark, [v1_line("stale")]), "parts")
 
-    with pytest.raises(Stop), stopping(warehouse, after_commits=commits):
+    with pytest.raises(Stop), stopping(warehouse, after_commits=1 + commits):
         load_v1_in_batches(warehouse, delivery, "parts", batch_lines=batch_lines)
     reports = load_v1_in_batches(warehouse, delivery, "parts", batch_lines=4)
     assert sum(report.lines_read for report in reports) == len(texts) - commits * batch_lines
@@ -34,7 +34,7 @@ def test_a_restart_does_not_unpack_the_files_again(warehouse, tmp_path):
     load_v1(warehouse, path, "whole")
     with pytest.raises(Stop), stopping(warehouse, after_commits=2):
         load_v1_in_batches(warehouse, path, "parts", batch_lines=2)
-    with patch("offerloom.sources.lines.read_lines", side_effect=AssertionError):
+    with patch("offerloom.sources.lines.located_lines", side_effect=AssertionError):
         assert len(load_v1_in_batches(warehouse, path, "parts", batch_lines=2)) == 1
         assert load_v1_in_batches(warehouse, path, "parts") == []
     assert contents(warehouse, "parts") == contents(warehouse, "whole")
@@ -60,7 +60,7 @@ def test_a_batch_that_is_not_approved_stops_the_load_and_any_append(spark, wareh
 
 def test_appending_reuses_known_keys_and_counts_on_from_the_highest(spark, warehouse):
     load_v1(warehouse, lines(spark, [v1_line("a"), v1_line("b")]), "shop")
-    with warehouse.transaction() as update:
+    with warehouse.step() as update:
         update.write("shop_offer", Append(table(spark, "offers", [(50, 9)])))
     delivery = lines(spark, [v1_line("d"), v1_line("b", 2), "", v1_line("c"), v1_line("d")])
 
@@ -90,12 +90,13 @@ def test_an_upsert_replaces_whole_offers_and_their_identifiers(spark, warehouse)
     stored = [v2_line(1, ["a"], title="Old", brand="Acme"), v2_line(2, ["b"], title="Kept")]
     load_v2(warehouse, lines(spark, stored))
     strays = table(spark, "catalog_identifiers", [(3, "/sku", "stale"), (9, "/sku", "lost")])
-    with warehouse.transaction() as update:
+    with warehouse.step() as update:
         update.write("catalog_identifiers", Append(strays))
     texts = [v2_line(1, ["x"]), v2_line(1, title="New"), v2_line(1, ["y, y"]), v2_line(3, ["c"])]
 
     assert upsert_v2(warehouse, lines(spark, texts)).offers_loaded == 2
-    assert upsert_v2(warehouse, lines(spark, texts)) is None
+    assert rows_of(warehouse.read("catalog_offers_outcomes")) == [(1, "replaced"), (3, "inserted")]
+    assert upsert_v2(warehouse, lines(spark, texts)).lines_quarantined == 0
     assert rows_of(warehouse.read("catalog_offers"), "id", "title", "brand") == [
         (1, "New", None),
         (2, "Kept", None),
@@ -104,4 +105,17 @@ def test_an_upsert_replaces_whole_offers_and_their_identifiers(spark, warehouse)
     assert rows_of(warehouse.read("catalog_identifiers")) == [(2, "/sku", "b"), (3, "/sku", "c")]
     assert rows_of(warehouse.read("catalog_identifiers_quarantine")) == [(9, "/sku", "lost")]
     assert rows_of(warehouse.read("catalog_offers_quarantine"), "line_no") == [(3,)]
-    assert rows_of(warehouse.read("catalog_offers_outcomes")) == [(1, "replaced"), (3, "inserted")]
+
+
+def test_a_delivery_may_undo_the_one_before(spark, warehouse, tmp_path):
+    load_v2(warehouse, lines(spark, []))
+    for price in ("10", "8", "10"):
+        upsert_v2(warehouse, write_gzip(tmp_path / "daily.json.gz", [v2_line(1, price=price)]))
+        assert rows_of(warehouse.read("catalog_offers"), "price") == [(price,)]
+
+
+def test_the_same_lines_in_another_file_are_another_delivery(warehouse, tmp_path):
+    monday, tuesday = (write_gzip(tmp_path / f"{day}.gz", [v1_line()]) for day in ("mon", "tue"))
+    was_added = [bool(append_v1(warehouse, path, "shop")) for path in (monday, tuesday, monday)]
+    assert was_added == [True, True, False]
+    assert rows_of(warehouse.read("shop_offer"), "offer_key") == [(1,), (1,)]

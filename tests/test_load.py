@@ -22,7 +22,11 @@ def v1_files(tmp_path):
     return str(folder)
 
 
-def test_a_v1_key_is_the_position_of_its_first_line(warehouse, v1_files):
+@pytest.mark.parametrize("small_file_bytes", [0, 10**6])
+def test_a_v1_key_is_the_position_of_its_first_line(
+    warehouse, v1_files, monkeypatch, small_file_bytes
+):
+    monkeypatch.setattr("offerloom.sources.lines.SMALL_FILE_BYTES", small_file_bytes)
     report = load_v1(warehouse, v1_files, "shop")
     assert report == LoadReport(5, 5, 5, offers_loaded=4, side_rows=3, lines_quarantined=1)
     keys, offers = warehouse.read("shop_key"), warehouse.read("shop_offer")
@@ -122,3 +126,17 @@ def test_the_whole_job_redoes_what_a_change_affects(warehouse, v1_files, tmp_pat
     write_gzip(tmp_path / "delivery" / "3.json.gz", [v1_line("d", 0, name="New")])
     assert integrate(warehouse, v1_files, "shop", MergeSpec(below=2)) == ["load", "merge", "audit"]
     assert rows_of(warehouse.read("offer_merged"), "p_name") == [("Lamp",), ("Light",), ("New",)]
+
+
+def test_the_whole_job_takes_an_own_list_of_properties(spark, warehouse, tmp_path):
+    path = write_gzip(tmp_path / "v1.gz", [v1_line(color="red"), v1_line(color="blue", name="Mug")])
+    by_color = MergeSpec(prefixes={"p_color": "pc"})
+    with pytest.raises(ValueError, match="p_color"):
+        integrate(warehouse, path, "shop", by_color)
+    assert warehouse.table_names() == []
+
+    integrate(warehouse, path, "shop")
+    assert integrate(warehouse, path, "shop", by_color, ["color"]) == ["load", "merge", "audit"]
+    merged = spark.read.parquet(f"{warehouse.root}/offer_merged")
+    assert rows_of(merged) == [(1, "blue", "pc1=1"), (1, "red", "pc1=2")]
+    assert warehouse.read("shop_offer").columns[3:] == ["p_color"]

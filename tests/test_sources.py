@@ -4,10 +4,17 @@ from urllib.parse import urlparse
 
 import pytest
 
+from offerloom.operators.integrity import IntegrityError
 from offerloom.session import settings
 from offerloom.sources.database import Database
 from offerloom.sources.lines import read_lines
-from offerloom.sources.scratch import scratch_path, shared_folder, short_lived_scratch, staged
+from offerloom.sources.scratch import (
+    scratch_path,
+    shared_folder,
+    short_lived_scratch,
+    staged,
+    staged_result,
+)
 from tests.support import rows_of, write_gzip
 
 
@@ -35,15 +42,37 @@ def test_a_plain_file_keeps_its_order_when_many_tasks_read_it(spark, tmp_path):
     assert rows_of(numbered, "line_no", "json_line") == list(enumerate(texts, 1))
 
 
+@pytest.mark.parametrize("hidden, pattern", [("_b.gz", ""), ("x/_y/b.gz", ""), ("_b.gz", "/*.gz")])
+def test_a_file_that_spark_would_pass_over_fails_the_read(spark, tmp_path, hidden, pattern):
+    write_gzip(tmp_path / "a.gz", ["a"])
+    (tmp_path / "_SUCCESS").touch()
+    assert read_lines(spark, f"{tmp_path}{pattern}").count() == 1
+    write_gzip(tmp_path / hidden, ["b"])
+    with pytest.raises(IntegrityError, match="_[by]"):
+        read_lines(spark, f"{tmp_path}{pattern}")
+
+
 def test_staged_tables_lie_in_the_shared_folder(spark):
     assert scratch_path(spark, "x").startswith(shared_folder(spark))
     assert all(shared_folder(spark) in name for name in staged(spark.range(3)).inputFiles())
 
 
-def test_a_block_gives_up_only_what_it_staged_itself(spark):
-    def exists(rows):
-        return all(os.path.exists(urlparse(name).path) for name in rows.inputFiles())
+def exists(rows):
+    return all(os.path.exists(urlparse(name).path) for name in rows.inputFiles())
+
+
+def test_an_operator_keeps_its_result_but_not_its_steps(spark):
+    steps = []
 
+    @staged_result
+    def operator(rows):
+        steps.append(staged(rows))
+        return steps[0].filter("id > 0")
+
+    assert rows_of(operator(spark.range(3))) == [(1,), (2,)] and not exists(steps[0])
+
+
+def test_a_block_gives_up_only_what_it_staged_itself(spark):
     before = staged(spark.range(3))
     with short_lived_scratch(spark):
         within = staged(spark.range(3))
