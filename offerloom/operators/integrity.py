@@ -26,11 +26,17 @@ def require_none(offenders: DataFrame, problem: str) -> None:
         raise IntegrityError(f"{problem}, for example {[row.asDict() for row in examples]}")
 
 
-def fingerprint(rows: DataFrame) -> str:
-    """A short text that changes with any row of a table, but not with their order."""
+def count_and_checksum(rows: DataFrame) -> tuple[int, int]:
+    """A table's number of rows, and a number that changes with any row but not with their order."""
     row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(20,0)")
     count, checksum = rows.agg(F.count("*"), F.sum(row_hash)).first()
-    return f"{count} rows, checksum {checksum or 0}"
+    return count, int(checksum or 0)
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """The :func:`count_and_checksum` of a table as a short text."""
+    count, checksum = count_and_checksum(rows)
+    return f"{count} rows, checksum {checksum}"
 
 
 def check_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -16,6 +16,9 @@ from offerloom.session import is_local
 CONFIG_SETTING = "spark.offerloom.database.config"
 ROWS_PER_BATCH = 1024
 
+# The column that stands in for a primary key which the database cannot index.
+KEY_DIGEST = "key_digest"
+
 DEFAULT_TABLES = {
     "offers": "crawl_offer",
     "keys": "crawl_key",
@@ -93,13 +96,21 @@ class Database:
     def write(self, rows: DataFrame, table: str) -> None:
         """Create or replace a table, sending batches of rows over several connections."""
         writer = rows.repartition(self.connections).write.option("batchsize", ROWS_PER_BATCH)
+        if KEY_DIGEST in rows.columns:
+            writer = writer.option("createTableColumnTypes", f"{KEY_DIGEST} VARCHAR(64)")
         writer.jdbc(self.url, table, "overwrite", dict(self.properties))
 
     def read(self, spark: SparkSession, table: str, split_by: str) -> DataFrame:
-        """A whole table, shared out among the connections by an integer column."""
-        share = f'COALESCE(ABS(MOD("{split_by}", {self.connections})), 0)'
-        shares = [f"{share} = {number}" for number in range(self.connections)]
-        return spark.read.jdbc(self.url, table, predicates=shares, properties=self._read_options())
+        """A whole table; each connection fetches one range of an integer column, in batches."""
+        with self._connection(spark) as connection:
+            extent = f'SELECT MIN("{split_by}"), MAX("{split_by}") FROM {table}'
+            bounds = connection.createStatement().executeQuery(extent)
+            bounds.next()
+            least, greatest = bounds.getLong(1), bounds.getLong(2)
+        options = self._read_options()
+        return spark.read.jdbc(
+            self.url, table, f'"{split_by}"', least, greatest, self.connections, properties=options
+        ).drop(KEY_DIGEST)
 
     def has_table(self, spark: SparkSession, table: str) -> bool:
         with self._connection(spark) as connection:
@@ -133,7 +144,9 @@ class Database:
 
     def _read_options(self) -> dict[str, str]:
         # Derby keeps texts as large objects, which it cannot compare.
-        return {"pushDownPredicate": str(not self._is_derby).lower(), **self.properties}
+        pushes_down = str(not self._is_derby).lower()
+        defaults = {"pushDownPredicate": pushes_down, "fetchsize": str(ROWS_PER_BATCH)}
+        return defaults | dict(self.properties)
 
     @contextmanager
     def _connection(self, spark: SparkSession) -> Iterator:
