@@ -1 +1 @@
-"""MLlib models that fill categories, match offers and weigh conflicting values."""
+"""Models that fill categories, match and cluster offers, and weigh conflicting values."""

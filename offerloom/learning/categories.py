@@ -1,55 +1,91 @@
-"""Categories of v2 offers, learned from their texts."""
+"""Categories of v2 offers, learned from their texts by naive Bayes.
+
+The model is a table with a row per word, so it keeps every word however many there are. Rare
+words, such as the name of a product line, are the most telling.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.text import words
-from offerloom.sources.scratch import staged
+from offerloom.operators.skew import lookup, union_all
+from offerloom.sources.scratch import staged, staged_with
 
 TEXT_COLUMNS = ("title", "description", "brand", "spectablecontent")
 
-# The model has a weight per category and word, for as many of the commonest words as fit in 16 MB.
-MAX_WEIGHTS = 2**21
-
-# Light smoothing, because rare words such as the name of a product line say much about a category.
+# Light smoothing, so that a word that was seen once still counts.
 SMOOTHING = 0.2
 
-# Every offer has this word, so that the vocabulary is not empty even if all texts are.
-_ANY_OFFER = ""
+# A word is common if it makes up more than one in this many of all words. Fewer words than this
+# number can be common, so their rows are broadcast and never become the hot keys of a shuffle.
+COMMON_ONE_IN = 10_000
 
 
 def predict_categories(catalog: DataFrame, held_out: Column) -> DataFrame:
     """``predicted`` and ``confidence`` for the offers that lack a category or are held out.
 
-    A naive Bayes model over words is trained on all other offers, which takes one pass over them.
-    Both columns are null if there is nothing to train on.
+    The model is trained on all other offers. Both columns are null if there are none.
     """
     offers = staged(
         catalog.select(
             "id",
             "cluster_id",
             "category",
-            F.array_append(words(F.concat_ws(" ", *TEXT_COLUMNS)), _ANY_OFFER).alias("words"),
+            words(F.concat_ws(" ", *TEXT_COLUMNS)).alias("words"),
             (F.isnotnull("category") & ~held_out).alias("trains"),
         )
     )
     training, wanted = offers.filter("trains"), offers.filter(~F.col("trains"))
-    predicted, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
-    if not training.isEmpty():
-        categories = StringIndexer(inputCol="category", outputCol="label").fit(training)
-        n_words = max(1, MAX_WEIGHTS // len(categories.labels))
-        counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=n_words)
-        vocabulary = counter.fit(training)
-        examples = vocabulary.transform(categories.transform(training))
-        model = NaiveBayes(smoothing=SMOOTHING).fit(examples)
-        wanted = model.transform(vocabulary.transform(wanted))
-        predicted = F.get(F.lit(categories.labels), F.col("prediction").cast("int"))
-        confidence = F.array_max(vector_to_array("probability"))
-    return wanted.select(
-        "id", "cluster_id", "category", predicted.alias("predicted"), confidence.alias("confidence")
+    model, seen = staged_with(_word_gains(training), words=F.count("*"), uses=F.sum("uses"))
+    is_common = F.col("uses") * COMMON_ONE_IN > (seen["uses"] or 0)
+    evidence = _evidence(wanted, model.filter(is_common), model.filter(~is_common))
+
+    smoothed_uses = F.sum(F.size("words")) + SMOOTHING * max(seen["words"], 1)
+    categories = training.groupBy(F.col("category").alias("name")).agg(
+        F.log(F.count("*")).alias("prior"), F.log(SMOOTHING / smoothed_uses).alias("per_word")
+    )
+
+    def scored(category: Column) -> Column:
+        as_if_unseen = F.coalesce("n_known", F.lit(0)) * category["per_word"]
+        gain = F.coalesce(F.try_element_at("gains", category["name"]), F.lit(0.0))
+        score = category["prior"] + as_if_unseen + gain
+        return F.struct(F.round(score, 9).alias("score"), category["name"].alias("name"))
+
+    best, top = F.col("best"), F.col("best.score")
+    odds = F.aggregate("scores.score", F.lit(0.0), lambda total, score: total + F.exp(score - top))
+    return (
+        wanted.join(evidence, "id", "left")
+        .withColumn("categories", categories.agg(F.collect_list(F.struct("*"))).scalar())
+        .withColumn("scores", F.transform("categories", scored))
+        .withColumn("best", F.array_max("scores"))
+        .withColumns({"predicted": best["name"], "confidence": F.try_divide(F.lit(1.0), odds)})
+        .select("id", "cluster_id", "category", "predicted", "confidence")
+    )
+
+
+def _word_gains(training: DataFrame) -> DataFrame:
+    """For each word, how much likelier each category that has it makes it than an unseen word."""
+    counts = training.withColumn("word", F.explode("words")).groupBy("word", "category").count()
+    gain = F.struct("category", F.log1p(F.col("count") / SMOOTHING).alias("gain"))
+    by_word = counts.groupBy("word")
+    return by_word.agg(F.collect_list(gain).alias("gains"), F.sum("count").alias("uses"))
+
+
+def _evidence(offers: DataFrame, common: DataFrame, rare: DataFrame) -> DataFrame:
+    """``(id, n_known, gains)``: an offer's number of known words, and their gains by category."""
+    used = offers.select("id", F.explode("words").alias("word"))
+    used = used.join(F.broadcast(common), "word", "left")
+    uncommon = used.filter(F.isnull("gains")).select("id", "word")
+    return (
+        union_all([used, lookup(uncommon, rare, ["word"])])
+        .select("id", F.posexplode("gains").alias("place", "entry"))
+        .groupBy("id", "entry.category")
+        .agg(F.sum("entry.gain").alias("gain"), F.count_if(F.col("place") == 0).alias("n_known"))
+        .groupBy("id")
+        .agg(
+            F.sum("n_known").alias("n_known"),
+            F.map_from_entries(F.collect_list(F.struct("category", "gain"))).alias("gains"),
+        )
     )

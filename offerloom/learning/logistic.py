@@ -15,7 +15,9 @@ from offerloom.sources.scratch import staged_with
 
 HOLD_OUT_ONE_IN = 5
 REGULARIZATION = 0.005
-MAX_ITERATIONS = 25
+
+# Training runs until it has converged. It fails if that takes as many iterations as this.
+MAX_ITERATIONS = 1_000
 
 # Log odds are kept within this bound, so that no probability comes out as exactly 0.
 MAX_LOG_ODDS = 30.0
@@ -48,6 +50,8 @@ class LogisticModel:
             return cls({}, math.log((seen["n_true"] + 1) / (seen["n_false"] + 1)))
         learner = LogisticRegression(regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, tol=1e-4)
         fitted = learner.fit(training.withColumn("features", array_to_vector("features")))
+        if fitted.summary.totalIterations >= MAX_ITERATIONS:
+            raise RuntimeError(f"the model of {label} has not converged")
         return cls(dict(zip(features, fitted.coefficients.toArray().tolist())), fitted.intercept)
 
     def probability(self) -> Column:

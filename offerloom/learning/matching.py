@@ -35,6 +35,16 @@ def match_pairs(
     )
 
 
+def score_pairs(
+    pairs: DataFrame, catalog: DataFrame, identifiers: DataFrame, judged_pairs: DataFrame
+) -> DataFrame:
+    """``(left_id, right_id, match_prob)`` for staged pairs, by a model of all judged ones."""
+    judged = judged_pairs.filter(F.isnotnull("is_match"))
+    features = staged(pair_features(union_all([pairs, judged]), catalog, identifiers))
+    model = fit_matcher(lookup(judged, features, PAIR))
+    return pairs.join(features, list(PAIR)).select(*PAIR, model.probability().alias("match_prob"))
+
+
 def fit_matcher(judged: DataFrame) -> LogisticModel:
     """A model of ``is_match`` from judged pairs that have their :func:`pair_features`."""
     return LogisticModel.fit(judged, list(_features()), "is_match")
@@ -42,7 +52,7 @@ def fit_matcher(judged: DataFrame) -> LogisticModel:
 
 def pair_features(pairs: DataFrame, catalog: DataFrame, identifiers: DataFrame) -> DataFrame:
     """The feature columns for each distinct ``(left_id, right_id)`` whose offers both exist."""
-    marks = staged(_marks(catalog, identifiers))
+    marks = staged(offer_marks(catalog, identifiers))
     mark_counts = marks.groupBy("id").agg(
         F.count("*").alias("n_marks"), F.count_if("is_model").alias("n_models")
     )
@@ -64,7 +74,7 @@ def pair_features(pairs: DataFrame, catalog: DataFrame, identifiers: DataFrame)
     return compared.select(*PAIR, *as_features(_features()))
 
 
-def _marks(catalog: DataFrame, identifiers: DataFrame) -> DataFrame:
+def offer_marks(catalog: DataFrame, identifiers: DataFrame) -> DataFrame:
     """``(id, is_model, mark)``: each offer's product codes and model numbers."""
     code = F.ltrim(F.lower(strip(F.col("id_val"))), F.lit("0"))
     codes = identifiers.select(F.col("prod_id").alias("id"), code.alias("mark"))

@@ -2,9 +2,12 @@
 
 Each cluster is anchored on an offer with its most usual title. Every other offer gets a membership
 variable: alternative 1, "belongs", has the learned probability that it matches the anchor, and
-alternative 2 has the rest. A value holds if its attribute's variable picks it and at least one
-offer that states it belongs. A value that only doubtful offers state thus loses most of its
-probability, and what it loses is the chance that the attribute is unknown.
+alternative 2 has the rest.
+
+A value's *backing* is the chance that at least one offer that states it belongs. The rival values
+of an attribute are weighed by their backing, so what a doubtful value loses, the others gain. Only
+where every offer that states the attribute is in doubt is there one more alternative, "unknown",
+with the chance that none of them belongs. With certain members this is the plain merge.
 """
 
 from __future__ import annotations
@@ -15,17 +18,21 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.sentences import assignment, sentence_text
-from offerloom.learning.matching import PAIR, fit_matcher, pair_features
+from offerloom.functions.sentences import assignment
+from offerloom.learning.matching import score_pairs
 from offerloom.operators.alternatives import (
     VALUE_KEY,
+    VARIABLE_KEY,
     check_prefixes,
+    conflicting_values,
+    number_alternatives,
     present_values,
-    uncertain_values,
+    tag_sentences,
 )
-from offerloom.operators.dictionaries import ALTERNATIVE_KEY, uniform_definitions
+from offerloom.operators.dictionaries import ALTERNATIVE_KEY
 from offerloom.operators.numbering import number_rows
 from offerloom.operators.skew import lookup, union_all
+from offerloom.operators.tagged import TAGGED_VALUE_KEY
 from offerloom.sources.scratch import staged
 
 MEMBERSHIP_PREFIX = "pm"
@@ -33,12 +40,10 @@ BELONGS, STRAYS = 1, 2
 
 
 class MembershipMerge(NamedTuple):
-    """``values`` has one row per value and offer that states it; ``dictionary`` defines them all.
-
-    A row's ``prob`` is that of its own ``sentence``, and ``value_prob`` that of any of the value's.
-    """
+    """Tagged ``values``, tagged doubtful ``members``, and the one ``dictionary`` of both."""
 
     values: DataFrame
+    members: DataFrame
     dictionary: DataFrame
 
 
@@ -55,12 +60,8 @@ def membership_probabilities(
     doubts = staged(
         lookup(members, anchors, ["cluster_id"]).filter(F.col("left_id") != F.col("right_id"))
     )
-    judged = judged_pairs.filter(F.isnotnull("is_match"))
-    features = staged(pair_features(union_all([doubts, judged]), catalog, identifiers))
-    model = fit_matcher(lookup(judged, features, PAIR))
-    return doubts.join(features, list(PAIR)).select(
-        F.col("left_id").alias("id"), model.probability().alias("member_prob")
-    )
+    scored = score_pairs(doubts, catalog, identifiers, judged_pairs)
+    return scored.select(F.col("left_id").alias("id"), F.col("match_prob").alias("member_prob"))
 
 
 def merge_with_membership(
@@ -68,35 +69,39 @@ def merge_with_membership(
 ) -> MembershipMerge:
     """Merge offers under ``(id, member_prob)``; an offer that is not listed belongs for certain."""
     check_prefixes({**prefixes, "cluster_id": MEMBERSHIP_PREFIX})
+    named, member_prob = F.lit(dict_name).alias("dict_name"), F.col("member_prob")
+    stated = present_values(catalog, prefixes, keep=["id"]).join(memberships, "id", "left")
+    claims = stated.fillna({"member_prob": 1.0}).filter(member_prob > 0)
+    weighed = staged(_weigh_by_backing(claims))
+    tagged = tag_sentences(number_alternatives(weighed.select(*VALUE_KEY)), prefixes)
+    alternatives = staged(lookup(tagged, weighed, VALUE_KEY).select(named, "*"))
+
     members = number_rows(memberships, "varnum", ["id"]).select(
-        "id", "member_prob", F.concat(F.lit(MEMBERSHIP_PREFIX), "varnum").alias("member_var")
+        named, "id", member_prob, F.concat(F.lit(MEMBERSHIP_PREFIX), "varnum").alias("var")
     )
-    alternatives = staged(uncertain_values(catalog, prefixes))
-    member_prob = F.col("member_prob")
-
     outcomes = F.create_map(F.lit(BELONGS), member_prob, F.lit(STRAYS), 1 - member_prob)
-    member_definitions = members.select(
-        F.lit(dict_name).alias("dict_name"),
-        F.col("member_var").alias("var"),
-        F.explode(outcomes).alias("alt", "prob"),
+    member_definitions = members.select("*", F.explode(outcomes).alias("alt", "prob"))
+    dictionary = union_all([conflicting_values(alternatives), member_definitions])
+    return MembershipMerge(
+        alternatives.filter(F.isnotnull("val")).select(
+            *TAGGED_VALUE_KEY, "sentence", "n_offers", "backing", "prob"
+        ),
+        members.withColumn("sentence", assignment(F.col("var"), F.lit(BELONGS))).drop("var"),
+        dictionary.select(*ALTERNATIVE_KEY, "prob"),
     )
-    dictionary = union_all([uniform_definitions(alternatives, dict_name), member_definitions])
 
-    stated = present_values(catalog, prefixes, keep=["id"]).join(members, "id", "left")
-    claims = stated.fillna({"member_prob": 1.0})
-    backing = claims.groupBy(*VALUE_KEY).agg((1 - F.product(1 - member_prob)).alias("backed"))
-    sentence = sentence_text(
-        assignment(F.col("var"), F.col("alt")), assignment(F.col("member_var"), F.lit(BELONGS))
+
+def _weigh_by_backing(claims: DataFrame) -> DataFrame:
+    """Every value with its ``prob``, and a null value where the attribute may be unknown."""
+    # The maximum keeps a tiny probability from being rounded to 0.
+    backing = F.greatest(1 - F.product(1 - F.col("member_prob")), F.max("member_prob"))
+    backed = staged(
+        claims.groupBy(*VALUE_KEY).agg(F.count("*").alias("n_offers"), backing.alias("backing"))
     )
-    values = lookup(claims, alternatives.join(backing, list(VALUE_KEY)), VALUE_KEY).select(
-        F.lit(dict_name).alias("dict_name"),
-        "cluster_id",
-        "attr",
-        "val",
-        "id",
-        sentence.alias("sentence"),
-        member_prob,
-        (member_prob / F.col("cnt")).alias("prob"),
-        (F.col("backed") / F.col("cnt")).alias("value_prob"),
+    variables = backed.groupBy(*VARIABLE_KEY).agg(
+        F.sum("backing").alias("all_backing"), F.product(1 - F.col("backing")).alias("unknown")
     )
-    return MembershipMerge(values, dictionary.select(*ALTERNATIVE_KEY, "prob"))
+    share = F.col("backing") / F.col("all_backing") * (1 - F.col("unknown"))
+    known = lookup(backed, variables, VARIABLE_KEY).withColumn("prob", share)
+    unknown = variables.filter(F.col("unknown") > 0).withColumn("prob", F.col("unknown"))
+    return union_all([known, unknown]).drop("all_backing", "unknown")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offerloom.learning.categories import predict_categories
+from offerloom.learning.clustering import cluster_offers
 from offerloom.learning.logistic import is_held_out
 from offerloom.learning.matching import match_pairs
 from offerloom.learning.membership import membership_probabilities, merge_with_membership
@@ -26,6 +28,19 @@ def match_offer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_pairs(pairs, catalog, identifiers, is_held_out("pair_id"))
 
 
+def cluster_catalog_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the v2 offers into products by their content, beside the clusters they came with.
+
+    Writes the offers with their group as ``cluster_id``, which is a table that a merge can take.
+    """
+    grouped = cluster_offers(*read_tables(spark, data_dir, *CATALOG, "pair_labels"))
+    regrouped = {"given_cluster_id": F.col("cluster_id"), "cluster_id": F.col("group_id")}
+    warehouse = Warehouse.scratch(spark)
+    warehouse.replace({"grouped_offers": grouped.withColumns(regrouped)})
+    given = F.col("given_cluster_id").alias("cluster_id")
+    return warehouse.read("grouped_offers").select("id", given, "group_id", "group_size")
+
+
 def learn_value_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probabilities of disputed names and prices that are learned from reviews, not equal."""
     offers, keys, reviews = read_tables(spark, data_dir, *OFFERS_AND_KEYS, "value_reviews")
@@ -35,11 +50,11 @@ def learn_value_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_with_uncertain_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the v2 offers while doubting that each belongs to its cluster.
 
-    Writes the tagged values and one dictionary with both kinds of variable; returns the values.
+    Writes the tagged values, the tagged members and one dictionary for both; returns the values.
     """
     catalog, identifiers, pairs = read_tables(spark, data_dir, *CATALOG, "pair_labels")
     memberships = membership_probabilities(catalog, identifiers, pairs)
     merged = merge_with_membership(catalog, memberships, CATALOG_PREFIXES, "membership_dict")
     warehouse = Warehouse.scratch(spark)
-    warehouse.replace({"membership_values": merged.values, "membership_dict": merged.dictionary})
+    warehouse.replace({f"membership_{name}": rows for name, rows in merged._asdict().items()})
     return warehouse.read("membership_values")

@@ -2,10 +2,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerloom.learning.categories import predict_categories
-from offerloom.learning.logistic import is_held_out
+from offerloom.learning.clustering import cluster_offers
+from offerloom.learning.logistic import LogisticModel, is_held_out
 from offerloom.learning.matching import match_pairs
 from offerloom.learning.membership import membership_probabilities, merge_with_membership
 from offerloom.learning.values import score_values
+from offerloom.operators.alternatives import CATALOG_PREFIXES, VALUE_KEY, uncertain_values
 from offerloom.operators.confidence import value_confidence
 from offerloom.operators.tagged import TAGGED_VALUE_KEY, faulty_sentences
 from offerloom.queries import models
@@ -53,6 +55,27 @@ def test_held_out_categories_do_not_reach_the_model(spark, odd_dir):
     assert_same_rows(*map(rows_of, results))
 
 
+def test_every_one_of_very_many_rare_words_tells_its_category(spark):
+    n_words, no_text = 150_000, F.lit(None).cast("string")
+    line = F.col("id") % n_words
+    catalog = spark.range(2 * n_words).withColumns(
+        {
+            "cluster_id": line,
+            "category": F.concat(F.lit("kind"), F.pmod(F.hash(line), 16)),
+            "title": F.concat(F.lit("the new line"), line),
+            **dict.fromkeys(["description", "brand", "spectablecontent"], no_text),
+        }
+    )
+    predicted = predict_categories(catalog, F.col("id") >= n_words)
+    assert predicted.filter("predicted = category").count() == n_words
+
+
+def test_a_model_that_has_not_converged_is_refused(spark, monkeypatch):
+    monkeypatch.setattr("offerloom.learning.logistic.MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="not converged"):
+        LogisticModel.fit(spark.range(20).withColumn("late", F.col("id") > 7), ["id"], "late")
+
+
 def test_categories_without_training_or_without_text(spark):
     catalog = table(spark, "catalog_offers", [(1, 1, "Home"), (2, 5, None)])
     assert rows_of(predict_categories(catalog, F.lit(False))) == [(2, 5, None, "Home", 1.0)]
@@ -89,6 +112,29 @@ def test_matching_ignores_sides_clusters_and_held_out_labels(spark, odd_dir):
     assert first == pytest.approx(second, abs=1e-6)
 
 
+@on_all_data(small=(0.75, 0.85), large=(0.75, 0.85))
+def test_groups_agree_with_the_given_clusters(spark, request, data, least):
+    data_dir = request.getfixturevalue(data)
+    rows = models.cluster_catalog_offers(spark, data_dir).toPandas()
+    given = sql_rows(data_dir, "SELECT id, cluster_id FROM catalog_offers")
+    assert_same_rows(zip(rows["id"], rows["cluster_id"]), given)
+    groups = rows.groupby("group_id")["id"]
+    assert list(rows["group_id"]) == list(groups.transform("min"))
+    assert list(rows["group_size"]) == list(groups.transform("size"))
+    if least:
+        overlap = rows.groupby(["group_id", "cluster_id"])["id"].transform("size")
+        cluster_size = rows.groupby("cluster_id")["id"].transform("size")
+        assert (overlap / rows["group_size"]).mean() >= least[0]
+        assert (overlap / cluster_size).mean() >= least[1]
+
+
+def test_a_label_alone_does_not_join_its_offers(spark):
+    catalog = table(spark, "catalog_offers", [(1, 7), (2, 7)]).drop("cluster_id")
+    labels = table(spark, "pair_labels", [(1, 1, 2, True)])
+    grouped = cluster_offers(catalog, table(spark, "catalog_identifiers", []), labels)
+    assert rows_of(grouped, "id", "group_id", "group_size") == [(1, 1, 1), (2, 2, 1)]
+
+
 @on_all_data(small=0.6, large=0.7)
 def test_value_scores_rank_right_values_first(spark, request, data, least):
     data_dir = request.getfixturevalue(data)
@@ -114,25 +160,35 @@ def test_held_out_reviews_do_not_reach_the_model(spark, odd_dir):
     assert first == pytest.approx(second, abs=1e-6)
 
 
-def test_a_doubtful_offer_weakens_the_values_that_only_it_states(spark):
+def test_what_a_doubtful_value_loses_its_rivals_gain(spark):
     titles = [(1, 7, "Lamp"), (2, 7, "Lamp"), (3, 7, "Mug"), (4, 7, "Mug"), (5, 8, "Pen"), (6, 9)]
     catalog = table(spark, "id bigint, cluster_id bigint, title string", titles)
-    doubts = table(spark, "id bigint, member_prob double", [(2, 0.9), (3, 0.2), (4, 0.5)])
-    merged = merge_with_membership(catalog, doubts, {"title": "pt"}, "d")
+    doubts = [(2, 0.9), (3, 0.2), (4, 0.5), (5, 0.7)]
+    memberships = table(spark, "id bigint, member_prob double", doubts)
+    merged = merge_with_membership(catalog, memberships, {"title": "pt"}, "d")
     assert_same_rows(
-        rows_of(merged.values, "id", "sentence", "prob", "value_prob"),
-        [
-            (1, "pt1=1", 0.5, 0.5),
-            (2, "pt1=1&pm1=1", 0.45, 0.5),
-            (3, "pt1=2&pm2=1", 0.1, 0.3),
-            (4, "pt1=2&pm3=1", 0.25, 0.3),
-            (5, "1", 1.0, 1.0),
-        ],
+        rows_of(merged.values, "val", "sentence", "backing", "prob"),
+        [("Lamp", "pt1=1", 1.0, 0.625), ("Mug", "pt1=2", 0.6, 0.375), ("Pen", "pt2=2", 0.7, 0.7)],
     )
+    assert rows_of(merged.members, "id", "sentence")[1] == (3, "pm2=1")
+    totals = dict(rows_of(merged.dictionary.groupBy("var").sum("prob")))
+    assert totals == pytest.approx(dict.fromkeys(["pt1", "pt2", "pm1", "pm2", "pm3", "pm4"], 1))
     assert faulty_sentences(merged.values, merged.dictionary).isEmpty()
     assert_same_rows(
         value_confidence(merged.values, merged.dictionary).collect(),
-        merged.values.select(*TAGGED_VALUE_KEY, "value_prob").distinct().collect(),
+        rows_of(merged.values, *TAGGED_VALUE_KEY, "prob"),
+    )
+
+
+@pytest.mark.parametrize("belongs", ["true", "id % 3 <> 0"])
+def test_certain_memberships_give_the_plain_merge_of_the_members(spark, odd_dir, belongs):
+    catalog = read_table(spark, odd_dir, "catalog_offers")
+    memberships = catalog.select("id", F.expr(belongs).cast("double").alias("member_prob"))
+    merged = merge_with_membership(catalog, memberships, CATALOG_PREFIXES, "d")
+    plain = uncertain_values(catalog.filter(belongs), CATALOG_PREFIXES)
+    assert_same_rows(
+        rows_of(merged.values, *VALUE_KEY, "sentence", "prob"),
+        rows_of(plain, *VALUE_KEY, "sentence", 1 / F.col("cnt")),
     )
 
 
@@ -152,6 +208,7 @@ def test_the_membership_merge_keeps_every_stated_value(spark, request, data):
     data_dir = request.getfixturevalue(data)
     values = models.merge_with_uncertain_membership(spark, data_dir)
     stated = "FROM catalog_offers UNPIVOT (val FOR attr IN (title, brand, price))"
-    expected = sql_rows(data_dir, f"SELECT id, attr, val {stated}")
-    assert_same_rows(rows_of(values, "id", "attr", "val"), expected)
-    assert values.filter("NOT prob BETWEEN 0 AND value_prob + 1e-12 OR value_prob > 1").isEmpty()
+    expected = sql_rows(data_dir, f"SELECT attr, cluster_id, val, count(*) {stated} GROUP BY ALL")
+    assert_same_rows(rows_of(values, *VALUE_KEY, "n_offers"), expected)
+    totals = values.groupBy("attr", "cluster_id").agg(F.max("backing"), F.sum("prob"))
+    assert all(backing - 1e-9 <= total <= 1 + 1e-9 for *_, backing, total in rows_of(totals))
