@@ -47,8 +47,9 @@ def json_members(text: Column) -> Column:
 def json_type(value: Column) -> Column:
     """'string', 'number', 'boolean', 'null', 'array' or 'object'; null for an absent member."""
     opening = F.substring(F.to_json(value), 1, 1)
+    # A number too large for a double is written back as "Infinity", in quotes.
     return (
-        F.when(opening == '"', "string")
+        F.when((opening == '"') & (F.schema_of_variant(value) == "STRING"), "string")
         .when(opening == "[", "array")
         .when(opening == "{", "object")
         .when(opening == "n", "null")

@@ -17,9 +17,9 @@ def guessed_amount(price: Column) -> Column:
 
     Good enough as a feature for a model; reports use :func:`plain_amount`.
     """
-    number = F.regexp_extract(price, r"[0-9][0-9.,]{0,24}(E[0-9])?", 0)
+    number = F.regexp_extract(price, r"[0-9][0-9.,]*(E[0-9])?", 0)
     with_decimal_comma = F.translate(number, ",.", ".")
     with_decimal_point = F.translate(number, ",", "")
     has_decimal_comma = number.rlike(r",[0-9]{1,2}\z")
     digits = F.when(has_decimal_comma, with_decimal_comma).otherwise(with_decimal_point)
-    return digits.try_cast("double")
+    return F.nullif(digits.try_cast("double"), F.lit(float("inf")))

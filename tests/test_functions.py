@@ -55,6 +55,15 @@ def test_plain_amounts(spark):
 def test_guessed_amounts(spark):
     cases = {"$1,299.00": 1299.0, "1.299,5 EUR": 1299.5, "USD 12.99": 12.99, "1.299E1": 12.99}
     check(spark, prices.guessed_amount, cases | {"on request": None, "1.2.3": None})
+    check(spark, prices.guessed_amount, {"0" * 40 + "7.5": 7.5, "9" * 400: None})
+
+
+def test_a_number_too_large_for_a_double_is_still_a_number(spark):
+    def type_of_member(value):
+        return json_values.json_type(json_values.json_members(value)["w"])
+
+    types = {"1e999": "number", "-1e999": "number", '"Infinity"': "string", "[1e999]": "array"}
+    check(spark, type_of_member, {f'{{"w":{member}}}': name for member, name in types.items()})
 
 
 def test_hosts(spark):
