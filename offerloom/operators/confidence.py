@@ -2,24 +2,19 @@
 
 Sentences may share variables, so their probabilities don't simply add up. Following Koch and
 Olteanu, "Conditioning Probabilistic Databases" (VLDB 2008), a set of sentences is broken down into
-parts that share no variable, and a connected part into the cases of one of its variables.
+the cases of one of its variables, and into parts that share no variable.
 
-A *clause* is a sentence that can hold, as a sorted array of ``(var, alt, prob)``. Most groups of
-clauses are settled by a sum, a small tangled group is solved within its row, and a large one is
-first broken down with joins. The problem is #P-hard: densely tangled sentences take exponential
-time whatever the method.
+A *clause* is a sentence that can hold, as a sorted array of ``(var, alt, prob)``. Clauses that
+exclude each other are settled by a sum, and independent ones by a product. Any other group is
+broken down with joins, one clause per row at every size, so a hard value's cases are spread over
+the cluster. The problem is #P-hard: densely tangled sentences take exponential work in any case.
 """
 
 from __future__ import annotations
 
-import math
-import sys
-from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.sentences import is_contradictory, read_sentence
@@ -27,24 +22,15 @@ from offerloom.operators.components import connected_components
 from offerloom.operators.dictionaries import normalized
 from offerloom.operators.skew import combine_sides, lookup, union_all
 from offerloom.operators.tagged import TAGGED_VALUE_KEY, with_definitions
-from offerloom.session import shuffle_partitions
-from offerloom.sources.scratch import staged, staged_with
+from offerloom.sources.scratch import staged, staged_result, staged_with
 
-# Tasks get the solver below by value, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# The most clauses that are gathered into one row.
-CLAUSES_PER_ROW = 128
-
-Clauses = frozenset[frozenset[tuple[str, int, float]]]
-BreakDown = Callable[[DataFrame, list[str], int], DataFrame]
+# Looking for independent parts costs most, so it follows this many splits into cases.
+SPLITS_BEFORE_PARTING = 2
 
 
+@staged_result
 def value_confidence(
-    tagged: DataFrame,
-    definitions: DataFrame,
-    key: Sequence[str] = TAGGED_VALUE_KEY,
-    clauses_per_row: int = CLAUSES_PER_ROW,
+    tagged: DataFrame, definitions: DataFrame, key: Sequence[str] = TAGGED_VALUE_KEY
 ) -> DataFrame:
     """One ``prob`` per ``key``, which must include ``dict_name``; 0 if no sentence can hold."""
     assignments = F.col("assignments")
@@ -59,140 +45,102 @@ def value_confidence(
         .agg(F.when(can_hold, F.sort_array(terms)).alias("clause"))
         .drop("assignments")
     )
-    found = _any_holds(clauses, list(key), clauses_per_row, _by_independent_parts)
-    return found.withColumn("prob", F.least("prob", F.lit(1.0)))
+    return _any_holds(clauses, list(key), depth=0).withColumn("prob", F.least("prob", F.lit(1.0)))
 
 
-def _any_holds(clauses: DataFrame, key: list[str], limit: int, break_down: BreakDown) -> DataFrame:
+def _any_holds(clauses: DataFrame, key: list[str], depth: int) -> DataFrame:
     """``(key, prob)`` from staged, distinct ``(key, clause)``; a null clause never holds."""
     # Distinct clauses over the same variables exclude each other, and an empty one always holds.
     variables = F.col("clause.var")
     is_tangled = (F.min(variables) != F.max(variables)) & (F.min(F.array_size("clause")) > 0)
-    chance = F.aggregate("clause.prob", F.lit(1.0), lambda product, prob: product * prob)
-    kind = F.when(is_tangled & (F.count("clause") > limit), "large").when(is_tangled, "small")
     checksums = [F.sum(F.xxhash64(F.lit(seed), "clause").cast("decimal(20,0)")) for seed in (1, 2)]
-    groups, found = staged_with(
+    groups, seen = staged_with(
         clauses.groupBy(*key).agg(
-            kind.alias("_size"),
-            F.when(is_tangled, F.concat_ws(" ", *checksums)).alias("_content"),
-            F.least(F.coalesce(F.sum(chance), F.lit(0.0)), F.lit(1.0)).alias("prob"),
+            F.when(is_tangled, F.unhex(F.md5(F.concat_ws(" ", *checksums)))).alias("_content"),
+            F.least(F.coalesce(F.sum(_chance()), F.lit(0.0)), F.lit(1.0)).alias("prob"),
         ),
-        small=F.count_if(F.col("_size") == "small"),
-        large=F.count_if(F.col("_size") == "large"),
+        tangled=F.count("_content"),
     )
-    settled, tangled = groups.filter(F.isnull("_size")), groups.filter(F.isnotnull("_size"))
-
-    def tangles(size: str) -> DataFrame:
-        # Different cases keep leading to the same clauses, so groups of equal content are solved
-        # once. Otherwise even a plain chain of sentences would double at every step.
-        one_each = tangled.filter(F.col("_size") == size).groupBy("_content")
-        chosen = one_each.agg(F.min(F.struct(*key)).alias("_key")).select("_key.*", "_content")
-        own = lookup(clauses.filter(F.isnotnull("clause")), chosen, key)
-        return own.select(F.col("_content").alias("_tangle"), "clause")
-
-    solutions = []
-    if found["small"]:
-        solved = F.arrow_udf(_solve_rows, "double")(F.collect_list("clause"))
-        spread = tangles("small").repartition(shuffle_partitions(clauses.sparkSession), "_tangle")
-        solutions.append(spread.groupBy("_tangle").agg(solved.alias("prob")))
-    if found["large"]:
-        solutions.append(break_down(staged(tangles("large")), ["_tangle"], limit))
-    results = [settled]
-    if solutions:
-        by_content = union_all(solutions).withColumnRenamed("_tangle", "_content")
-        results.append(lookup(tangled.drop("prob"), staged(by_content), ["_content"]))
-    return union_all(results).select(*key, "prob")
-
-
-def _by_independent_parts(clauses: DataFrame, key: list[str], limit: int) -> DataFrame:
+    settled, tangled = groups.filter(F.isnull("_content")), groups.filter(F.isnotnull("_content"))
+    if not seen["tangled"]:
+        return settled.drop("_content")
+
+    # Different cases keep leading to the same clauses, so groups of equal content are solved once.
+    # Otherwise even a plain chain of sentences would double at every step.
+    one_each = tangled.groupBy("_content").agg(F.min(F.struct(*key)).alias("_key"))
+    own = lookup(clauses.filter(F.isnotnull("clause")), one_each.select("_key.*", "_content"), key)
+    tangles = staged(own.select(F.col("_content").alias("tangle"), "clause"))
+    is_parted = depth % (SPLITS_BEFORE_PARTING + 1) == SPLITS_BEFORE_PARTING
+    solved = staged((_by_independent_parts if is_parted else _by_cases)(tangles, depth + 1))
+    found = lookup(tangled.drop("prob"), solved.toDF("_content", "prob"), ["_content"])
+    return union_all([settled, found]).drop("_content")
+
+
+def _by_independent_parts(clauses: DataFrame, depth: int) -> DataFrame:
     # A hash collision could only join two parts, which costs time but no accuracy.
-    first_variable = F.xxhash64(*key, F.col("clause.var")[0])
+    first_variable = F.xxhash64("tangle", F.col("clause.var")[0])
     links = clauses.withColumn("var", F.explode("clause.var")).select(
-        first_variable.alias("a"), F.xxhash64(*key, "var").alias("b")
+        first_variable.alias("a"), F.xxhash64("tangle", "var").alias("b")
     )
     parted = lookup(
         clauses.withColumn("node", first_variable), connected_components(links), ["node"], "left"
-    ).select(*key, F.coalesce("component", "node").alias("_part"), "clause")
-    parts = _any_holds(staged(parted), [*key, "_part"], limit, _by_cases)
-    return parts.groupBy(*key).agg((1 - F.product(1 - F.col("prob"))).alias("prob"))
-
-
-def _by_cases(clauses: DataFrame, key: list[str], limit: int) -> DataFrame:
-    # One case per alternative of the busiest variable that a clause asks for, and 0 for the rest.
-    case = "_case"
-    uses = clauses.select(*key, F.explode("clause.var").alias("var")).groupBy(*key, "var").count()
-    pivots = uses.groupBy(*key).agg(
-        F.max_by("var", F.struct("count", F.xxhash64("var"))).alias("_pivot")
+    ).select("tangle", F.coalesce("component", "node").alias("part"), "clause")
+    parts = _any_holds(staged(parted), ["tangle", "part"], depth)
+    return parts.groupBy("tangle").agg(_any_of_independent(F.col("prob")))
+
+
+def _by_cases(clauses: DataFrame, depth: int) -> DataFrame:
+    """Split each tangle on its busiest variable, unless no two of its clauses share one."""
+    uses = clauses.select("tangle", F.explode("clause.var").alias("var"))
+    pivots = uses.groupBy("tangle", "var").count().groupBy("tangle")
+    pivots = pivots.agg(
+        F.max_by("var", F.struct("count", F.xxhash64("var"))).alias("pivot"),
+        (F.max("count") > 1).alias("is_shared"),
     )
-    asked = F.get(F.filter("clause", lambda term: term["var"] == F.col("_pivot")), 0)
-    rest = F.filter("clause", lambda term: term["var"] != F.col("_pivot"))
-    split = staged(
-        lookup(clauses, pivots, key).select(
-            *key, asked["alt"].alias(case), asked["prob"].alias("_weight"), rest.alias("clause")
-        )
+    asked = F.get(F.filter("clause", lambda term: term["var"] == F.col("pivot")), 0)
+    split, seen = staged_with(
+        lookup(clauses, pivots, ["tangle"]).select(
+            "tangle",
+            "is_shared",
+            _chance().alias("chance"),
+            asked["alt"].alias("case"),
+            asked["prob"].alias("weight"),
+            F.filter("clause", lambda term: term["var"] != F.col("pivot")).alias("clause"),
+        ),
+        shared=F.count_if("is_shared"),
     )
-    bound, free = split.filter(F.isnotnull(case)), split.filter(F.isnull(case))
-    named = bound.groupBy(*key, case, "_weight").agg(F.min(F.size("clause")).alias("_shortest"))
-    others = named.groupBy(*key).agg(
-        F.lit(0).alias(case), F.greatest(1 - F.sum("_weight"), F.lit(0.0)).alias("_weight")
+    independent = split.filter(~F.col("is_shared")).groupBy("tangle")
+    results = [independent.agg(_any_of_independent(F.col("chance")))]
+    if seen["shared"]:
+        results.append(_sum_of_cases(split.filter("is_shared").drop("is_shared", "chance"), depth))
+    return union_all(results)
+
+
+def _sum_of_cases(split: DataFrame, depth: int) -> DataFrame:
+    # One case per alternative of the pivot that a clause asks for, and case 0 for all others.
+    case = ["tangle", "case"]
+    bound, free = split.filter(F.isnotnull("case")), split.filter(F.isnull("case"))
+    named = staged(bound.groupBy(*case, "weight").agg(F.min(F.size("clause")).alias("shortest")))
+    others = named.groupBy("tangle").agg(
+        F.lit(0).alias("case"), F.greatest(1 - F.sum("weight"), F.lit(0.0)).alias("weight")
     )
-    cases = union_all([named, others])
-    undecided = union_all([named.filter(F.col("_shortest") > 0), others])
+    undecided = union_all([named.filter(F.col("shortest") > 0), others]).select(*case)
     sides = union_all(
-        [undecided.withColumn("_side", F.lit("cases")), free.withColumn("_side", F.lit("free"))]
+        [undecided.withColumn("side", F.lit("cases")), free.withColumn("side", F.lit("free"))]
     )
     free_in_every_case = (
-        combine_sides(sides, key, "_side", ["cases", "free"])
+        combine_sides(sides, ["tangle"], "side", ["cases", "free"])
         .filter(F.isnotnull("free"))
-        .select(*key, f"cases.{case}", "free.clause")
+        .select("tangle", "cases.case", "free.clause")
     )
-    by_case = staged(union_all([bound.drop("_weight"), free_in_every_case]).distinct())
-    given_case = _any_holds(by_case, [*key, case], limit, _by_independent_parts)
-    weighted = lookup(given_case, cases, [*key, case])
-    return weighted.groupBy(*key).agg(F.sum(F.col("_weight") * F.col("prob")).alias("prob"))
-
-
-def _solve_rows(groups: pa.Array) -> pa.Array:
-    def frozen(clause):
-        return frozenset((term["var"], term["alt"], term["prob"]) for term in clause)
-
-    solved = [_solve(frozenset(map(frozen, group)), {}) for group in groups.to_pylist()]
-    return pa.array(solved, pa.float64())
-
-
-def _solve(clauses: Clauses, known: dict[Clauses, float]) -> float:
-    if not clauses or frozenset() in clauses:
-        return 1.0 if clauses else 0.0
-    if clauses not in known:
-        if shared := frozenset.intersection(*clauses):
-            rest = frozenset(clause - shared for clause in clauses)
-            known[clauses] = math.prod(sorted(prob for _, _, prob in shared)) * _solve(rest, known)
-        elif (part := _connected_part(clauses)) != clauses:
-            first, second = _solve(part, known), _solve(clauses - part, known)
-            known[clauses] = first + second - first * second
-        else:
-            known[clauses] = _solve_cases(clauses, known)
-    return known[clauses]
-
-
-def _solve_cases(clauses: Clauses, known: dict[Clauses, float]) -> float:
-    uses = Counter(var for clause in clauses for var, _, _ in clause)
-    pivot = max(sorted(uses), key=uses.get)
-    terms = sorted({term for clause in clauses for term in clause if term[0] == pivot})
-    free = frozenset(clause for clause in clauses if clause.isdisjoint(terms))
-    total = max(0.0, 1 - sum(prob for _, _, prob in terms)) * _solve(free, known)
-    for term in terms:
-        given = free | {clause - {term} for clause in clauses if term in clause}
-        total += term[2] * _solve(given, known)
-    return total
-
-
-def _connected_part(clauses: Clauses) -> Clauses:
-    """The clauses that shared variables link to the first variable."""
-    reached = {min(var for clause in clauses for var, _, _ in clause)}
-    while True:
-        part = frozenset(clause for clause in clauses if any(term[0] in reached for term in clause))
-        variables = {var for clause in part for var, _, _ in clause}
-        if variables == reached:
-            return part
-        reached = variables
+    by_case = staged(union_all([bound.drop("weight"), free_in_every_case]).distinct())
+    weighted = lookup(_any_holds(by_case, case, depth), union_all([named, others]), case)
+    return weighted.groupBy("tangle").agg(F.sum(F.col("weight") * F.col("prob")).alias("prob"))
+
+
+def _chance() -> Column:
+    return F.aggregate("clause.prob", F.lit(1.0), lambda product, prob: product * prob)
+
+
+def _any_of_independent(chance: Column) -> Column:
+    return (1 - F.product(1 - chance)).alias("prob")

@@ -37,9 +37,9 @@ def by_listing_worlds(tagged, definitions):
         yield (*value, math.fsum(math.prod(world.values()) for world in holding))
 
 
-def confidence(spark, tagged, definitions, **options):
+def confidence(spark, tagged, definitions):
     tables = table(spark, "tagged_values", tagged), table(spark, DEFINITIONS_SCHEMA, definitions)
-    return value_confidence(*tables, **options).collect()
+    return value_confidence(*tables).collect()
 
 
 def tangles(n_values, n_variables, n_sentences):
@@ -61,16 +61,13 @@ def test_stored_values_against_all_worlds(spark, request, data):
     assert_same_rows(tagged_value_confidence(spark, data_dir).collect(), by_listing_worlds(*inputs))
 
 
-def test_tangled_sentences_against_all_worlds(spark):
-    inputs = tangles(n_values=40, n_variables=7, n_sentences=12)
+def test_sparse_and_dense_tangles_against_all_worlds(spark):
+    tagged, definitions = tangles(n_values=40, n_variables=7, n_sentences=12)
+    dense = [("d", -1, "p_name", "x", sentence) for *_, sentence in tagged[:80]]
+    inputs = [*tagged, *dense], definitions
     assert_same_rows(confidence(spark, *inputs), by_listing_worlds(*inputs))
 
 
-def test_groups_too_large_for_a_row_are_broken_down_exactly(spark):
-    inputs = tangles(n_values=10, n_variables=6, n_sentences=14)
-    assert_same_rows(confidence(spark, *inputs, clauses_per_row=6), by_listing_worlds(*inputs))
-
-
 def test_values_with_thousands_of_sentences(spark):
     n, rare = 3000, 0.0005
     definitions = [("d", "hub1", alt, 1.0) for alt in range(1, n + 1)]

@@ -6,12 +6,13 @@ import pytest
 
 from offerloom.layouts import NAME_AND_PRICE
 from offerloom.operators import alternatives, keys, parsing
+from offerloom.plans import increment, load, merge
 from offerloom.queries import audits, deliveries, dictionaries, links, merges, worlds
 from offerloom.session import settings
 from offerloom.sources.tables import read_table
-from tests.support import AS_ON_A_CLUSTER
+from tests.support import AS_ON_A_CLUSTER, lines, offers, recorded_plans, v1_line, v2_line
 
-FORBIDDEN = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "SinglePartition", "Coalesce")
+FORBIDDEN = ("Cartesian", "NestedLoopJoin", "Python", "Arrow", "SinglePartition", "Coalesce")
 
 
 @pytest.fixture
@@ -23,6 +24,18 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def all_plans_of(spark, sample_dir, plan_of):
+    """The plans of everything that a query stages or stores, and of its result."""
+
+    def explain(query):
+        with settings(spark, AS_ON_A_CLUSTER), recorded_plans() as plans:
+            last = plan_of(query(spark, sample_dir))
+        return "\n".join([*plans, last])
+
+    return explain
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -42,18 +55,60 @@ def plan_of(capsys):
     ],
     ids=lambda query: query.__name__,
 )
-def test_no_group_is_gathered_and_no_broadcast_is_forced(spark, sample_dir, plan_of, query):
-    with settings(spark, AS_ON_A_CLUSTER):
-        plan = plan_of(query(spark, sample_dir))
-    assert not [node for node in (*FORBIDDEN, "Window", "BroadcastExchange") if node in plan]
-
-
-def test_the_merge_stays_in_the_jvm_and_has_no_window_over_a_cluster(spark, sample_dir, plan_of):
-    offers = read_table(spark, sample_dir, "offers")
-    values = alternatives.uncertain_values(offers, alternatives.DEFAULT_PREFIXES)
-    plan = plan_of(alternatives.combine_attributes(values, NAME_AND_PRICE))
-    assert not [node for node in FORBIDDEN if node in plan]
-    assert not re.search(r"windowspecdefinition\([^)]*cluster_id", plan)
+def test_no_group_is_gathered_and_no_broadcast_is_forced(all_plans_of, query):
+    plans = all_plans_of(query)
+    assert not [node for node in (*FORBIDDEN, "Window", "BroadcastExchange") if node in plans]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        dictionaries.tagged_value_confidence,
+        links.link_clusters_by_identifier,
+        links.remerge_clusters_linked_by_node,
+        merges.merge_offers,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_every_step_stays_in_the_jvm_and_has_no_window_over_a_cluster(all_plans_of, query):
+    plans = all_plans_of(query)
+    assert not [node for node in FORBIDDEN if node in plans]
+    assert not re.search(r"windowspecdefinition\([^)]*cluster_id", plans)
+
+
+def operators_above(plan, scanned):
+    """For each scan of a folder, the operators that its rows pass through, innermost first."""
+    ancestors = {}
+    for line in plan.splitlines():
+        depth = len(re.match(r"[ :+-]*", line)[0])
+        ancestors = {level: text for level, text in ancestors.items() if level < depth}
+        if scanned in line:
+            yield list(ancestors.values())[::-1]
+        ancestors[depth] = line[depth:]
+
+
+@pytest.mark.parametrize("job", ["append", "upsert", "refresh"])
+def test_a_batch_shuffles_no_stored_table(spark, warehouse, job):
+    def apply(number):
+        if job == "append":
+            increment.append_v1(warehouse, lines(spark, [v1_line(number)]), "shop")
+        elif job == "upsert":
+            add = increment.upsert_v2 if number else load.load_v2
+            add(warehouse, lines(spark, [v2_line(number, ["code"])]))
+        else:
+            merge.refresh(warehouse, offers(spark, [(1, str(number), None)]))
+
+    apply(0)
+    apply(1)
+    whole_paths = {"spark.sql.maxMetadataStringLength": "1000"}
+    with settings(spark, AS_ON_A_CLUSTER | whole_paths), recorded_plans() as plans:
+        apply(2)
+    scans = [above for plan in plans for above in operators_above(plan, f"{warehouse.root}/")]
+    fresh = [above for plan in plans for above in operators_above(plan, f"{warehouse.root}/_")]
+    stored = [above for above in scans if above not in fresh]
+    assert stored
+    for above in stored:
+        assert next(name for name in above if re.search("Join|Exchange", name)).startswith("Broad")
 
 
 def test_the_merge_scans_its_three_columns_once(spark, sample_dir, plan_of):
