@@ -11,7 +11,8 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from offerloom import queries
 from offerloom.layouts import DEFAULT_LABELS, LAYOUTS
@@ -20,7 +21,7 @@ from offerloom.operators.audits import audit_nodes
 from offerloom.operators.integrity import IntegrityError
 from offerloom.operators.parsing import validate_json
 from offerloom.plans import export, increment, integrate, load, merge
-from offerloom.plans.dictionaries import add_texts
+from offerloom.plans.dictionaries import add_texts, print_stored
 from offerloom.plans.load import CATALOG_TABLES, LoadOptions, LoadReport, OfferTables, OnBadLine
 from offerloom.plans.merge import MergeSpec
 from offerloom.session import build_session
@@ -66,8 +67,9 @@ def available_queries() -> dict[str, Query]:
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the lines of a delivery that a load would refuse."""
-    _deliver(validate_json(read_lines(spark, args.input), args.layout), args)
+    """List the lines of a delivery that a load would refuse, and fail if there are any."""
+    if n_bad := _deliver(validate_json(read_lines(spark, args.input), args.layout), args):
+        raise IntegrityError(f"{args.input} has {n_bad} bad lines")
 
 
 def _load_v1(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -107,7 +109,7 @@ def _upsert_v2(spark: SparkSession, args: argparse.Namespace) -> None:
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a table of offers into an uncertain table and its dictionary."""
     warehouse, job = Warehouse(spark, args.warehouse), merge.refresh if args.add else merge.merge
-    _deliver(job(warehouse, warehouse.read(args.offers), _merge_spec(args)), args)
+    _deliver(job(warehouse, _offer_table(warehouse, args.offers), _merge_spec(args)), args)
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -119,7 +121,7 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
 def _integrate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load, merge and audit a v1 delivery, skipping the stages that are finished."""
     warehouse = Warehouse(spark, args.warehouse)
-    done = integrate.integrate(warehouse, args.input, args.base, _merge_spec(args))
+    done = integrate.integrate(warehouse, args.input, args.base, _merge_spec(args), args.labels)
     print(json.dumps({"stages": done}))
 
 
@@ -170,16 +172,23 @@ def _add_texts(spark: SparkSession, args: argparse.Namespace) -> None:
     add_texts(Warehouse(spark, args.warehouse), spark.read.parquet(args.texts))
 
 
+def _print_dictionary(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print a stored dictionary, one entry per row."""
+    entries = print_stored(Warehouse(spark, args.warehouse), args.dictionary)
+    _deliver(entries.orderBy("entry_no"), args)
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace tables of a relational database with loaded or merged ones."""
     warehouse, database = Warehouse(spark, args.warehouse), Database.from_file(args.config)
     if args.what == "v1":
         tables = OfferTables.v1(args.base)
-        export.export_crawl(database, warehouse.read(tables.offers), warehouse.read(tables.side))
+        export.export_crawl(warehouse, database, *map(warehouse.read, [tables.offers, tables.side]))
     elif args.what == "v2":
         export.export_catalog(warehouse, database, *map(warehouse.read, args.tables))
     else:
         export.export_uncertain(warehouse, database, MergeSpec(args.name))
+    warehouse.read(export.REPORT_TABLE).show(truncate=False)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -188,19 +197,17 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(spark.sql(args.statement), args)
 
 
-def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite tables that had many changes, then list the folders that are no longer used."""
-    warehouse = Warehouse(spark, args.warehouse)
-    for table in args.table:
-        warehouse.compact(table)
-    print(*warehouse.unused_folders(), sep="\n")
-
-
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of the standard tables."""
     _deliver(available_queries()[args.query](spark, args.data_dir), args)
 
 
+def _offer_table(warehouse: Warehouse, name: str) -> DataFrame:
+    if "/" in name:
+        return warehouse.spark.read.parquet(name)
+    return warehouse.read(name) if name in warehouse else warehouse.spark.table(name)
+
+
 def _merge_spec(args: argparse.Namespace) -> MergeSpec:
     prefixes = dict(args.attribute or DEFAULT_PREFIXES)
     return MergeSpec(args.name, prefixes, args.below, args.max_cluster_rows)
@@ -211,11 +218,19 @@ def _report(report: LoadReport | None) -> None:
         print(json.dumps(asdict(report)))
 
 
-def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
+def _deliver(rows: DataFrame, args: argparse.Namespace) -> int:
+    """Write all rows, or else show the first ones; prints and returns how many there are."""
+    seen = Observation()
+    writer = rows.observe(seen, F.count("*").alias("rows")).write
     if args.output:
-        rows.write.parquet(args.output)
+        writer.parquet(args.output)
     else:
-        rows.show(SHOWN_ROWS, truncate=60)
+        writer.format("noop").mode("append").save()
+        rows.show(SHOWN_ROWS, truncate=False)
+    total = seen.get["rows"]
+    is_cut = total > SHOWN_ROWS and not args.output
+    print(f"{total} rows" + ("; use --output to get them all" if is_cut else ""))
+    return total
 
 
 def _arguments() -> dict[str, dict]:
@@ -224,11 +239,11 @@ def _arguments() -> dict[str, dict]:
         "input": dict(help="a file, folder or glob of JSON lines, plain or gzipped"),
         "inbox": dict(help="the folder in which files arrive"),
         "layout": dict(choices=LAYOUTS),
-        "offers": dict(help="the table to merge"),
+        "offers": dict(help="a table of the warehouse or the catalog, or a path with a '/'"),
+        "dictionary": dict(help="the name of the dictionary"),
         "what": dict(choices=[*LAYOUTS, "merge"]),
         "texts": dict(help="Parquet files with text_id, dict_name, attr and vardef"),
         "statement": dict(),
-        "table": dict(nargs="*"),
         "query": dict(choices=available_queries(), metavar="query", help="see the list below"),
         "data_dir": dict(),
         "--base": dict(default="crawl", help="names the tables BASE_key and BASE_offer"),
@@ -262,7 +277,7 @@ _COMMANDS = {
     "upsert-v2": (_upsert_v2, "input", "warehouse", "--tables"),
     "merge": (_merge, "warehouse", "offers", *_MERGE_OPTIONS, "--add", "--output"),
     "audit": (_audit, "warehouse", "--base", "--output"),
-    "integrate": (_integrate, "input", "warehouse", "--base", *_MERGE_OPTIONS),
+    "integrate": (_integrate, "input", "warehouse", "--base", "--labels", *_MERGE_OPTIONS),
     "stream-v1": (_stream_v1, "inbox", "warehouse", "--base", "--labels", "--interval"),
     "stream-v2": (_stream_v2, "inbox", "warehouse", "--tables", "--interval"),
     "stream-merge": (_stream_merge, "inbox", "warehouse", *_MERGE_OPTIONS, "--interval"),
@@ -270,9 +285,9 @@ _COMMANDS = {
     "watch-nodes": (_watch_nodes, "inbox", "warehouse", "--base", "--interval"),
     "watch-values": (_watch_values, "inbox", "warehouse", "--base", "--interval"),
     "add-texts": (_add_texts, "texts", "warehouse"),
+    "print-dictionary": (_print_dictionary, "warehouse", "dictionary", "--output"),
     "export": (_export, "what", "warehouse", "--config", "--base", "--tables", "--name"),
     "sql": (_sql, "warehouse", "statement", "--output"),
-    "compact": (_compact, "warehouse", "table"),
     "query": (_query, "query", "data_dir", "--output"),
 }
 

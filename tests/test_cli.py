@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from offerloom.cli import main
+from offerloom.plans.dictionaries import add_texts
 from offerloom.plans.load import load_v1
 from offerloom.sources.database import Database
 from offerloom.sources.tables import SCHEMAS
@@ -26,7 +27,7 @@ def v1_file(tmp_path):
 
 
 def test_from_files_to_sql(spark, run, warehouse, v1_file, tmp_path):
-    assert "blank" in run("validate", "v1", v1_file)
+    assert "blank" in run("validate", "v1", v1_file, status=1)
     run("load-v1", v1_file, warehouse.root, "--on-bad-line", "fail", status=1)
     assert warehouse.table_names() == []
     assert json.loads(run("load-v1", v1_file, warehouse.root))["offers_loaded"] == 2
@@ -35,15 +36,30 @@ def test_from_files_to_sql(spark, run, warehouse, v1_file, tmp_path):
     run(*merge_names)
 
     more = write_gzip(tmp_path / "more.json.gz", [v1_line(name="Bulb")])
+    assert "0 rows" in run("validate", "v1", more)
     run("append-v1", more, warehouse.root)
     run(*merge_names, "--add")
-    assert f"{warehouse.root}/m_merged/" in run("compact", warehouse.root, "m_merged")
     statement = "SELECT p_name, sentence FROM m_merged"
     run("sql", warehouse.root, statement, "--output", tmp_path / "out")
     merged = rows_of(spark.read.parquet(str(tmp_path / "out")))
     assert merged == [("Bulb", "nm1=3"), ("Lamp", "nm1=1"), ("Light", "nm1=2")]
 
 
+def test_merging_own_properties_and_tables_from_elsewhere(spark, run, warehouse, tmp_path):
+    path = write_gzip(tmp_path / "v1.gz", [v1_line(color=f"shade {n}") for n in range(25)])
+    by_color = "--attribute p_color pc".split()
+    run("integrate", path, warehouse.root, "--labels", "color", *by_color)
+    warehouse.read("crawl_offer").createOrReplaceTempView("listed_offers")
+    for source in (f"{warehouse.root}/crawl_offer", "listed_offers"):
+        assert "25 rows; use --output" in run("merge", tmp_path / "other", source, *by_color)
+
+
+def test_printing_a_stored_dictionary(spark, run, warehouse):
+    texts = arrow_table(SCHEMAS["dictionary_texts"], [(1, "d", "p_name", "pn1=1:0.50")])
+    add_texts(warehouse, spark.createDataFrame(texts))
+    assert "pn1=1:0.50" in run("print-dictionary", warehouse.root, "d")
+
+
 def test_restartable_commands(run, warehouse, v1_file):
     assert len(run("resume-v1", v1_file, warehouse.root, "--batch-lines", 2).splitlines()) == 2
     assert run("resume-v1", v1_file, warehouse.root) == ""
