@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from offerloom.layouts import NATURAL_KEY, property_columns
 from offerloom.operators.audits import key_usage, offers_per_key, with_identifier_counts
-from offerloom.operators.keys import first_lines
 from offerloom.operators.skew import union_all
 from offerloom.plans.increment import LoadStopped, append_v1, load_v1_in_batches, upsert_v2
 from offerloom.plans.load import CATALOG_TABLES, LoadOptions, OfferTables, load_v1, load_v2
@@ -57,16 +56,6 @@ SELECT line_no, cluster_id, {", ".join(property_columns(CHOSEN_LABELS))} FROM v1
 """
 
 
-def first_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The v1 lines that a load under the customary cap takes."""
-    return first_lines(read_table(spark, data_dir, "offer_lines_v1"), CAPS["v1"]).drop("crawled_at")
-
-
-FIRST_LINES_SQL = f"""
-SELECT line_no, file_name, json_line FROM offer_lines_v1 ORDER BY line_no LIMIT {CAPS["v1"]}
-"""
-
-
 def load_first_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each delivery under its customary cap and the trial cap, and sum up all four loads."""
 

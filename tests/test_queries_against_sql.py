@@ -29,7 +29,6 @@ SQL_OF_QUERY = {
     deliveries.explode_identifiers: deliveries.DELIVERED_IDENTIFIERS_SQL,
     loads.load_identifiers_v2: loads.LOADED_IDENTIFIERS_SQL,
     loads.load_chosen_properties: loads.CHOSEN_PROPERTIES_SQL,
-    loads.first_offers: loads.FIRST_LINES_SQL,
     loads.load_first_lines: loads.CAPPED_LOADS_SQL,
     loads.resume_load_v1: loads.RESUMED_KEYS_SQL,
     loads.append_crawl_v1: loads.APPENDED_KEYS_SQL,
@@ -55,6 +54,7 @@ SQL_OF_QUERY = {
     dictionaries.list_dictionary: dictionaries.DICTIONARY_ENTRIES_SQL,
     dictionaries.export_dictionary_text: dictionaries.DICTIONARY_TEXT_SQL,
     dictionaries.add_dictionary_texts: dictionaries.STORED_DEFINITIONS_SQL,
+    dictionaries.print_added_dictionaries: dictionaries.PRINTED_DICTIONARIES_SQL,
     dictionaries.list_dictionary_entries: dictionaries.TEXT_PIECES_SQL,
     dictionaries.check_dictionaries: dictionaries.IMPROPER_VARIABLES_SQL,
     dictionaries.check_sentences: dictionaries.FAULTY_SENTENCES_SQL,
@@ -84,6 +84,7 @@ SQL_OF_QUERY = {
     links.remerge_clusters_linked_by_node: links.REMERGED_GROUPS_SQL,
     links.link_layouts: links.LAYOUT_LINKS_SQL,
     links.find_split_clusters: links.SIMILAR_CLUSTERS_SQL,
+    exports.export_offers_to_database: exports.EXPORTED_OFFERS_SQL,
     exports.export_catalog_to_database: exports.EXPORTED_CATALOG_SQL,
     exports.export_uncertain_to_database: exports.EXPORTED_RECORDS_SQL,
 }
