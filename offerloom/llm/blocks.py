@@ -78,14 +78,14 @@ class Blocks:
     def of(
         cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES, replaced: Sequence[str] = ()
     ) -> Blocks:
-        """Deal documents out by their id. Columns that will be ``replaced`` are left behind."""
+        """Deal documents out by a hash. Columns that will be ``replaced`` are left behind."""
         partitions = shuffle_partitions(docs.sparkSession)
         size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0] or 0
         count = max(-(-size // block_bytes), partitions)
         doc_id = F.col("doc_id").cast("long")
         carried = [_quoted(name) for name in docs.drop("text", *replaced).columns]
         rows = docs.select(
-            F.pmod(F.xxhash64(doc_id), F.lit(count)).alias("block"),
+            F.pmod(F.xxhash64(doc_id, "text"), F.lit(count)).alias("block"),
             doc_id.alias("doc_id"),
             whole_text("text").alias("text"),
             F.struct(*carried).alias("carried"),
