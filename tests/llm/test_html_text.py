@@ -19,6 +19,7 @@ FIRST, SECOND, THIRD = (prose(random.Random(seed), 70) for seed in range(3))
 BLOCKS = ["Title", FIRST, "Short.", SECOND, "End."]
 ARTICLE = f"<h1>Title</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p><p>End.</p>"
 MENU = "<ul>" + '<li><a href="/">Section</a></li>' * 6 + "</ul>"
+FRAGMENTS = ["<", "</", ">", "<![", "<!", "p", "div", "a href", "&#", " ", "x"]
 
 PAGES = {
     "semantic tags": (
@@ -61,7 +62,7 @@ def test_smoothing_tells_a_run_of_prose_from_a_lone_line():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from(["<", "</", ">", "<![", "<!", "p", "div", "a href", "&#", " ", "x"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_never_fails(parts):
     text = main_text("".join(parts))
     assert text == text.strip()
@@ -91,7 +92,8 @@ def test_the_sample_pages_give_their_articles(spark, sample_dir, marked):
 
     pages = [page for _, page in rows_of(read_table(spark, sample_dir, "pages"), "page_id", "html")]
     if marked:
-        found = [text for _, text in rows_of(extract_articles(spark, sample_dir), "page_id", "text")]
+        articles = extract_articles(spark, sample_dir)
+        found = [text for _, text in rows_of(articles, "page_id", "text")]
     else:
         found = [main_text(without_hints(page)) for page in pages]
     exact = np.mean([text == article_of(page) for text, page in zip(found, pages, strict=True)])

@@ -64,7 +64,8 @@ def test_against_comparing_all_pairs(spark, width, threshold, tile_load):
     passage, long_text, chain = prose(rng, 60), prose(rng, 30_000), [prose(rng, 80)]
     for _ in range(40):
         chain.append(edited(rng, chain[-1], 1))
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "one two", long_text, edited(rng, long_text, 50), *chain]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "one two", *chain]
+    texts += [long_text, edited(rng, long_text, 50)]
     texts += [f"{passage} {prose(rng, rng.randrange(25))}" for _ in range(50)]
     for length in (5, 23, 40, 100, 200):
         base = prose(rng, length)

@@ -65,7 +65,8 @@ def test_every_source_comes_within_half_a_document_of_its_target(spark):
     sizes = {source: sum(row["size"] for row in own) for source, own in by_source.items()}
     for source, target in reshared(sizes, dict(zip(sources, cycle((3, 1, 2)))), 1.5, 2).items():
         own, epochs = by_source[source], target // sizes[source]
-        assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own)
+        [stated] = {(row.source_size, row.target) for row in own}
+        assert stated == (sizes[source], pytest.approx(target))
         assert {row.copies for row in own} <= {epochs, min(epochs + 1, 2)}
         assert abs(sum(row.copies * row["size"] for row in own) - target) <= 25
 

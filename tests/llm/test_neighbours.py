@@ -42,7 +42,8 @@ def test_the_learned_rotation_loses_less_than_a_random_one():
 
 
 def test_recall_and_scores_against_brute_force(spark, large_sample_dir):
-    vectors = dict(rows_of(read_table(spark, large_sample_dir, "embeddings"), "vec_id", "embedding"))
+    embeddings = read_table(spark, large_sample_dir, "embeddings")
+    vectors = dict(rows_of(embeddings, "vec_id", "embedding"))
     expected = list(by_comparing_all(vectors, [n for n in vectors if n % 100 == 0]))
     found = rows_of(find_neighbours(spark, large_sample_dir))
     assert [row[:2] for row in found] == [row[:2] for row in expected]

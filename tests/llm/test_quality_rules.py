@@ -30,7 +30,8 @@ def plain_counts(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     seen = Counter(windows)
-    repeated = {n + step for n, window in enumerate(windows) if seen[window] > 1 for step in range(8)}
+    starts = [start for start, window in enumerate(windows) if seen[window] > 1]
+    repeated = {start + step for start in starts for step in range(8)}
     return (
         len(words),
         sum(map(len, words)),
@@ -51,7 +52,8 @@ def test_counts_against_plain_python(spark, model):
     rng = random.Random(2)
     passage = prose(rng, 15)
     on_the_limit = [f"{passage} {prose(rng, 70 - fewer)} {passage}" for fewer in (0, 1)]
-    texts = [*ODD_TEXTS, *on_the_limit, passage, passage, *(prose(rng, n) for n in (19, 20, 90_000))]
+    texts = [*ODD_TEXTS, *on_the_limit, passage, passage]
+    texts += [prose(rng, n_words) for n_words in (19, 20, 90_000)]
     judged = apply_quality_rules(documents(spark, texts).coalesce(1), model)
     expected = [(number, *plain_counts(text)) for number, text in enumerate(texts)]
     assert rows_of(judged, "doc_id", *COUNTS) == expected

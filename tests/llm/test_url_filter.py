@@ -68,7 +68,8 @@ def test_a_block_reaches_every_alias_that_no_rule_allows(spark, rules):
         *((f"http://fan.com/{number}", canonical("/0"), "block") for number in range(40)),
     ]
     hops = ["http://hop.com/moved?a=1&b=2", *(f"http://r{n}.com/" for n in range(30)), "x://z.net/"]
-    redirects = [*zip(hops, hops[1:]), (hops[9], hops[2]), ("http://fan.com/0", hops[5]), (None, "")]
+    redirects = [*zip(hops, hops[1:]), (hops[9], hops[2]), ("http://fan.com/0", hops[5])]
+    redirects.append((None, ""))
     with settings(spark, AS_ON_A_CLUSTER):
         judged = filter_urls(
             table(spark, "url string, html string, expected string", pages),
