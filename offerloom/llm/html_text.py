@@ -38,10 +38,10 @@ UNSEEN = frozenset(
 )
 FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-CONTAINERS = frozenset("article body center div main section td".split())
+CONTAINERS = frozenset("article center div main section td".split())
 BLOCKS = (FURNITURE | HEADINGS | CONTAINERS).union(
-    "address blockquote caption dd details dl dt fieldset figcaption figure hr li ol p pre summary "
-    "table th tr ul".split()
+    "address blockquote body caption dd details dl dt fieldset figcaption figure hr li ol p pre "
+    "summary table th tr ul".split()
 )
 CLOSED_BY_OWN_KIND = frozenset("a dd dt li option td th tr".split())
 
@@ -103,11 +103,14 @@ def main_text(html: str) -> str:
     for start in range(0, len(html), FEED_CHARACTERS):
         reader.feed(html[start : start + FEED_CHARACTERS])
     reader.close()
-    return "\n\n".join(line.text for line in content_lines(reader.lines))
+    return "\n\n".join(line.text for line in content_lines(reader.lines, reader.outer_regions))
 
 
-def content_lines(lines: list[Line]) -> list[Line]:
-    """The lines of every region that has a dense line, and the short lines that go with them."""
+def content_lines(lines: list[Line], outer_regions: list[int]) -> list[Line]:
+    """The lines within every region that has a dense line, and the short lines between those.
+
+    ``outer_regions`` gives the region around each region; region 0 is the page itself.
+    """
     ratios = np.array([line.prose / max(line.tags, 1) for line in lines])
     if not ratios.any():
         return []
@@ -116,6 +119,9 @@ def content_lines(lines: list[Line]) -> list[Line]:
         ratios *= [line.in_article for line in lines]
     is_dense = dense_lines(ratios)
     regions = {line.region for line, dense in zip(lines, is_dense) if dense}
+    for region, outer in enumerate(outer_regions):
+        if outer and outer in regions:
+            regions.add(region)
 
     def is_content(line: Line) -> bool:
         return line.region in regions and (line.in_article or not line.is_link)
@@ -167,11 +173,12 @@ class _LineReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
+        self.outer_regions = [0]
         self._open = [_Element()]
         self._open_counts: Counter[str] = Counter()
         self._parts: list[str] = []
         self._place: _Element | None = None
-        self._tags = self._link_characters = self._regions = 0
+        self._tags = self._link_characters = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -218,8 +225,9 @@ class _LineReader(HTMLParser):
         # An article's own header holds its title.
         is_marked = bool(marks - {"header"} if outer.in_article else marks)
         region = outer.region
-        if tag in CONTAINERS and not outer.in_article:
-            region = self._regions = self._regions + 1
+        if tag in CONTAINERS and not outer.in_article and (tag, outer.tag) != ("section", "main"):
+            self.outer_regions.append(region)
+            region = len(self.outer_regions) - 1
         is_main = tag == "main" or attrs.get("role") == "main"
         style = (attrs.get("style") or "").replace(" ", "")
         is_hidden = "hidden" in attrs or "display:none" in style

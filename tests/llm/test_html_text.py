@@ -38,6 +38,10 @@ PAGES = {
     "a table layout": f"<table><tr><td>{MENU}<td>{ARTICLE}<td><i>Weather</i> fine<tr><td>Imprint",
     "a div per block": f"{MENU}<div><h1>Title</h1></div><div>{FIRST}</div><div>Short.</div>"
     f"<div><p>{SECOND}<p>End.</div>{MENU}<div>Imprint</div>",
+    "sections": f"<main><h1>Title</h1><section><p>{FIRST}<p>Short.<p>{SECOND}</section>"
+    "<section>End.</section></main><div>Imprint</div>",
+    "a table at the end": f"<div><h1>Title</h1><p>{FIRST}<p>Short.<p>{SECOND}"
+    "<table><tr><td>End.</table></div><div>Imprint</div>",
     "a form around everything": f"<form>{MENU}<main>{ARTICLE}</main></form>",
 }
 
