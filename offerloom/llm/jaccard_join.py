@@ -59,7 +59,7 @@ def near_duplicate_groups(
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    links = staged(join_regions(_first_regions(nodes), threshold, tile_load))
+    links = staged(join_regions(_first_regions(nodes, threshold), threshold, tile_load))
 
     edges = links.select(F.col("doc_id").alias("a"), F.col("linked_id").alias("b"))
     components = connected_components(edges).toDF("doc_id", "component")
@@ -94,21 +94,30 @@ def drop_near_duplicates(
     return once.join(followers, "doc_id", "left_anti").select("doc.*").union(docs.filter(~has_id))
 
 
-def _first_regions(nodes: DataFrame) -> DataFrame:
-    """The members of every anchor's region; a pair belongs to the largest region that has both."""
-    shared = F.slice("shingles", F.col("n_unique") + 1, F.col("n_rare") - F.col("n_unique"))
-    rare = nodes.select("node", "n_shingles", F.explode(shared).alias("shingle"))
+def _first_regions(nodes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The members of every anchor's region; a pair belongs to the largest region that has both.
+
+    Two sets cannot link if each has more shingles to itself than half of what they may differ by.
+    All such sets share a tag, so the filled-in copies of one template are never compared.
+    """
+    size, n_unique = F.col("n_shingles"), F.col("n_unique")
+    slack = (1 - threshold) / (1 + threshold)
+    is_apart = n_unique.cast("long") * slack.denominator > size * slack.numerator
+    shared = F.explode(F.slice("shingles", n_unique + 1, F.col("n_rare") - n_unique))
+    rare = nodes.select("node", size, is_apart.alias("is_apart"), shared.alias("shingle"))
     anchors = rare.groupBy("shingle").agg(F.min("node").alias("anchor"), F.count("*").alias("n"))
     named = lookup(rare, anchors.filter(F.col("n") > 1), ["shingle"])
-    entries = named.select("node", "n_shingles", F.hex("anchor").alias("region")).distinct()
+    entries = named.select("node", size, "is_apart", F.hex("anchor").alias("region")).distinct()
     entries = with_totals(staged(entries), ["region"], region_size=F.count("*"))
 
     largest_first = F.sort_array(F.collect_list(F.struct("region_size", "region")), asc=False)
+    earlier = F.slice("regions.region", 1, "n_earlier")
+    met = F.when(F.col("is_apart"), F.array_append(earlier, "apart")).otherwise(earlier)
     visits = staged(
-        entries.groupBy("node", "n_shingles")
+        entries.groupBy("node", size, "is_apart")
         .agg(largest_first.alias("regions"))
-        .select("*", F.posexplode("regions").alias("earlier", "own"))
-        .select("node", "n_shingles", "own.*", F.slice("regions.region", 1, "earlier").alias("met"))
+        .select("*", F.posexplode("regions").alias("n_earlier", "own"))
+        .select("node", size, "own.*", met.alias("met"))
     )
     needed = lookup(visits, open_regions(visits).select("region"), ["region"], "left_semi")
     return lookup(needed, nodes.select("node", "doc_id", "copies", "shingles"), ["node"])

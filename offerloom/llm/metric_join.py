@@ -14,7 +14,7 @@ joins" (SIGMOD 2012):
    tiles of bounded size, and so are those of a large cell that pivots have failed to shrink.
 
 A *member* is a set in a region: ``(region, region_size, node, doc_id, copies, n_shingles, shingles,
-met)``. Two members that share one of the tags in ``met`` are dealt with elsewhere, so every link is
+met)``. Two members that share one of the tags in ``met`` are already dealt with, so every link is
 counted exactly once.
 """
 
@@ -79,21 +79,19 @@ def join_regions(members: DataFrame, threshold: Fraction, tile_load: int = TILE_
 def open_regions(members: DataFrame) -> DataFrame:
     """The regions that still have pairs to compare, with their ``size`` and ``load``.
 
-    ``settled_tag`` is the first tag with the greatest load, ``settled_load``. Its members need not
+    ``settled_tag`` is the tag whose members have the greatest load, ``settled_load``. They need not
     be compared with each other.
     """
-    by_tag = members.groupBy("region", F.get("met", 0).alias("tag")).agg(
-        F.count("*").alias("size"),
-        F.sum(F.col("n_shingles") + MEMBER_LOAD).alias("load"),
-        F.max("region_size").alias("region_size"),
+    # The null tag stands for the whole region.
+    tags = F.explode(F.array_append("met", F.lit(None).cast("string"))).alias("tag")
+    tagged = members.select("region", "region_size", "n_shingles", tags)
+    by_tag = tagged.groupBy("region", "region_size", "tag").agg(
+        F.count("*").alias("size"), F.sum(F.col("n_shingles") + MEMBER_LOAD).alias("load")
     )
     tagged_load = F.when(F.col("tag").isNotNull(), F.col("load")).otherwise(0)
     settled = F.struct(tagged_load.alias("settled_load"), F.col("tag").alias("settled_tag"))
-    regions = by_tag.groupBy("region").agg(
-        F.sum("size").alias("size"),
-        F.sum("load").alias("load"),
-        F.max("region_size").alias("region_size"),
-        F.max(settled).alias("settled"),
+    regions = by_tag.groupBy("region", "region_size").agg(
+        F.max("size").alias("size"), F.max("load").alias("load"), F.max(settled).alias("settled")
     )
     regions = regions.select("*", "settled.*").drop("settled")
     return regions.filter((F.col("size") > 1) & (F.col("load") > F.col("settled_load")))
@@ -193,7 +191,7 @@ def _in_tiles(members: DataFrame, tile_load: int) -> GroupedData:
     settled_load = F.when(is_large, F.col("settled_load")).otherwise(0)
     n_open = F.ceil((F.col("load") - settled_load) / tile_load)
     n_settled = F.ceil(settled_load / tile_load)
-    is_settled = is_large & (F.get("met", 0) == F.col("settled_tag"))
+    is_settled = is_large & F.array_contains("met", F.col("settled_tag"))
     ticket = F.xxhash64("node")
     block = F.when(is_settled, n_open + F.pmod(ticket, n_settled)).otherwise(F.pmod(ticket, n_open))
     n_partners = F.when(is_settled, n_open).otherwise(n_open + n_settled)

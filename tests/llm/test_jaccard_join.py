@@ -110,6 +110,23 @@ def test_a_large_family_of_near_copies_is_settled_without_comparing_pairs(spark,
     assert compared == [0]
 
 
+def test_copies_of_a_template_are_compared_with_it_but_not_with_each_other(spark, monkeypatch):
+    in_tiles, tile_rows = metric_join._in_tiles, []
+
+    def counting(members, tile_load):
+        tiles = in_tiles(members, tile_load)
+        tile_rows.extend(row["count"] for row in tiles.count().collect())
+        return tiles
+
+    monkeypatch.setattr(metric_join, "_in_tiles", counting)
+    template = " ".join(f"w{number}" for number in range(104))
+    filled = [" ".join([template, *(f"own{n}x{m}" for m in range(18))]) for n in range(1_000)]
+    docs = documents(spark, [template, *filled])
+    groups = near_duplicate_groups(docs, tile_load=20 * MEMBER_LOAD)
+    assert rows_of(groups, "component_id", "n_links") == [*[(0, 1)] * 1_000, (0, 1_000)]
+    assert sum(tile_rows) < 1_200
+
+
 def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
     words = [f"w{number}" for number in range(24)]
     texts = [" ".join(words), " ".join(words[:20]), " ".join(words[5:]), "twin", "twin", "", None]
