@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from offerloom.operators.skew import lookup, with_totals
 from offerloom.sources.scratch import staged, staged_result, staged_with
 
+HOPS = 3
+
 
 @staged_result
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,9 +21,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The graph is contracted until no edge is left, as in Bögeholz, Brand and Todor, "In-database
     connected component analysis" (ICDE 2020). First each node joins its least neighbour, which
-    finishes most small components. From then on it joins the neighbour with the least hash, under
-    a new hash each time. That shrinks any graph by a constant factor on average, so a long chain
-    takes a logarithmic number of steps, and a hub's neighbours are aggregated, never gathered.
+    finishes most small components. From then on it joins the node with the least hash within
+    ``HOPS`` hops, under a new hash each time. That collapses a star at once and shrinks any graph
+    by a constant factor on average, so a long chain takes a logarithmic number of steps. A hub's
+    neighbours are only ever aggregated, never gathered.
     """
     edges, count = _staged_without_repeats(edges)
     steps: list[DataFrame] = []
@@ -45,14 +48,21 @@ def _staged_without_repeats(edges: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    """For each node, the one with the least ticket among itself and its neighbours."""
+    """For each node, the one with the least ticket among itself and those near it."""
 
     def ticket(node: str) -> Column:
         return F.xxhash64(F.lit(step), node) if step else F.col(node)
 
-    winner = F.when(ticket("a") < ticket("b"), F.col("a")).otherwise(F.col("b"))
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), winner.alias("leader"))
-    return ends.groupBy("node").agg(F.min_by("leader", ticket("leader")).alias("leader"))
+    def best_of(proposals: DataFrame) -> DataFrame:
+        return proposals.groupBy("node").agg(F.min_by("leader", ticket("leader")).alias("leader"))
+
+    # Each edge gives its two ends themselves and each other as neighbours.
+    both = F.explode(F.array("a", "b"))
+    neighbours = edges.withColumn("node", both).select("node", both.alias("other"))
+    leaders = best_of(neighbours.withColumnRenamed("other", "leader"))
+    for _ in range(HOPS - 1 if step else 0):
+        leaders = best_of(lookup(neighbours, leaders.withColumnRenamed("node", "other"), ["other"]))
+    return leaders
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

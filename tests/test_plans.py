@@ -4,7 +4,6 @@ import re
 
 import pytest
 
-from offerloom.layouts import NAME_AND_PRICE
 from offerloom.operators import alternatives, keys, parsing
 from offerloom.plans import increment, load, merge
 from offerloom.queries import audits, deliveries, dictionaries, links, merges, worlds
