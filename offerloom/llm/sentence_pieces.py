@@ -27,7 +27,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 
 # Equal words within this much text are segmented once.
-SLICE_BYTES = 16 * 1024 * 1024
+SLICE_BYTES = 8 * 1024 * 1024
 ROWS_PER_DECODING = 256
 
 
@@ -50,10 +50,36 @@ class PieceModel:
         return {field.name: getattr(self, field.name) for field in fields(self)}
 
     def encode(self, texts: Texts) -> pa.Array:
-        """The list of ids of each text.
+        """The list of ids of each text. Equal segments are streamed through only once."""
+        parts = [self._segments(part) for part in texts.slices()]
+        coded = pa.chunked_array([part.values for part in parts]).dictionary_encode()
+        coded = coded.combine_chunks()
+        ids_of_segment, lists, start = self._encode_segments(coded.dictionary), [], 0
+        for part in parts:
+            ids = ids_of_segment.take(coded.indices.slice(start, len(part.values)))
+            lists.append(pa.ListArray.from_arrays(ids.offsets.take(part.offsets), ids.values))
+            start += len(part.values)
+        return pa.concat_arrays(lists)
 
-        Between two bytes that no piece has side by side, all paths converge for certain. Texts
-        are cut there, mostly into words, and each distinct segment is streamed through once.
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The bytes that each list of ids stands for."""
+        surfaces, decoded = pa.array(self.surfaces), []
+        for start in range(0, len(lists), ROWS_PER_DECODING):
+            part = lists.slice(start, ROWS_PER_DECODING)
+            ids = part.flatten().fill_null(-1).to_numpy()
+            ids = np.where((ids >= 0) & (ids < len(surfaces)), ids, self.unknown_id)
+            offsets = offsets_of(part.value_lengths().fill_null(0).to_numpy())
+            texts = pc.binary_join(pa.LargeListArray.from_arrays(offsets, surfaces.take(ids)), b"")
+            if self.adds_space:
+                without_first = pc.binary_replace_slice(texts, 0, 1, "")
+                texts = pc.if_else(pc.starts_with(texts, " "), without_first, texts)
+            decoded.append(texts)
+        return pa.concat_arrays(decoded)
+
+    def _segments(self, texts: Texts) -> pa.Array:
+        """Each text as a list of segments, mostly words, at whose ends all paths converge.
+
+        That is certain between two bytes that no piece has side by side.
         """
         if self.adds_space:
             spaced = pc.binary_replace_slice(texts.strings, 0, 0, " ")
@@ -62,37 +88,21 @@ class PieceModel:
         is_start[1:-1] = ~self._may_join[texts.data[:-1], texts.data[1:]]
         is_start[texts.offsets] = True
         cuts = np.flatnonzero(is_start)
-        segments = binary_array(texts.data, np.diff(cuts)).dictionary_encode()
+        segments = binary_array(texts.data, np.diff(cuts)).cast(pa.binary())
+        return pa.LargeListArray.from_arrays(np.searchsorted(cuts, texts.offsets), segments)
 
-        order = pc.sort_indices(segments.dictionary)
+    def _encode_segments(self, segments: pa.Array) -> pa.Array:
+        order = pc.sort_indices(segments)
         ids, offsets, known = array("i"), array("i", [0]), self._ids
-        for segment in segments.dictionary.take(order).to_numpy(zero_copy_only=False):
-            for piece in self._segmenter.pieces(segment.decode()):
+        for segment in segments.take(order).cast(pa.string()):
+            for piece in self._segmenter.pieces(segment.as_py()):
                 if piece in known:
                     ids.append(known[piece])
                 else:
                     ids.extend(self.byte_ids[byte] for byte in piece.encode())
             offsets.append(len(ids))
-        encoded = pa.ListArray.from_arrays(np.array(offsets), np.array(ids))
-        by_segment = encoded.take(pc.sort_indices(order)).take(segments.indices)
-        text_offsets = by_segment.offsets.take(np.searchsorted(cuts, texts.offsets))
-        return pa.ListArray.from_arrays(text_offsets, by_segment.values)
-
-    def decode(self, lists: pa.Array) -> pa.Array:
-        """The bytes that each list of ids stands for."""
-        surfaces, decoded = pa.array(self.surfaces), []
-        for start in range(0, len(lists), ROWS_PER_DECODING):
-            part = lists.slice(start, ROWS_PER_DECODING)
-            ids = part.flatten().fill_null(-1).to_numpy()
-            ids = np.where((ids >= 0) & (ids < len(surfaces)), ids, self.unknown_id)
-            offsets = offsets_of(part.value_lengths().fill_null(0).to_numpy())
-            by_text = pa.LargeListArray.from_arrays(offsets, surfaces.take(ids))
-            decoded.append(pc.binary_join(by_text, b""))
-        texts = pa.concat_arrays(decoded)
-        if not self.adds_space:
-            return texts
-        without_first = pc.binary_replace_slice(texts, 0, 1, "")
-        return pc.if_else(pc.starts_with(texts, " "), without_first, texts)
+        in_order = pa.ListArray.from_arrays(np.array(offsets), np.array(ids))
+        return in_order.take(pc.sort_indices(order))
 
     @cached_property
     def _ids(self) -> dict[str, int]:

@@ -15,11 +15,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import islice, pairwise
 
-CACHED_OPENINGS = 4_096
-CACHED_PAIRS = 500_000
+CACHED_PAIRS = 200_000
 
 # A character outside the vocabulary scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
@@ -57,10 +56,9 @@ class Segmenter:
             for character in piece:
                 node = node.setdefault(character, {})
             node[_PIECE] = piece
-        self._best_step = self._step_by_merges if by_merges else self._step_by_score
-        # Texts that begin alike share their first windows, above all if they come in order.
-        self._opening = lru_cache(CACHED_OPENINGS)(self._opening)
-        self._stay_apart = lru_cache(CACHED_PAIRS)(self._stay_apart)
+        self._by_merges = by_merges
+        self._stay_apart = lru_cache(CACHED_PAIRS)(partial(_stay_apart, scores))
+        self._last_opening, self._last_windows = "", [[(Boundary(None, ""), self._trie)]]
 
     def pieces(self, text: str) -> Iterator[str]:
         """The pieces of a text, each as soon as no later character can change it."""
@@ -78,13 +76,20 @@ class Segmenter:
         yield from _pieces_back_to(committed, window[-1][0])
 
     def _opening(self, text: str) -> Window:
-        if not text:
-            return [(Boundary(None, ""), self._trie)]
-        return self._advance(self._opening(text[:-1]), text[-1])
+        """The window after a text's first characters; texts that come in order share most steps."""
+        shared, windows = self._last_opening, self._last_windows
+        while not text.startswith(shared):
+            shared = shared[:-1]
+            windows.pop()
+        for character in text[len(shared) :]:
+            windows.append(self._advance(windows[-1], character))
+        self._last_opening = text
+        return windows[-1]
 
     def _advance(self, window: Window, character: str) -> Window:
         growing = [(start, node[character]) for start, node in window if character in node]
-        growing.append((self._best_step(growing, window[-1][0], character), self._trie))
+        best_step = self._step_by_merges if self._by_merges else self._step_by_score
+        growing.append((best_step(growing, window[-1][0], character), self._trie))
         return growing
 
     def _step_by_score(self, growing: Window, latest: Boundary, character: str) -> Boundary:
@@ -102,23 +107,24 @@ class Segmenter:
                 return Boundary(start, piece)
         return Boundary(latest, character)
 
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the characters of both pieces, best pair first, gives just these two."""
-        parts, score_of = list(left + right), self._scores.get
-        n_left = len(left)
-        scores = [score_of(a + b, -math.inf) for a, b in pairwise(parts)]
-        while scores and (best := max(scores)) > -math.inf:
-            at = scores.index(best)
-            if at == n_left - 1:
-                return False
-            n_left -= at < n_left
-            parts[at] += parts.pop(at + 1)
-            del scores[at]
-            if at:
-                scores[at - 1] = score_of(parts[at - 1] + parts[at], -math.inf)
-            if at < len(scores):
-                scores[at] = score_of(parts[at] + parts[at + 1], -math.inf)
-        return parts[-1] == right
+
+def _stay_apart(score_of_piece: Mapping[str, float], left: str, right: str) -> bool:
+    """Whether merging the characters of both pieces, best pair first, gives just these two."""
+    parts, score_of = list(left + right), score_of_piece.get
+    n_left = len(left)
+    scores = [score_of(a + b, -math.inf) for a, b in pairwise(parts)]
+    while scores and (best := max(scores)) > -math.inf:
+        at = scores.index(best)
+        if at == n_left - 1:
+            return False
+        n_left -= at < n_left
+        parts[at] += parts.pop(at + 1)
+        del scores[at]
+        if at:
+            scores[at - 1] = score_of(parts[at - 1] + parts[at], -math.inf)
+        if at < len(scores):
+            scores[at] = score_of(parts[at] + parts[at + 1], -math.inf)
+    return parts[-1] == right
 
 
 def _meeting_point(window: Window) -> Boundary:
