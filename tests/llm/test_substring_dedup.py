@@ -5,6 +5,7 @@ import pytest
 
 from offerloom.llm.blocks import BLOCK_BYTES
 from offerloom.llm.substring_dedup import remove_repeated_passages
+from offerloom.session import settings
 from tests.llm.corpora import (
     ODD_TEXTS,
     assert_clashing_columns_survive,
@@ -13,7 +14,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import ordered, rows_of
+from tests.support import AS_ON_A_CLUSTER, ordered, rows_of
 
 
 def plain_removal(ids, texts, width):
@@ -67,3 +68,18 @@ def test_all_three_visits_share_one_shuffle_of_the_texts(spark, capsys):
     cleaned.collect()
     cleaned.explain()
     assert capsys.readouterr().out.count("ReusedExchange") == 2
+
+
+def test_shuffle_output_that_is_lost_is_made_again_just_as_it_was(spark):
+    rng = random.Random(2)
+    passages = [prose(rng, 20) for _ in range(30)]
+    docs = documents(spark, [" ".join(rng.sample(passages, 3)) for _ in range(200)])
+    with settings(spark, AS_ON_A_CLUSTER):
+        cleaned = remove_repeated_passages(docs, block_bytes=5_000)
+        before = cleaned.collect()
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        outputs, executor = environment.mapOutputTracker(), environment.blockManager()
+        shuffles = outputs.shuffleStatuses().keys().mkString(" ").split()
+        for shuffle in sorted(map(int, shuffles))[-5:]:
+            outputs.unregisterMapOutput(shuffle, 0, executor.blockManagerId())
+        assert ordered(cleaned.collect()) == ordered(before)
