@@ -27,7 +27,10 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # Small row groups let many tasks share the output of one, such as an unpacked gzip file.
-ROW_GROUP_BYTES = 16 * 1024 * 1024
+_WRITE_OPTIONS = {
+    "parquet.block.size": 16 * 1024 * 1024,
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+}
 
 _application_folders: dict[str, str] = {}
 _application_lock = threading.Lock()
@@ -86,7 +89,7 @@ def staged_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
