@@ -34,6 +34,7 @@ STEPS = 800
 TEXTS_PER_STEP = 32
 CHUNKS_PER_TEXT = 4
 LEARNING_RATE = 0.01
+MEAN_DECAY, SQUARE_DECAY = 0.9, 0.99
 
 
 class Chunks:
@@ -89,17 +90,19 @@ class ByteNetwork(NamedTuple):
         rng, chunks = np.random.default_rng(0), Chunks(texts)
         network = cls.random(rng)
         classes = [np.flatnonzero(labels == label) for label in (0, 1)]
+        if not all(map(len, classes)):
+            steps = 0
         means, squares = ([np.zeros_like(array) for array in network] for _ in range(2))
-        for step in range(1, steps + 1) if all(map(len, classes)) else ():
+        for step in range(1, steps + 1):
             rows = np.concatenate([rng.choice(kind, TEXTS_PER_STEP // 2) for kind in classes])
             spread = np.repeat(rows, CHUNKS_PER_TEXT)
             drawn = rng.integers(chunks.offsets[spread], chunks.offsets[spread + 1])
             gradients = network.gradients(chunks[drawn], labels[rows])
             rate = LEARNING_RATE * min(1, 2 * (1 - step / steps))
-            rate *= (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+            rate *= (1 - SQUARE_DECAY**step) ** 0.5 / (1 - MEAN_DECAY**step)
             for array, gradient, mean, square in zip(network, gradients, means, squares):
-                mean += 0.1 * (gradient - mean)
-                square += 0.01 * (gradient**2 - square)
+                mean += (1 - MEAN_DECAY) * (gradient - mean)
+                square += (1 - SQUARE_DECAY) * (gradient**2 - square)
                 array -= rate * mean / (np.sqrt(square) + 1e-8)
         return network._replace(output_bias=network.output_bias + prior_logit(labels))
 
@@ -114,6 +117,7 @@ class ByteNetwork(NamedTuple):
         return sigmoid(totals / chunks.counts)
 
     def chunk_logits(self, symbols: np.ndarray) -> np.ndarray:
+        """The logit of each row of symbols."""
         _, responses = self._convolve(symbols)
         return self._activate(responses.max(axis=0)) @ self.output + self.output_bias
 
