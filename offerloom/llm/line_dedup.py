@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 from offerloom.llm.arrays import offsets_of, owners_of, runs, segment_sums
 from offerloom.llm.blocks import BLOCK_BYTES, Block, Blocks, parcel_sizes, unpack
 from offerloom.llm.perfect_hash import PerfectHash
-from offerloom.llm.texts import Columns, Texts, annotate, binary_array, whole_text
+from offerloom.llm.texts import (
+    Columns,
+    Texts,
+    annotate,
+    binary_array,
+    prefer_small_batches,
+    whole_text,
+)
 from offerloom.sources.scratch import staged_with
 
 MIN_DOCUMENTS = 10
@@ -58,6 +65,7 @@ def build_line_index(
     at its ends and with A to Z in lower case. Empty keys are not counted. Every row counts as a
     document, a repeated one too. A ``min_documents`` of 1 indexes every distinct line.
     """
+    prefer_small_batches(docs.sparkSession)
     counted = (
         docs.select(whole_text("text").alias("text"))
         .mapInArrow(_count_keys, "high long, low long, n long")

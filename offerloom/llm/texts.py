@@ -12,7 +12,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,6 +25,9 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # Tasks work on this much text at a time, or on one longer text, whatever Spark's batch size is.
 SLICE_BYTES = 256 * 1024
 
+# The JVM and Python each hold a batch several times over, outside the executor's heap.
+BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
 Columns = Mapping[str, "np.ndarray | pa.Array"]
 
 
@@ -126,6 +129,12 @@ def whole_text(column: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Lower the size of the session's Arrow batches, unless it has been set."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_SIZE)
+
+
 def annotate(
     rows: DataFrame,
     column: str,
@@ -137,6 +146,7 @@ def annotate(
 
     Only that column leaves the JVM. The new columns replace any of the same name.
     """
+    prefer_small_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -146,6 +156,7 @@ def annotate(
             for texts in Texts(batch).slices(slice_bytes):
                 computed = pa.record_batch(compute(texts)).select(arrow_schema.names)
                 yield computed.cast(arrow_schema).to_struct_array()
+        pa.default_memory_pool().release_unused()
 
     added = annotations(whole_text(column))
     return rows.withColumns({name: added[name] for name in fields.names})
