@@ -28,6 +28,10 @@ MAX_LINK_SHARE = 0.6
 # A page's <article> elements are taken at their word if they hold this share of its prose.
 MIN_ARTICLE_SHARE = 0.2
 
+# What looks like furniture is the page's frame if it has the title and this much of the prose.
+MIN_FRAME_SHARE = 0.8
+MIN_FRAME_CHARACTERS = 200
+
 FEED_CHARACTERS = 65_536
 
 # Groups of HTML elements.
@@ -62,20 +66,24 @@ _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Line(NamedTuple):
-    """A block of text, the tags since the line before, and the part of the page that it is in."""
+    """A block of text, the tags since the line before, and the part of the page that it is in.
+
+    ``heading`` is the tag of its heading, if it is one. ``furniture`` numbers the innermost element
+    around it that marks itself as page furniture, and is 0 if there is none.
+    """
 
     text: str
     link_characters: int
     tags: int
     region: int
     in_article: bool
-    is_heading: bool
-    is_furniture: bool
+    heading: str
+    furniture: int
 
     @property
     def prose(self) -> int:
         """Its characters outside links and page furniture."""
-        return 0 if self.is_furniture else max(len(self.text) - self.link_characters, 0)
+        return 0 if self.furniture else max(len(self.text) - self.link_characters, 0)
 
     @property
     def is_link(self) -> bool:
@@ -86,8 +94,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add or replace ``text`` and ``n_chars``: the article in each whole ``html``, as plain text.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
-    joined by an empty line. A null or empty page, or one that is all furniture, gives an empty
-    text. Broken markup is read as far as it goes. Each row is handled alone, without a shuffle.
+    joined by an empty line. An article within an article is a reader's comment, as the HTML
+    standard suggests. A null or empty page, or one that is all furniture, gives an empty text.
+    Broken markup is read as far as it goes. Each row is handled alone, without a shuffle.
     """
 
     def extract(htmls: Texts) -> Columns:
@@ -103,7 +112,23 @@ def main_text(html: str) -> str:
     for start in range(0, len(html), FEED_CHARACTERS):
         reader.feed(html[start : start + FEED_CHARACTERS])
     reader.close()
-    return "\n\n".join(line.text for line in content_lines(reader.lines, reader.outer_regions))
+    content = content_lines(_unframed(reader.lines), reader.outer_regions)
+    return "\n\n".join(line.text for line in content)
+
+
+def _unframed(lines: list[Line]) -> list[Line]:
+    """Overrule the mark of an element that wraps the article, such as a form around the page."""
+    if any(line.prose and (line.in_article or line.heading == "h1") for line in lines):
+        return lines
+    unmarked = [line._replace(furniture=0) for line in lines]
+    prose: Counter[int] = Counter()
+    for line, plain in zip(lines, unmarked):
+        prose[line.furniture] += plain.prose
+    titled = (line.furniture for line in lines if line.heading == "h1")
+    frame = max(titled, key=prose.get, default=0)
+    if prose[frame] < max(MIN_FRAME_SHARE * (prose[frame] + prose[0]), MIN_FRAME_CHARACTERS):
+        return lines
+    return [plain if line.furniture == frame else line for line, plain in zip(lines, unmarked)]
 
 
 def content_lines(lines: list[Line], outer_regions: list[int]) -> list[Line]:
@@ -126,14 +151,14 @@ def content_lines(lines: list[Line], outer_regions: list[int]) -> list[Line]:
     def is_content(line: Line) -> bool:
         return line.region in regions and (line.in_article or not line.is_link)
 
-    visible = (line for line in lines if not line.is_furniture)
+    visible = (line for line in lines if not line.furniture)
     stretches = [(kept, list(stretch)) for kept, stretch in groupby(visible, is_content)]
     content: list[Line] = []
     for number, (kept, stretch) in enumerate(stretches, 1):
         is_followed = number < len(stretches)
         if kept or (content and is_followed and sum(line.is_link for line in stretch) <= 1):
             content += stretch
-        elif is_followed and stretch[-1].is_heading:
+        elif is_followed and stretch[-1].heading:
             content.append(stretch[-1])
     return content
 
@@ -161,8 +186,8 @@ class _Element(NamedTuple):
     tag: str = ""
     region: int = 0
     in_article: bool = False
-    is_heading: bool = False
-    is_furniture: bool = False
+    heading: str = ""
+    furniture: int = 0
     is_link: bool = False
     is_unseen: bool = False
 
@@ -178,7 +203,7 @@ class _LineReader(HTMLParser):
         self._open_counts: Counter[str] = Counter()
         self._parts: list[str] = []
         self._place: _Element | None = None
-        self._tags = self._link_characters = 0
+        self._tags = self._link_characters = self._n_marked = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -221,9 +246,13 @@ class _LineReader(HTMLParser):
 
     def _enter(self, tag: str, attrs: dict[str, str | None]) -> _Element:
         outer = self._open[-1]
-        marks = _furniture_marks(tag, attrs)
-        # An article's own header holds its title.
-        is_marked = bool(marks - {"header"} if outer.in_article else marks)
+        # Names within code only colour it, and an article's own header holds its title.
+        in_code = self._open_counts["pre"] or self._open_counts["code"]
+        marks = set() if in_code and tag not in BLOCKS else _furniture_marks(tag, attrs)
+        is_comment = outer.in_article and tag == "article"
+        is_marked = is_comment or bool(marks - {"header"} if outer.in_article else marks)
+        self._n_marked += is_marked
+        furniture = self._n_marked if is_marked else outer.furniture
         region = outer.region
         if tag in CONTAINERS and not outer.in_article and (tag, outer.tag) != ("section", "main"):
             self.outer_regions.append(region)
@@ -235,8 +264,8 @@ class _LineReader(HTMLParser):
             tag,
             region,
             outer.in_article or tag == "article",
-            outer.is_heading or tag in HEADINGS,
-            (outer.is_furniture or is_marked) and not is_main,
+            tag if tag in HEADINGS else outer.heading,
+            0 if is_main else furniture,
             outer.is_link or (tag == "a" and "href" in attrs),
             outer.is_unseen or tag in UNSEEN or is_hidden or (is_marked and tag not in BLOCKS),
         )
@@ -252,7 +281,7 @@ class _LineReader(HTMLParser):
     def _end_line(self) -> None:
         if self._place is not None:
             text, place = " ".join("".join(self._parts).split()), self._place
-            setting = place.region, place.in_article, place.is_heading, place.is_furniture
+            setting = place.region, place.in_article, place.heading, place.furniture
             self.lines.append(Line(text, self._link_characters, self._tags, *setting))
             self._place, self._tags, self._link_characters = None, 0, 0
         self._parts.clear()
@@ -260,7 +289,8 @@ class _LineReader(HTMLParser):
 
 def _furniture_marks(tag: str, attrs: dict[str, str | None]) -> set[str]:
     marks = {tag} if tag in FURNITURE else set()
-    for attribute in ("class", "id", "role"):
+    # The id of a heading is an anchor that is made of its own words.
+    for attribute in ("class", "role") if tag in HEADINGS else ("class", "id", "role"):
         if (names := attrs.get(attribute)) and tag not in ("html", "body"):
             words = _NAME_WORD.findall(_DESCRIBING_NAME.sub("", names))
             marks |= FURNITURE_WORDS.intersection(map(str.lower, words))

@@ -43,6 +43,15 @@ PAGES = {
     "a table at the end": f"<div><h1>Title</h1><p>{FIRST}<p>Short.<p>{SECOND}"
     "<table><tr><td>End.</table></div><div>Imprint</div>",
     "a form around everything": f"<form>{MENU}<main>{ARTICLE}</main></form>",
+    "a form and no main part": f"<form><nav>{MENU}</nav><div>{ARTICLE}</div></form><p>Imprint",
+    "a wrapper named after its sidebar": (
+        f'<div class="content-sidebar-wrap"><article>{ARTICLE}</article>'
+        f'<aside>{THIRD}</aside></div><div id="comments">{THIRD * 9}</div>'
+    ),
+    "an article open for comments": f'<article class="post comments-open">{ARTICLE}</article>',
+    "a header left open": f"<header>{MENU}<div>{ARTICLE}</div><footer>Imprint</footer>",
+    "comments within the article": f"<article>{ARTICLE}<article><p>{THIRD}</article></article>",
+    "a long sidebar with a title": f"<div>{ARTICLE}</div><aside><h1>More</h1>{THIRD * 20}</aside>",
 }
 
 
@@ -51,6 +60,22 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(PAGES[layout]).split("\n\n") == BLOCKS
 
 
+def test_furniture_does_not_stand_in_for_a_missing_article():
+    page = (
+        f'<div class="header"><h1>Site</h1><p>News of the day</p></div><nav>{MENU}</nav>'
+        f'<article></article><div id="comments"><h2>Comments</h2><p>{THIRD}</div>'
+    )
+    assert main_text(page) == ""
+
+
+def test_anchors_of_headings_and_colours_of_code_mark_nothing():
+    page = (
+        f'<article><h2 id="social-history">Social history</h2><p>{FIRST}'
+        '<pre>x = 1 <span class="comment"># why</span></pre><h3 class="share">Share</h3></article>'
+    )
+    assert main_text(page).split("\n\n") == ["Social history", FIRST, "x = 1 # why"]
+
+
 def test_markup_goes_and_references_are_decoded():
     page = (
         "<article><header><h1>A &amp;amp; B</h1></header><p><b>un</b>closed&nbsp; \n&#x41;<br>next"
