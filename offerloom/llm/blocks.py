@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,20 @@ from offerloom.llm.arrays import runs
 from offerloom.llm.texts import Columns, Texts, binary_array, contents, whole_text
 from offerloom.session import shuffle_partitions
 
-# A task needs about 25 times this much memory. Larger blocks make fewer and fuller parcels.
-BLOCK_BYTES = 6 * 1024 * 1024
+# A task needs about 25 times its block's size in memory.
+MIN_BLOCK_BYTES = 6 * 1024 * 1024
+MAX_BLOCK_BYTES = 128 * 1024 * 1024
+
+# A parcel for less text than this would be mostly the overhead of its row.
+PARCEL_TEXT_BYTES = 160
+
+
+def block_size(corpus_bytes: int) -> int:
+    """The least block that fills its parcels, within the bounds on a task's memory.
+
+    There are as many shards as blocks, so it grows with the root of the corpus size.
+    """
+    return min(max(isqrt(PARCEL_TEXT_BYTES * corpus_bytes), MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
 
 
 class Block:
@@ -76,12 +89,15 @@ class Blocks:
 
     @classmethod
     def of(
-        cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES, replaced: Sequence[str] = ()
+        cls, docs: DataFrame, block_bytes: int | None = None, replaced: Sequence[str] = ()
     ) -> Blocks:
-        """Deal documents out by a hash. Columns that will be ``replaced`` are left behind."""
+        """Deal documents out by a hash, by default into blocks of :func:`block_size`.
+
+        Columns that will be ``replaced`` are left behind.
+        """
         partitions = shuffle_partitions(docs.sparkSession)
         size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0] or 0
-        count = max(-(-size // block_bytes), partitions)
+        count = max(-(-size // (block_bytes or block_size(size))), partitions)
         doc_id = F.col("doc_id").cast("long")
         carried = [_quoted(name) for name in docs.drop("text", *replaced).columns]
         rows = docs.select(

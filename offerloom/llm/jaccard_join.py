@@ -14,7 +14,6 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerloom.llm.blocks import BLOCK_BYTES
 from offerloom.llm.metric_join import TILE_LOAD, join_regions, open_regions
 from offerloom.llm.shingle_sets import shingle_sets
 from offerloom.operators.components import connected_components
@@ -30,7 +29,7 @@ def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     threshold: Fraction | float = THRESHOLD,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
     tile_load: int = TILE_LOAD,
 ) -> DataFrame:
     """``(doc_id, n_shingles, component_id, n_links)`` for every row of ``docs (doc_id, text)``.

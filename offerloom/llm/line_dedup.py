@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.llm.arrays import offsets_of, owners_of, runs, segment_sums
-from offerloom.llm.blocks import BLOCK_BYTES, Block, Blocks, parcel_sizes, unpack
+from offerloom.llm.blocks import Block, Blocks, parcel_sizes, unpack
 from offerloom.llm.perfect_hash import PerfectHash
 from offerloom.llm.texts import (
     Columns,
@@ -87,7 +87,7 @@ def drop_common_lines(
     min_documents: int = MIN_DOCUMENTS,
     index: LineIndex | None = None,
     broadcast_bytes: int = BROADCAST_BYTES,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
 ) -> DataFrame:
     """Drop from every ``text`` all lines whose key occurs in ``min_documents`` or more documents.
 

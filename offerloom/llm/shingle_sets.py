@@ -21,7 +21,9 @@ _SETS = (
 )
 
 
-def shingle_sets(docs: DataFrame, width: int, threshold: Fraction, block_bytes: int) -> DataFrame:
+def shingle_sets(
+    docs: DataFrame, width: int, threshold: Fraction, block_bytes: int | None = None
+) -> DataFrame:
     """One row per document, with its distinct shingles as hashes, rarest in the corpus first.
 
     Two sets that are at least ``threshold`` alike share one of the first ``n_rare`` shingles of

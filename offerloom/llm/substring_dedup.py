@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from offerloom.llm.arrays import covered, offsets_of, owners_of, runs, segment_sums
-from offerloom.llm.blocks import BLOCK_BYTES, Block, Blocks, at_shards, parcel_sizes, unpack
+from offerloom.llm.blocks import Block, Blocks, at_shards, parcel_sizes, unpack
 from offerloom.llm.count_min import ADDRESS_BITS, locate, merge_sketches, read_estimates
 from offerloom.llm.texts import Columns, Texts, binary_array
 
@@ -33,7 +33,7 @@ _RESULT = (
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window_words: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, window_words: int = WINDOW_WORDS, block_bytes: int | None = None
 ) -> DataFrame:
     """Cut every word out of ``text`` that lies in a window which a smaller ``doc_id`` has too.
 

@@ -3,7 +3,6 @@ import random
 
 import pytest
 
-from offerloom.llm.blocks import BLOCK_BYTES
 from offerloom.llm.substring_dedup import remove_repeated_passages
 from offerloom.session import settings
 from tests.llm.corpora import (
@@ -30,7 +29,7 @@ def plain_removal(ids, texts, width):
         yield doc_id, [word for n, word in enumerate(words) if n not in removed], sorted(removed)
 
 
-@pytest.mark.parametrize("width, block_bytes", [(13, BLOCK_BYTES), (13, 30_000), (1, 200_000)])
+@pytest.mark.parametrize("width, block_bytes", [(13, None), (13, 30_000), (1, 200_000)])
 def test_against_a_table_of_all_windows(spark, width, block_bytes):
     rng = random.Random(1)
     passages = [prose(rng, length) for length in (12, 13, 14, 60)] + ["again " * 40]

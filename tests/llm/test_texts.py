@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from offerloom.llm.blocks import Blocks
+from offerloom.llm.blocks import MAX_BLOCK_BYTES, MIN_BLOCK_BYTES, Blocks, block_size
 from offerloom.llm.count_min import locate, merge_sketches, read_estimates
 from offerloom.llm.texts import Texts, annotate
 from tests.llm.corpora import documents, words_of
@@ -41,6 +41,13 @@ def test_nulls_and_broken_utf8_never_reach_a_task(spark):
     assert [row.text for row in seen.collect()] == ["", "a\N{REPLACEMENT CHARACTER}"]
 
 
+def test_blocks_grow_to_keep_parcels_full_but_stay_bounded():
+    for corpus_bytes in (10**9, 10**12, 10**14):
+        n_parcels = (corpus_bytes / block_size(corpus_bytes)) ** 2
+        assert corpus_bytes / n_parcels > 150
+    assert (block_size(0), block_size(10**18)) == (MIN_BLOCK_BYTES, MAX_BLOCK_BYTES)
+
+
 def test_the_merged_sketch_never_underestimates_and_rarely_overestimates(spark):
     unique = [" ".join(f"w{n}x{m}" for m in range(50)) for n in range(200)]
     texts = [f"{'all ' * 9} pair{n // 2} {words}" for n, words in enumerate(unique)]
