@@ -27,6 +27,9 @@ from offerloom.sources.scratch import staged, staged_result, staged_with
 # Looking for independent parts costs most, so it follows this many splits into cases.
 SPLITS_BEFORE_PARTING = 2
 
+# What rounding may leave of 1 once all alternatives of a variable are subtracted.
+_ROUNDING = 1e-15
+
 
 @staged_result
 def value_confidence(
@@ -117,12 +120,14 @@ def _by_cases(clauses: DataFrame, depth: int) -> DataFrame:
 
 
 def _sum_of_cases(split: DataFrame, depth: int) -> DataFrame:
-    # One case per alternative of the pivot that a clause asks for, and case 0 for all others.
+    # One case per alternative of the pivot that a clause asks for, and case 0 for any others.
     case = ["tangle", "case"]
     bound, free = split.filter(F.isnotnull("case")), split.filter(F.isnull("case"))
     named = staged(bound.groupBy(*case, "weight").agg(F.min(F.size("clause")).alias("shortest")))
-    others = named.groupBy("tangle").agg(
-        F.lit(0).alias("case"), F.greatest(1 - F.sum("weight"), F.lit(0.0)).alias("weight")
+    others = (
+        named.groupBy("tangle")
+        .agg(F.lit(0).alias("case"), (1 - F.sum("weight")).alias("weight"))
+        .filter(F.col("weight") > _ROUNDING)
     )
     undecided = union_all([named.filter(F.col("shortest") > 0), others]).select(*case)
     sides = union_all(

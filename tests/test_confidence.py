@@ -6,7 +6,9 @@ from itertools import product
 
 import pytest
 
+from offerloom.operators import confidence as solver
 from offerloom.operators.confidence import value_confidence
+from offerloom.operators.skew import combine_sides
 from offerloom.queries.dictionaries import STORED_DEFINITIONS_SQL, tagged_value_confidence
 from tests.support import assert_same_rows, sql_rows, table
 
@@ -68,6 +70,20 @@ def test_sparse_and_dense_tangles_against_all_worlds(spark):
     assert_same_rows(confidence(spark, *inputs), by_listing_worlds(*inputs))
 
 
+def test_no_case_is_opened_that_cannot_occur(spark, monkeypatch):
+    opened = []
+
+    def note_cases(sides, *args):
+        opened.extend(row.case for row in sides.filter("side = 'cases'").collect())
+        return combine_sides(sides, *args)
+
+    monkeypatch.setattr(solver, "combine_sides", note_cases)
+    definitions = [("d", f"v{n}", alt, 0.1 * alt) for n in range(4) for alt in (1, 2)]
+    tagged = [("d", 1, "p_name", "x", text) for text in ("v0=1&v1=1", "v0=2&v2=1", "v3=1")]
+    assert_same_rows(confidence(spark, tagged, definitions), by_listing_worlds(tagged, definitions))
+    assert sorted(opened) == [1, 2]
+
+
 def test_values_with_thousands_of_sentences(spark):
     n, rare = 3000, 0.0005
     definitions = [("d", "hub1", alt, 1.0) for alt in range(1, n + 1)]
