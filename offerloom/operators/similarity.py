@@ -18,10 +18,9 @@ from offerloom.functions.text import ascii_tokens
 from offerloom.operators.skew import combine_sides, union_all, with_totals
 from offerloom.sources.scratch import staged
 
-# A short set's signatures combine this many tokens, which stays selective even where every token is
-# common. A longer set would have too many combinations and is found by single tokens.
-SIGNATURE_TOKENS = 4
-SHORT_SET_TOKENS = 20
+# Least and greatest set size, and the number of tokens in a signature. Combinations stay selective
+# even where every token is common, but a longer set has more of them and so gets narrower ones.
+SIGNATURE_WIDTHS = ((1, 20, 4), (21, 80, 2), (81, math.inf, 1))
 
 
 def cluster_titles(catalog: DataFrame) -> DataFrame:
@@ -86,16 +85,14 @@ def _similar_sets(sets: DataFrame, threshold: Fraction, min_tokens: int) -> Data
     size = F.size("tokens")
     as_smaller = _at_least(2 * threshold / (1 + threshold), size)
     as_larger = _at_least(threshold, size)
-    width = min(SIGNATURE_TOKENS, math.ceil(threshold * min_tokens))
-    long_sets = ordered.filter(size > SHORT_SET_TOKENS)
-    smaller = [
-        _signatures(ordered.filter(size <= SHORT_SET_TOKENS), as_smaller, width),
-        _signatures(long_sets, as_smaller, 1),
-    ]
-    larger = [
-        _signatures(ordered.filter(as_larger <= SHORT_SET_TOKENS), as_larger, width),
-        _signatures(long_sets, as_larger, 1),
-    ]
+    smaller, larger = [], []
+    for least, greatest, widest in SIGNATURE_WIDTHS:
+        # A pair meets on signatures of its smaller set's width.
+        width = min(widest, math.ceil(threshold * max(least, min_tokens)))
+        own = ordered.filter(size.between(least, greatest))
+        partners = ordered.filter((size >= least) & (as_larger <= greatest))
+        smaller.append(_signatures(own, as_smaller, width))
+        larger.append(_signatures(partners, as_larger, width))
 
     def order(side: str) -> Column:
         return F.struct(F.size(f"{side}.tokens").alias("size"), f"{side}.set_id")

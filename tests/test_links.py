@@ -24,9 +24,9 @@ def test_components_of_a_chain_a_star_and_a_ring(spark, kind, name):
 @pytest.mark.parametrize("threshold, min_tokens", [(Fraction(4, 5), 5), (Fraction(1, 2), 3)])
 def test_similar_titles_against_comparing_all_pairs(spark, threshold, min_tokens):
     rng = random.Random(9)
-    vocabulary = [f"t{number}" for number in range(90)]
+    vocabulary = [f"t{number}" for number in range(150)]
     token_sets = []
-    for size in [3, 5, 5, 6, 8, 9, 10, 14, 18, 20, 21, 22, 26, 40]:
+    for size in [3, 5, 5, 6, 8, 9, 10, 14, 18, 20, 21, 22, 26, 40, 78, 84, 110]:
         base = rng.sample(vocabulary, size)
         for _ in range(14):
             kept = rng.sample(base, size - rng.randint(0, 1 + size // 8))
