@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from offerloom.llm.arrays import runs
 from offerloom.llm.texts import Columns, Texts, binary_array, contents, whole_text
 from offerloom.session import shuffle_partitions
+from offerloom.sources.scratch import staged
 
 # A task needs about 25 times its block's size in memory.
 MIN_BLOCK_BYTES = 6 * 1024 * 1024
@@ -91,22 +92,27 @@ class Blocks:
     def of(
         cls, docs: DataFrame, block_bytes: int | None = None, replaced: Sequence[str] = ()
     ) -> Blocks:
-        """Deal documents out by a hash, by default into blocks of :func:`block_size`.
+        """Deal documents out by a hash of their id, by default into blocks of :func:`block_size`.
 
+        If the repeats of one id would overfill a block, all rows are dealt by a number instead.
         Columns that will be ``replaced`` are left behind.
         """
-        partitions = shuffle_partitions(docs.sparkSession)
-        size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0] or 0
-        count = max(-(-size // (block_bytes or block_size(size))), partitions)
-        doc_id = F.col("doc_id").cast("long")
         carried = [_quoted(name) for name in docs.drop("text", *replaced).columns]
-        rows = docs.select(
-            F.pmod(F.xxhash64(doc_id, "text"), F.lit(count)).alias("block"),
-            doc_id.alias("doc_id"),
-            whole_text("text").alias("text"),
-            F.struct(*carried).alias("carried"),
-        )
-        return cls(rows.repartition(partitions, "block"), count)
+        doc_id = F.col("doc_id").cast("long").alias("doc_id")
+        text = whole_text("text").alias("text")
+        rows = docs.select(doc_id, text, F.struct(*carried).alias("carried"))
+
+        corpus_bytes, repeated_bytes = _measure(docs.select(doc_id, "text"))
+        block_bytes = block_bytes or block_size(corpus_bytes)
+        dealt = rows.withColumn("ticket", F.col("doc_id"))
+        if repeated_bytes > block_bytes:
+            # The numbers are written down, so that a task that is run again deals alike.
+            dealt = staged(rows.withColumn("ticket", F.monotonically_increasing_id()))
+
+        partitions = shuffle_partitions(docs.sparkSession)
+        count = max(-(-corpus_bytes // block_bytes), partitions)
+        block = F.pmod(F.xxhash64("ticket"), F.lit(count)).alias("block")
+        return cls(dealt.select(block, *rows.columns).repartition(partitions, "block"), count)
 
     def visit(self, compute: Callable[[Block], pa.Table], schema: str) -> DataFrame:
         """The rows that ``compute`` makes of each block."""
@@ -148,5 +154,13 @@ class Blocks:
         return self.revisit(replies, with_carried, fields).select("carried.*", *added.names)
 
 
+def _measure(docs: DataFrame) -> tuple[int, int]:
+    """The bytes of all rows, and the most that one id has besides its largest row."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 8
+    by_id = docs.groupBy("doc_id").agg(F.sum(size).alias("total"), F.max(size).alias("largest"))
+    total, repeated = by_id.agg(F.sum("total"), F.max(F.col("total") - F.col("largest"))).first()
+    return total or 0, repeated or 0
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

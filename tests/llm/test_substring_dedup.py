@@ -82,3 +82,11 @@ def test_shuffle_output_that_is_lost_is_made_again_just_as_it_was(spark):
         for shuffle in sorted(map(int, shuffles))[-5:]:
             outputs.unregisterMapOutput(shuffle, 0, executor.blockManagerId())
         assert ordered(cleaned.collect()) == ordered(before)
+
+
+def test_the_many_repeats_of_one_row_all_stay_although_they_are_spread(spark):
+    passage = " ".join(f"w{number}" for number in range(20))
+    docs = with_clashing_columns(documents(spark, [passage] * 301, [5] * 300 + [6]), "n_words")
+    cleaned = remove_repeated_passages(docs, block_bytes=2_000)
+    assert rows_of(cleaned, "doc_id", "n_removed") == [(5, 0)] * 300 + [(6, 20)]
+    assert_clashing_columns_survive(cleaned)

@@ -2,6 +2,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -48,6 +49,14 @@ def test_blocks_grow_to_keep_parcels_full_but_stay_bounded():
     assert (block_size(0), block_size(10**18)) == (MIN_BLOCK_BYTES, MAX_BLOCK_BYTES)
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_a_row_that_is_a_third_of_the_table_is_spread_over_blocks(spark, hot_id):
+    docs = documents(spark, ["x" * 92] * 3_000, [hot_id] * 1_000 + list(range(2_000)))
+    blocks = Blocks.of(docs, block_bytes=10_000)
+    sizes = [row["count"] for row in blocks.rows.groupBy("block").count().collect()]
+    assert sum(sizes) == 3_000 and max(sizes) < 200
+
+
 def test_the_merged_sketch_never_underestimates_and_rarely_overestimates(spark):
     unique = [" ".join(f"w{n}x{m}" for m in range(50)) for n in range(200)]
     texts = [f"{'all ' * 9} pair{n // 2} {words}" for n, words in enumerate(unique)]
