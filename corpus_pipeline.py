@@ -7,6 +7,9 @@ the loss of an executor never costs more than the running stage's tasks.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from offerloom.llm.quality_rules import apply_quality_rules, train_ngram_model
 from offerloom.llm.queries import BUDGET_SHARE, MAX_EPOCHS, SOURCE_WEIGHTS
 from offerloom.llm.sentence_pieces import encode_texts, load_model
 from offerloom.llm.tables import read_table
+from offerloom.session import build_session
 from offerloom.sources.scratch import staged
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -66,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line or ``spark-submit``."""
+    parser = argparse.ArgumentParser(description="Turn documents into a tokenized training mix.")
+    parser.add_argument("corpus", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    options = parser.parse_args(arguments)
+    run(build_session(), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
