@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -74,3 +75,12 @@ def test_each_stage_takes_odd_rows(spark, corpus_dir, name, fewest, most):
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     tokens = corpus_pipeline.run(spark, write_tables(spark, tmp_path))
     assert "ids" in tokens.columns and tokens.collect() == []
+
+
+def test_the_command_writes_tokens_and_replaces_nothing(spark, corpus_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    output = str(tmp_path / "tokens")
+    corpus_pipeline.main([corpus_dir, output])
+    with pytest.raises(AnalysisException, match="already exists"):
+        corpus_pipeline.main([corpus_dir, output])
+    assert spark.read.parquet(output).filter("round_trips").count() == 125
