@@ -1,8 +1,9 @@
 """Products found from the content of v2 offers, for deliveries without trusted cluster ids.
 
-Offers that share a product code, a model number or a title word form a *block*. An offer is
-compared only with the one that stands for each of its blocks, so comparisons grow with the number
-of offers however large a block is. The learned matches are then chained into groups.
+Offers that share a product code, a model number or a title word form a *block*. Every two offers
+of a block are compared, so no third offer can keep them apart. That work grows with the square of
+a block's size; it is spread over tiles, and only probable matches leave a tile. The learned matches
+are then chained into groups.
 """
 
 from __future__ import annotations
@@ -11,15 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.text import words
-from offerloom.learning.matching import PAIR, offer_marks, score_pairs
+from offerloom.learning.logistic import LogisticModel
+from offerloom.learning.matching import fit_matcher, offer_marks, profile_fields, with_features
 from offerloom.operators.components import connected_components
-from offerloom.operators.skew import with_totals
+from offerloom.operators.skew import combine_sides, lookup, union_all, with_totals
 from offerloom.sources.scratch import staged
 
 # An offer joins its best partner if they probably match. Any further link could fuse two whole
 # products, so it has to be nearly certain.
 PROBABLE, NEARLY_CERTAIN = 0.5, 0.9
 
+_SIDES = ("left", "right")
+
 
 def cluster_offers(
     catalog: DataFrame, identifiers: DataFrame, judged_pairs: DataFrame
@@ -29,24 +33,66 @@ def cluster_offers(
     The judged pairs only teach what a match looks like. An offer that matches nothing, such as one
     without text and identifiers, is a group of its own.
     """
-    candidates = _candidates(catalog, identifiers)
-    scored = staged(score_pairs(candidates, catalog, identifiers, judged_pairs))
-    probable = scored.filter(F.col("match_prob") >= PROBABLE)
-    preference = F.struct("match_prob", "right_id")
-    best = probable.groupBy("left_id").agg(F.max_by("right_id", preference).alias("right_id"))
-    links = best.union(scored.filter(F.col("match_prob") >= NEARLY_CERTAIN).select(*PAIR))
-    groups = connected_components(links.toDF("a", "b")).toDF("id", "group_id")
+    profiles = staged(_profiles(catalog, identifiers))
+    probable = staged(_probable_pairs(profiles, _matcher(profiles, judged_pairs)))
+    groups = connected_components(_links(probable)).toDF("id", "group_id")
     sized = with_totals(groups, ["group_id"], group_size=F.count("*"))
     grouped = catalog.join(sized, "id", "left").fillna({"group_size": 1})
     return grouped.withColumn("group_id", F.coalesce("group_id", "id"))
 
 
-def _candidates(catalog: DataFrame, identifiers: DataFrame) -> DataFrame:
-    """Each offer paired with the best described offer of each of its blocks."""
+def _profiles(catalog: DataFrame, identifiers: DataFrame) -> DataFrame:
+    """Each offer's profile, with the ``blocks``, ``codes`` and ``models`` that others have too."""
     title_words = catalog.select("id", F.explode(words(F.col("title"))).alias("mark"))
-    blocks = title_words.union(offer_marks(catalog, identifiers).select("id", "mark")).distinct()
-    standing = F.struct(F.count("*"), F.bit_xor(F.xxhash64("mark")))
-    members = staged(with_totals(staged(blocks), ["id"], standing=standing))
-    paired = with_totals(members, ["mark"], right_id=F.max_by("id", F.struct("standing", "id")))
-    pairs = paired.select(F.col("id").alias("left_id"), "right_id")
-    return staged(pairs.filter(F.col("left_id") != F.col("right_id")).distinct())
+    marks = staged(union_all([title_words, offer_marks(catalog, identifiers)]))
+    shared, is_model = F.when(F.col("is_shared"), F.col("mark")), F.col("is_model")
+    listed = (
+        with_totals(marks, ["mark"], is_shared=F.min("id") < F.max("id"))
+        .groupBy("id")
+        .agg(
+            F.count(is_model).alias("n_marks"),
+            F.count_if(is_model).alias("n_models"),
+            F.collect_set(shared).alias("blocks"),
+            F.collect_set(F.when(~is_model, shared)).alias("codes"),
+            F.collect_set(F.when(is_model, shared)).alias("models"),
+            F.struct(F.count("*"), F.bit_xor(F.xxhash64("mark", is_model))).alias("standing"),
+        )
+    )
+    described = catalog.join(listed, "id", "left")
+    return described.select("id", *profile_fields(), "blocks", "codes", "models", "standing")
+
+
+def _matcher(profiles: DataFrame, judged_pairs: DataFrame) -> LogisticModel:
+    judged = judged_pairs.filter(F.isnotnull("is_match"))
+    for side in _SIDES:
+        offers = profiles.select("id", F.struct("*")).toDF(f"{side}_id", side)
+        judged = lookup(judged, offers, [f"{side}_id"])
+    return fit_matcher(with_features(judged))
+
+
+def _candidates(profiles: DataFrame) -> DataFrame:
+    """The profiles ``left`` and ``right`` of every two offers that share a block, once."""
+    members = profiles.withColumn("block", F.explode("blocks"))
+    sides = members.withColumn("side", F.explode(F.lit(list(_SIDES))))
+    first_shared = F.array_min(F.array_intersect("left.blocks", "right.blocks"))
+    return (
+        combine_sides(sides, ["block"], "side", _SIDES)
+        .filter((F.col("left.id") < F.col("right.id")) & (F.col("block") == first_shared))
+        .select(*_SIDES)
+    )
+
+
+def _probable_pairs(profiles: DataFrame, matcher: LogisticModel) -> DataFrame:
+    """``(left, right, match_prob)``, with the ``standing`` and ``id`` of either offer."""
+    ends = [F.struct(f"{side}.standing", f"{side}.id").alias(side) for side in _SIDES]
+    compared = with_features(_candidates(profiles))
+    scored = compared.select(*ends, matcher.probability().alias("match_prob"))
+    return scored.filter(F.col("match_prob") >= PROBABLE)
+
+
+def _links(probable: DataFrame) -> DataFrame:
+    """Edges ``(a, b)``. Of an offer's equally likely partners, the best described is the best."""
+    both_ways = probable.union(probable.select("right", "left", "match_prob"))
+    best = both_ways.groupBy("left.id").agg(F.max_by("right.id", F.struct("match_prob", "right")))
+    certain = probable.filter(F.col("match_prob") >= NEARLY_CERTAIN)
+    return best.union(certain.select("left.id", "right.id")).toDF("a", "b")

@@ -56,7 +56,18 @@ def pair_features(pairs: DataFrame, catalog: DataFrame, identifiers: DataFrame)
     mark_counts = marks.groupBy("id").agg(
         F.count("*").alias("n_marks"), F.count_if("is_model").alias("n_models")
     )
-    profile = F.struct(
+    counted = catalog.join(mark_counts, "id", "left")
+    profiles = staged(counted.select("id", F.struct(*profile_fields()).alias("profile")))
+    described = pairs.select(*PAIR).distinct()
+    for side in ("left", "right"):
+        described = lookup(described, profiles.toDF(f"{side}_id", side), [f"{side}_id"])
+    compared = described.join(_shared_marks(described, marks), list(PAIR), "left")
+    return compared.select(*PAIR, *as_features(_features()))
+
+
+def profile_fields() -> list[Column]:
+    """What the features read of an offer, from its row with ``n_marks`` and ``n_models``."""
+    return [
         words(F.col("title")).alias("title"),
         words(F.col("description")).alias("description"),
         words(F.col("spectablecontent")).alias("specs"),
@@ -64,14 +75,16 @@ def pair_features(pairs: DataFrame, catalog: DataFrame, identifiers: DataFrame)
         F.log(guessed_amount(F.col("price"))).alias("log_price"),
         F.coalesce("n_marks", F.lit(0)).alias("n_marks"),
         F.coalesce("n_models", F.lit(0)).alias("n_models"),
-    )
-    counted = catalog.join(mark_counts, "id", "left")
-    profiles = staged(counted.select("id", profile.alias("profile")))
-    described = pairs.select(*PAIR).distinct()
-    for side in ("left", "right"):
-        described = lookup(described, profiles.toDF(f"{side}_id", side), [f"{side}_id"])
-    compared = described.join(_shared_marks(described, marks), list(PAIR), "left")
-    return compared.select(*PAIR, *as_features(_features()))
+    ]
+
+
+def with_features(pairs: DataFrame) -> DataFrame:
+    """Add the features of profiles ``left`` and ``right`` that list ``codes`` and ``models``."""
+    shared = {
+        "shares_code": F.arrays_overlap("left.codes", "right.codes"),
+        "shares_model": F.arrays_overlap("left.models", "right.models"),
+    }
+    return pairs.withColumns(shared).select(*pairs.columns, *as_features(_features()))
 
 
 def offer_marks(catalog: DataFrame, identifiers: DataFrame) -> DataFrame:

@@ -135,6 +135,18 @@ def test_a_label_alone_does_not_join_its_offers(spark):
     assert rows_of(grouped, "id", "group_id", "group_size") == [(1, 1, 1), (2, 2, 1)]
 
 
+def test_a_better_described_offer_in_all_their_blocks_does_not_part_equal_offers(spark):
+    # The products and brands are made up for the test.
+    lamp, cover = ("Amber desk lamp", "Lumo"), ("Spare cover for any amber desk lamp", "Tarpa")
+    mug, brush = ("Steel travel mug", "Kupa"), ("Soft brush to clean a steel travel mug", "Skrub")
+    offers = enumerate([lamp, lamp, cover, mug, mug, brush], 1)
+    rows = [(number, None, None, title, None, brand) for number, (title, brand) in offers]
+    catalog = table(spark, "catalog_offers", rows)
+    labels = table(spark, "pair_labels", [(1, 4, 5, True), (2, 4, 6, False), (3, 5, 6, False)])
+    grouped = cluster_offers(catalog, table(spark, "catalog_identifiers", []), labels)
+    assert rows_of(grouped, "id", "group_id") == [(1, 1), (2, 1), (3, 3), (4, 4), (5, 4), (6, 6)]
+
+
 @on_all_data(small=0.6, large=0.7)
 def test_value_scores_rank_right_values_first(spark, request, data, least):
     data_dir = request.getfixturevalue(data)
