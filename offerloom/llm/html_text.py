@@ -25,9 +25,6 @@ KERNEL = np.exp(-0.5 * np.arange(-3, 4) ** 2)
 # A line with more of its characters in links is a menu entry, unless content surrounds it.
 MAX_LINK_SHARE = 0.6
 
-# A page's <article> elements are taken at their word if they hold this share of its prose.
-MIN_ARTICLE_SHARE = 0.2
-
 # What looks like furniture is the page's frame if it has the title and this much of the prose.
 MIN_FRAME_SHARE = 0.8
 MIN_FRAME_CHARACTERS = 200
@@ -135,14 +132,16 @@ def content_lines(lines: list[Line], outer_regions: list[int]) -> list[Line]:
     """The lines within every region that has a dense line, and the short lines between those.
 
     ``outer_regions`` gives the region around each region; region 0 is the page itself.
+
+    Lines in ``<article>`` elements weigh up to twice as much, by those elements' share of the
+    prose. They may be mere teasers, so the lines outside them are clustered too.
     """
     ratios = np.array([line.prose / max(line.tags, 1) for line in lines])
     if not ratios.any():
         return []
-    article = sum(line.prose for line in lines if line.in_article)
-    if article >= MIN_ARTICLE_SHARE * sum(line.prose for line in lines):
-        ratios *= [line.in_article for line in lines]
-    is_dense = dense_lines(ratios)
+    in_article = np.array([line.in_article for line in lines])
+    article_share = np.average(in_article, weights=[line.prose for line in lines])
+    is_dense = dense_lines(ratios * (1 + article_share * in_article))
     regions = {line.region for line, dense in zip(lines, is_dense) if dense}
     for region, outer in enumerate(outer_regions):
         if outer and outer in regions:

@@ -60,6 +60,14 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(PAGES[layout]).split("\n\n") == BLOCKS
 
 
+@pytest.mark.parametrize("tag", ["main", "div"])
+@pytest.mark.parametrize("n_teasers", [4, 12])
+def test_teasers_in_article_elements_do_not_displace_a_denser_story(tag, n_teasers):
+    teaser = f'<article><h3><a href="/">Read on</a></h3><p>{THIRD[:90]}</p></article>'
+    page = f"<{tag}>{ARTICLE}</{tag}><div>{teaser * n_teasers}</div>"
+    assert main_text(page).split("\n\n") == BLOCKS
+
+
 def test_furniture_does_not_stand_in_for_a_missing_article():
     page = (
         f'<div class="header"><h1>Site</h1><p>News of the day</p></div><nav>{MENU}</nav>'
