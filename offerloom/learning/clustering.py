@@ -1,28 +1,39 @@
 """Products found from the content of v2 offers, for deliveries without trusted cluster ids.
 
-Offers that share a product code, a model number or a title word form a *block*. Every two offers
-of a block are compared, so no third offer can keep them apart. That work grows with the square of
-a block's size; it is spread over tiles, and only probable matches leave a tile. The learned matches
-are then chained into groups.
+Offers that share a product code, a model number or a title word form a *block*. The groups are the
+same as if every two offers of a block were compared, so no third offer can keep them apart.
+
+Small blocks are compared in full, which gives most offers a good partner. Large blocks are then cut
+into tiles and searched for what could still change a group: a partner at least as good, or a nearly
+certain link. What leaves a tile grows with its offers, not with its pairs. The learned matches are
+finally chained into groups.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.text import words
 from offerloom.learning.logistic import LogisticModel
 from offerloom.learning.matching import fit_matcher, offer_marks, profile_fields, with_features
+from offerloom.learning.tile_search import TileSearch
 from offerloom.operators.components import connected_components
-from offerloom.operators.skew import combine_sides, lookup, union_all, with_totals
-from offerloom.sources.scratch import staged
+from offerloom.operators.skew import lookup, union_all, with_totals
+from offerloom.session import shuffle_partitions
+from offerloom.sources.scratch import staged, staged_result
 
 # An offer joins its best partner if they probably match. Any further link could fuse two whole
 # products, so it has to be nearly certain.
 PROBABLE, NEARLY_CERTAIN = 0.5, 0.9
 
+# Blocks of more offers than the first number are searched. They are hashed into parts of about the
+# second number at most, and every two parts make a tile.
+SMALL_BLOCK, PART_OFFERS = 32, 16_384
+
 _SIDES = ("left", "right")
+_TEXTS = ("title", "description", "specs")
 
 
 def cluster_offers(
@@ -33,33 +44,43 @@ def cluster_offers(
     The judged pairs only teach what a match looks like. An offer that matches nothing, such as one
     without text and identifiers, is a group of its own.
     """
-    profiles = staged(_profiles(catalog, identifiers))
-    probable = staged(_probable_pairs(profiles, _matcher(profiles, judged_pairs)))
+    profiles = _profiles(catalog, identifiers)
+    probable = _probable_pairs(profiles, _matcher(profiles, judged_pairs))
     groups = connected_components(_links(probable)).toDF("id", "group_id")
     sized = with_totals(groups, ["group_id"], group_size=F.count("*"))
     grouped = catalog.join(sized, "id", "left").fillna({"group_size": 1})
     return grouped.withColumn("group_id", F.coalesce("group_id", "id"))
 
 
+@staged_result
 def _profiles(catalog: DataFrame, identifiers: DataFrame) -> DataFrame:
-    """Each offer's profile, with the ``blocks``, ``codes`` and ``models`` that others have too."""
+    """Each offer's profile, with the blocks, ``codes`` and ``models`` that others have too.
+
+    Words and marks are 64-bit hashes. ``large_blocks`` is ordered from rare to common.
+    """
     title_words = catalog.select("id", F.explode(words(F.col("title"))).alias("mark"))
     marks = staged(union_all([title_words, offer_marks(catalog, identifiers)]))
-    shared, is_model = F.when(F.col("is_shared"), F.col("mark")), F.col("is_model")
+    size, is_model = F.col("size"), F.col("is_model")
+    shared = F.when(size > 1, F.xxhash64("mark"))
+    large = F.when(size > SMALL_BLOCK, F.struct(size, shared.alias("block")))
     listed = (
-        with_totals(marks, ["mark"], is_shared=F.min("id") < F.max("id"))
+        with_totals(marks, ["mark"], size=F.count_distinct("id"))
         .groupBy("id")
         .agg(
             F.count(is_model).alias("n_marks"),
             F.count_if(is_model).alias("n_models"),
-            F.collect_set(shared).alias("blocks"),
+            F.collect_set(F.when(size <= SMALL_BLOCK, shared)).alias("small_blocks"),
+            F.sort_array(F.collect_set(large)).alias("large_blocks"),
             F.collect_set(F.when(~is_model, shared)).alias("codes"),
             F.collect_set(F.when(is_model, shared)).alias("models"),
             F.struct(F.count("*"), F.bit_xor(F.xxhash64("mark", is_model))).alias("standing"),
         )
     )
     described = catalog.join(listed, "id", "left")
-    return described.select("id", *profile_fields(), "blocks", "codes", "models", "standing")
+    hashed = {text: F.transform(text, lambda word: F.xxhash64(word)) for text in _TEXTS}
+    return described.select(
+        "id", *profile_fields(), "small_blocks", "large_blocks", "codes", "models", "standing"
+    ).withColumns(hashed)
 
 
 def _matcher(profiles: DataFrame, judged_pairs: DataFrame) -> LogisticModel:
@@ -70,29 +91,105 @@ def _matcher(profiles: DataFrame, judged_pairs: DataFrame) -> LogisticModel:
     return fit_matcher(with_features(judged))
 
 
-def _candidates(profiles: DataFrame) -> DataFrame:
-    """The profiles ``left`` and ``right`` of every two offers that share a block, once."""
-    members = profiles.withColumn("block", F.explode("blocks"))
-    sides = members.withColumn("side", F.explode(F.lit(list(_SIDES))))
-    first_shared = F.array_min(F.array_intersect("left.blocks", "right.blocks"))
-    return (
-        combine_sides(sides, ["block"], "side", _SIDES)
-        .filter((F.col("left.id") < F.col("right.id")) & (F.col("block") == first_shared))
+def _probable_pairs(profiles: DataFrame, matcher: LogisticModel) -> DataFrame:
+    """``(left, right, match_prob)`` for the pairs that decide the groups.
+
+    Either side has the ``standing`` and the ``id`` of an offer.
+    """
+    compared = _compare_small_blocks(profiles, matcher)
+    found = _search_large_blocks(profiles, matcher, compared)
+    return compared.union(found).filter(F.col("match_prob") >= PROBABLE)
+
+
+@staged_result
+def _compare_small_blocks(profiles: DataFrame, matcher: LogisticModel) -> DataFrame:
+    """Every two offers that share a small block, scored once."""
+    profile = F.struct(*profiles.drop("large_blocks").columns)
+    first_shared = F.array_min(F.array_intersect("left.small_blocks", "right.small_blocks"))
+    candidates = (
+        profiles.withColumn("block", F.explode("small_blocks"))
+        .repartition(shuffle_partitions(profiles.sparkSession), "block")
+        .groupBy("block")
+        .agg(F.collect_list(profile).alias("members"))
+        .select("*", F.posexplode("members").alias("n_earlier", "left"))
+        .withColumn("right", F.explode(F.slice("members", 1, "n_earlier")))
+        .filter((F.col("left.id") != F.col("right.id")) & (F.col("block") == first_shared))
         .select(*_SIDES)
     )
+    ends = [F.struct(f"{side}.standing", f"{side}.id").alias(side) for side in _SIDES]
+    return with_features(candidates).select(*ends, matcher.probability().alias("match_prob"))
 
 
-def _probable_pairs(profiles: DataFrame, matcher: LogisticModel) -> DataFrame:
-    """``(left, right, match_prob)``, with the ``standing`` and ``id`` of either offer."""
-    ends = [F.struct(f"{side}.standing", f"{side}.id").alias(side) for side in _SIDES]
-    compared = with_features(_candidates(profiles))
-    scored = compared.select(*ends, matcher.probability().alias("match_prob"))
-    return scored.filter(F.col("match_prob") >= PROBABLE)
+@staged_result
+def _search_large_blocks(
+    profiles: DataFrame, matcher: LogisticModel, known: DataFrame
+) -> DataFrame:
+    """The pairs of large blocks that can change the groups which the ``known`` pairs give."""
+    weights, intercept, certain = dict(matcher.weights), matcher.intercept, NEARLY_CERTAIN
+
+    def search(key: tuple[pa.Scalar, ...], offers: pa.Table) -> pa.Table:
+        _, first, second = (value.as_py() for value in key)
+        return TileSearch(offers, weights, intercept, certain).between(first, second)
+
+    best = _both_ways(known).groupBy("left.id").agg(F.max("match_prob").alias("best"))
+    members = profiles.join(best, "id", "left").select(
+        "*", F.posexplode("large_blocks").alias("n_rarer", "large")
+    )
+    n_parts = F.ceil(F.col("large.size") / PART_OFFERS)
+    parted = members.select(
+        "large.block",
+        n_parts.alias("n_parts"),
+        F.pmod(F.xxhash64("id"), n_parts).alias("part"),
+        F.struct("standing", "id").alias("offer"),
+        F.least(F.greatest("best", F.lit(PROBABLE)), F.lit(certain)).alias("need"),
+        _outline().alias("outline"),
+        *_TEXTS,
+        "brand",
+        "log_price",
+        "codes",
+        "models",
+    )
+    tile = {"first": F.least("part", "other"), "second": F.greatest("part", "other")}
+    return (
+        parted.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+        .withColumns(tile)
+        .drop("n_parts", "other")
+        .repartition(shuffle_partitions(profiles.sparkSession), "block", *tile)
+        .groupBy("block", *tile)
+        .applyInArrow(search, known.schema)
+    )
+
+
+def _outline() -> Column:
+    """What limits an offer's score with any partner in one of its blocks; most telling first.
+
+    Two offers that share a rarer block are found there. So a block only has to allow for the words
+    and marks *ahead*: its own and those that are more common.
+    """
+    blocks = F.col("large_blocks.block")
+    ahead = F.slice(blocks, F.col("n_rarer") + 1, F.size(blocks))
+    traits = {
+        "has_model": F.col("n_models") > 0,
+        "model_ahead": F.arrays_overlap("models", ahead),
+        "code_ahead": F.arrays_overlap("codes", ahead),
+        "has_price": F.isnotnull("log_price"),
+        "has_specs": F.size("specs") > 0,
+        "has_brand": F.isnotnull("brand"),
+        "words_ahead": F.size(F.array_intersect("title", ahead)),
+        "has_description": F.size("description") > 0,
+        "n_words": F.size("title"),
+    }
+    return F.struct(*(value.cast("int").alias(name) for name, value in traits.items()))
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.union(pairs.select("right", "left", "match_prob"))
 
 
 def _links(probable: DataFrame) -> DataFrame:
     """Edges ``(a, b)``. Of an offer's equally likely partners, the best described is the best."""
-    both_ways = probable.union(probable.select("right", "left", "match_prob"))
-    best = both_ways.groupBy("left.id").agg(F.max_by("right.id", F.struct("match_prob", "right")))
+    # Spark and NumPy may differ in the last digit, which must not decide a tie.
+    rank = F.struct(F.round("match_prob", 12), "right")
+    best = _both_ways(probable).groupBy("left.id").agg(F.max_by("right.id", rank))
     certain = probable.filter(F.col("match_prob") >= NEARLY_CERTAIN)
     return best.union(certain.select("left.id", "right.id")).toDF("a", "b")
