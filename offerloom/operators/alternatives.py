stream_merge_offers: stop re-reading each batch's changes

Symptom: Every batch copied its values, definitions and records to scratch space, then read each copy again for its keys, its buckets and the write; conflicts were counted three times.
Evidence: On 403,018 offers the job read 19,323,476 rows in 90 scans and 167 stages, and took 66 CPU seconds.
Fix: Upserts write new rows straight into their buckets, the three merge tables share one list of changed clusters, conflicts are counted once, and only refresh() copies the records it returns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1637 -> 1747 s, shuffle 4.37 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 2.95 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 512 -> 503 MB; at 6 GB of input CPU 5957 -> 4289 s, shuffle 30.93 -> 31.24 GB, spill 0.14 -> 0.12 GB, read 20.93 -> 16.59 GB, longest task 44 -> 33 s, peak JVM execution memory of a task 944 -> 942 MB.

@@ -124,11 +124,13 @@ def extend_alternatives(
     kept = touched_by(known, new, ["cluster_id"])
     changed = staged(union_all([kept, new.withColumnRenamed("value_key", "_new_no")]))
 
-    conflicts = conflict_counts(
-        changed,
-        F.count("value_key").alias("_n_stored"),
-        F.max("varnum").alias("_stored_varnum"),
-        F.min("_new_no").alias("_first_new"),
+    conflicts = staged(
+        conflict_counts(
+            changed,
+            F.count("value_key").alias("_n_stored"),
+            F.max("varnum").alias("_stored_varnum"),
+            F.min("_new_no").alias("_first_new"),
+        )
     )
     is_opened = F.isnull("_stored_varnum")
     opened = renumber_rows(conflicts.filter(is_opened), "varnum", "_first_new", within=["attr"])

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from offerloom.operators.skew import batch_keys, lookup
 from offerloom.session import concurrently, shuffle_partitions
 from offerloom.sources.files import Folder
-from offerloom.sources.scratch import scratch_path, staged_with
+from offerloom.sources.scratch import scratch_path
 
 BATCH, BUCKET = "load_batch", "key_bucket"
 
@@ -53,11 +53,15 @@ class Upsert:
 
     Where a key may be left without rows, ``keys`` lists every key that is replaced. Only the
     buckets of those keys are rewritten. The first upsert makes one bucket per shuffle partition.
+
+    ``row_keys`` spares a scan where the :func:`batch_keys` of the rows are known already. Further
+    keys may be among them only if the table doesn't hold those.
     """
 
     rows: DataFrame
     key: Sequence[str]
     keys: DataFrame | None = None
+    row_keys: DataFrame | None = None
 
 
 Change = Replace | Append | Upsert
@@ -150,12 +154,16 @@ class Warehouse:
 
 
 class Step:
-    """Output that is not in place yet. ``rows_written`` counts it for each table."""
+    """Output that is not in place yet. ``rows_written`` counts it for each table.
+
+    ``keys_replaced`` has the :func:`batch_keys` of each upsert into a stored table.
+    """
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
         self.marks: dict[str, Any] = {}
         self.rows_written: dict[str, int] = {}
+        self.keys_replaced: dict[str, DataFrame] = {}
         self.renames: list[tuple[str, str, str]] = []
         self._id = uuid4().hex
 
@@ -202,21 +210,22 @@ class Step:
             raise ValueError(f"table {name} is upserted by {buckets['key']}, not {key}")
         self.marks |= {f"{name}.batches": None, f"{name}.buckets": buckets}
 
-        stored, touched = self._stored(name, change.rows), [0]
-        rows, seen = staged_with(change.rows, count=F.count("*"))
-        self.rows_written[name] = seen["count"]
-        result = rows.withColumn(BUCKET, _bucket(**buckets)).hint("rebalance", BUCKET)
+        stored, bucket = self._stored(name, change.rows), _bucket(**buckets)
+        # Spark lists the files of these rows now, so the kept rows added below are not among them.
+        rows = self._write_buckets(name, change.rows, bucket)
+        touched = self._written_buckets(name) if earlier else {0}
         if stored is not None:
-            keys = batch_keys(rows if change.keys is None else change.keys, key)
+            keys = self.keys_replaced[name] = _replaced_keys(change, rows)
             if earlier:
-                touched = _buckets_of(rows.select(*key).union(keys), **buckets)
+                if change.keys is not None:
+                    touched.update(_buckets_of(keys, **buckets))
                 stored = stored.filter(F.col(BUCKET).isin(touched))
             kept = lookup(stored.drop(BATCH), keys, key, "left_anti")
-            result = result.unionByName(kept.withColumn(BUCKET, _bucket(**buckets)))
-        result.write.partitionBy(BUCKET).parquet(f"{folder.path}/{self._aside(name)}")
+            writer = kept.withColumn(BUCKET, bucket).write.mode("append")
+            writer.partitionBy(BUCKET).parquet(f"{folder.path}/{self._aside(name)}")
 
-        partitions = [f"{name}/{BUCKET}={number}" for number in touched]
-        if partitions and not folder.find(self._aside(f"{name}/{BUCKET}=*")):
+        partitions = [f"{name}/{BUCKET}={number}" for number in sorted(touched)]
+        if partitions and not self._written_buckets(name):
             # Even a table without rows needs one file, which tells its columns.
             rows.limit(0).write.parquet(f"{folder.path}/{self._aside(partitions[0])}")
         for place in partitions if earlier else [name]:
@@ -240,6 +249,17 @@ class Step:
         self.rows_written[name] = seen.get["rows"]
         return self.warehouse.spark.read.schema(rows.schema).parquet(path)
 
+    def _write_buckets(self, name: str, rows: DataFrame, bucket: Column) -> DataFrame:
+        path, seen = f"{self.warehouse.root}/{self._aside(name)}", Observation()
+        rows = rows.withColumn(BUCKET, bucket).hint("rebalance", BUCKET)
+        rows.observe(seen, F.count("*").alias("rows")).write.partitionBy(BUCKET).parquet(path)
+        self.rows_written[name] = seen.get["rows"]
+        return self.warehouse.spark.read.schema(rows.schema).parquet(path).drop(BUCKET)
+
+    def _written_buckets(self, name: str) -> set[int]:
+        partitions = self.warehouse.folder.find(self._aside(f"{name}/{BUCKET}=*"))
+        return {int(partition.rpartition("=")[2]) for partition in partitions}
+
     def _put_in_place(self, place: str) -> None:
         self.renames.append((self._aside(place), place, f"_replaced/{self._id}/{place}"))
 
@@ -247,6 +267,12 @@ class Step:
         return f"_incoming/{self._id}/{place}"
 
 
+def _replaced_keys(change: Upsert, written: DataFrame) -> DataFrame:
+    if change.keys is not None:
+        return batch_keys(change.keys, change.key)
+    return batch_keys(written, change.key) if change.row_keys is None else change.row_keys
+
+
 def _bucket(key: Sequence[str], count: int) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(count)).cast("int")
 

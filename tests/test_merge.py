@@ -118,6 +118,19 @@ def test_a_refresh_keeps_every_stored_assignment(spark, warehouse):
     assert rows_of(dictionary.filter("var = 'pp2'"), "prob") == [(1 / 3,)] * 3
 
 
+def test_a_bounded_refresh_with_null_clusters_and_repeated_offers(spark, warehouse):
+    spec = MergeSpec(below=5)
+    stored = [(1, "a", None), (1, "b", None), (2, "", None), (9, "x", None), (None, "m", None)]
+    first = refresh(warehouse, offers(spark, stored), spec)
+    news = [(2, None, "1"), (3, None, None), (9, "y", None), (None, "n", None)] * 2
+    assert rows_of(refresh(warehouse, offers(spark, news), spec)) == [(2, "", "1", "1")]
+    disputed = [(1, "a", None, "pn1=1"), (1, "b", None, "pn1=2")]
+    assert rows_of(first) == [*disputed, (2, "", None, "1")]
+    assert rows_of(warehouse.read("offer_merged")) == [*disputed, (2, "", "1", "1")]
+    defined = rows_of(warehouse.read("offer_dict"), "cluster_id", "val")
+    assert defined == [(None, "m"), (None, "n"), (1, "a"), (1, "b"), (9, "x"), (9, "y")]
+
+
 def test_refreshes_add_up_to_the_full_merge(spark, warehouse, odd_dir):
     everything = read_table(spark, odd_dir, "offers")
     with settings(spark, AS_ON_A_CLUSTER):

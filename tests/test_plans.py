@@ -110,6 +110,23 @@ def test_a_batch_shuffles_no_stored_table(spark, warehouse, job):
         assert next(name for name in above if re.search("Join|Exchange", name)).startswith("Broad")
 
 
+def test_a_merged_batch_copies_no_records_and_counts_its_conflicts_once(spark, warehouse):
+    def plans_of_batch(name):
+        with settings(spark, AS_ON_A_CLUSTER), recorded_plans() as plans:
+            with warehouse.step() as update:
+                merge.write_refresh(update, offers(spark, [(1, name, "5")]), merge.MergeSpec())
+        return "\n".join(plans)
+
+    def scans(plans, column):
+        return len(re.findall(rf"FileScan parquet \[[^]]*{column}#", plans))
+
+    first, second = plans_of_batch("Lamp"), plans_of_batch("Desk lamp")
+    assert scans(first, "p_name") == 0
+    # The records and the dictionary are read once each, for the stored rows that stay.
+    assert scans(second, "p_name") == scans(second, "altdef") == 1
+    assert second.count("partial_min(_new_no") == 1
+
+
 def test_the_merge_scans_its_three_columns_once(spark, sample_dir, plan_of):
     scanned = re.findall("ReadSchema: (.*)", plan_of(merges.distinct_values(spark, sample_dir)))
     assert scanned == ["struct<cluster_id:bigint,p_name:string,p_price:string>"]
