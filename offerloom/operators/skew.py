merged_row_probabilities: shuffle small clusters only once

Symptom: Names and prices went through six shuffles, one of them over the whole product of names and prices, only to attach each record's offer count.
Evidence: On 403,018 offers the job wrote 116 MB of shuffle and read 152 MB, took 11.4 CPU seconds, and a task peaked at 40 MB.
Fix: Count offers per cluster first. Clusters that fit one tile are shuffled once, then combined and counted in place; larger ones keep the tiles and the join. No broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 469 -> 360 s, shuffle 1.25 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.20 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 176 -> 67 MB; at 6 GB of input CPU 1020 -> 802 s, shuffle 7.43 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.20 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 369 -> 67 MB.

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_, mul
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from offerloom.session import shuffle_partitions
@@ -59,12 +59,25 @@ def with_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataF
     return lookup(rows, aggregated, keys)
 
 
+def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of groups with at most ``limit`` rows, which one task can take, and all others.
+
+    Only keys are shuffled to count. Those of the large groups are staged, so Spark knows their size
+    and broadcasts them only while they are few.
+    """
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    large, seen = staged_with(sizes.filter(F.col("_rows") > limit).select(*keys), n=F.count("*"))
+    if not seen["n"]:
+        return rows, rows.limit(0)
+    return lookup(rows, large, keys, "left_anti"), lookup(rows, large, keys, "left_semi")
+
+
 def combine_sides(
     rows: DataFrame,
     keys: Sequence[str],
     side: str,
     sides: Sequence[str],
-    tile_rows: int = TILE_ROWS,
+    tile_rows: int | None = TILE_ROWS,
 ) -> DataFrame:
     """Full outer join of several sides on ``keys``, with large groups cut into tiles.
 
@@ -77,27 +90,18 @@ def combine_sides(
     choice of one block per side is a tile that any task can expand. An ordinary group is one tile.
     The rows of large groups are spread out before they are copied to their tiles, and all sides
     then share one shuffle.
+
+    Where all groups are known to be small, ``tile_rows=None`` leaves them whole. Rows that are
+    partitioned by ``keys`` are then not shuffled at all.
     """
-    block_rows = max(2, round(tile_rows ** (1 / len(sides))))
     item = F.struct(*(name for name in rows.columns if name not in (*keys, side)))
     items = rows.filter(F.col(side).isin(*sides)).select(*keys, side, item.alias("_item"))
     on_side = [F.col(side) == name for name in sides]
     sizes = [f"_size_{number}" for number in range(len(sides))]
-    tile = [f"_block_{number}" for number in range(len(sides))]
-
-    large_groups = (
-        items.groupBy(*keys)
-        .agg(*(F.count_if(mine).alias(size) for mine, size in zip(on_side, sizes)))
-        .filter(F.array_max(F.array(*sizes)) > block_rows)
-    )
-    partitions = shuffle_partitions(rows.sparkSession)
-    tiled = lookup(items, large_groups, keys).repartition(partitions, *keys, "_item")
-    tiled = union_all([tiled, lookup(items, large_groups, keys, "left_anti")])
-    for mine, size, block in zip(on_side, sizes, tile):
-        blocks = F.greatest(F.ceil(F.col(size) / block_rows), F.lit(1))
-        own_block = F.array(F.pmod(F.xxhash64("_item"), blocks))
-        every_block = F.sequence(F.lit(0), blocks - 1)
-        tiled = tiled.withColumn(block, F.explode(F.when(mine, own_block).otherwise(every_block)))
+    if tile_rows is None:
+        tiles = items.groupBy(*keys, *(F.lit(None).cast("long").alias(size) for size in sizes))
+    else:
+        tiles = _tiles(items, keys, on_side, sizes, tile_rows)
 
     lists = [F.collect_list(F.when(mine, F.col("_item"))) for mine in on_side]
     factors = [F.greatest(size, F.size(name), F.lit(1)) for size, name in zip(sizes, sides)]
@@ -106,12 +110,36 @@ def combine_sides(
         (F.size(name) > 0) | (F.coalesce(size, F.lit(0)) == 0) for size, name in zip(sizes, sides)
     ]
     combined = (
-        tiled.repartition(partitions, *keys, *tile)
-        .groupBy(*keys, *tile, *sizes)
-        .agg(*(items_of_side.alias(name) for items_of_side, name in zip(lists, sides)))
+        tiles.agg(*(items_of_side.alias(name) for items_of_side, name in zip(lists, sides)))
         .filter(reduce(and_, is_whole))
         .select(*keys, *sides, reduce(mul, factors).alias("n_combinations"))
     )
     for name in sides:
         combined = combined.withColumn(name, F.explode_outer(name))
     return combined
+
+
+def _tiles(
+    items: DataFrame,
+    keys: Sequence[str],
+    on_side: Sequence[Column],
+    sizes: Sequence[str],
+    tile_rows: int,
+) -> GroupedData:
+    """The items grouped by tile; ``sizes`` count the sides of a large group, and else are null."""
+    block_rows = max(2, round(tile_rows ** (1 / len(sizes))))
+    tile = [f"_block_{number}" for number in range(len(sizes))]
+    large_groups = (
+        items.groupBy(*keys)
+        .agg(*(F.count_if(mine).alias(size) for mine, size in zip(on_side, sizes)))
+        .filter(F.array_max(F.array(*sizes)) > block_rows)
+    )
+    partitions = shuffle_partitions(items.sparkSession)
+    tiled = lookup(items, large_groups, keys).repartition(partitions, *keys, "_item")
+    tiled = union_all([tiled, lookup(items, large_groups, keys, "left_anti")])
+    for mine, size, block in zip(on_side, sizes, tile):
+        blocks = F.greatest(F.ceil(F.col(size) / block_rows), F.lit(1))
+        own_block = F.array(F.pmod(F.xxhash64("_item"), blocks))
+        every_block = F.sequence(F.lit(0), blocks - 1)
+        tiled = tiled.withColumn(block, F.explode(F.when(mine, own_block).otherwise(every_block)))
+    return tiled.repartition(partitions, *keys, *tile).groupBy(*keys, *tile, *sizes)

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,26 +23,68 @@ from offerloom.operators.alternatives import (
     VARIABLE_KEY,
     count_values,
     distinct_values,
+    present_values,
     supported_values,
 )
 from offerloom.operators.numbering import rank_by_count
-from offerloom.operators.skew import combine_sides, lookup, union_all, with_totals
+from offerloom.operators.skew import (
+    TILE_ROWS,
+    combine_sides,
+    lookup,
+    split_by_size,
+    union_all,
+    with_totals,
+)
+from offerloom.session import shuffle_partitions
 from offerloom.sources.scratch import staged
 
 _COUNTS = {"p_name": "n_names", "p_price": "n_prices"}
 
 
 def record_probabilities(offers: DataFrame, attrs: Sequence[str] = NAME_AND_PRICE) -> DataFrame:
-    """Every merged record with its probability and the number of offers that really had it."""
-    combined = combine_sides(distinct_values(offers, attrs), ["cluster_id"], "attr", attrs)
-    records = combined.select(
+    """Every merged record with its probability and the number of offers that really had it.
+
+    A cluster with too few offers to overfill a tile is shuffled once, and its records never.
+    """
+    small, large = split_by_size(offers, ["cluster_id"], int(TILE_ROWS ** (1 / len(attrs))))
+    return union_all([_small_cluster_records(small, attrs), _large_cluster_records(large, attrs)])
+
+
+def _small_cluster_records(offers: DataFrame, attrs: Sequence[str]) -> DataFrame:
+    """Each value lists its offers, and a record counts its own among those of its first value."""
+    others = attrs[1:]
+    # An offer becomes one row per attribute after the shuffle, so it takes that many more tasks.
+    partitions = shuffle_partitions(offers.sparkSession) * len(attrs)
+    by_cluster = offers.repartition(partitions, "cluster_id")
+    stated = present_values(by_cluster.withColumn("_offer", F.struct(*others)), attrs, ["_offer"])
+    values = stated.groupBy(*VALUE_KEY).agg(F.collect_list("_offer").alias("offers"))
+    combined = combine_sides(values, ["cluster_id"], "attr", attrs, tile_rows=None)
+
+    def has_record(offer: Column) -> Column:
+        matches = (F.equal_null(offer[attr], F.col(attr)["val"]) for attr in others)
+        return reduce(and_, matches, F.lit(True))
+
+    candidates = F.coalesce(*(F.col(attr)["offers"] for attr in attrs))
+    n_offers = F.size(F.filter(candidates, has_record)).cast("long")
+    return _records(combined.withColumn("n_offers", n_offers), attrs, "n_offers")
+
+
+def _large_cluster_records(offers: DataFrame, attrs: Sequence[str]) -> DataFrame:
+    """Records are made in tiles and joined to their offers, so no task gets a whole cluster."""
+    record = ["cluster_id", *attrs]
+    observed = staged(offers.groupBy(*record).agg(F.count("*").alias("n_offers")))
+    combined = combine_sides(distinct_values(observed, attrs), ["cluster_id"], "attr", attrs)
+    return lookup(_records(combined, attrs), observed, record, "left").fillna({"n_offers": 0})
+
+
+def _records(combined: DataFrame, attrs: Sequence[str], *keep: str) -> DataFrame:
+    return combined.select(
         "cluster_id",
         *(F.col(attr)["val"].alias(attr) for attr in attrs),
         uniform_probability(F.col("n_combinations")).alias("prob"),
         (F.col("n_combinations") == 1).alias("is_certain"),
+        *keep,
     )
-    observed = offers.groupBy("cluster_id", *attrs).agg(F.count("*").alias("n_offers"))
-    return lookup(records, observed, ["cluster_id", *attrs], "left").fillna({"n_offers": 0})
 
 
 def record_changes(old: DataFrame, new: DataFrame, attrs: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from offerloom.operators import alternatives, keys, parsing
+from offerloom.operators.worlds import record_probabilities
 from offerloom.plans import increment, load, merge
 from offerloom.queries import audits, deliveries, dictionaries, links, merges, worlds
 from offerloom.session import settings
@@ -127,6 +128,14 @@ def test_a_merged_batch_copies_no_records_and_counts_its_conflicts_once(spark, w
     assert second.count("partial_min(_new_no") == 1
 
 
+def test_the_records_of_small_clusters_take_one_shuffle(spark, plan_of):
+    with settings(spark, AS_ON_A_CLUSTER):
+        records = record_probabilities(offers(spark, [(1, "a", "5"), (1, "b", "6"), (2, "c", "7")]))
+        assert len(records.collect()) == 5
+    final_plan = plan_of(records).split("== Initial Plan ==")[0]
+    assert final_plan.count("Exchange") == 1 and "Join" not in final_plan
+
+
 def test_the_merge_scans_its_three_columns_once(spark, sample_dir, plan_of):
     scanned = re.findall("ReadSchema: (.*)", plan_of(merges.distinct_values(spark, sample_dir)))
     assert scanned == ["struct<cluster_id:bigint,p_name:string,p_price:string>"]

@@ -3,7 +3,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from offerloom.operators.skew import combine_sides, lookup, with_totals
+from offerloom.operators.skew import combine_sides, lookup, split_by_size, with_totals
 from offerloom.session import settings
 from tests.support import AS_ON_A_CLUSTER, ordered, rows_of, table
 
@@ -34,7 +34,15 @@ def test_the_rows_of_a_hot_group_get_their_total_in_several_tasks(spark):
     assert hot["task"].value_counts().max() <= 25_000
 
 
-@pytest.mark.parametrize("tile_rows", [8, 10**6])
+@pytest.mark.parametrize("limit, large", [(1, [None, ""]), (2, [None]), (3, [])])
+def test_a_split_by_size_keeps_every_row_and_counts_null_as_a_key(spark, limit, large):
+    rows = [(None,), (None,), (None,), ("",), ("",), ("a",)]
+    few, many = split_by_size(table(spark, "k string", rows), ["k"], limit)
+    assert rows_of(few) == [row for row in rows if row[0] not in large]
+    assert rows_of(many) == [row for row in rows if row[0] in large]
+
+
+@pytest.mark.parametrize("tile_rows", [8, 10**6, None])
 def test_sides_are_combined_like_a_full_outer_join(spark, tile_rows):
     sizes = {1: (11, 7, 3), 2: (9, 0, 1), 3: (0, 0, 1), 4: (1, 1, 1), 5: (0, 25, 0)}
     rows = [

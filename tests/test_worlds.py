@@ -1,10 +1,11 @@
 import math
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 
 from offerloom.operators.trust import estimate_trust
-from offerloom.operators.worlds import sample_world
+from offerloom.operators.worlds import record_probabilities, sample_world
 from offerloom.queries.audits import audit_repeated_nodes
 from offerloom.queries.worlds import sample_possible_world
 from tests.support import assert_same_rows, offers, rows_of, sql_rows, table
@@ -27,6 +28,24 @@ def test_a_sampled_world_takes_one_of_each_clusters_values(spark, request, data)
         assert row.p_name in (names or [None]) and row.p_price in (prices or [None])
 
 
+@pytest.mark.parametrize("attrs", [["a"], ["a", "b"], ["a", "b", "c"]])
+def test_records_of_small_and_large_clusters_against_plain_python(spark, attrs):
+    odd = [("x", "1", None), ("x", "1", None), ("x", None, "u"), (None, "2", "u"), ("", "", "")]
+    rows = [(cluster, *row) for cluster, n in ((None, 1), (1, 1), (2, 100)) for row in odd * n]
+    rows += [(3, None, None, None), (4, None, "1", None), (4, None, None, None), (5, "x", None, "")]
+    rows += [(n, f"name {i}", str(i % 3), None) for n in (256, 257) for i in range(n)]
+    clusters = defaultdict(Counter)
+    for cluster, *values in rows:
+        clusters[cluster][tuple(values[: len(attrs)])] += 1
+    expected = []
+    for cluster, seen in clusters.items():
+        sides = [set(side) - {None} for side in zip(*seen)]
+        records = list(product(*(side or [None] for side in sides))) if any(sides) else []
+        expected += [(cluster, *r, 1 / len(records), len(records) == 1, seen[r]) for r in records]
+    frame = table(spark, "cluster_id bigint, a string, b string, c string", rows)
+    assert_same_rows(record_probabilities(frame, attrs).collect(), expected)
+
+
 def test_draws_are_uniform_independent_and_repeatable(spark):
     n = 3000
     stated = [("a", "a"), ("a", "a"), ("a", "a"), ("b", "b"), ("a", "c")]
