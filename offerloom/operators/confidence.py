tagged_value_confidence: sum small values in one shuffle

Symptom: After the dictionary join, every row was shuffled by sentence and again by value, with arrays and checksums that only overlapping sentences need.
Evidence: On 228,186 tagged rows the job wrote 66 MB of shuffle and read 74 MB; those two shuffles wrote over half of it.
Fix: Values of up to 1,000 rows are shuffled by value once, then deduplicated and summed in place, and only sentences with several assignments carry their text. Larger and tangled values go to the same exact solver as before. No broadcast is forced.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 520 -> 491 s, shuffle 0.70 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.17 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 155 -> 155 MB; at 6 GB of input CPU 1228 -> 1099 s, shuffle 4.46 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.00 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 620 -> 615 s, shuffle 0.78 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.29 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 122 -> 122 MB.

@@ -17,13 +17,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.sentences import is_contradictory, read_sentence
+from offerloom.functions.sentences import assignment, is_contradictory, read_sentence
 from offerloom.operators.components import connected_components
 from offerloom.operators.dictionaries import normalized
-from offerloom.operators.skew import combine_sides, lookup, union_all
+from offerloom.operators.skew import combine_sides, lookup, split_by_size, union_all
 from offerloom.operators.tagged import TAGGED_VALUE_KEY, with_definitions
+from offerloom.session import shuffle_partitions
 from offerloom.sources.scratch import staged, staged_result, staged_with
 
+# The most rows of one value that are brought together in a task.
+SMALL_VALUE_ROWS = 1000
+
 # Looking for independent parts costs most, so it follows this many splits into cases.
 SPLITS_BEFORE_PARTING = 2
 
@@ -36,31 +40,62 @@ def value_confidence(
     tagged: DataFrame, definitions: DataFrame, key: Sequence[str] = TAGGED_VALUE_KEY
 ) -> DataFrame:
     """One ``prob`` per ``key``, which must include ``dict_name``; 0 if no sentence can hold."""
-    assignments = F.col("assignments")
-    sentences = tagged.select(
-        *key, F.sort_array(read_sentence(F.col("sentence"))).alias("assignments")
+    key, possible = list(key), normalized(definitions)
+    # Values are counted by their hash; a collision could only send a small one the longer way.
+    hashed = tagged.withColumn("_value", F.xxhash64(*key))
+    small, large = split_by_size(hashed, ["_value"], SMALL_VALUE_ROWS)
+    summed = _sum_by_value(_terms(small, possible, key), key)
+    is_open = F.isnull("prob")
+    values, seen = staged_with(
+        union_all([summed, _clauses(_terms(large, possible, key), key)]), open=F.count_if(is_open)
     )
-    terms = F.collect_set(F.when(F.isnotnull("prob"), F.struct("var", "alt", "prob")))
-    can_hold = (F.size(terms) == F.array_size(assignments)) & ~is_contradictory(assignments)
-    clauses = staged(
-        with_definitions(sentences, normalized(definitions))
-        .groupBy(*key, "assignments")
-        .agg(F.when(can_hold, F.sort_array(terms)).alias("clause"))
-        .drop("assignments")
+    results = [values.filter(~is_open).drop("clause")]
+    if seen["open"]:
+        results.append(_any_holds(values.filter(is_open).drop("prob"), key, depth=0))
+    return union_all(results).withColumn("prob", F.least("prob", F.lit(1.0)))
+
+
+def _terms(tagged: DataFrame, definitions: DataFrame, key: list[str]) -> DataFrame:
+    """One row per assignment of each sentence; ``_n_terms`` is null if it cannot hold as written.
+
+    Only a sentence of several assignments carries its text along, to bring them together again.
+    """
+    assignments, n_terms = F.col("assignments"), F.array_size("assignments")
+    read = tagged.withColumn("assignments", F.sort_array(read_sentence(F.col("sentence"))))
+    sentences = read.select(
+        *key,
+        assignments,
+        F.when(n_terms > 1, F.array_join(assignments, "&")).alias("_text"),
+        F.when(~is_contradictory(assignments), n_terms).alias("_n_terms"),
     )
-    return _any_holds(clauses, list(key), depth=0).withColumn("prob", F.least("prob", F.lit(1.0)))
+    return with_definitions(sentences, definitions).drop("assignments", "assignment")
+
+
+def _clauses(terms: DataFrame, key: list[str]) -> DataFrame:
+    """``(key, clause)`` for each distinct sentence; the clause is null if it cannot hold."""
+    sentence = F.coalesce("_text", assignment(F.col("var"), F.col("alt")))
+    defined = F.collect_set(F.when(F.isnotnull("prob"), F.struct("var", "alt", "prob")))
+    clause = F.when(F.size(defined) == F.col("_n_terms"), F.sort_array(defined)).alias("clause")
+    return terms.groupBy(*key, sentence, "_n_terms").agg(clause).select(*key, "clause")
+
+
+def _sum_by_value(terms: DataFrame, key: list[str]) -> DataFrame:
+    """Each small value's ``prob``, in one shuffle; a tangled one gives its clauses instead."""
+    # Two groupings share the tasks of this shuffle, so it gets the partitions of both.
+    by_value = terms.repartition(2 * shuffle_partitions(terms.sparkSession), *key)
+    tangle = F.when(_is_tangled(), F.collect_list("clause")).alias("_tangle")
+    summed = _clauses(by_value, key).groupBy(*key).agg(tangle, _any_of_exclusive(_chance()))
+    prob = F.when(F.isnull("_tangle"), F.col("prob")).alias("prob")
+    return summed.select(*key, prob, F.explode_outer("_tangle").alias("clause"))
 
 
 def _any_holds(clauses: DataFrame, key: list[str], depth: int) -> DataFrame:
     """``(key, prob)`` from staged, distinct ``(key, clause)``; a null clause never holds."""
-    # Distinct clauses over the same variables exclude each other, and an empty one always holds.
-    variables = F.col("clause.var")
-    is_tangled = (F.min(variables) != F.max(variables)) & (F.min(F.array_size("clause")) > 0)
     checksums = [F.sum(F.xxhash64(F.lit(seed), "clause").cast("decimal(20,0)")) for seed in (1, 2)]
     groups, seen = staged_with(
         clauses.groupBy(*key).agg(
-            F.when(is_tangled, F.unhex(F.md5(F.concat_ws(" ", *checksums)))).alias("_content"),
-            F.least(F.coalesce(F.sum(_chance()), F.lit(0.0)), F.lit(1.0)).alias("prob"),
+            F.when(_is_tangled(), F.unhex(F.md5(F.concat_ws(" ", *checksums)))).alias("_content"),
+            _any_of_exclusive(_chance()),
         ),
         tangled=F.count("_content"),
     )
@@ -143,9 +178,19 @@ def _sum_of_cases(split: DataFrame, depth: int) -> DataFrame:
     return weighted.groupBy("tangle").agg(F.sum(F.col("weight") * F.col("prob")).alias("prob"))
 
 
+def _is_tangled() -> Column:
+    # Distinct clauses over the same variables exclude each other, and an empty one always holds.
+    variables = F.col("clause.var")
+    return (F.min(variables) != F.max(variables)) & (F.min(F.array_size("clause")) > 0)
+
+
 def _chance() -> Column:
     return F.aggregate("clause.prob", F.lit(1.0), lambda product, prob: product * prob)
 
 
+def _any_of_exclusive(chance: Column) -> Column:
+    return F.least(F.coalesce(F.sum(chance), F.lit(0.0)), F.lit(1.0)).alias("prob")
+
+
 def _any_of_independent(chance: Column) -> Column:
     return (1 - F.product(1 - chance)).alias("prob")

@@ -10,7 +10,8 @@ from offerloom.operators import confidence as solver
 from offerloom.operators.confidence import value_confidence
 from offerloom.operators.skew import combine_sides
 from offerloom.queries.dictionaries import STORED_DEFINITIONS_SQL, tagged_value_confidence
-from tests.support import assert_same_rows, sql_rows, table
+from offerloom.session import settings
+from tests.support import AS_ON_A_CLUSTER, assert_same_rows, recorded_plans, sql_rows, table
 
 DEFINITIONS_SCHEMA = "dict_name string, var string, alt bigint, prob double"
 ASSIGNMENT = "([a-z]+[0-9]+)=([1-9][0-9]{0,8})"
@@ -63,6 +64,32 @@ def test_stored_values_against_all_worlds(spark, request, data):
     assert_same_rows(tagged_value_confidence(spark, data_dir).collect(), by_listing_worlds(*inputs))
 
 
+def test_odd_rows_of_small_and_large_values(spark):
+    definitions = [(name, var, 1, 1.0) for name in ("d", None) for var in ("a1", "b1")]
+    definitions += [(name, var, 2, 3.0) for name, var, *_ in definitions]
+    cases = {
+        None: (["a1=1", "a1=1", "a1=1&a1=1", None], 0.25),
+        "": ([None, "", "a1=1&a1=2", "a1=3", "c1=1", "a1=1&c1=1"], 0.0),
+        "always": (["1", "a1=1", "c1=1", "broken"], 1.0),
+        "exclusive": (["a1=1&b1=2", "b1=2 & a1=1", "a1=2&b1=2"], 0.75),
+        "independent": (["a1=1", "b1=1", "c1=1"], 1 - 0.75**2),
+    }
+    tagged, expected = [], []
+    for name, cluster, copies in [("d", 1, 1), (None, None, 2), (None, 2, 1000)]:
+        for val, (sentences, prob) in cases.items():
+            tagged += [(name, cluster, None, val, text) for text in sentences * copies]
+            expected.append((name, cluster, None, val, prob))
+    assert_same_rows(confidence(spark, tagged, definitions), expected)
+
+
+def test_small_values_are_shuffled_by_value_only_once(spark):
+    definitions = [("d", "a1", alt, 1.0) for alt in (1, 2, 3, 4)]
+    tagged = [("d", 1, "p_name", "x", text) for text in ("a1=1", "a1=2")]
+    with settings(spark, AS_ON_A_CLUSTER), recorded_plans() as plans:
+        assert [row.prob for row in confidence(spark, tagged, definitions)] == [0.5]
+    assert len(re.findall(r"Exchange hashpartitioning\(.*\bval#", "\n".join(plans))) == 1
+
+
 def test_sparse_and_dense_tangles_against_all_worlds(spark):
     tagged, definitions = tangles(n_values=40, n_variables=7, n_sentences=12)
     dense = [("d", -1, "p_name", "x", sentence) for *_, sentence in tagged[:80]]
