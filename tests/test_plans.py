@@ -5,12 +5,14 @@ import re
 import pytest
 
 from offerloom.operators import alternatives, keys, parsing
+from offerloom.operators.tagged import with_probability
 from offerloom.operators.worlds import record_probabilities
 from offerloom.plans import increment, load, merge
 from offerloom.queries import audits, deliveries, dictionaries, links, merges, worlds
 from offerloom.session import settings
+from offerloom.sources.scratch import staged
 from offerloom.sources.tables import read_table
-from tests.support import AS_ON_A_CLUSTER, lines, offers, recorded_plans, v1_line, v2_line
+from tests.support import AS_ON_A_CLUSTER, lines, offers, recorded_plans, table, v1_line, v2_line
 
 FORBIDDEN = ("Cartesian", "NestedLoopJoin", "Python", "Arrow", "SinglePartition", "Coalesce")
 
@@ -128,6 +130,18 @@ def test_a_merged_batch_copies_no_records_and_counts_its_conflicts_once(spark, w
     assert second.count("partial_min(_new_no") == 1
 
 
+def test_sentences_are_multiplied_out_apart_from_their_join(spark):
+    chances = {"a1=1&b1=1": 0.125, "a1=1&a1=1": 0.5, "1": 1.0, "a1=1&a1=2": 0.0, "": 0.0, None: 0.0}
+    records = table(spark, "p_name string, sentence string", [(None, text) for text in chances])
+    definitions = [("d", "a1", 1, 0.5), ("d", "a1", 2, 0.5), ("d", "b1", 1, 0.25)]
+    dictionary = table(spark, "dict_name string, var string, alt bigint, prob double", definitions)
+    with settings(spark, AS_ON_A_CLUSTER), recorded_plans() as plans:
+        found = staged(with_probability(records, dictionary, "d"))
+    assert {row.sentence: row.prob for row in found.collect()} == chances
+    [above_join] = operators_above(plans[0], "Join")
+    assert re.search("Exchange|Aggregate", "\n".join(above_join))[0] == "Exchange"
+
+
 def test_the_records_of_small_clusters_take_one_shuffle(spark, plan_of):
     with settings(spark, AS_ON_A_CLUSTER):
         records = record_probabilities(offers(spark, [(1, "a", "5"), (1, "b", "6"), (2, "c", "7")]))
